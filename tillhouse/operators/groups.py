@@ -1,0 +1,23 @@
+"""Put a group's summary on each of its rows without sending the group to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.runtime.scratch import materialize
+
+
+def shared_groups(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """The rows that share their ``group`` with others, with ``group_size`` and ``first_member``.
+
+    The summary is pre-aggregated, and stored before it is joined back. Spark then broadcasts it if
+    it is small and otherwise splits skewed partitions, which it can't do for a join that reads
+    straight from an aggregation.
+    """
+    summary = rows.groupBy(*group).agg(
+        F.count("*").alias("group_size"), F.min(member).alias("first_member")
+    )
+    return rows.join(materialize(summary.where("group_size > 1")), list(group))
