@@ -69,11 +69,11 @@ def matching(
     """The rows of ``stored`` whose key occurs in ``batch``.
 
     Spark broadcasts the batch's keys while they are below its size threshold, so ``stored`` is
-    only scanned. A larger batch makes it shuffle both sides.
+    only scanned. A larger batch makes it shuffle both sides, so reduce a batch whose keys repeat
+    to its distinct keys first.
     """
-    wanted = batch.select(*key).distinct()
     return stored.alias("stored").join(
-        wanted.alias("wanted"),
+        batch.alias("wanted"),
         same_key("stored", "wanted", key, null_is_key=null_is_key),
         "left_semi",
     )

@@ -34,12 +34,17 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
         .where(F.col("owners") >= min_owners)
     )
     sized = items.where(~F.col("owner").isin(heavy)).join(large_baskets, _BASKET, "left")
-    pairs = _pairs_inside(_tiles(sized.where("count IS NULL"), _BASKET))
+    # An owner has few small baskets, so their repeated pairs can be dropped without a shuffle.
+    pairs = _pairs_inside(_tiles(sized.where("count IS NULL").repartition("owner"), _BASKET))
     if not large_baskets.where(~F.col("owner").isin(heavy)).isEmpty():
         in_large = sized.where("count IS NOT NULL").join(frequent_items, "item", "left_semi")
         pairs = pairs.union(_tiled_pairs(in_large, tile_items))
 
-    counted = pairs.groupBy("item_a", "item_b").agg(F.count_distinct("owner").alias("listed"))
+    counted = (
+        pairs.groupBy("item_a", "item_b")
+        .agg(F.count_distinct("owner").alias("listed"))
+        .where(F.col("listed") >= min_owners - len(heavy))
+    )
     for side in "ab":
         renamed = frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
         counted = counted.join(renamed, f"item_{side}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import SALE_COLUMNS
 from tillhouse.sources.csv_files import CSV_SUFFIX, is_data_line, split_cells
-from tillhouse.sources.documents import field_types
+from tillhouse.sources.documents import count_shapes
 from tillhouse.sources.records import with_sale_columns
 
 
@@ -54,9 +54,9 @@ def profile_document_fields(documents: DataFrame) -> DataFrame:
             array_except(array({expected}), names), name -> struct(name AS names, 'absent' AS types))
         END"""
     return (
-        field_types(documents)
-        .selectExpr(f"inline({findings}) AS (field_name, json_type)")
+        count_shapes(documents)
+        .selectExpr("documents", f"inline({findings}) AS (field_name, json_type)")
         .groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("doc_count"))
+        .agg(F.sum("documents").alias("doc_count"))
         .selectExpr("*", f"field_name IN ({expected}) AS is_expected")
     )

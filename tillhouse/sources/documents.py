@@ -25,6 +25,9 @@ INTEGER_FIELDS = ("discount_pct", "quantity", "purchase_hour", "is_weekend", "is
 
 _ENVELOPE = "doc_id string, doc_json string, _id string"
 _END_MARK = "end_of_document_5c1f"
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_LONG_DECIMAL = r"\.(?:\d{8}|(?<=\d{9}\.))"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,32 +53,35 @@ def read_collection(spark: SparkSession, folder: str) -> DataFrame:
 def with_document_cells(documents: DataFrame) -> DataFrame:
     """Add ``cells``: the 18 sale fields of ``doc_json`` as text, bound by exact name.
 
-    An absent or null field gives an empty cell and a field of the wrong type a null one. The
-    array is null if the text is no JSON object. Fields are parsed as variants, which keep their
-    JSON type and every digit of a decimal.
+    An absent or null field gives an empty cell, and a text field of the wrong type a null one.
+    The array is null if the text is no JSON object.
     """
-    fields = ", ".join(f"{name} variant" for name in (*SALE_COLUMNS, _END_MARK))
-    numbers = [field.name for field in SALE if field.dataType in (NUMBER, INT)]
-    cells = (_number_cell(name) if name in numbers else _text_cell(name) for name in SALE_COLUMNS)
-    return (
-        _with_fields(documents, "doc_json", f"struct<{fields}>")
-        .selectExpr("*", *(f"try_cast(fields.{name} AS string) AS _{name}" for name in numbers))
-        .selectExpr(*documents.columns, f"array({', '.join(cells)}) AS cells")
+    marked = documents.withColumn("marked", F.expr(_with_marked_strings("doc_json")))
+    fields = ", ".join([*(f"` {name}` string" for name in SALE_COLUMNS), f"{_END_MARK} string"])
+    cells = ", ".join(
+        (_number_cell if field.dataType in (NUMBER, INT) else _text_cell)(field.name)
+        for field in SALE
+    )
+    return _with_fields(marked, _with_exact_numbers("marked"), f"struct<{fields}>").selectExpr(
+        *documents.columns, f"IF(fields IS NULL, NULL, array({cells})) AS cells"
     )
 
 
-def field_types(documents: DataFrame) -> DataFrame:
-    """Per document, the arrays ``names`` and ``types`` of its top-level fields in text order.
+def count_shapes(documents: DataFrame) -> DataFrame:
+    """The number of ``documents`` with each list of top-level field ``names`` and JSON ``types``.
 
-    Both are null if the text is no JSON object. Every JSON string gets a leading ``s`` before
-    parsing, so the first character of a value tells its type.
+    Both lists are in text order, and null for texts that are no JSON object.
     """
-    marked = r"""regexp_replace(doc_json, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')"""
-    return _with_fields(documents, marked, "map<string, string>").selectExpr(
-        "transform(map_keys(fields), name -> substr(name, 2)) AS names",
-        """transform(map_values(fields), value -> CASE coalesce(left(value, 1), 'n')
-            WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END) AS types""",
+    types = """transform(map_values(fields), value -> CASE
+        WHEN startswith(value, ' ') THEN 'string' WHEN value < ':' THEN 'number'
+        WHEN value IS NULL THEN 'null' WHEN startswith(value, '{') THEN 'object'
+        WHEN startswith(value, '[') THEN 'array' ELSE 'boolean' END)"""
+    return (
+        _with_fields(documents, _with_marked_strings("doc_json"), "map<string, string>")
+        .selectExpr("map_keys(fields) AS names", f"{types} AS types")
+        .groupBy("names", "types")
+        .agg(F.count("*").alias("documents"))
+        .withColumn("names", F.expr("transform(names, name -> substr(name, 2))"))
     )
 
 
@@ -123,23 +129,34 @@ def _with_fields(rows: DataFrame, text: str, object_type: str) -> DataFrame:
     )
 
 
-def _string_value(name: str) -> str:
-    """SQL for a field's text if it is a JSON string. No other variant casts to binary."""
-    return f"string(try_cast(fields.{name} AS binary))"
+def _with_marked_strings(text: str) -> str:
+    """SQL that starts every JSON string, names included, with a space.
+
+    ``from_json`` renders any value as text, and the mark tells ``"true"`` from ``true``. Without
+    escapes a plain replace does it, as the spaces behind closing quotes are harmless.
+    """
+    return rf"""IF(contains({text}, '\\'),
+        regexp_replace({text}, r'"({_STRING_BODY})"', '" $1"'), replace({text}, '"', '" '))"""
+
+
+def _with_exact_numbers(text: str) -> str:
+    """SQL that quotes the numbers of a JSON text if one has more digits than a double keeps."""
+    next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
+    quoted = f"""regexp_replace({text}, r'{next_number}', '$1"$2"')"""
+    return f"IF({text} RLIKE r'{_LONG_DECIMAL}', {quoted}, {text})"
 
 
 def _text_cell(name: str) -> str:
-    field = f"fields.{name}"
-    is_integer = rf"schema_of_variant({field}) RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))'"
-    return f"""coalesce({_string_value(name)}, CASE
-        WHEN {field} IS NULL OR is_variant_null({field}) THEN ''
-        WHEN {is_integer} THEN try_cast({field} AS string) END)"""
+    value = f"fields.` {name}`"
+    return rf"""CASE WHEN startswith({value}, ' ') THEN substr({value}, 2)
+        WHEN {value} IS NULL THEN '' WHEN {value} RLIKE r'^-?\d+\z' THEN {value} END"""
 
 
 def _number_cell(name: str) -> str:
-    has_exponent = f"contains(_{name}, 'E') AND {_string_value(name)} IS NULL"
-    written_out = f"try_cast(try_cast(_{name} AS decimal(38, 23)) AS string)"
-    cell = f"coalesce(IF({has_exponent}, {written_out}, NULL), _{name}, '')"
+    value = f"fields.` {name}`"
+    without_exponent = f"try_cast(try_cast({value} AS decimal(38, 23)) AS string)"
+    has_exponent = f"(contains({value}, 'E') OR contains({value}, 'e')) AND {value} NOT LIKE ' %'"
+    cell = f"coalesce(IF({has_exponent}, {without_exponent}, NULL), {value}, '')"
     if name in INTEGER_FIELDS:
         return rf"regexp_replace({cell}, r'^( *-?\d+)\.\d+ *\z', '$1')"
     return cell

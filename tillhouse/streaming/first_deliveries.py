@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import days_of, on_days
 from tillhouse.functions.rules import is_valid
-from tillhouse.operators.keyed import first_per_key, matching, union_all
+from tillhouse.operators.keyed import absent_from, first_per_key, union_all
 from tillhouse.plans.marts import daily_performance
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
@@ -58,10 +58,8 @@ LIVE_SALES_PERFORMANCE = TableSpec(
 
 def first_unseen(deliveries: DataFrame, *seen: DataFrame) -> DataFrame:
     """The first delivery of each transaction that none of the ``seen`` tables has."""
-    identified = deliveries.where("transaction_id IS NOT NULL")
-    known = matching(union_all(table.select(*SALE_KEY) for table in seen), identified, SALE_KEY)
-    firsts = first_per_key(identified, SALE_KEY, DELIVERY_ORDER)
-    return firsts.join(known, list(SALE_KEY), "left_anti")
+    firsts = first_per_key(deliveries.dropna(subset=SALE_KEY), SALE_KEY, DELIVERY_ORDER)
+    return absent_from(firsts, union_all(table.select(*SALE_KEY) for table in seen), SALE_KEY)
 
 
 def accept_new_transactions(
