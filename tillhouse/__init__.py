@@ -1,4 +1,4 @@
-"""A retail sales warehouse on PySpark: from CSV files and JSON documents to a star schema and marts."""
+"""A retail sales warehouse on PySpark: CSV files and JSON documents in, a star and marts out."""
 
 from tillhouse.plans.build import build_warehouse
 from tillhouse.runtime.session import build_session

@@ -70,7 +70,7 @@ def neighbour_counts(memberships: DataFrame, small_set: int = SMALL_SET) -> Data
         .join(in_largest, ["largest", "other"], "left_anti")
         .join(beyond_largest, ["profile", "other"], "left_anti")
     )
-    reached = through_big.selectExpr("member", "largest_size + coalesce(count, 0) AS reached").union(
+    reached = through_big.selectExpr("member", "largest_size + nvl(count, 0) AS reached").union(
         through_small_only.selectExpr("member", "1")
     )
     return reached.groupBy("member").agg((F.sum("reached") - 1).alias("neighbours"))

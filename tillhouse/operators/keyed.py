@@ -79,10 +79,15 @@ def matching(
     )
 
 
-def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def absent_from(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], *, null_is_key: bool = False
+) -> DataFrame:
     """The rows of ``batch`` whose key the much larger ``stored`` lacks.
 
     An anti-join can only broadcast its right side, so a plain one would shuffle all stored keys
     for every batch. Narrowing them to the batch's keys first avoids that.
     """
-    return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
+    known = matching(stored.select(*key), batch, key, null_is_key=null_is_key)
+    return batch.alias("batch").join(
+        known.alias("known"), same_key("batch", "known", key, null_is_key=null_is_key), "left_anti"
+    )

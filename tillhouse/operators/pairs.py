@@ -1,4 +1,4 @@
-"""Count the owners who had two items on one occasion, without listing the pairs of huge occasions."""
+"""Count the owners who had two items on one occasion, sparing the pairs of huge baskets."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
     pair_load = large_baskets.groupBy("owner").agg(F.sum(F.pow("count", 2)).alias("load"))
     heavy = [row.owner for row in pair_load.orderBy(F.desc("load"), "owner").take(min_owners - 1)]
 
-    occasions = (F.collect_set(F.when(F.col("owner") == owner, F.col("occasion"))) for owner in heavy)
+    occasions = (F.collect_set(F.when(items.owner == owner, items.occasion)) for owner in heavy)
     frequent_items = materialize(
         items.groupBy("item")
         .agg(F.count_distinct("owner").alias("owners"), F.array(*occasions).alias("occasions"))
@@ -48,9 +48,9 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
     for side in "ab":
         renamed = frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
         counted = counted.join(renamed, f"item_{side}")
-    asked = (f" + int(arrays_overlap(occasions_a[{n}], occasions_b[{n}]))" for n in range(len(heavy)))
+    asked = [f"int(arrays_overlap(occasions_a[{n}], occasions_b[{n}]))" for n in range(len(heavy))]
     return counted.selectExpr(
-        "item_a", "item_b", f"listed{''.join(asked)} AS owners", "owners_a", "owners_b"
+        "item_a", "item_b", f"{' + '.join(['listed', *asked])} AS owners", "owners_a", "owners_b"
     ).where(F.col("owners") >= min_owners)
 
 

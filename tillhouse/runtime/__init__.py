@@ -1 +1 @@
-"""What every job needs from Spark: a session, shared folders, concurrent steps and micro-batches."""
+"""What every job needs from Spark: a session, shared folders, concurrent steps and batches."""

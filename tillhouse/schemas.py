@@ -176,3 +176,4 @@ RAW_TABLES = (RAW_SALES, REJECTED_SALES)
 STAR_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_PAYMENT_METHOD, FACT_SALES)
 MART_TABLES = (SALES_PERFORMANCE, CUSTOMER_PROFILE, DISCOUNT_ANALYSIS)
 WAREHOUSE_TABLES = RAW_TABLES + STAR_TABLES + MART_TABLES
+TABLES_BY_NAME = {spec.name: spec for spec in WAREHOUSE_TABLES}

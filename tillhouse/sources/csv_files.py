@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import SALE, TIMESTAMP
+from tillhouse.sources.records import with_sale_columns
 
 CSV_SUFFIX = ".csv"
 CSV_FILES = f"*{CSV_SUFFIX}"
@@ -43,6 +44,11 @@ def split_cells(line: str) -> Column:
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the 18 sale columns, bound by position, and ``problem`` to rows of ``line_text``."""
+    return with_sale_columns(lines.withColumn("cells", split_cells("line_text")))
+
+
 def is_data_line() -> Column:
     """Whether a numbered line holds a record: it is neither the header nor empty."""
     return F.expr("line_no <> 1 AND line_text <> ''")

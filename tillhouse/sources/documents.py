@@ -17,6 +17,7 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import INT, NUMBER, SALE, SALE_COLUMNS
 from tillhouse.sources.csv_files import is_data_line, split_cells
 from tillhouse.sources.lines import scan_lines
+from tillhouse.sources.records import with_sale_columns
 
 DOCUMENT_FILES = "*.{json,jsonl}"
 
@@ -39,7 +40,8 @@ def open_envelopes(lines: DataFrame, line: str = "line_text") -> DataFrame:
     """Add ``doc_id`` and ``doc_json`` from the SQL expression ``line``."""
     return lines.selectExpr("*", f"from_json({line}, '{_ENVELOPE}') AS envelope").selectExpr(
         "* EXCEPT (envelope)",
-        "coalesce(envelope.doc_id, get_json_object(envelope._id, '$.$oid'), envelope._id) AS doc_id",
+        "coalesce(envelope.doc_id, get_json_object(envelope._id, '$.$oid'), envelope._id)"
+        " AS doc_id",
         f"coalesce(envelope.doc_json, {line}) AS doc_json",
     )
 
@@ -50,6 +52,11 @@ def read_collection(spark: SparkSession, folder: str) -> DataFrame:
     return open_envelopes(lines).select("doc_id", "doc_json")
 
 
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Add the 18 sale columns and ``problem`` to rows of ``doc_json``, from any connector."""
+    return with_sale_columns(with_document_cells(documents))
+
+
 def with_document_cells(documents: DataFrame) -> DataFrame:
     """Add ``cells``: the 18 sale fields of ``doc_json`` as text, bound by exact name.
 

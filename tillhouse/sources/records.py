@@ -29,11 +29,9 @@ def with_sale_columns(rows: DataFrame) -> DataFrame:
     faults = " ".join(
         f"WHEN {_is_faulty(field, cell)} THEN 'bad {field.name}'" for field, cell in cells
     )
-    typed = rows.selectExpr("*", *(f"{_typed(field, cell)} AS {field.name}" for field, cell in cells))
-    return typed.selectExpr(
-        "* EXCEPT (cells)",
-        f"CASE WHEN NOT array_size(cells) <=> {len(SALE)} THEN '{MALFORMED}' {faults} END AS problem",
-    )
+    problem = f"CASE WHEN NOT array_size(cells) <=> {len(SALE)} THEN '{MALFORMED}' {faults} END"
+    typed = (f"{_typed(field, cell)} AS {field.name}" for field, cell in cells)
+    return rows.selectExpr("*", *typed).selectExpr("* EXCEPT (cells)", f"{problem} AS problem")
 
 
 def _typed(field: StructField, cell: str) -> str:

@@ -1 +1 @@
-"""The warehouse as Parquet folders: tables that survive a stopped write, and read-only snapshots."""
+"""The warehouse as Parquet folders: tables that survive a stopped write, and snapshots."""

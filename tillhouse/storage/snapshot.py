@@ -8,19 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.runtime.folders import Folder
 from tillhouse.runtime.scratch import scratch_path
-from tillhouse.schemas import DELIVERY, INT, TEXT, WAREHOUSE_TABLES, TableSpec, schema
+from tillhouse.schemas import DELIVERY, INT, TABLES_BY_NAME, TEXT, TableSpec, schema
 from tillhouse.storage.warehouse import Warehouse
 
 SNAPSHOT_SCHEMAS = {
     "csv_lines": schema(object_key=TEXT, line_no=INT, cycle_no=INT, line_text=TEXT),
     "sale_documents": schema(doc_id=TEXT, cycle_no=INT, doc_json=TEXT),
     "landed_sales": DELIVERY,
-    **{spec.name: spec.schema for spec in WAREHOUSE_TABLES},
+    **{name: spec.schema for name, spec in TABLES_BY_NAME.items()},
 }
 
 
+def has_table(spark: SparkSession, snapshot: str, name: str) -> bool:
+    return Folder(spark, snapshot).has(f"{name}.parquet") or _is_in_warehouse(spark, snapshot, name)
+
+
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
+    """A table by name. The root of a warehouse also serves as a snapshot of its present state."""
+    if _is_in_warehouse(spark, snapshot, name):
+        return Warehouse(spark, snapshot).read(TABLES_BY_NAME[name])
     return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(_table_path(snapshot, name))
 
 
@@ -39,5 +47,9 @@ def trial_warehouse(spark: SparkSession, snapshot: str, *specs: TableSpec) -> Wa
     return warehouse
 
 
+def _is_in_warehouse(spark: SparkSession, root: str, name: str) -> bool:
+    return name in TABLES_BY_NAME and Warehouse(spark, root).table(TABLES_BY_NAME[name]).exists()
+
+
 def _table_path(snapshot: str, name: str) -> str:
     return f"{snapshot}/{name}.parquet"

@@ -6,6 +6,8 @@ to change a few rows. So each write, called a load, goes to a folder of its own:
     raw/raw_sales/00000001-replace-/     all rows at that time
     raw/raw_sales/00000002-upsert-/      rows that supersede earlier rows with their key
     raw/raw_sales/00000003-delete-/      keys whose earlier rows are gone
+    dds/fact_sales/00000002-append-/     more rows
+    dds/fact_sales/00000050-bundle-2/    the appends from number 2 on, rewritten as large files
 
 A load counts once Spark has put ``_SUCCESS`` into it. Nothing is changed or removed afterwards,
 so a frame keeps showing the table as it was when it was read. One job at a time may write a table.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +27,12 @@ from tillhouse.operators.keyed import matching, same_key
 from tillhouse.runtime.folders import Folder
 from tillhouse.schemas import INT, TableSpec
 
-ADOPT, REPLACE, APPEND, UPSERT, DELETE = "adopt", "replace", "append", "upsert", "delete"
-COMPACTION_LABEL = "compaction"
+ADOPT, REPLACE, COMPACT = "adopt", "replace", "compact"
+APPEND, BUNDLE, UPSERT, DELETE = "append", "bundle", "upsert", "delete"
 
-# Readers join against the keys of all pending upserts and deletes; this many trigger a rewrite.
-MAX_PENDING_CHANGES = 48
+# This many upserts and deletes trigger a compaction, since readers join against their keys.
+# This many appends are bundled, so that ten-minute loads don't pile up as small files.
+MAX_SMALL_LOADS = 48
 
 _LOAD_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
 _LOAD_NO = "_load_no"
@@ -48,6 +52,12 @@ class Load:
     def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
+    def covers(self, earlier: Load) -> bool:
+        """Whether readers of this load no longer need the ``earlier`` one."""
+        if self.kind == BUNDLE:
+            return earlier.number >= int(self.label)
+        return self.kind in (ADOPT, REPLACE, COMPACT)
+
 
 class Table:
     """Reads and writes one table. A table that was never written reads as empty.
@@ -94,7 +104,8 @@ class Table:
     def last_label(self, *, ignoring: str) -> str | None:
         """The label of the last load that changed rows, other than those labelled ``ignoring``."""
         for load in reversed(self._all_loads()):
-            if load.label not in (ignoring, COMPACTION_LABEL) and self._is_done(load):
+            is_rewrite = load.kind in (COMPACT, BUNDLE)
+            if not is_rewrite and load.label != ignoring and self._is_done(load):
                 return load.label
         return None
 
@@ -114,6 +125,8 @@ class Table:
         return self._write(REPLACE, rows, label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add ``rows`` without looking at the stored ones."""
+        self._bundle_if_due()
         return self._write(APPEND, rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -128,8 +141,8 @@ class Table:
         return self._write(DELETE, keys, label)
 
     def compact(self) -> None:
-        """Fold all loads into one, which makes reads plain scans again."""
-        self.replace(self.read(audit=True), COMPACTION_LABEL)
+        """Fold all loads into one, which makes reads plain scans of clustered files."""
+        self._write(COMPACT, self._clustered(self.read(audit=True)), "")
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned loads, which may be removed while no job is running."""
@@ -138,9 +151,19 @@ class Table:
 
     def _compact_if_due(self) -> None:
         pending = sum(load.kind in (UPSERT, DELETE) for load in self._current_loads())
-        if pending >= MAX_PENDING_CHANGES:
+        if pending >= MAX_SMALL_LOADS:
             self.compact()
 
+    def _bundle_if_due(self) -> None:
+        """Rewrite only the latest appends, so that the cost doesn't grow with the table."""
+        appends = list(takewhile(lambda load: load.kind == APPEND, self._current_loads()[::-1]))
+        if len(appends) >= MAX_SMALL_LOADS:
+            self._write(BUNDLE, self._clustered(self._scan(appends)), str(appends[-1].number))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each file a narrow range of ``sort_by``. The key splits a day with many rows."""
+        return rows.repartitionByRange(*dict.fromkeys((*self.spec.sort_by, *self.spec.key)))
+
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
         shown = list(self.spec.key) if kind == DELETE else self.spec.columns
         load = self._finished_load(kind, label)
@@ -175,16 +198,15 @@ class Table:
         return self._folder.has(f"{load.name}/{_DONE}")
 
     def _current_loads(self) -> list[Load]:
-        """The finished loads, starting from the last one that holds the whole table."""
-        loads = []
-        for load in filter(self._is_done, reversed(self._all_loads())):
-            loads.append(load)
-            if load.kind in (ADOPT, REPLACE):
-                break
+        """The finished loads that no later one covers, oldest first."""
+        loads: list[Load] = []
+        for load in reversed(self._all_loads()):
+            if not (loads and loads[-1].covers(load)) and self._is_done(load):
+                loads.append(load)
         return loads[::-1]
 
     def _finished_load(self, kind: str, label: str) -> Load | None:
-        if label in ("", COMPACTION_LABEL):
+        if not label:
             return None
         attempts = (load for load in self._all_loads() if (load.kind, load.label) == (kind, label))
         return next(filter(self._is_done, attempts), None)

@@ -9,23 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import days_of, on_days
-from tillhouse.functions.rules import is_valid
 from tillhouse.operators.keyed import absent_from, first_per_key, union_all
-from tillhouse.plans.marts import daily_performance
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
     BIGINT,
     DELIVERY_ORDER,
-    DIM_PRODUCT,
     FACT_SALES,
     INT,
-    NUMBER,
     SALE,
     SALE_KEY,
-    SALES_PERFORMANCE,
-    TEXT,
-    TIMESTAMP,
     TableSpec,
     schema,
 )
@@ -34,26 +26,6 @@ from tillhouse.storage.warehouse import Warehouse
 ACCEPTED_SALES = TableSpec(
     "live", "accepted_sales", schema(SALE, delivery_id=BIGINT, cycle_no=INT), SALE_KEY
 )
-COUNTED_SALES = TableSpec(
-    "live",
-    "counted_sales",
-    schema(
-        transaction_id=TEXT,
-        customer_id=TEXT,
-        product_category=TEXT,
-        purchase_date=TIMESTAMP,
-        purchase_amount=NUMBER,
-    ),
-    SALE_KEY,
-    sort_by=("purchase_date",),
-)
-LIVE_SALES_PERFORMANCE = TableSpec(
-    "live",
-    "live_sales_performance",
-    SALES_PERFORMANCE.schema,
-    SALES_PERFORMANCE.key,
-    null_is_key=True,
-)
 
 
 def first_unseen(deliveries: DataFrame, *seen: DataFrame) -> DataFrame:
@@ -69,30 +41,7 @@ def accept_new_transactions(
     accepted = warehouse.table(ACCEPTED_SALES)
 
     def store(batch: DataFrame, label: str) -> None:
-        batch = batch.select(ACCEPTED_SALES.columns)
         accepted.append(first_unseen(batch, warehouse.read(FACT_SALES), accepted.read()), label)
 
-    return run_batches(deliveries, store, warehouse.progress_folder(accepted.spec.name), every=every)
-
-
-def maintain_sales_performance(
-    warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``LIVE_SALES_PERFORMANCE`` current from each transaction's first valid delivery.
-
-    Only the days on which a batch has new sales are recomputed, however long ago they were.
-    """
-    counted, mart = warehouse.table(COUNTED_SALES), warehouse.table(LIVE_SALES_PERFORMANCE)
-    needed = ("customer_id", "product_id", "purchase_date", "purchase_amount")
-
-    def store(batch: DataFrame, label: str) -> None:
-        unseen = first_unseen(batch, counted.read())
-        new = counted.append(unseen.join(warehouse.read(DIM_PRODUCT), "product_id", "left"), label)
-        mart.upsert(daily_performance(on_days(counted.read(), days_of(new))), label)
-
-    sales = (
-        deliveries.where(is_valid())
-        .dropna(subset=("customer_id", "purchase_date"))
-        .select(*SALE_KEY, *DELIVERY_ORDER, *needed)
-    )
-    return run_batches(sales, store, warehouse.progress_folder(mart.spec.name), every=every)
+    progress = warehouse.progress_folder(ACCEPTED_SALES.name)
+    return run_batches(deliveries.select(ACCEPTED_SALES.columns), store, progress, every=every)

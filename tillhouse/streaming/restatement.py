@@ -99,10 +99,10 @@ def _new_entries(versions: DataFrame, entries: DataFrame) -> DataFrame:
         version = F.struct(*_VERSION.fieldNames()).alias(name)
         return last_per_key(rows, SALE_KEY, DELIVERY_ORDER).select(*SALE_KEY, version)
 
-    posted = matching(entries.where("sign = 1").drop("sign"), versions, SALE_KEY)
+    newer = latest(versions, "newer")
+    posted = matching(entries.where("sign = 1").drop("sign"), newer, SALE_KEY)
     return (
-        latest(versions, "newer")
-        .join(latest(posted, "older"), list(SALE_KEY), "left")
+        newer.join(latest(posted, "older"), list(SALE_KEY), "left")
         .where("older IS NULL OR newer > older")
         .selectExpr(*SALE_KEY, "stack(2, 1, newer, -1, older) AS (sign, version)")
         .where("version IS NOT NULL")
