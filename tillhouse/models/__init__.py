@@ -1 +1 @@
-"""Models of customer behaviour, demand and discounts, fitted on all rows with MLlib or aggregates."""
+"""Models of customer behaviour, demand and discounts, fitted on all rows."""

@@ -32,9 +32,11 @@ def cluster_customers(facts: DataFrame, clusters: int = 6, starts: int = 3) -> D
     One run can end in a poor local optimum, so the best of several seeded ``starts`` is kept.
     """
     patterns = materialize(spending_patterns(facts))
-    if patterns.isEmpty():
+    varying = standardized(patterns, FEATURES)
+    if not varying:
+        # MLlib fails on fewer than two distinct points.
         return patterns.withColumn("cluster_id", F.lit(0))
-    points = patterns.withColumn("features", feature_vector(standardized(patterns, FEATURES)))
+    points = patterns.withColumn("features", feature_vector(varying))
     runs = (
         KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
         for seed in range(starts)

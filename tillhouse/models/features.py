@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """Numeric columns or SQL expressions as one MLlib vector, with 0 for a missing value."""
     columns = (F.expr(feature) if isinstance(feature, str) else feature for feature in features)
-    return array_to_vector(F.array(*(F.nvl(column.cast("double"), F.lit(0.0)) for column in columns)))
+    numbers = (F.nvl(column.cast("double"), F.lit(0.0)) for column in columns)
+    return array_to_vector(F.array(*numbers))
 
 
 def standardized(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The columns scaled to mean 0 and variance 1 over ``rows``. A constant one becomes 0."""
+    """The columns scaled to mean 0 and variance 1 over ``rows``, without the constant ones."""
     moments = rows.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in names)
     ).first()
     return [
-        (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation, varies) in zip(names, moments)
+        if varies and deviation
     ]

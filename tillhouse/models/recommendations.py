@@ -75,11 +75,12 @@ def _by_popularity(first_purchases: DataFrame) -> DataFrame:
     ranked = ranking.scan(
         ranking.slice_all(buyers), running={"rank": F.lit(1)}, totals={"all": F.col("minus_buyers")}
     )
-    return ranked.select("product_id", "rank", (F.col("minus_buyers") / F.col("all")).alias("share"))
+    share = F.col("minus_buyers") / F.col("all")
+    return ranked.select("product_id", "rank", share.alias("share"))
 
 
 def _in_order_of_purchase(purchases: DataFrame) -> DataFrame:
-    """Each first purchase with the ``previous`` one. Within a day the order is arbitrary but fixed."""
+    """Each first purchase with the ``previous`` one. A hash orders those of one day."""
     in_time = Ordering(("customer_id",), ("day", "shuffle", "rank"))
     purchases = purchases.selectExpr(
         "customer_id", "day", "xxhash64(customer_id, product_id) AS shuffle", "rank"

@@ -31,8 +31,9 @@ def classify_segments(facts: DataFrame, customers: DataFrame, seed: int = 0) ->
     behaviour = facts.groupBy("customer_id").agg(
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in BEHAVIOUR.items())
     )
+    labels = customers.select("customer_id", "customer_segment")
     rows = materialize(
-        behaviour.join(customers.select("customer_id", "customer_segment"), "customer_id").selectExpr(
+        behaviour.join(labels, "customer_id").selectExpr(
             "*",
             "customer_segment IS NOT NULL"
             f" AND pmod(xxhash64({seed}, customer_id), {HOLD_OUT_ONE_IN}) = 0 AS held_out",

@@ -1,4 +1,4 @@
-"""How sales respond to discounts: a plain line per category, and an estimate of cause and effect."""
+"""How sales respond to discounts: a plain line per category, and a causal estimate."""
 
 from __future__ import annotations
 
@@ -100,8 +100,8 @@ def _cells(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataF
         )
         .groupBy("product_id", "week", *_CIRCUMSTANCES)
         .agg(
-            *(F.expr(f"sum(IF(is_on, {value}, 0)) AS on_{name}") for name, value in measures.items()),
-            *(F.expr(f"sum(IF(is_on, 0, {value})) AS off_{name}") for name, value in measures.items()),
+            *(F.expr(f"sum(IF(is_on, {sql}, 0)) AS on_{name}") for name, sql in measures.items()),
+            *(F.expr(f"sum(IF(is_on, 0, {sql})) AS off_{name}") for name, sql in measures.items()),
             F.count("*").alias("sales"),
         )
         .join(products, "product_id", "left")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import SALE_COLUMNS
-from tillhouse.sources.csv_files import CSV_SUFFIX, is_data_line, split_cells
-from tillhouse.sources.documents import count_shapes
-from tillhouse.sources.records import with_sale_columns
+from tillhouse.schemas import CSV_SOURCE, DOCUMENT_SOURCE, SALE_COLUMNS
+from tillhouse.sources.csv_files import CSV_SUFFIX, is_data_line, parse_lines
+from tillhouse.sources.documents import count_shapes, parse_documents
 
 
 def check_csv_files(lines: DataFrame) -> DataFrame:
@@ -17,10 +16,10 @@ def check_csv_files(lines: DataFrame) -> DataFrame:
     ``lines`` has ``object_key``, ``line_no`` and ``line_text``, as ``read_lines`` gives them. The
     verdict tells what an all-or-nothing load would do: 'ignored', 'empty', 'failed' or 'loadable'.
     """
-    parsed = with_sale_columns(lines.withColumn("cells", split_cells("line_text")))
     bad_line = F.when(is_data_line() & F.col("problem").isNotNull(), F.col("line_no"))
     files = (
-        parsed.withColumn("bad_line", bad_line)
+        parse_lines(lines)
+        .withColumn("bad_line", bad_line)
         .groupBy("object_key")
         .agg(
             F.count_if(is_data_line()).alias("data_lines"),
@@ -51,7 +50,8 @@ def profile_document_fields(documents: DataFrame) -> DataFrame:
             filter(arrays_zip(names, types), (field, index) ->
                 array_position(reverse(names), field.names) = array_size(names) - index))
         || transform(
-            array_except(array({expected}), names), name -> struct(name AS names, 'absent' AS types))
+            array_except(array({expected}), names),
+            name -> struct(name AS names, 'absent' AS types))
         END"""
     return (
         count_shapes(documents)
@@ -60,3 +60,22 @@ def profile_document_fields(documents: DataFrame) -> DataFrame:
         .agg(F.sum("documents").alias("doc_count"))
         .selectExpr("*", f"field_name IN ({expected}) AS is_expected")
     )
+
+
+def unreadable_by_problem(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Why a load would set records aside: per source and problem, how many and the first input.
+
+    ``first_input`` is a file name or a document id, and ``share`` is of the source's records.
+    """
+    loaded = lines.where(is_data_line() & F.col("object_key").endswith(CSV_SUFFIX))
+    records = (
+        parse_lines(loaded)
+        .selectExpr(f"'{CSV_SOURCE}' AS source_kind", "problem", "object_key AS input")
+        .union(parse_documents(documents).selectExpr(f"'{DOCUMENT_SOURCE}'", "problem", "doc_id"))
+    )
+    return (
+        records.groupBy("source_kind", "problem")
+        .agg(F.count("*").alias("records"), F.min("input").alias("first_input"))
+        .selectExpr("*", "records / sum(records) OVER (PARTITION BY source_kind) AS share")
+        .where("problem IS NOT NULL")
+    )

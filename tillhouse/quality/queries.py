@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import deliveries, facts, identities, inputs, integrity
-from tillhouse.storage.snapshot import read_table, read_tables
+from tillhouse.storage.snapshot import has_table, read_table, read_tables
 
 
 def csv_file_check(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -18,6 +18,12 @@ def document_field_profile(spark: SparkSession, snapshot: str) -> DataFrame:
     return inputs.profile_document_fields(read_table(spark, snapshot, "sale_documents"))
 
 
+def unreadable_input_report(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which fields make the waiting lines and documents unreadable, and how often."""
+    tables = read_tables(spark, snapshot, "csv_lines", "sale_documents")
+    return inputs.unreadable_by_problem(*tables)
+
+
 def rejection_reasons(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rules that each delivery breaks."""
     return deliveries.rule_violations(read_table(spark, snapshot, "landed_sales"))
@@ -49,9 +55,11 @@ def linked_customer_ids(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Key values that come more than once, in the warehouse and among the deliveries."""
-    tables = {name: read_table(spark, snapshot, name) for name in integrity.UNIQUE_KEYS}
-    return integrity.audit_unique_keys(tables)
+    """Key values that come more than once, in the warehouse and among any deliveries."""
+    names = [name for name in integrity.UNIQUE_KEYS if has_table(spark, snapshot, name)]
+    if not names:
+        raise FileNotFoundError(f"there are no tables at {snapshot}")
+    return integrity.audit_unique_keys({name: read_table(spark, snapshot, name) for name in names})
 
 
 def check_not_null(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -91,6 +99,11 @@ def duplicate_charge_suspects(spark: SparkSession, snapshot: str) -> DataFrame:
     return facts.duplicate_charges(read_table(spark, snapshot, "fact_sales"))
 
 
+def daily_volume_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Days with far fewer or far more sales than usual, which point to a lost or doubled load."""
+    return facts.unusual_days(read_table(spark, snapshot, "fact_sales"))
+
+
 def stratified_audit_sample(spark: SparkSession, snapshot: str) -> DataFrame:
     """A repeatable 1% sample of the facts for a manual audit."""
     return facts.audit_sample(read_table(spark, snapshot, "fact_sales"))

@@ -1,4 +1,4 @@
-"""Customers over time: cohorts, rolling activity and purchase sequences. Undated facts are left out."""
+"""Customers over time: cohorts, rolling activity and purchase sequences of the dated facts."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ def active_customers(facts: DataFrame) -> DataFrame:
 
 
 def purchase_sequence(facts: DataFrame) -> DataFrame:
-    """Each purchase with its number for the customer, the spend so far and the days since the last."""
+    """Each purchase with its number for the customer, the spend so far and the gap in days."""
     in_time = Ordering(("customer_id",), ("sale_date", "purchase_hour", "transaction_id"))
     purchases = dated(facts).select(*in_time.group, *in_time.order, "purchase_amount")
     return in_time.scan(

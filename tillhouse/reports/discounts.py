@@ -1,11 +1,11 @@
-"""Discounts and the campaign. These reports describe differences; ``models.uplift`` seeks causes."""
+"""Discounts and the campaign. These reports show differences; ``models.uplift`` seeks causes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import dated
+from tillhouse.functions.dates import campaign_day, dated
 from tillhouse.functions.measures import (
     NO_DISCOUNT,
     as_double,
@@ -16,6 +16,10 @@ from tillhouse.functions.measures import (
     total,
 )
 
+# A campaign is held against the four weeks that end one week before it.
+RUN_UP_DAYS = 7
+USUAL_DAYS = 28
+
 
 def volume_by_discount(facts: DataFrame) -> DataFrame:
     """Transactions and units per transaction with and without a discount."""
@@ -54,6 +58,44 @@ def campaign_effect(facts: DataFrame) -> DataFrame:
     )
 
 
+def campaigns_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each year's campaign day per category, against ordinary days and against the year before.
+
+    ``revenue_lift`` and ``run_up_lift`` divide the revenue of the campaign day, and the daily
+    revenue of the week before it, by the usual one. A run-up below 1 means that customers waited.
+    """
+    days_before = F.datediff("campaign_date", "sale_date")
+
+    def revenue_between(nearest: int, farthest: int) -> Column:
+        return total(F.when(days_before.between(nearest, farthest), F.col("purchase_amount")))
+
+    campaigns = (
+        dated(facts)
+        .withColumn("campaign_date", campaign_day(F.col("sale_date")))
+        .where(days_before.between(0, RUN_UP_DAYS + USUAL_DAYS))
+        .join(products, "product_id", "left")
+        .groupBy("campaign_date", "product_category")
+        .agg(
+            F.count_if(days_before == 0).alias("transactions"),
+            as_double(revenue_between(0, 0)).alias("revenue"),
+            revenue_between(1, RUN_UP_DAYS).alias("run_up"),
+            revenue_between(RUN_UP_DAYS + 1, RUN_UP_DAYS + USUAL_DAYS).alias("usual"),
+        )
+    )
+    years = Window.partitionBy("product_category").orderBy(F.year("campaign_date"))
+    usual_revenue = as_double("usual") / USUAL_DAYS
+    return campaigns.select(
+        "campaign_date",
+        "product_category",
+        "transactions",
+        "revenue",
+        usual_revenue.alias("usual_revenue"),
+        ratio("revenue", usual_revenue).alias("revenue_lift"),
+        ratio(as_double("run_up") / RUN_UP_DAYS, usual_revenue).alias("run_up_lift"),
+        (ratio("revenue", F.max("revenue").over(years.rangeBetween(-1, -1))) - 1).alias("growth"),
+    )
+
+
 def revenue_given_up(facts: DataFrame) -> DataFrame:
     """Per discount level, the revenue at list prices, the actual revenue and the gap."""
     return (
@@ -106,7 +148,7 @@ def uplift_by_product(facts: DataFrame) -> DataFrame:
 def prior_prices(facts: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Each discounted sale against the product's lowest list price of the preceding days.
 
-    The window runs over one row per product and day, so a best seller is no longer than the calendar.
+    The window runs over one row per product and day, so the calendar bounds even a best seller.
     """
     priced = dated(facts.where("original_price > 0"))
     preceding = (

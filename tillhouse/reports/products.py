@@ -58,7 +58,8 @@ def top_products(facts: DataFrame, products: DataFrame, places: int = 10) -> Dat
     """
     sales = _product_sales(facts).join(products, "product_id", "left")
     by_revenue = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")
-    best = sales.withColumn("place", F.row_number().over(by_revenue)).where(F.col("place") <= places)
+    placed = sales.withColumn("place", F.row_number().over(by_revenue))
+    best = placed.where(placed.place <= places)
     categories = sales.groupBy("product_category").agg(F.sum("revenue").alias("category_revenue"))
     return left_join_null_safe(best, categories, ["product_category"]).select(
         "product_category",

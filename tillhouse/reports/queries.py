@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import activity, baskets, customers, discounts, products, revenue, sketches
-from tillhouse.schemas import DIM_PRODUCT, FACT_SALES
 from tillhouse.storage.snapshot import read_table, read_tables, trial_warehouse
 
 
@@ -24,6 +23,11 @@ def weekday_hour_pattern(spark: SparkSession, snapshot: str) -> DataFrame:
     return revenue.shopping_times(read_table(spark, snapshot, "fact_sales"))
 
 
+def payment_method_mix(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How customers pay, month by month."""
+    return revenue.payment_mix(*read_tables(spark, snapshot, "fact_sales", "dim_payment_method"))
+
+
 def sales_cube(spark: SparkSession, snapshot: str) -> DataFrame:
     """The dashboard's figures for every filter on month, category, segment and payment method."""
     names = ("fact_sales", "dim_product", "dim_customer", "dim_payment_method")
@@ -105,6 +109,12 @@ def promotion_effectiveness(spark: SparkSession, snapshot: str) -> DataFrame:
     return discounts.campaign_effect(read_table(spark, snapshot, "fact_sales"))
 
 
+def campaign_year_over_year(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each category's campaign day against its ordinary days and against the year before."""
+    tables = read_tables(spark, snapshot, "fact_sales", "dim_product")
+    return discounts.campaigns_by_category(*tables)
+
+
 def discount_revenue_impact(spark: SparkSession, snapshot: str) -> DataFrame:
     """How much revenue each discount level gives up."""
     return discounts.revenue_given_up(read_table(spark, snapshot, "fact_sales"))
@@ -122,8 +132,9 @@ def prior_price_check(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store daily customer sketches, and estimate monthly and overall counts from them alone."""
-    warehouse = trial_warehouse(spark, snapshot, FACT_SALES, DIM_PRODUCT)
-    return sketches.unique_customers(sketches.refresh_daily_customers(warehouse))
+    tables = read_tables(spark, snapshot, "fact_sales", "dim_product")
+    stored = sketches.store_daily_customers(trial_warehouse(spark, snapshot), *tables)
+    return sketches.unique_customers(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:

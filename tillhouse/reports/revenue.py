@@ -72,6 +72,26 @@ def shopping_times(facts: DataFrame) -> DataFrame:
     )
 
 
+def payment_mix(facts: DataFrame, payment_methods: DataFrame) -> DataFrame:
+    """Per month, each payment method's transactions and revenue, and its share of both."""
+    month = Window.partitionBy("sale_month")
+    return (
+        facts.where("purchase_date IS NOT NULL")
+        .groupBy(utc_month().alias("sale_month"), "payment_method_id")
+        .agg(F.count("*").alias("transactions"), total().alias("revenue"))
+        .join(payment_methods, "payment_method_id", "left")
+        .select(
+            "sale_month",
+            "payment_method_id",
+            "payment_method",
+            "transactions",
+            as_double("revenue").alias("revenue"),
+            ratio("transactions", F.sum("transactions").over(month)).alias("transaction_share"),
+            ratio("revenue", F.sum("revenue").over(month)).alias("revenue_share"),
+        )
+    )
+
+
 def cube(
     facts: DataFrame, products: DataFrame, customers: DataFrame, payment_methods: DataFrame
 ) -> DataFrame:
@@ -121,7 +141,7 @@ def _rolled_up(subset: Sequence[str]) -> int:
 
 
 def _first_cell_marks() -> dict[int, str]:
-    """For each subset of ``_SALE_LABELS``, SQL that is 1 on a customer's first cell with its values.
+    """For each subset of ``_SALE_LABELS``, SQL that marks a customer's first cell per value.
 
     Every subset of three labels is the start of one of their three rotations, so three sorts do.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.dates import dated
-from tillhouse.schemas import BIGINT, DATE, DIM_PRODUCT, FACT_SALES, TEXT, TableSpec, schema
+from tillhouse.schemas import BIGINT, DATE, TEXT, TableSpec, schema
 from tillhouse.storage.warehouse import Warehouse
 
 DAILY_CUSTOMERS = TableSpec(
@@ -29,11 +29,11 @@ _TRACKED_IDS = 6_000
 _MERGE_GROUPS = 64
 
 
-def refresh_daily_customers(warehouse: Warehouse) -> DataFrame:
+def store_daily_customers(warehouse: Warehouse, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Store a HyperLogLog sketch of the customers of each day and category, and return the rows."""
     summaries = (
-        dated(warehouse.read(FACT_SALES))
-        .join(warehouse.read(DIM_PRODUCT), "product_id")
+        dated(facts)
+        .join(products, "product_id")
         .groupBy(*DAILY_CUSTOMERS.key)
         .agg(
             F.count("*").alias("transactions"),
@@ -45,12 +45,12 @@ def refresh_daily_customers(warehouse: Warehouse) -> DataFrame:
 
 def unique_customers(daily_customers: DataFrame) -> DataFrame:
     """Estimated distinct customers by month and category, by each alone, and overall."""
-    grain = F.get(F.lit(["month_category", "month", "category", "all"]), F.grouping_id().cast("int"))
+    grains = F.lit(["month_category", "month", "category", "all"])
     return (
         daily_customers.withColumn("sale_month", F.trunc("sale_date", "month"))
         .cube("sale_month", "product_category")
         .agg(
-            grain.alias("grain"),
+            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.sum("transactions").alias("transactions"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("unique_customers"),
         )
@@ -70,7 +70,7 @@ def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
             F.lit(list(QUANTILE_PERCENTS)).alias("quantile_pct"),
             F.percentile_approx("purchase_amount", shares, _QUANTILE_ACCURACY).alias("amount"),
         )
-        .select("product_category", "transactions", F.inline(F.arrays_zip("quantile_pct", "amount")))
+        .selectExpr("product_category", "transactions", "inline(arrays_zip(quantile_pct, amount))")
         .select("product_category", "quantile_pct", "transactions", "amount")
     )
 
@@ -81,21 +81,21 @@ def heavy_hitters(facts: DataFrame, min_share: float = 0.004) -> DataFrame:
     With the default, every id with 0.5% of the facts is reported and none with less than 0.3%.
     """
     kinds = ("customer", "product")
-    grouped = facts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    sketches = (
-        grouped.groupBy("merge_group")
-        .agg(
-            F.count("*").alias("facts"),
-            *(F.expr(f"approx_top_k_accumulate({k}_id, {_TRACKED_IDS}) AS {k}") for k in kinds),
-        )
+    sketches = (f"approx_top_k_accumulate({kind}_id, {_TRACKED_IDS}) AS {kind}" for kind in kinds)
+    return (
+        facts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("facts"), *map(F.expr, sketches))
+        .unpivot("facts", kinds, "member_kind", "sketch")
+        .groupBy("member_kind")
         .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"),
             F.sum("facts").alias("total_transactions"),
-            *(F.expr(f"approx_top_k_combine({k}, {_TRACKED_IDS}) AS {k}") for k in kinds),
         )
-    )
-    return (
-        sketches.unpivot("total_transactions", kinds, "member_kind", "sketch")
-        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_TRACKED_IDS}))")
-        .where(F.col("count") >= F.col("total_transactions") * min_share)
-        .selectExpr("member_kind", "item AS member_id", "count AS transactions", "total_transactions")
+        .selectExpr(
+            "member_kind",
+            f"inline(approx_top_k_estimate(sketch, {_TRACKED_IDS})) AS (member_id, transactions)",
+            "total_transactions",
+        )
+        .where(F.col("transactions") >= F.col("total_transactions") * min_share)
     )
