@@ -1,7 +1,8 @@
-"""Compare Spark results with SQL definitions that DuckDB runs on the same snapshot."""
+"""Compare Spark results with expected rows, or with SQL that DuckDB runs on the same snapshot."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from decimal import Decimal
 from math import isclose
@@ -13,34 +14,44 @@ from pyspark.sql import DataFrame
 from tillhouse.storage.snapshot import SNAPSHOT_SCHEMAS
 
 
-def open_snapshot(snapshot: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SNAPSHOT_SCHEMAS:
-        path = Path(snapshot, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(sql: str, snapshot: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the snapshot's tables."""
+    with duckdb.connect() as connection:
+        for name in SNAPSHOT_SCHEMAS:
+            path = Path(snapshot, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The frame's rows in a fixed order, with timestamps in UTC."""
-    return _ordered(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in a fixed order and with timestamps in UTC."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Rows must be equal in any order; doubles may differ in their last digits."""
-    actual, expected = _ordered(actual), _ordered(expected)
+def records_of(frame: DataFrame) -> list[dict]:
+    return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    """The rows must be equal in any order; doubles may differ in their last digits."""
+    actual, expected = rows_of(frame), _ordered(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, snapshot: str) -> None:
-    with open_snapshot(snapshot) as connection:
-        expected = connection.sql(sql)
-        assert frame.columns == expected.columns
-        assert_same_rows(rows_of(frame), expected.fetchall())
+    columns, rows = run_sql(sql, snapshot)
+    assert frame.columns == columns
+    assert_rows(frame, rows)
 
 
 def _same(found, wanted) -> bool:
@@ -49,14 +60,15 @@ def _same(found, wanted) -> bool:
     return found == wanted
 
 
-def _ordered(rows) -> list[tuple]:
+def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     def plain(value):
         if isinstance(value, datetime) and value.tzinfo:
             return value.astimezone(timezone.utc)
         return value
 
-    def position(row):
-        exact = [str(v.normalize() if isinstance(v, Decimal) else v) for v in row if not isinstance(v, float)]
-        return exact, [value for value in row if isinstance(value, float)]
+    def place(value) -> tuple:
+        if isinstance(value, int | float | Decimal):
+            return 1, "", float(f"{value:.9g}")
+        return (0, "", 0) if value is None else (2, str(value), 0)
 
-    return sorted((tuple(map(plain, row)) for row in rows), key=position)
+    return sorted((tuple(map(plain, row)) for row in rows), key=lambda row: [*map(place, row)])
