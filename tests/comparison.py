@@ -67,7 +67,9 @@ def _ordered(rows: Iterable[tuple]) -> list[tuple]:
         return value
 
     def place(value) -> tuple:
-        if isinstance(value, int | float | Decimal):
+        if isinstance(value, int):
+            return 1, "", value
+        if isinstance(value, float | Decimal):
             return 1, "", float(f"{value:.9g}")
         return (0, "", 0) if value is None else (2, str(value), 0)
 

@@ -19,6 +19,7 @@ READABLE_VALUES = (
     ("city", '""', "UNKNOWN"),
     ("city", '"true"', "true"),
     ("city", r'" \"x\" \\ é\n"', ' "x" \\ é\n'),
+    ("city", r'"\ud83d\ude00"', "\U0001f600"),
     ("customer_id", "-12", "-12"),
     ("customer_id", "1" * 45, "1" * 45),
     ("final_price", '" 2.50 "', Decimal("2.5")),
@@ -28,6 +29,8 @@ READABLE_VALUES = (
     ("final_price", "99999999999999.9999", Decimal("99999999999999.9999")),
     ("final_price", "1.5e2", Decimal(150)),
     ("final_price", "0.0002", Decimal("0.0002")),
+    ("final_price", "1e-999999999", Decimal(0)),
+    ("final_price", "0.00004" + "9" * 100, Decimal(0)),
     ("quantity", "3.9", Decimal(3)),
     ("quantity", '"-3.9"', Decimal(-3)),
     ("quantity", "2.99999999999999999999", Decimal(2)),
@@ -38,7 +41,7 @@ READABLE_VALUES = (
 UNREADABLE_VALUES = {
     "transaction_id": ("null", '""'),
     "city": ("1.5", "1.0", "true", "[]", '{"name": "x"}'),
-    "quantity": ('"1e3"', '"abc"', "true", "[1]", "1e30"),
+    "quantity": ('"1e3"', '"abc"', "true", "[1]", "1e30", "1e999999999", '"1.x"'),
     "purchase_hour": ("null", "3000000000"),
     "purchase_date": ("20250101", '"2025-13-01"'),
 }
@@ -52,6 +55,8 @@ NO_OBJECTS = (
     f"{document()},{document()}",
     document().replace('"', "'"),
     document()[:-1] + ', "extra": NaN}',
+    document()[:-1] + r', "city": "\ud83d"}',
+    '{"extra":' + "[" * 100_000,
 )
 
 

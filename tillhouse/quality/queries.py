@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import deliveries, facts, identities, inputs, integrity
+from tillhouse.quality import deliveries, document_fields, facts, identities, inputs, integrity
 from tillhouse.storage.snapshot import has_table, read_table, read_tables
 
 
@@ -15,7 +15,7 @@ def csv_file_check(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def document_field_profile(spark: SparkSession, snapshot: str) -> DataFrame:
     """Schema drift in the collection: fields with their types, and expected fields that lack."""
-    return inputs.profile_document_fields(read_table(spark, snapshot, "sale_documents"))
+    return document_fields.profile_fields(read_table(spark, snapshot, "sale_documents"))
 
 
 def unreadable_input_report(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -52,9 +52,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as a scan.
 
     This cuts the lineage, freezes values that depend on partitioning, and tells the optimizer
-    the true size, on which it bases the choice between a broadcast and a shuffle.
+    the true size, on which it bases the choice between a broadcast and a shuffle. Dictionaries
+    would hide that size and nearly double the time of the write, so the files have none.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

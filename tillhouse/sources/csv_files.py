@@ -46,7 +46,7 @@ def split_cells(line: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 18 sale columns, bound by position, and ``problem`` to rows of ``line_text``."""
-    return with_sale_columns(lines.withColumn("cells", split_cells("line_text")))
+    return with_sale_columns(lines, split_cells("line_text"))
 
 
 def is_data_line() -> Column:

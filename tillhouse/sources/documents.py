@@ -7,163 +7,46 @@ is damaged. Ids rise in order of insertion.
 
 from __future__ import annotations
 
-import time
-from uuid import uuid4
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillhouse.runtime.scratch import materialize
-from tillhouse.schemas import INT, NUMBER, SALE, SALE_COLUMNS
-from tillhouse.sources.csv_files import is_data_line, split_cells
+from tillhouse.schemas import TEXT, schema
+from tillhouse.sources import json_cells
 from tillhouse.sources.lines import scan_lines
 from tillhouse.sources.records import with_sale_columns
 
 DOCUMENT_FILES = "*.{json,jsonl}"
 
-# The number fields of a document that are cut toward zero to integers.
-INTEGER_FIELDS = ("discount_pct", "quantity", "purchase_hour", "is_weekend", "is_black_friday")
-
-_ENVELOPE = "doc_id string, doc_json string, _id string"
-_END_MARK = "end_of_document_5c1f"
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_LONG_DECIMAL = r"\.(?:\d{8}|(?<=\d{9}\.))"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
+_ENVELOPE = schema(doc_id=TEXT, doc_json=TEXT, _id=TEXT)
 
-def open_envelopes(lines: DataFrame, line: str = "line_text") -> DataFrame:
-    """Add ``doc_id`` and ``doc_json`` from the SQL expression ``line``."""
-    return lines.selectExpr("*", f"from_json({line}, '{_ENVELOPE}') AS envelope").selectExpr(
-        "* EXCEPT (envelope)",
-        "coalesce(envelope.doc_id, get_json_object(envelope._id, '$.$oid'), envelope._id)"
-        " AS doc_id",
-        f"coalesce(envelope.doc_json, {line}) AS doc_json",
-    )
+# The decoder travels with each job, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(json_cells)
 
 
 def read_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a collection as ``doc_id`` and ``doc_json``, readable or not."""
     lines = scan_lines(spark, folder, DOCUMENT_FILES).where("line_text <> ''")
-    return open_envelopes(lines).select("doc_id", "doc_json")
-
-
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add the 18 sale columns and ``problem`` to rows of ``doc_json``, from any connector."""
-    return with_sale_columns(with_document_cells(documents))
-
-
-def with_document_cells(documents: DataFrame) -> DataFrame:
-    """Add ``cells``: the 18 sale fields of ``doc_json`` as text, bound by exact name.
-
-    An absent or null field gives an empty cell, and a text field of the wrong type a null one.
-    The array is null if the text is no JSON object.
-    """
-    marked = documents.withColumn("marked", F.expr(_with_marked_strings("doc_json")))
-    fields = ", ".join([*(f"` {name}` string" for name in SALE_COLUMNS), f"{_END_MARK} string"])
-    cells = ", ".join(
-        (_number_cell if field.dataType in (NUMBER, INT) else _text_cell)(field.name)
-        for field in SALE
-    )
-    return _with_fields(marked, _with_exact_numbers("marked"), f"struct<{fields}>").selectExpr(
-        *documents.columns, f"IF(fields IS NULL, NULL, array({cells})) AS cells"
-    )
-
-
-def count_shapes(documents: DataFrame) -> DataFrame:
-    """The number of ``documents`` with each list of top-level field ``names`` and JSON ``types``.
+    return open_envelopes(lines, F.col("line_text")).select("doc_id", "doc_json")
 
-    Both lists are in text order, and null for texts that are no JSON object.
-    """
-    types = """transform(map_values(fields), value -> CASE
-        WHEN startswith(value, ' ') THEN 'string' WHEN value < ':' THEN 'number'
-        WHEN value IS NULL THEN 'null' WHEN startswith(value, '{') THEN 'object'
-        WHEN startswith(value, '[') THEN 'array' ELSE 'boolean' END)"""
-    return (
-        _with_fields(documents, _with_marked_strings("doc_json"), "map<string, string>")
-        .selectExpr("map_keys(fields) AS names", f"{types} AS types")
-        .groupBy("names", "types")
-        .agg(F.count("*").alias("documents"))
-        .withColumn("names", F.expr("transform(names, name -> substr(name, 2))"))
-    )
 
+def open_envelopes(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the ``doc_id`` and ``doc_json`` that ``line`` holds."""
+    exported_id = F.coalesce(F.get_json_object("envelope._id", "$.$oid"), "envelope._id")
+    content = {
+        "doc_id": F.coalesce("envelope.doc_id", exported_id),
+        "doc_json": F.coalesce("envelope.doc_json", line),
+    }
+    envelopes = lines.withColumn("envelope", F.from_json(line, _ENVELOPE))
+    return envelopes.withColumns(content).drop("envelope")
 
-def lines_to_documents(lines: DataFrame) -> DataFrame:
-    """The data lines of CSV files, with a ``doc_id`` and the ``doc_json`` their header gives them.
 
-    Cells stay text, and empty ones become null. ``doc_json`` is null if the line does not fit its
-    header, or the header is missing or names a field twice. Ids start with the time of the
-    conversion, then follow file and line, so later records win when the collection is loaded.
-    """
-    headers = (
-        lines.where("line_no = 1 AND line_text <> ''")
-        .select("file_path", split_cells("line_text").alias("names"))
-        .where("array_size(array_distinct(names)) = array_size(names)")
-    )
-    seconds, nanoseconds = divmod(time.time_ns(), 10**9)
-    conversion = f"{seconds:08x}{nanoseconds:08x}{uuid4().hex[:8]}"
-    return (
-        lines.where(is_data_line())
-        .join(materialize(headers), "file_path", "left")
-        .withColumn("cells", split_cells("line_text"))
-        .selectExpr(
-            *lines.columns,
-            f"concat_ws(':', '{conversion}', lpad(cycle_no, 11, '0'), object_key,"
-            " lpad(line_no, 19, '0')) AS doc_id",
-            "IF(array_size(cells) = array_size(names),"
-            " to_json(map_from_arrays(names, transform(cells, cell -> IF(cell = '', NULL, cell)))),"
-            " NULL) AS doc_json",
-        )
-    )
+def document_cells(doc_json: str) -> Column:
+    """The 18 sale fields of a document as an array of text; null if it is no JSON object."""
+    return F.arrow_udf(json_cells.document_cells, ArrayType(TEXT))(doc_json)
 
 
-def _with_fields(rows: DataFrame, text: str, object_type: str) -> DataFrame:
-    """Add ``fields``: ``text`` as ``object_type``, or null unless it is exactly one JSON object.
-
-    ``from_json`` stops after the first value and would accept anything behind it. Parsing the
-    text as an array element that a known mark must follow makes it read to the end.
-    """
-    wrapped = F.expr(f"""'{{"items":[' || {text} || ',{{"{_END_MARK}":"end"}}]}}'""")
-    parsed = F.from_json(wrapped, f"items array<{object_type}>, corrupt string", _STRICT_JSON)
-    return rows.withColumn("parsed", parsed).selectExpr(
-        "* EXCEPT (parsed)",
-        "IF(parsed.corrupt IS NULL AND array_size(parsed.items) = 2"
-        f" AND parsed.items[1]['{_END_MARK}'] IS NOT NULL, parsed.items[0], NULL) AS fields",
-    )
-
-
-def _with_marked_strings(text: str) -> str:
-    """SQL that starts every JSON string, names included, with a space.
-
-    ``from_json`` renders any value as text, and the mark tells ``"true"`` from ``true``. Without
-    escapes a plain replace does it, as the spaces behind closing quotes are harmless.
-    """
-    return rf"""IF(contains({text}, '\\'),
-        regexp_replace({text}, r'"({_STRING_BODY})"', '" $1"'), replace({text}, '"', '" '))"""
-
-
-def _with_exact_numbers(text: str) -> str:
-    """SQL that quotes the numbers of a JSON text if one has more digits than a double keeps."""
-    next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
-    quoted = f"""regexp_replace({text}, r'{next_number}', '$1"$2"')"""
-    return f"IF({text} RLIKE r'{_LONG_DECIMAL}', {quoted}, {text})"
-
-
-def _text_cell(name: str) -> str:
-    value = f"fields.` {name}`"
-    return rf"""CASE WHEN startswith({value}, ' ') THEN substr({value}, 2)
-        WHEN {value} IS NULL THEN '' WHEN {value} RLIKE r'^-?\d+\z' THEN {value} END"""
-
-
-def _number_cell(name: str) -> str:
-    value = f"fields.` {name}`"
-    without_exponent = f"try_cast(try_cast({value} AS decimal(38, 23)) AS string)"
-    has_exponent = f"(contains({value}, 'E') OR contains({value}, 'e')) AND {value} NOT LIKE ' %'"
-    cell = f"coalesce(IF({has_exponent}, {without_exponent}, NULL), {value}, '')"
-    if name in INTEGER_FIELDS:
-        return rf"regexp_replace({cell}, r'^( *-?\d+)\.\d+ *\z', '$1')"
-    return cell
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Add the 18 sale columns and ``problem`` to rows of ``doc_json``, from any connector."""
+    return with_sale_columns(documents, document_cells("doc_json"))

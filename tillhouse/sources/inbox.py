@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.runtime.folders import Folder
-from tillhouse.schemas import CSV_SOURCE, DOCUMENT_SOURCE
+from tillhouse.schemas import CSV_SOURCE, DOCUMENT_SOURCE, TEXT
 from tillhouse.sources.csv_files import CSV_FILES, split_cells
-from tillhouse.sources.documents import DOCUMENT_FILES, open_envelopes, with_document_cells
+from tillhouse.sources.documents import DOCUMENT_FILES, document_cells, open_envelopes
 from tillhouse.sources.lines import scan_lines
 from tillhouse.sources.records import with_sale_columns
 
@@ -66,16 +66,15 @@ class Inbox:
 
         Only unreadable lines keep their ``line_text``.
         """
-        is_csv = f"source_kind = '{CSV_SOURCE}'"
+        line, is_csv = F.col("line_text"), F.col("source_kind") == CSV_SOURCE
+        cells = split_cells("line_text")
         if self.document_folder:
-            documents = open_envelopes(lines, f"IF({is_csv}, NULL, line_text)")
-            lines = with_document_cells(documents).drop("doc_json")
+            lines = open_envelopes(lines, F.when(~is_csv, line))
+            cells = F.when(is_csv, cells).otherwise(document_cells("doc_json"))
         else:
-            lines = lines.selectExpr("*", "string(NULL) AS doc_id", "NULL AS cells")
-        cells = F.when(F.expr(is_csv), split_cells("line_text")).otherwise(F.col("cells"))
-        return with_sale_columns(lines.withColumn("cells", cells)).withColumn(
-            "line_text", F.expr("IF(problem IS NULL, NULL, line_text)")
-        )
+            lines = lines.withColumn("doc_id", F.lit(None).cast(TEXT))
+        parsed = with_sale_columns(lines, cells).drop("doc_json")
+        return parsed.withColumn("line_text", F.when(parsed.problem.isNotNull(), line))
 
 
 def is_record() -> Column:

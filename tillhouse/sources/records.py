@@ -1,12 +1,12 @@
 """From 18 cells of text to a typed sale. Both sources share these conversions.
 
 Spark's casts accept more than a sale may hold, such as ``1e3`` or a bare year, so each cell is
-matched against its format before it is cast.
+matched against its format before it is cast. Casts to decimals round half away from zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructField
 
 from tillhouse.schemas import INT, NUMBER, SALE, SALE_KEY, TEXT
@@ -15,35 +15,37 @@ UNKNOWN = "UNKNOWN"
 MALFORMED = "malformed record"
 
 # The accepted formats: a plain decimal, and an ISO date with an optional time and offset.
-PLAIN_DECIMAL = r"^ *-?\d+(\.\d+)? *\z"
-ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?(Z|[+-]\d\d:\d\d)?\z"
+PLAIN_DECIMAL = r"^ *-?\d+(?:\.\d+)? *\z"
+ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
-def with_sale_columns(rows: DataFrame) -> DataFrame:
-    """Replace the array column ``cells`` by the 18 sale columns and ``problem``.
+def with_sale_columns(rows: DataFrame, cells: Column) -> DataFrame:
+    """Add the 18 sale columns, from an array of ``cells``, and ``problem``.
 
     Empty text reads as ``UNKNOWN`` and an empty number as null, but the id, the date and the hour
     are required. ``problem`` is null for a readable record and otherwise names the first fault.
     """
-    cells = [(field, f"get(cells, {index})") for index, field in enumerate(SALE)]
+    fields = [(field, f"get(cells, {place})") for place, field in enumerate(SALE)]
     faults = " ".join(
-        f"WHEN {_is_faulty(field, cell)} THEN 'bad {field.name}'" for field, cell in cells
+        f"WHEN {_is_faulty(field, cell)} THEN 'bad {field.name}'" for field, cell in fields
     )
     problem = f"CASE WHEN NOT array_size(cells) <=> {len(SALE)} THEN '{MALFORMED}' {faults} END"
-    typed = (f"{_typed(field, cell)} AS {field.name}" for field, cell in cells)
-    return rows.selectExpr("*", *typed).selectExpr("* EXCEPT (cells)", f"{problem} AS problem")
+    return (
+        rows.withColumn("cells", cells)
+        .selectExpr("*", *(f"{_typed(field, cell)} AS {field.name}" for field, cell in fields))
+        .selectExpr("* EXCEPT (cells)", f"{problem} AS problem")
+    )
 
 
 def _typed(field: StructField, cell: str) -> str:
-    """SQL that converts a cell, giving null where it can't. Casts round half away from zero."""
+    """SQL that converts a cell, giving null where it can't."""
     if field.dataType == TEXT:
         blank = "NULL" if field.name in SALE_KEY else f"'{UNKNOWN}'"
         return f"IF({cell} = '', {blank}, {cell})"
     if field.dataType == NUMBER:
-        return f"IF({cell} RLIKE r'{PLAIN_DECIMAL}', try_cast({cell} AS decimal(18, 4)), NULL)"
+        return f"try_cast({_in_format(cell, PLAIN_DECIMAL)} AS {NUMBER.simpleString()})"
     if field.dataType == INT:
-        rounded = f"try_cast(try_cast({cell} AS decimal(10, 0)) AS int)"
-        return f"IF({cell} RLIKE r'{PLAIN_DECIMAL}', {rounded}, NULL)"
+        return f"try_cast(try_cast({_in_format(cell, PLAIN_DECIMAL)} AS decimal(10, 0)) AS int)"
     with_time_and_zone = f"""CASE
         WHEN length({cell}) = 10 THEN {cell} || 'T00:00:00Z'
         WHEN length({cell}) < 19 THEN left({cell}, 10) || 'T00:00:00' || substr({cell}, 11)
@@ -52,6 +54,10 @@ def _typed(field: StructField, cell: str) -> str:
     return f"IF({cell} RLIKE r'{ISO_DATE}', try_cast({with_time_and_zone} AS timestamp_ltz), NULL)"
 
 
+def _in_format(cell: str, pattern: str) -> str:
+    return f"IF({cell} RLIKE r'{pattern}', {cell}, NULL)"
+
+
 def _is_faulty(field: StructField, cell: str) -> str:
     may_be_blank = field.dataType == NUMBER
-    return f"{field.name} IS NULL" + (f" AND trim({cell}) <> ''" if may_be_blank else "")
+    return f"{field.name} IS NULL" + (f" AND NOT trim({cell}) <=> ''" if may_be_blank else "")
