@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 from math import ceil
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, records_of, rows_of, values_of
 from tests.samples import frame_of
+from tillhouse.operators.bloom import probably_matching
 from tillhouse.operators.graph import connected_components, neighbour_counts
+from tillhouse.operators.groups import shared_groups
 from tillhouse.operators.keyed import absent_from, collapse
 from tillhouse.operators.ordered import SLICE, Ordering, order_statistics
 from tillhouse.operators.pairs import frequent_pairs
@@ -65,6 +68,33 @@ def test_absent_from(spark, null_is_key, absent):
     assert values_of(absent_from(batch, stored, ["key"], null_is_key=null_is_key), "key") == absent
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1, 50_000), (200, 1_000), (10**12, 0)])
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark, words, most_others):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    batch = rows.where("key IS NULL OR key % 50 = 0")
+    kept, wanted = values_of(probably_matching(rows, batch, ["key"], words), "key"), batch.count()
+    assert set(values_of(batch, "key")) <= set(kept)
+    assert len(set(kept)) == len(kept) <= wanted + most_others
+
+
+def test_a_hot_group_gets_its_summary_in_many_tasks(spark, real_partitions, skewed, skewed_frame):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shared = shared_groups(skewed_frame.dropna(subset="key"), ["key"], "place")
+        found = records_of(shared.withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    groups = grouped((key, place) for key, place, _ in skewed if key)
+    assert sorted(map(itemgetter("place", "group_size", "first_member"), found)) == sorted(
+        (place, len(places), min(places))
+        for places in groups.values()
+        for place in places
+        if len(places) > 1
+    )
+    hot_rows_per_task = Counter(row["task"] for row in found if row["key"] == "hot")
+    assert max(hot_rows_per_task.values()) < len(groups["hot"]) / 2
+
+
 @pytest.mark.parametrize("cut", [Ordering.slice_all, Ordering.slice_large])
 def test_scan_equals_a_window_but_cuts_hot_groups(real_partitions, skewed, skewed_frame, cut):
     ordering = Ordering(("key",), ("place",))

@@ -31,13 +31,34 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert table.read().isEmpty()
 
 
-def test_later_changes_win_and_null_can_be_a_key(table, stock):
+def test_later_changes_win_and_null_can_be_a_key(table, stock, monkeypatch):
     table.append(stock(("a", 1), ("b", 1), (None, 1)))
     table.upsert(stock(("a", 2), ("c", 2), (None, 2)))
     table.delete(stock(("b", 0), ("c", 0)))
     table.upsert(stock(("c", 3)))
     assert_rows(table.read(), [("a", 2), ("c", 3), (None, 2)])
-    assert_rows(table.read(only=stock(("b", 0), (None, 0))), [(None, 2)])
+    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", 0)
+    assert_rows(table.candidates(stock(("b", 0), (None, 0))), [(None, 2)])
+
+
+@pytest.mark.parametrize("large_from", [0, storage.LARGE_TABLE_BYTES])
+def test_only_absent_keys_are_inserted(table, stock, monkeypatch, large_from):
+    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", large_from)
+    table.append(stock(("a", 1), ("gone", 1), (None, 1)))
+    table.delete(stock(("gone", 0)))
+    added = table.insert_if_absent(stock(("a", 2), ("A", 2), ("gone", 2), (None, 2)))
+    assert_rows(added, [("A", 2), ("gone", 2)])
+    assert_rows(table.read(), [("a", 1), (None, 1), ("A", 2), ("gone", 2)])
+
+
+def test_writes_are_logged_with_their_row_counts(table, stock, caplog):
+    caplog.set_level("INFO", "tillhouse")
+    for _ in range(2):
+        table.append(stock(("a", 1), ("b", 1)), "batch.1")
+    assert caplog.messages == [
+        "stock: append of 2 rows",
+        "stock: 00000001-append-batch.1 was written before",
+    ]
 
 
 def test_a_frame_keeps_showing_the_table_as_it_was(table, stock):

@@ -1,0 +1,30 @@
+"""A Bloom filter as a small broadcast table, to thin out a large table before it is shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of 64 bits. With 20 million keys in it, about one in a
+# hundred other keys passes.
+MAX_WORDS = 2**22
+_BITS_PER_KEY = 4
+
+
+def probably_matching(
+    rows: DataFrame, batch: DataFrame, key: Sequence[str], words: int
+) -> DataFrame:
+    """All ``rows`` whose key occurs in ``batch``, and a few others. The key types must be equal.
+
+    A key's hash picks one of the filter's ``words`` and a few bits in it. However large the batch,
+    the broadcast keeps its size; more keys only let more of the other rows through.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"({hashed} >>> {6 * _BITS_PER_KEY}) % {min(words, MAX_WORDS)}")
+    bits = (f"(1L << int(({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == bloom["_word"]) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")

@@ -9,16 +9,15 @@ from tillhouse.runtime.scratch import materialize
 
 # Members of sets up to this size are compared one by one; larger sets are counted in bulk.
 SMALL_SET = 32
-_HOPS_PER_PASS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge between different ``a`` and ``b``, a name of its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    joins its neighbour with the lowest random rank and the merged nodes take over the edges. The
-    graph shrinks by a constant factor, so a chain of any length takes logarithmically many passes.
-    All joins are between stored frames, which lets Spark split the partition of a hub.
+    This is a randomised contraction (after Bögeholz, Brand and Todor, 2020). In each pass, nearby
+    nodes merge into a leader, which takes over their edges. A hub and its spokes merge at once, and
+    a chain shrinks by a constant factor, so any length takes logarithmically many passes. All joins
+    are between stored frames, which lets Spark split the partition of a hub.
     """
     edges = materialize(_simple(edges))
     components = edges.selectExpr("a AS node", "a AS leader").limit(0)
@@ -85,13 +84,17 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: where a few steps to the lowest-ranked neighbour take it."""
-    candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
-    lowest = F.expr(f"min_by(candidate, struct(xxhash64({seed}, candidate), candidate)) AS leader")
-    leaders = step = materialize(candidates.groupBy("node").agg(lowest))
-    for _ in range(_HOPS_PER_PASS - 1):
-        leaders = _follow(leaders, "leader", step)
-    return materialize(leaders)
+    """Each node's ``leader``, found by stepping to the neighbour with the lowest random rank.
+
+    Such a walk soon goes back and forth between two nodes. Taking the smaller of its second and
+    third stop gives all walks that end at those two the same leader.
+    """
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    rank = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    step = materialize(arcs.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader")))
+    stops = _follow(step.withColumnRenamed("leader", "second"), "second", step)
+    stops = _follow(stops.withColumn("third", F.col("second")), "third", step)
+    return materialize(stops.select("node", F.least("second", "third").alias("leader")))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

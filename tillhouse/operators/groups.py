@@ -1,4 +1,4 @@
-"""Put a group's summary on each of its rows without sending the group to one task."""
+"""Find the groups that are too large for one task, and work on groups without gathering them."""
 
 from __future__ import annotations
 
@@ -8,16 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
+# A group counts as large from a quarter of one shuffle partition's fair share of the rows.
+_PIECES_PER_PARTITION = 4
 
-def shared_groups(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """The rows that share their ``group`` with others, with ``group_size`` and ``first_member``.
 
-    The summary is pre-aggregated, and stored before it is joined back. Spark then broadcasts it if
-    it is small and otherwise splits skewed partitions, which it can't do for a join that reads
-    straight from an aggregation.
+def with_pieces(groups: DataFrame) -> DataFrame:
+    """Add to one row per group, with its ``group_size``, the ``pieces`` that it should be cut into.
+
+    Fewer groups than a fixed multiple of the shuffle partitions can get more than one piece, so
+    those may be broadcast whatever the size of the data.
     """
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(groups.sparkSession)
+    all_rows = groups.agg(F.sum("group_size")).scalar()
+    return groups.withColumn("pieces", F.ceil(F.col("group_size") * all_pieces / all_rows))
+
+
+def shared_groups(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """The rows that share their ``group`` with others, with ``group_size`` and ``first_member``."""
     summary = rows.groupBy(*group).agg(
         F.count("*").alias("group_size"), F.min(member).alias("first_member")
     )
-    return rows.join(materialize(summary.where("group_size > 1")), list(group))
+    return salted_join(rows, summary.where("group_size > 1"), group, member)
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Join ``rows`` with their one row in ``groups``, which tells the ``group_size``.
+
+    A large group is dealt into pieces by a hash of ``member``, and its row is copied for each.
+    Spark's own handling of skew goes by bytes, and misses groups of rows that compress well.
+    """
+    groups = with_pieces(materialize(groups))
+    large = F.broadcast(groups.where("pieces > 1").select(*group, "pieces"))
+    dealt = rows.join(large, list(group), "left").withColumn(
+        "_piece", F.pmod(F.xxhash64(member), F.coalesce("pieces", F.lit(1)))
+    )
+    copies = groups.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    return dealt.drop("pieces").join(copies.drop("pieces"), [*group, "_piece"]).drop("_piece")

@@ -1,4 +1,4 @@
-"""Operators on keyed rows: pick one row per key, and look keys up in a larger table.
+"""Operators on keyed rows: pick one row per key, and join on keys that may be null.
 
 Rows are picked by aggregation rather than by a window, so the many versions of a hot key are
 reduced in the tasks that read them, before any shuffle.
@@ -63,31 +63,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return collapse(rows, key, order, last=[name for name in rows.columns if name not in key])
 
 
-def matching(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], *, null_is_key: bool = False
-) -> DataFrame:
-    """The rows of ``stored`` whose key occurs in ``batch``.
-
-    Spark broadcasts the batch's keys while they are below its size threshold, so ``stored`` is
-    only scanned. A larger batch makes it shuffle both sides, so reduce a batch whose keys repeat
-    to its distinct keys first.
-    """
-    return stored.alias("stored").join(
-        batch.alias("wanted"),
-        same_key("stored", "wanted", key, null_is_key=null_is_key),
-        "left_semi",
-    )
-
-
 def absent_from(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], *, null_is_key: bool = False
+    rows: DataFrame, known: DataFrame, key: Sequence[str], *, null_is_key: bool = False
 ) -> DataFrame:
-    """The rows of ``batch`` whose key the much larger ``stored`` lacks.
-
-    An anti-join can only broadcast its right side, so a plain one would shuffle all stored keys
-    for every batch. Narrowing them to the batch's keys first avoids that.
-    """
-    known = matching(stored.select(*key), batch, key, null_is_key=null_is_key)
-    return batch.alias("batch").join(
-        known.alias("known"), same_key("batch", "known", key, null_is_key=null_is_key), "left_anti"
-    )
+    """The ``rows`` whose key no row of ``known`` has."""
+    is_same = same_key("new", "known", key, null_is_key=null_is_key)
+    return rows.alias("new").join(known.alias("known"), is_same, "left_anti")

@@ -10,18 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.groups import with_pieces
 from tillhouse.operators.keyed import left_join_null_safe, same_key
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# A group counts as large from a quarter of one shuffle partition's fair share of the rows.
-_LARGE_GROUPS_PER_PARTITION = 4
-
 Inputs = Mapping[str, Column]
 
 
@@ -44,15 +41,9 @@ class Ordering:
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def slice_large(self, rows: DataFrame) -> DataFrame:
-        """Cut only the large groups and leave the others whole. Suits many small groups.
-
-        There are fewer large groups than a fixed multiple of the number of shuffle partitions,
-        which bounds the broadcast of their keys.
-        """
-        most = _LARGE_GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sizes = rows.groupBy(*self.group).count()
-        large = sizes.where(F.col("count") * most > rows.agg(F.count("*")).scalar())
-        large = F.broadcast(materialize(large)).alias("large")
+        """Cut only the large groups and leave the others whole. Suits many small groups."""
+        sizes = rows.groupBy(*self.group).agg(F.count("*").alias("group_size"))
+        large = F.broadcast(materialize(with_pieces(sizes).where("pieces > 1"))).alias("large")
         in_large = same_key("all", "large", self.group, null_is_key=True)
         whole = rows.alias("all").join(large, in_large, "left_anti")
         sliced = self.slice_all(rows.alias("all").join(large, in_large, "left_semi"))
@@ -138,5 +129,5 @@ def order_statistics(
     )
 
 
-def _until(window, end: int = Window.unboundedFollowing):
+def _until(window: WindowSpec, end: int = Window.unboundedFollowing) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)

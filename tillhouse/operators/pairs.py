@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
@@ -24,54 +24,61 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
     """
     items = materialize(rows.select(*_BASKET, "item").distinct())
     large_baskets = materialize(items.groupBy(_BASKET).count().where(F.col("count") > tile_items))
-    pair_load = large_baskets.groupBy("owner").agg(F.sum(F.pow("count", 2)).alias("load"))
-    heavy = [row.owner for row in pair_load.orderBy(F.desc("load"), "owner").take(min_owners - 1)]
+    heavy_owners = _heaviest_owners(large_baskets, min_owners - 1)
+    is_listed = ~F.col("owner").isin(heavy_owners)
+    frequent_items = materialize(_frequent_items(items, min_owners, heavy_owners))
 
-    occasions = (F.collect_set(F.when(items.owner == owner, items.occasion)) for owner in heavy)
-    frequent_items = materialize(
-        items.groupBy("item")
-        .agg(F.count_distinct("owner").alias("owners"), F.array(*occasions).alias("occasions"))
-        .where(F.col("owners") >= min_owners)
-    )
-    sized = items.where(~F.col("owner").isin(heavy)).join(large_baskets, _BASKET, "left")
-    # An owner has few small baskets, so their repeated pairs can be dropped without a shuffle.
-    pairs = _pairs_inside(_tiles(sized.where("count IS NULL").repartition("owner"), _BASKET))
-    if not large_baskets.where(~F.col("owner").isin(heavy)).isEmpty():
+    sized = items.where(is_listed).join(large_baskets, _BASKET, "left")
+    pairs = _pairs_of_small_baskets(sized.where("count IS NULL"))
+    if not large_baskets.where(is_listed).isEmpty():
         in_large = sized.where("count IS NOT NULL").join(frequent_items, "item", "left_semi")
-        pairs = pairs.union(_tiled_pairs(in_large, tile_items))
+        pairs = pairs.union(_pairs_of_large_baskets(in_large, tile_items))
 
     counted = (
         pairs.groupBy("item_a", "item_b")
         .agg(F.count_distinct("owner").alias("listed"))
-        .where(F.col("listed") >= min_owners - len(heavy))
+        .where(F.col("listed") >= min_owners - len(heavy_owners))
     )
     for side in "ab":
         renamed = frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
         counted = counted.join(renamed, f"item_{side}")
-    asked = [f"int(arrays_overlap(occasions_a[{n}], occasions_b[{n}]))" for n in range(len(heavy))]
-    return counted.selectExpr(
-        "item_a", "item_b", f"{' + '.join(['listed', *asked])} AS owners", "owners_a", "owners_b"
-    ).where(F.col("owners") >= min_owners)
-
+    owners = sum(map(_heavy_owner_had_both, range(len(heavy_owners))), F.col("listed"))
+    found = counted.select("item_a", "item_b", owners.alias("owners"), "owners_a", "owners_b")
+    return found.where(F.col("owners") >= min_owners)
 
-def _tiles(items: DataFrame, key: list[str]) -> DataFrame:
-    return items.groupBy(key).agg(F.collect_list("item").alias("items"))
 
+def _heaviest_owners(baskets: DataFrame, how_many: int) -> list:
+    """The owners whose baskets hold the most pairs."""
+    loads = baskets.groupBy("owner").agg(F.sum(F.pow("count", 2)).alias("load"))
+    return [row.owner for row in loads.orderBy(F.desc("load"), "owner").take(how_many)]
 
-def _pairs_inside(tiles: DataFrame) -> DataFrame:
-    return _pairs_between(tiles.withColumn("partners", F.col("items")))
 
-
-def _pairs_between(tiles: DataFrame) -> DataFrame:
+def _frequent_items(items: DataFrame, min_owners: int, heavy_owners: list) -> DataFrame:
+    """Items with enough ``owners``, and the ``occasions`` on which each heavy owner had them."""
+    owner = F.col("owner")
+    lists = (F.collect_list(F.when(owner == heavy, F.col("occasion"))) for heavy in heavy_owners)
+    of_heavy_owners = items.where(owner.isin(heavy_owners)).groupBy("item")
     return (
-        tiles.select("owner", F.explode("items").alias("item_a"), "partners")
-        .select("owner", "item_a", F.explode("partners").alias("item_b"))
-        .where("item_a < item_b")
+        items.groupBy("item")
+        .agg(F.count_distinct(owner).alias("owners"))
+        .where(F.col("owners") >= min_owners)
+        .join(of_heavy_owners.agg(F.array(*lists).alias("occasions")), "item", "left")
     )
 
 
-def _tiled_pairs(items: DataFrame, tile_items: int) -> DataFrame:
-    """The pairs of large baskets. Each is cut into tiles, and any task can combine two tiles."""
+def _heavy_owner_had_both(owner_no: int) -> Column:
+    together = F.arrays_overlap(F.col("occasions_a")[owner_no], F.col("occasions_b")[owner_no])
+    return F.when(together, 1).otherwise(0)
+
+
+def _pairs_of_small_baskets(items: DataFrame) -> DataFrame:
+    """An owner has few small baskets, so one task takes them all and drops repeated pairs."""
+    baskets = _tiles(items.repartition("owner"), _BASKET)
+    return _pairs_between(baskets.withColumn("partners", F.col("items")))
+
+
+def _pairs_of_large_baskets(items: DataFrame, tile_items: int) -> DataFrame:
+    """Each large basket is cut into tiles, and any task can combine two tiles."""
     dealt = items.withColumn("tiles", F.ceil(F.col("count") / tile_items)).withColumn(
         "tile", F.pmod(F.xxhash64("item"), "tiles")
     )
@@ -80,3 +87,15 @@ def _tiled_pairs(items: DataFrame, tile_items: int) -> DataFrame:
     )
     partners = offers.toDF(*_BASKET, "partner_tile", "tile", "partners")
     return _pairs_between(offers.join(partners, [*_BASKET, "tile", "partner_tile"]))
+
+
+def _tiles(items: DataFrame, key: list[str]) -> DataFrame:
+    return items.groupBy(key).agg(F.collect_list("item").alias("items"))
+
+
+def _pairs_between(tiles: DataFrame) -> DataFrame:
+    return (
+        tiles.select("owner", F.explode("items").alias("item_a"), "partners")
+        .select("owner", "item_a", F.explode("partners").alias("item_b"))
+        .where("item_a < item_b")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_of, is_one_of
-from tillhouse.operators.keyed import matching, union_all
+from tillhouse.operators.keyed import union_all
 from tillhouse.plans import marts, raw, star
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import (
@@ -75,9 +75,9 @@ def purge_rejected(spark: SparkSession, snapshot: str) -> DataFrame:
 def reprocess_rejected(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rejected transactions that a valid correction releases into the raw table."""
     warehouse = trial_warehouse(spark, snapshot, RAW_SALES, REJECTED_SALES)
-    before = warehouse.read(RAW_SALES)
+    before = warehouse.table(RAW_SALES).candidates(warehouse.read(REJECTED_SALES))
     released = raw.release_corrected(warehouse, read_table(spark, snapshot, "landed_sales"))
-    replaced = matching(before, released, SALE_KEY).selectExpr(*SALE_KEY, "true AS replaced_raw")
+    replaced = before.selectExpr(*SALE_KEY, "true AS replaced_raw")
     return released.join(replaced, list(SALE_KEY), "left").fillna({"replaced_raw": False})
 
 

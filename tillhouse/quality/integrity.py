@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.votes import most_voted
 from tillhouse.operators.constraints import null_counts, orphan_keys, repeated_keys
-from tillhouse.operators.keyed import matching, union_all
+from tillhouse.operators.keyed import union_all
 from tillhouse.schemas import SALE_KEY
 
 UNIQUE_KEYS = {
@@ -65,7 +65,7 @@ def audit_foreign_keys(tables: Tables) -> DataFrame:
 def reconcile(raw: DataFrame, rejected: DataFrame, facts: DataFrame) -> DataFrame:
     """Transactions that are unloaded, changed since loading, or in conflicting states."""
     key = list(SALE_KEY)
-    concerned_facts = matching(facts, raw.select(key).union(rejected.select(key)), key)
+    concerned_facts = facts.join(raw.select(key).union(rejected.select(key)), key, "left_semi")
     return (
         raw.selectExpr(*key, f"{_RECONCILED} AS raw")
         .join(rejected.selectExpr(*key, "true AS is_rejected"), key, "full")

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 

@@ -1,111 +1,94 @@
-"""A warehouse table: a folder in which every write is a new, numbered Parquet folder.
+"""A warehouse table on plain Parquet, in which every write goes to a new folder.
 
-Overwriting Parquet in place loses rows if the job stops half-way, and rewrites the whole table
-to change a few rows. So each write, called a load, goes to a folder of its own::
-
-    raw/raw_sales/00000001-replace-/     all rows at that time
-    raw/raw_sales/00000002-upsert-/      rows that supersede earlier rows with their key
-    raw/raw_sales/00000003-delete-/      keys whose earlier rows are gone
-    dds/fact_sales/00000002-append-/     more rows
-    dds/fact_sales/00000050-bundle-2/    the appends from number 2 on, rewritten as large files
-
-A load counts once Spark has put ``_SUCCESS`` into it. Nothing is changed or removed afterwards,
-so a frame keeps showing the table as it was when it was read. One job at a time may write a table.
+Overwriting Parquet in place loses rows if the job stops half-way, and rewrites the whole table to
+change a few rows. Here a write stores only its own rows, and a read leaves out superseded ones
+with an anti-join. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.keyed import matching, same_key
+from tillhouse.operators.bloom import probably_matching
+from tillhouse.operators.keyed import absent_from, same_key
 from tillhouse.runtime.folders import Folder
 from tillhouse.schemas import INT, TableSpec
+from tillhouse.storage.loads import APPEND, BUNDLE, COMPACT, DELETE, REPLACE, UPSERT, Load, Loads
 
-ADOPT, REPLACE, COMPACT = "adopt", "replace", "compact"
-APPEND, BUNDLE, UPSERT, DELETE = "append", "bundle", "upsert", "delete"
+log = logging.getLogger(__name__)
 
 # This many upserts and deletes trigger a compaction, since readers join against their keys.
 # This many appends are bundled, so that ten-minute loads don't pile up as small files.
 MAX_SMALL_LOADS = 48
 
-_LOAD_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
-_LOAD_NO = "_load_no"
-_DONE = "_SUCCESS"
-_LOCATION = "_LOCATION"
-
-
-@dataclass(frozen=True)
-class Load:
-    """One write to a table."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.label}"
+# A table above this size is thinned out by a Bloom filter before it is joined with a batch.
+LARGE_TABLE_BYTES = 4 * 2**20
+_TABLE_BYTES_PER_FILTER_WORD = 512
 
-    def covers(self, earlier: Load) -> bool:
-        """Whether readers of this load no longer need the ``earlier`` one."""
-        if self.kind == BUNDLE:
-            return earlier.number >= int(self.label)
-        return self.kind in (ADOPT, REPLACE, COMPACT)
+_LOAD_NO = "_load_no"
 
 
 class Table:
     """Reads and writes one table. A table that was never written reads as empty.
 
-    Every write returns the rows it stored. A write with a ``label`` happens at most once:
-    repeating it returns the rows stored the first time.
+    A frame keeps showing the table as it was when it was read. Every write returns the rows it
+    stored. A write with a ``label`` happens at most once: repeating it returns the rows stored the
+    first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._folder = Folder(spark, path)
+        self._loads = Loads(spark, path)
         self._fields = [*spec.schema, *spec.audit]
 
     def exists(self) -> bool:
-        return bool(self._current_loads())
+        return bool(self._loads.current())
 
-    def read(self, *, only: DataFrame | None = None, audit: bool = False) -> DataFrame:
-        """The current rows, or those among them whose key occurs in ``only``."""
-        key, null_is_key = self.spec.key, self.spec.null_is_key
+    def read(self, *, audit: bool = False) -> DataFrame:
+        """The current rows, with or without their ``audit`` columns."""
+        rows = self._current_rows(self._loads.current(), self._scan)
+        return rows.drop(_LOAD_NO) if audit else rows.selectExpr(*self.spec.columns)
 
-        def scan(loads: list[Load]) -> DataFrame:
-            rows = self._scan(loads)
-            return rows if only is None else matching(rows, only, key, null_is_key=null_is_key)
+    def candidates(self, batch: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The current rows to join ``batch`` with: all that share a key with it, and maybe others.
 
-        loads = self._current_loads()
-        rows = scan([load for load in loads if load.kind != DELETE])
-        if changes := [load for load in loads[1:] if load.kind in (UPSERT, DELETE)]:
-            is_later = F.expr(f"changed.{_LOAD_NO} > coalesce(stored.{_LOAD_NO}, 0)")
-            rows = rows.alias("stored").join(
-                scan(changes).alias("changed"),
-                same_key("stored", "changed", key, null_is_key=null_is_key) & is_later,
-                "left_anti",
-            )
-        return rows.drop(_LOAD_NO, *(() if audit else (field.name for field in self.spec.audit)))
+        A large table loses nearly all the others while it is scanned, so the join shuffles in
+        proportion to the batch rather than to the table.
+        """
+        key, loads = key or self.spec.key, self._loads.current()
+        size = sum(Folder(self.spark, self._loads.data_of(load)).size() for load in loads)
+
+        def thinned_scan(scanned: list[Load]) -> DataFrame:
+            words = 1 + size // _TABLE_BYTES_PER_FILTER_WORD
+            return probably_matching(self._scan(scanned), self._typed(batch, key), key, words)
+
+        scan = thinned_scan if size > LARGE_TABLE_BYTES else self._scan
+        return self._current_rows(loads, scan).selectExpr(*self.spec.columns)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which have distinct keys, whose key the table lacks."""
+        stored = self.candidates(rows)
+        return absent_from(rows, stored, self.spec.key, null_is_key=self.spec.null_is_key)
 
     def stored_columns(self) -> list[str]:
         """The visible columns as they are found in the table's files."""
         hidden = {_LOAD_NO, *(field.name for field in self.spec.audit)}
-        found = self.spark.read.parquet(self._location(self._current_loads()[0])).columns
+        found = self.spark.read.parquet(self._loads.data_of(self._loads.current()[0])).columns
         return [name for name in found if name not in hidden]
 
     def last_label(self, *, ignoring: str) -> str | None:
         """The label of the last load that changed rows, other than those labelled ``ignoring``."""
-        for load in reversed(self._all_loads()):
+        for load in reversed(self._loads.attempted()):
             is_rewrite = load.kind in (COMPACT, BUNDLE)
-            if not is_rewrite and load.label != ignoring and self._is_done(load):
+            if not is_rewrite and load.label != ignoring and self._loads.is_finished(load):
                 return load.label
         return None
 
@@ -116,9 +99,7 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the table's content. It is neither copied nor ever changed."""
-        folder = Folder(self.spark, f"{self.path}/{self._next_load(ADOPT, '').name}")
-        folder.write_note(_LOCATION, Folder(self.spark, parquet_path).absolute())
-        folder.write_note(_DONE)
+        self._loads.adopt(parquet_path)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole content. Readers see the old content until the write ends."""
@@ -129,6 +110,10 @@ class Table:
         self._bundle_if_due()
         return self._write(APPEND, rows, label)
 
+    def insert_if_absent(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add the ``unseen`` rows and leave the stored ones as they are."""
+        return self.append(self.unseen(rows), label)
+
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, which have distinct keys, in place of the stored rows with those keys."""
         self._compact_if_due()
@@ -146,77 +131,63 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned loads, which may be removed while no job is running."""
-        current = set(self._current_loads())
-        return [f"{self.path}/{load.name}" for load in self._all_loads() if load not in current]
+        obsolete = set(self._loads.attempted()) - set(self._loads.current())
+        return sorted(map(self._loads.folder_of, obsolete))
+
+    def _current_rows(
+        self, loads: list[Load], scan: Callable[[list[Load]], DataFrame]
+    ) -> DataFrame:
+        """The stored rows whose key no later load has upserted or deleted."""
+        rows = scan([load for load in loads if load.kind != DELETE])
+        changes = [load for load in loads[1:] if load.changes_keys]
+        if not changes:
+            return rows
+        is_same = same_key("stored", "changed", self.spec.key, null_is_key=self.spec.null_is_key)
+        is_later = F.expr(f"changed.{_LOAD_NO} > coalesce(stored.{_LOAD_NO}, 0)")
+        changed = scan(changes).alias("changed")
+        return rows.alias("stored").join(changed, is_same & is_later, "left_anti")
+
+    def _scan(self, loads: list[Load]) -> DataFrame:
+        fields = StructType([*self._fields, StructField(_LOAD_NO, INT)])
+        rows = self.spark.read.schema(fields).parquet(*map(self._loads.data_of, loads))
+        return rows if loads else rows.limit(0)
+
+    def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
+        required = list(self.spec.key) if kind == DELETE else self.spec.columns
+        if label and (load := self._loads.find(kind, label)):
+            log.info("%s: %s was written before", self.spec.name, load.name)
+            return self._scan([load]).selectExpr(*required)
+
+        load = self._loads.new(kind, label)
+        rows = self._typed(rows, required if kind == DELETE else {*required, *rows.columns})
+        if self.spec.sort_by and kind != DELETE:
+            rows = rows.sortWithinPartitions(*self.spec.sort_by)
+        writer = rows.withColumn(_LOAD_NO, F.lit(load.number)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._loads.folder_of(load))
+
+        stored = self._scan([load]).selectExpr(*required)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %s of %d rows", self.spec.name, kind, stored.count())
+        return stored
+
+    def _typed(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
+        """Those of the table's columns that are in ``names``, with the table's types."""
+        fields = (field for field in self._fields if field.name in names)
+        return rows.selectExpr(
+            *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
+        )
 
     def _compact_if_due(self) -> None:
-        pending = sum(load.kind in (UPSERT, DELETE) for load in self._current_loads())
-        if pending >= MAX_SMALL_LOADS:
+        if sum(load.changes_keys for load in self._loads.current()) >= MAX_SMALL_LOADS:
             self.compact()
 
     def _bundle_if_due(self) -> None:
         """Rewrite only the latest appends, so that the cost doesn't grow with the table."""
-        appends = list(takewhile(lambda load: load.kind == APPEND, self._current_loads()[::-1]))
+        appends = list(takewhile(lambda load: load.kind == APPEND, self._loads.current()[::-1]))
         if len(appends) >= MAX_SMALL_LOADS:
             self._write(BUNDLE, self._clustered(self._scan(appends)), str(appends[-1].number))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Give each file a narrow range of ``sort_by``. The key splits a day with many rows."""
         return rows.repartitionByRange(*dict.fromkeys((*self.spec.sort_by, *self.spec.key)))
-
-    def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        shown = list(self.spec.key) if kind == DELETE else self.spec.columns
-        load = self._finished_load(kind, label)
-        if load is None:
-            load = self._next_load(kind, label)
-            stored = {*shown, *(() if kind == DELETE else rows.columns)}
-            rows = rows.selectExpr(
-                *(_cast(field) for field in self._fields if field.name in stored),
-                f"{load.number} AS {_LOAD_NO}",
-            )
-            if self.spec.sort_by and kind != DELETE:
-                rows = rows.sortWithinPartitions(*self.spec.sort_by)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._location(load))
-        return self._scan([load]).selectExpr(*shown)
-
-    def _scan(self, loads: list[Load]) -> DataFrame:
-        fields = StructType([*self._fields, StructField(_LOAD_NO, INT)])
-        rows = self.spark.read.schema(fields).parquet(*map(self._location, loads))
-        return rows if loads else rows.limit(0)
-
-    def _location(self, load: Load) -> str:
-        if load.kind == ADOPT:
-            return self._folder.read_note(f"{load.name}/{_LOCATION}")
-        return f"{self.path}/{load.name}"
-
-    def _all_loads(self) -> list[Load]:
-        names = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
-        return [Load(int(name[1]), name[2], name[3]) for name in names]
-
-    def _is_done(self, load: Load) -> bool:
-        return self._folder.has(f"{load.name}/{_DONE}")
-
-    def _current_loads(self) -> list[Load]:
-        """The finished loads that no later one covers, oldest first."""
-        loads: list[Load] = []
-        for load in reversed(self._all_loads()):
-            if not (loads and loads[-1].covers(load)) and self._is_done(load):
-                loads.append(load)
-        return loads[::-1]
-
-    def _finished_load(self, kind: str, label: str) -> Load | None:
-        if not label:
-            return None
-        attempts = (load for load in self._all_loads() if (load.kind, load.label) == (kind, label))
-        return next(filter(self._is_done, attempts), None)
-
-    def _next_load(self, kind: str, label: str) -> Load:
-        load = Load(max((load.number for load in self._all_loads()), default=0) + 1, kind, label)
-        if not _LOAD_NAME.fullmatch(load.name):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        return load
-
-
-def _cast(field: StructField) -> str:
-    return f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"

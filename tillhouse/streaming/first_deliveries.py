@@ -21,6 +21,7 @@ from tillhouse.schemas import (
     TableSpec,
     schema,
 )
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
 ACCEPTED_SALES = TableSpec(
@@ -28,10 +29,11 @@ ACCEPTED_SALES = TableSpec(
 )
 
 
-def first_unseen(deliveries: DataFrame, *seen: DataFrame) -> DataFrame:
+def first_unseen(deliveries: DataFrame, *seen: Table) -> DataFrame:
     """The first delivery of each transaction that none of the ``seen`` tables has."""
     firsts = first_per_key(deliveries.dropna(subset=SALE_KEY), SALE_KEY, DELIVERY_ORDER)
-    return absent_from(firsts, union_all(table.select(*SALE_KEY) for table in seen), SALE_KEY)
+    known = union_all(table.candidates(deliveries).select(*SALE_KEY) for table in seen)
+    return absent_from(firsts, known, SALE_KEY)
 
 
 def accept_new_transactions(
@@ -41,7 +43,7 @@ def accept_new_transactions(
     accepted = warehouse.table(ACCEPTED_SALES)
 
     def store(batch: DataFrame, label: str) -> None:
-        accepted.append(first_unseen(batch, warehouse.read(FACT_SALES), accepted.read()), label)
+        accepted.append(first_unseen(batch, warehouse.table(FACT_SALES), accepted), label)
 
     progress = warehouse.progress_folder(ACCEPTED_SALES.name)
     return run_batches(deliveries.select(ACCEPTED_SALES.columns), store, progress, every=every)

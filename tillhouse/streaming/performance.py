@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import dated
 from tillhouse.functions.measures import as_double, ratio
 from tillhouse.functions.rules import is_valid
-from tillhouse.operators.keyed import absent_from
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
     BIGINT,
@@ -54,13 +53,10 @@ def maintain_sales_performance(
     sales, visits, totals = map(warehouse.table, (COUNTED_SALES, COUNTED_VISITS, SALES_TOTALS))
 
     def store(batch: DataFrame, label: str) -> None:
-        unseen = first_unseen(batch, sales.read())
+        unseen = first_unseen(batch, sales)
         categorised = unseen.join(warehouse.read(DIM_PRODUCT), "product_id", "left")
         new_sales = sales.append(categorised, label)
-        visited = new_sales.select(_VISIT.names).distinct()
-        new_visits = visits.append(
-            absent_from(visited, visits.read(), _VISIT.names, null_is_key=True), label
-        )
+        new_visits = visits.insert_if_absent(new_sales.select(_VISIT.names).distinct(), label)
         changes = new_sales.selectExpr(
             *_GROUP.names, "purchase_amount AS amount", "1 AS transactions", "0 AS customers"
         ).union(new_visits.selectExpr(*_GROUP.names, "0", "0", "1"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.measures import as_double, discount_type, whole_units
 from tillhouse.functions.rules import is_valid
-from tillhouse.operators.keyed import last_per_key, matching
+from tillhouse.operators.keyed import last_per_key
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
     BIGINT,
@@ -61,7 +61,8 @@ def maintain_discount_figures(
     entries, totals = warehouse.table(DISCOUNT_ENTRIES), warehouse.table(DISCOUNT_TOTALS)
 
     def store(batch: DataFrame, label: str) -> None:
-        changes = entries.append(_new_entries(batch, entries.read()), label).selectExpr(
+        new_entries = _new_entries(batch, entries.candidates(batch, SALE_KEY))
+        changes = entries.append(new_entries, label).selectExpr(
             *DISCOUNT_TOTALS.key,
             "sign * quantity AS quantity",
             "sign * purchase_amount AS amount",
@@ -99,10 +100,9 @@ def _new_entries(versions: DataFrame, entries: DataFrame) -> DataFrame:
         version = F.struct(*_VERSION.fieldNames()).alias(name)
         return last_per_key(rows, SALE_KEY, DELIVERY_ORDER).select(*SALE_KEY, version)
 
-    newer = latest(versions, "newer")
-    posted = matching(entries.where("sign = 1").drop("sign"), newer, SALE_KEY)
     return (
-        newer.join(latest(posted, "older"), list(SALE_KEY), "left")
+        latest(versions, "newer")
+        .join(latest(entries.where("sign = 1").drop("sign"), "older"), list(SALE_KEY), "left")
         .where("older IS NULL OR newer > older")
         .selectExpr(*SALE_KEY, "stack(2, 1, newer, -1, older) AS (sign, version)")
         .where("version IS NOT NULL")
