@@ -145,6 +145,9 @@ def _csv_lines(random: Random, ids: list[str]) -> list[dict]:
         text = ",".join(map(cell, _with_junk(random, _sale(random, random.choice(ids))).values()))
         return random.choice((text,) * 30 + ("", HEADER, text + ",", text[:20], '"' + text))
 
+    def header(name: str) -> str:
+        return "\ufeff" + HEADER if name == "B.csv" else HEADER
+
     files = {
         ("a.csv", 7): 60,
         ("B.csv", 7): 40,
@@ -156,7 +159,7 @@ def _csv_lines(random: Random, ids: list[str]) -> list[dict]:
     return [
         {"object_key": name, "cycle_no": cycle_no, "line_no": line_no, "line_text": text}
         for (name, cycle_no), count in files.items()
-        for line_no, text in enumerate([HEADER, *(line() for _ in range(count))], 1)
+        for line_no, text in enumerate([header(name), *(line() for _ in range(count))], 1)
     ]
 
 

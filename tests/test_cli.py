@@ -8,10 +8,10 @@ from uuid import uuid4
 import pytest
 
 from tests.comparison import assert_rows, values_of
-from tests.samples import HEADER, csv_line, delivery, write_file, write_parquet
+from tests.samples import HEADER, csv_line, delivery, document, write_file, write_parquet
 from tillhouse.catalog import REPORTS
 from tillhouse.cli import parse_arguments, run
-from tillhouse.schemas import DELIVERY, FACT_SALES, SALES_PERFORMANCE
+from tillhouse.schemas import DELIVERY, DIM_PRODUCT, FACT_SALES, SALES_PERFORMANCE
 from tillhouse.sources.database import Database
 
 
@@ -55,6 +55,52 @@ def test_from_files_to_reports_and_a_database(warehouse, command, tmp_path):
     assert values_of(Database(spark, url).read("shop_sales_performance"), "total_amount") == [30]
 
 
+def test_the_drop_folders_are_audited_and_release_their_corrections(warehouse, command, tmp_path):
+    def report(name: str, *columns: str):
+        command("report", name, "--output", tmp_path / name)
+        return warehouse.spark.read.parquet(str(tmp_path / name)).select(*columns)
+
+    lines = (csv_line("T1"), csv_line("T2", quantity=0), "junk")
+    write_file(warehouse.csv_folder, "cycle_no=1/a.csv", HEADER, *lines)
+    command("build")
+    write_file(warehouse.document_folder, "a.json", document("T2", purchase_date="2025-11-28"))
+    assert_rows(report("csv_file_check", "object_key", "first_bad_line"), [("a.csv", 4)])
+    assert_rows(report("document_field_profile", "doc_count").distinct(), [(1,)])
+    assert_rows(report("source_conflicts", "differing_columns"), [("quantity,purchase_date",)])
+
+    assert command("release") == "released 1 sales\n"
+    command("star")
+    command("marts", "--stale")
+    assert values_of(warehouse.read(SALES_PERFORMANCE), "transaction_count") == [1, 1]
+
+    command("check")
+    facts = warehouse.table(FACT_SALES)
+    facts.append(facts.read().where("transaction_id = 'T1'").replace("C1", None))
+    warehouse.table(DIM_PRODUCT).delete(facts.read())
+    with pytest.raises(SystemExit) as failure:
+        command("check")
+    assert failure.value.code.splitlines() == [
+        "fact_sales.customer_id: 1 rows break the not null constraint",
+        "fact_sales.product_id: 3 rows break the foreign key constraint",
+        "fact_sales.transaction_id: 2 rows break the unique constraint",
+    ]
+
+
+@pytest.mark.parametrize("name", ["raw", "star", "marts", "release", "check", "describe"])
+def test_a_command_on_a_mistyped_folder_fails_and_creates_nothing(warehouse, command, name):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        command(name)
+    assert not Path(warehouse.root).exists()
+
+
+def test_only_a_prediction_takes_a_day(spark, command, odd_snapshot, capsys):
+    with pytest.raises(SystemExit, match="--day"):
+        command("report", "revenue_trend", "--day", "2026-03-01")
+    forecast = ["report", odd_snapshot, "category_demand_forecast", "--day", "2026-03-01"]
+    run(spark, parse_arguments(forecast))
+    assert "2026-03-" in capsys.readouterr().out
+
+
 def test_help_explains_every_report(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["report", "--help"])

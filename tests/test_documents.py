@@ -121,6 +121,16 @@ def test_a_collection_may_hold_exported_documents_and_envelopes(warehouse, inbox
     assert rows_of(set_aside, "doc_id", "problem") == [("cut off", MALFORMED)]
 
 
+def test_deliveries_are_numbered_by_cycle_then_file_and_line_then_document(spark, inbox):
+    write_file(inbox.csv_folder, "no cycle.csv", HEADER, csv_line("6"))
+    write_file(inbox.csv_folder, "cycle_no=10/a.csv", HEADER, csv_line("5"), "junk")
+    write_file(inbox.csv_folder, "cycle_no=9/z.csv", HEADER, csv_line("1"), csv_line("2"))
+    documents = (document("4", _id="b"), document("3", _id="a"))
+    write_file(inbox.document_folder, "cycle_no=9/a.json", *documents)
+    deliveries = rows_of(inbox.deliveries(spark), "delivery_id", "transaction_id")
+    assert list(dict(deliveries).values()) == list("123456")
+
+
 def test_unreadable_input_is_counted_by_source_and_problem(spark):
     bad_line = csv_line(quantity="x")
     files = {"b.csv": (csv_line(), bad_line, "", "junk"), "a.csv": (bad_line,), "c.txt": ("junk",)}

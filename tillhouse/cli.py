@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,7 @@ from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.ingest import convert_csv_to_documents
 from tillhouse.plans.raw import load_raw_layer, release_corrected
 from tillhouse.plans.star import load_star
+from tillhouse.quality.integrity import broken_constraints
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.session import build_session
 from tillhouse.schemas import DELIVERY, TABLES_BY_NAME
@@ -29,6 +32,8 @@ PASSWORD_VARIABLE = "TILLHOUSE_DATABASE_PASSWORD"
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.WARNING if options.quiet else logging.INFO)
     spark = build_session(options.master)
     try:
         run(spark, options)
@@ -38,13 +43,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run a parsed command, and remove its intermediate results afterwards."""
+    warehouse = Warehouse(spark, options.warehouse)
+    needs_tables = options.job not in (_create, _build, _watch, _convert, _report)
+    if needs_tables and not warehouse.exists():
+        raise SystemExit(f"there is no warehouse at {warehouse.root}; run 'create' first")
     with scratch_scope(spark):
-        options.job(Warehouse(spark, options.warehouse), options)
+        options.job(warehouse, options)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="tillhouse", description="Load and query a sales warehouse.")
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
+    parser.add_argument("--quiet", action="store_true", help="don't log the rows of each write")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[[Warehouse, Namespace], None]) -> ArgumentParser:
@@ -68,19 +78,22 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     loading_command("build", _build)
     loading_command("raw", _raw)
     command("star", _star)
-    refresh = command("marts", _marts)
-    refresh.add_argument(
-        "--days", nargs="+", type=date.fromisoformat, help="only these days of the sales mart"
-    )
+    part = command("marts", _marts).add_mutually_exclusive_group()
+    part.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these days")
+    part.add_argument("--stale", action="store_true", help="only the days that lag the facts")
     watch = loading_command("watch", _watch)
     watch.add_argument("--every", default=CYCLE_INTERVAL, help="default: %(default)s")
     watch.add_argument("--once", action="store_true", help="load what is waiting, then stop")
-    command("release", _release).add_argument("deliveries", help="Parquet folder of deliveries")
+    release = loading_command("release", _release)
+    release.add_argument("deliveries", nargs="?", help="Parquet folder; default: the drop folders")
 
     publish = command("publish", _publish)
     publish.add_argument("url", help="JDBC address")
     publish.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
     publish.add_argument("--prefix", default="", help="put before the table names, as in 'mart.'")
+    publish.add_argument(
+        "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for JDBC"
+    )
     export = command("export", _export)
     export.add_argument("table", choices=TABLES_BY_NAME)
     export.add_argument("folder", help="new folder for the files")
@@ -92,7 +105,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the reports below")
     report.add_argument("--output", metavar="FOLDER", help="write all rows there as Parquet")
+    report.add_argument("--day", type=date.fromisoformat, help="the day a prediction starts from")
     report.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in REPORTS.items())
+    command("check", _check)
     command("describe", _describe)
     command("compact", _compact).add_argument("tables", nargs="+", choices=TABLES_BY_NAME)
     return parser.parse_args(arguments)
@@ -129,6 +144,8 @@ def _marts(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the three marts, or some days of the sales mart."""
     if options.days:
         marts.refresh_sales_days(warehouse, options.days)
+    elif options.stale:
+        marts.refresh_stale_days(warehouse)
     else:
         marts.refresh_marts(warehouse)
 
@@ -142,14 +159,17 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
 
 def _release(warehouse: Warehouse, options: Namespace) -> None:
     """Move rejected sales whose last delivery is valid back into the raw table."""
-    deliveries = warehouse.spark.read.schema(DELIVERY).parquet(options.deliveries)
+    if options.deliveries:
+        deliveries = warehouse.spark.read.schema(DELIVERY).parquet(options.deliveries)
+    else:
+        deliveries = _inbox(warehouse, options).deliveries(warehouse.spark)
     print(f"released {release_corrected(warehouse, deliveries).count()} sales")
 
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Copy the three marts into a SQL database."""
     password = os.environ.get(PASSWORD_VARIABLE)
-    database = Database(warehouse.spark, options.url, options.user, password)
+    database = Database(warehouse.spark, options.url, options.user, password, dict(options.option))
     marts.publish_marts(warehouse, database, options.prefix)
 
 
@@ -166,13 +186,27 @@ def _convert(warehouse: Warehouse, options: Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Run a report, audit or model on a warehouse or a snapshot folder."""
-    rows = REPORTS[options.name](warehouse.spark, warehouse.root)
+    report, when = REPORTS[options.name], {"day": options.day} if options.day else {}
+    if when and "day" not in signature(report).parameters:
+        raise SystemExit(f"{options.name} is no prediction and takes no --day")
+    rows = report(warehouse.spark, warehouse.root, **when)
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(truncate=False)
 
 
+def _check(warehouse: Warehouse, _: Namespace) -> None:
+    """Fail if a key is repeated or a fact lacks a member, so that a scheduler can stop there."""
+    tables = {name: warehouse.read(spec) for name, spec in TABLES_BY_NAME.items()}
+    findings = [
+        f"{table}.{column}: {rows} rows break the {constraint} constraint"
+        for table, column, constraint, rows in broken_constraints(tables).collect()
+    ]
+    if findings:
+        raise SystemExit("\n".join(sorted(findings)))
+
+
 def _describe(warehouse: Warehouse, _: Namespace) -> None:
     """Show the tables with their columns and row counts."""
     warehouse.describe().show(truncate=False)

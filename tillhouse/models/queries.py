@@ -1,4 +1,4 @@
-"""Each model as a function of a snapshot folder, with the dates of the 2025 campaign's planning."""
+"""Each model as a function of a snapshot folder, by default as planned for the 2025 campaign."""
 
 from __future__ import annotations
 
@@ -29,19 +29,25 @@ def segment_classifier(spark: SparkSession, snapshot: str) -> DataFrame:
     return classify_segments(*read_tables(spark, snapshot, "fact_sales", "dim_customer"))
 
 
-def repeat_purchase_model(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Each customer's chance of buying within 60 days of the cut day, and what happened."""
-    return predict_repeat_purchases(read_table(spark, snapshot, "fact_sales"), REPEAT_PURCHASE_CUT)
+def repeat_purchase_model(
+    spark: SparkSession, snapshot: str, day: date = REPEAT_PURCHASE_CUT
+) -> DataFrame:
+    """Each customer's chance of buying within the 60 days after a day, and what happened."""
+    return predict_repeat_purchases(read_table(spark, snapshot, "fact_sales"), day)
 
 
-def product_recommendations(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The ten products to offer each customer in the campaign month."""
-    return recommend_products(read_table(spark, snapshot, "fact_sales"), CAMPAIGN_MONTH)
+def product_recommendations(
+    spark: SparkSession, snapshot: str, day: date = CAMPAIGN_MONTH
+) -> DataFrame:
+    """The ten products to offer each customer from a day on."""
+    return recommend_products(read_table(spark, snapshot, "fact_sales"), day)
 
 
-def category_demand_forecast(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Each category's daily transactions in the four weeks that hold the campaign."""
-    return forecast_demand(*read_tables(spark, snapshot, "fact_sales", "dim_product"), FORECAST_CUT)
+def category_demand_forecast(
+    spark: SparkSession, snapshot: str, day: date = FORECAST_CUT
+) -> DataFrame:
+    """Each category's daily transactions in the four weeks after a day, and what happened."""
+    return forecast_demand(*read_tables(spark, snapshot, "fact_sales", "dim_product"), day)
 
 
 def discount_response_model(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tillhouse.schemas import (
     FACT_SALES,
     MART_TABLES,
     RAW_SALES,
+    RAW_TABLES,
     REJECTED_SALES,
     SALE_KEY,
     SALES_PERFORMANCE,
@@ -157,6 +158,16 @@ def mart_incremental_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
     return mart.withColumn("day_refreshed", is_one_of(F.col("purchase_date"), days))
 
 
+def stale_mart_days(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The days on which a fresh sales mart lags once the raw table is validated and loaded."""
+    warehouse = trial_warehouse(spark, snapshot, *RAW_TABLES, *STAR_TABLES)
+    marts.refresh_mart(warehouse, SALES_PERFORMANCE)
+    raw.quarantine(warehouse)
+    raw.purge(warehouse)
+    star.load_star(warehouse)
+    return marts.stale_days(warehouse)
+
+
 def customer_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each customer's spend and units, as they are published to the dashboard database."""
     return marts.customer_totals(read_table(spark, snapshot, "fact_sales"))

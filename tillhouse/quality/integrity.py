@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.votes import most_voted
 from tillhouse.operators.constraints import null_counts, orphan_keys, repeated_keys
 from tillhouse.operators.keyed import union_all
-from tillhouse.schemas import SALE_KEY
+from tillhouse.schemas import FACT_SALES, SALE_KEY
 
 UNIQUE_KEYS = {
     "landed_sales": ("transaction_id", "delivery_id"),
@@ -62,6 +62,27 @@ def audit_foreign_keys(tables: Tables) -> DataFrame:
     )
 
 
+def broken_constraints(tables: Tables) -> DataFrame:
+    """The keys and fact references that some ``rows`` break. A sound warehouse gives no result.
+
+    Raw rows are free to lack a member or to name one that is not loaded yet.
+    """
+
+    def violations(constraint: str, findings: DataFrame, rows: str) -> DataFrame:
+        column = ("table_name", "column_name", F.lit(constraint).alias("constraint"))
+        return findings.groupBy(*column).agg(F.sum(rows).alias("rows"))
+
+    of_facts = F.col("table_name") == FACT_SALES.name
+    missing = audit_nulls(tables).where(of_facts & ~F.col("passed"))
+    return union_all(
+        (
+            violations("unique", audit_unique_keys(tables), "row_count"),
+            violations("not null", missing, "null_count"),
+            violations("foreign key", audit_foreign_keys(tables).where(of_facts), "orphan_rows"),
+        )
+    )
+
+
 def reconcile(raw: DataFrame, rejected: DataFrame, facts: DataFrame) -> DataFrame:
     """Transactions that are unloaded, changed since loading, or in conflicting states."""
     key = list(SALE_KEY)

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import deliveries, document_fields, facts, identities, inputs, integrity
+from tillhouse.quality import (
+    corrections,
+    deliveries,
+    document_fields,
+    facts,
+    identities,
+    inputs,
+    integrity,
+)
 from tillhouse.storage.snapshot import has_table, read_table, read_tables
 
 
@@ -80,6 +88,17 @@ def raw_fact_reconciliation(spark: SparkSession, snapshot: str) -> DataFrame:
     return integrity.reconcile(*tables)
 
 
+def quarantine_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Why sales were rejected, and how much revenue releasing the corrected ones would recover."""
+    tables = read_tables(spark, snapshot, "rejected_sales", "raw_sales", "fact_sales")
+    return corrections.rejections_by_reason(*tables)
+
+
+def restatement_impact(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How each month's revenue would change if facts followed their later corrections."""
+    return corrections.restated_months(*read_tables(spark, snapshot, "fact_sales", "raw_sales"))
+
+
 def dimension_drift(spark: SparkSession, snapshot: str) -> DataFrame:
     """Where the never-updated dimensions have gone stale against recent raw sales."""
     raw, customers, products = read_tables(

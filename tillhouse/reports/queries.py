@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import activity, baskets, customers, discounts, products, revenue, sketches
+from tillhouse.reports import (
+    activity,
+    baskets,
+    bridge,
+    cube,
+    customers,
+    discounts,
+    products,
+    revenue,
+    sketches,
+)
 from tillhouse.storage.snapshot import read_table, read_tables, trial_warehouse
 
 
@@ -13,6 +23,11 @@ def revenue_trend(spark: SparkSession, snapshot: str) -> DataFrame:
     return revenue.daily_trend(read_table(spark, snapshot, "fact_sales"))
 
 
+def revenue_bridge(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How much of each month's change in revenue is due to range, volume, prices and discounts."""
+    return bridge.monthly_bridge(*read_tables(spark, snapshot, "fact_sales", "dim_product"))
+
+
 def average_order_value(spark: SparkSession, snapshot: str) -> DataFrame:
     """Revenue per order, for each month and overall."""
     return revenue.order_values(read_table(spark, snapshot, "fact_sales"))
@@ -31,7 +46,7 @@ def payment_method_mix(spark: SparkSession, snapshot: str) -> DataFrame:
 def sales_cube(spark: SparkSession, snapshot: str) -> DataFrame:
     """The dashboard's figures for every filter on month, category, segment and payment method."""
     names = ("fact_sales", "dim_product", "dim_customer", "dim_payment_method")
-    return revenue.cube(*read_tables(spark, snapshot, *names))
+    return cube.filter_combinations(*read_tables(spark, snapshot, *names))
 
 
 def revenue_by_segment(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -1,18 +1,13 @@
-"""Revenue over time and across the dashboard's filters. Null amounts count as 0."""
+"""Revenue over time, by shopping hour and by payment method. Null amounts count as 0."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import dated, utc_month, weekday_name
 from tillhouse.functions.measures import as_double, ratio, total
 
-CUBE_LABELS = ("sale_month", "product_category", "customer_segment", "payment_method")
-_SALE_LABELS = ("sale_month", "product_category", "payment_method")
-
 
 def daily_trend(facts: DataFrame) -> DataFrame:
     """Revenue by day, its change since the previous selling day, and 7-day and running totals."""
@@ -90,67 +85,3 @@ def payment_mix(facts: DataFrame, payment_methods: DataFrame) -> DataFrame:
             ratio("revenue", F.sum("revenue").over(month)).alias("revenue_share"),
         )
     )
-
-
-def cube(
-    facts: DataFrame, products: DataFrame, customers: DataFrame, payment_methods: DataFrame
-) -> DataFrame:
-    """Revenue, transactions and exact distinct customers for all 16 subsets of ``CUBE_LABELS``.
-
-    ``rolled_up`` adds 8, 4, 2 and 1 for the labels that are outside the subset.
-
-    A cube with a distinct count would shuffle every customer 16 times. Instead each customer's
-    first cell under every subset is marked, which makes the count a plain sum, and only the small
-    table of all label combinations is cubed. A customer has at most one cell per combination.
-    """
-    cells = (
-        facts.join(products, "product_id", "left")
-        .join(payment_methods, "payment_method_id", "left")
-        .withColumn("sale_month", utc_month())
-        .groupBy("customer_id", *_SALE_LABELS)
-        .agg(total().alias("revenue"), F.count("*").alias("transactions"))
-    )
-    marks = _first_cell_marks()
-    combinations = (
-        cells.selectExpr("*", *(f"{mark} AS first_{subset}" for subset, mark in marks.items()))
-        .join(customers, "customer_id", "left")
-        .groupBy(*CUBE_LABELS)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("transactions").alias("transactions"),
-            *(F.sum(f"first_{subset}").alias(f"first_{subset}") for subset in marks),
-        )
-    )
-    # A customer has one segment, so the same marks serve a subset with and without it.
-    counts = " ".join(f"WHEN {subset} THEN sum(first_{subset})" for subset in marks)
-    segment_bit = _rolled_up(_SALE_LABELS)
-    return (
-        combinations.cube(*CUBE_LABELS)
-        .agg(
-            F.expr("int(grouping_id()) AS rolled_up"),
-            F.expr("double(sum(revenue)) AS revenue"),
-            F.expr("sum(transactions) AS transactions"),
-            F.expr(f"CASE grouping_id() | {segment_bit} {counts} END AS unique_customers"),
-        )
-        .select("rolled_up", *CUBE_LABELS, "revenue", "transactions", "unique_customers")
-    )
-
-
-def _rolled_up(subset: Sequence[str]) -> int:
-    return sum(2**bit for bit, label in enumerate(reversed(CUBE_LABELS)) if label not in subset)
-
-
-def _first_cell_marks() -> dict[int, str]:
-    """For each subset of ``_SALE_LABELS``, SQL that marks a customer's first cell per value.
-
-    Every subset of three labels is the start of one of their three rotations, so three sorts do.
-    """
-    marks: dict[int, str] = {}
-    for turn in range(len(_SALE_LABELS)):
-        order = _SALE_LABELS[turn:] + _SALE_LABELS[:turn]
-        window = f"PARTITION BY customer_id ORDER BY {', '.join(order)}"
-        for length in range(len(order) + 1):
-            repeats = (f" AND lag({label}) OVER ({window}) <=> {label}" for label in order[:length])
-            mark = f"int(NOT (row_number() OVER ({window}) > 1{''.join(repeats)}))"
-            marks.setdefault(_rolled_up(order[:length]), mark)
-    return marks

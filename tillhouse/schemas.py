@@ -83,6 +83,7 @@ CUSTOMER_ATTRIBUTES = ("age_group", "gender", "city", "customer_segment")
 
 CSV_SOURCE = "csv"
 DOCUMENT_SOURCE = "document"
+CYCLE_SECONDS = 600
 
 # A delivery is one parsed sale as it arrived; the same sale may be delivered many times.
 DELIVERY = schema(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import union_all
 from tillhouse.runtime.folders import Folder
-from tillhouse.schemas import CSV_SOURCE, DOCUMENT_SOURCE, TEXT
+from tillhouse.runtime.scratch import materialize
+from tillhouse.schemas import CSV_SOURCE, CYCLE_SECONDS, DELIVERY, DOCUMENT_SOURCE, TEXT
 from tillhouse.sources.csv_files import CSV_FILES, split_cells
 from tillhouse.sources.documents import DOCUMENT_FILES, document_cells, open_envelopes
-from tillhouse.sources.lines import scan_lines
+from tillhouse.sources.lines import number_lines, scan_lines
 from tillhouse.sources.records import with_sale_columns
 
 # Files come before documents, so a document can correct a line of the same load.
@@ -76,6 +77,24 @@ class Inbox:
         parsed = with_sale_columns(lines, cells).drop("doc_json")
         return parsed.withColumn("line_text", F.when(parsed.problem.isNotNull(), line))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All lines that the folders hold now, parsed and numbered."""
+        return number_lines(self.parse(self.scan(spark)))
+
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        """Every readable record as a delivery, with ids that rise in order of arrival.
+
+        A file outside a cycle folder counts to the ten-minute period in which it was written.
+        """
+        period = F.floor(F.unix_seconds("landed_at") / CYCLE_SECONDS).cast("int")
+        return materialize(
+            readable(self.read(spark))
+            .withColumn("cycle_no", F.coalesce("cycle_no", period))
+            .orderBy("cycle_no", *map(F.expr, ARRIVAL_ORDER), "file_path")
+            .withColumn("delivery_id", F.monotonically_increasing_id())
+            .select(DELIVERY.names)
+        )
+
 
 def is_record() -> Column:
     """Whether a numbered line of either source is a record, readable or not."""

@@ -22,7 +22,7 @@ _SPLIT = ["file_path", "split_start"]
 def scan_lines(
     spark: SparkSession, folder: str, pattern: str = "*", *, as_stream: bool = False
 ) -> DataFrame:
-    """The ``line_text`` and ``file_path`` of each line of the files whose name fits ``pattern``.
+    """Each ``line_text`` of the files that fit ``pattern``, with ``file_path`` and ``landed_at``.
 
     Lines end with LF or CRLF. Pass the result to ``number_lines`` before filtering or shuffling.
     """
@@ -35,6 +35,7 @@ def scan_lines(
     )
     return lines.selectExpr(
         "_metadata.file_path AS file_path",
+        "_metadata.file_modification_time AS landed_at",
         "_metadata.file_block_start AS split_start",
         f"{Folder(spark, folder).depth()} AS folder_depth",
         r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",

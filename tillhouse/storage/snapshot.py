@@ -1,7 +1,8 @@
 """Snapshots: read-only folders that hold one ``<table>.parquet`` file or folder per table.
 
 Besides the warehouse tables, a snapshot may hold captured input: ``csv_lines``,
-``sale_documents`` and the parsed deliveries in ``landed_sales``.
+``sale_documents`` and the parsed deliveries in ``landed_sales``. The root of a warehouse also
+serves as a snapshot of its present state, with those three read from its drop folders.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.runtime.folders import Folder
 from tillhouse.runtime.scratch import scratch_path
 from tillhouse.schemas import DELIVERY, INT, TABLES_BY_NAME, TEXT, TableSpec, schema
+from tillhouse.sources.documents import read_collection
+from tillhouse.sources.inbox import Inbox
+from tillhouse.sources.lines import read_lines
 from tillhouse.storage.warehouse import Warehouse
 
 SNAPSHOT_SCHEMAS = {
@@ -22,14 +26,21 @@ SNAPSHOT_SCHEMAS = {
 
 
 def has_table(spark: SparkSession, snapshot: str, name: str) -> bool:
-    return Folder(spark, snapshot).has(f"{name}.parquet") or _is_in_warehouse(spark, snapshot, name)
+    return Folder(spark, snapshot).has(f"{name}.parquet") or Warehouse(spark, snapshot).exists()
 
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """A table by name. The root of a warehouse also serves as a snapshot of its present state."""
-    if _is_in_warehouse(spark, snapshot, name):
-        return Warehouse(spark, snapshot).read(TABLES_BY_NAME[name])
-    return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(_table_path(snapshot, name))
+    """A table of a snapshot or a warehouse by name."""
+    warehouse = Warehouse(spark, snapshot)
+    if Folder(spark, snapshot).has(f"{name}.parquet") or not warehouse.exists():
+        return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(_table_path(snapshot, name))
+    if name == "csv_lines":
+        return read_lines(spark, warehouse.csv_folder)
+    if name == "sale_documents":
+        return read_collection(spark, warehouse.document_folder)
+    if name == "landed_sales":
+        return Inbox(warehouse.csv_folder, warehouse.document_folder).deliveries(spark)
+    return warehouse.read(TABLES_BY_NAME[name])
 
 
 def read_tables(spark: SparkSession, snapshot: str, *names: str) -> list[DataFrame]:
@@ -47,9 +58,5 @@ def trial_warehouse(spark: SparkSession, snapshot: str, *specs: TableSpec) -> Wa
     return warehouse
 
 
-def _is_in_warehouse(spark: SparkSession, root: str, name: str) -> bool:
-    return name in TABLES_BY_NAME and Warehouse(spark, root).table(TABLES_BY_NAME[name]).exists()
-
-
 def _table_path(snapshot: str, name: str) -> str:
     return f"{snapshot}/{name}.parquet"

@@ -41,6 +41,10 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def exists(self) -> bool:
+        """Whether any of the nine tables does."""
+        return any(self.table(spec).exists() for spec in WAREHOUSE_TABLES)
+
     def create(self) -> None:
         """Create the drop folders and the nine tables where missing; leave the rest untouched."""
         for path in (self.csv_folder, self.document_folder):

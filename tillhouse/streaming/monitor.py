@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.measures import ratio
 from tillhouse.functions.rules import is_valid
 from tillhouse.runtime.batches import run_batches
-from tillhouse.schemas import BIGINT, TEXT, TIMESTAMP, TableSpec, schema
+from tillhouse.schemas import BIGINT, CYCLE_SECONDS, TEXT, TIMESTAMP, TableSpec, schema
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.totals import add_to_totals
 
-PERIOD_SECONDS = 600
-
 DELIVERY_QUALITY = TableSpec(
     "live",
     "delivery_quality",
@@ -45,7 +43,7 @@ def monitor_quality(
         new = counted.append(batch.distinct().join(recent, "delivery_id", "left_anti"), label)
         add_to_totals(figures, new, label)
 
-    period = f"floor(unix_seconds(landed_at) / {PERIOD_SECONDS}) * {PERIOD_SECONDS}"
+    period = f"floor(unix_seconds(landed_at) / {CYCLE_SECONDS}) * {CYCLE_SECONDS}"
     checked = deliveries.select(
         "delivery_id",
         F.expr(f"timestamp_seconds({period}) AS period_start"),
