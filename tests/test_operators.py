@@ -15,11 +15,12 @@ from tests.comparison import assert_rows, records_of, rows_of, values_of
 from tests.samples import frame_of
 from tillhouse.operators.bloom import probably_matching
 from tillhouse.operators.graph import connected_components, neighbour_counts
-from tillhouse.operators.groups import shared_groups
 from tillhouse.operators.keyed import absent_from, collapse
 from tillhouse.operators.ordered import SLICE, Ordering, order_statistics
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.sampling import stratified_sample
+from tillhouse.operators.skew import join_dimensions, shared_groups
+from tillhouse.runtime.scratch import materialize
 
 
 def grouped(pairs) -> dict:
@@ -52,6 +53,14 @@ def real_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark, real_partitions):
+    """Treat every table as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_collapse_takes_whole_rows_nulls_included(skewed, skewed_frame):
     rows = skewed_frame.selectExpr("*", "value AS last_value")
     groups = grouped((key, (place, value)) for key, place, value in skewed)
@@ -77,13 +86,22 @@ def test_a_bloom_filter_keeps_every_match_and_few_others(spark, words, most_othe
     assert len(set(kept)) == len(kept) <= wanted + most_others
 
 
-def test_a_hot_group_gets_its_summary_in_many_tasks(spark, real_partitions, skewed, skewed_frame):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        shared = shared_groups(skewed_frame.dropna(subset="key"), ["key"], "place")
-        found = records_of(shared.withColumn("task", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_large_dimension_meets_its_hot_key_in_many_tasks(spark, no_broadcasts, how):
+    facts = spark.range(30_000, numPartitions=16).selectExpr(
+        "id", "IF(id % 3 = 0, 2, nullif(id % 1000, 1)) AS key"
+    )
+    dimension = materialize(spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS label"))
+    joined = join_dimensions(facts, how, key=dimension)
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(facts.join(dimension, "key", how))
+    hot_rows_per_task = Counter(task for key, *_, task in found if key == 2)
+    assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
+
+
+def test_a_hot_group_gets_its_summary_in_many_tasks(no_broadcasts, skewed, skewed_frame):
+    shared = shared_groups(skewed_frame.dropna(subset="key"), ["key"], "place")
+    found = records_of(shared.withColumn("task", F.spark_partition_id()))
     groups = grouped((key, place) for key, place, _ in skewed if key)
     assert sorted(map(itemgetter("place", "group_size", "first_member"), found)) == sorted(
         (place, len(places), min(places))

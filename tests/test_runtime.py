@@ -10,6 +10,7 @@ import pytest
 
 from tillhouse.runtime.parallel import side_by_side
 from tillhouse.runtime.scratch import materialize, scratch_scope, shared_folder
+from tillhouse.runtime.session import fits_broadcast
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -39,6 +40,15 @@ def test_a_scope_removes_only_its_own_results_even_from_other_threads(spark):
     assert outside.exists() and not inside.exists()
 
 
+@pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("2k", False), ("-1", False)])
+def test_only_files_within_the_limit_are_broadcast(spark, tmp_path, limit, fits):
+    session, folder = spark.newSession(), str(tmp_path / "50% off")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    session.range(1000, numPartitions=8).write.parquet(folder)
+    assert fits_broadcast(session.read.parquet(folder)) == fits
+    assert not fits_broadcast(session.range(10**12))
+
+
 def test_a_failing_step_is_reported_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

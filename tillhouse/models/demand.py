@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import campaign_day, dated
 from tillhouse.operators.keyed import left_join_null_safe
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 RECENT_DAYS = 28
@@ -26,8 +27,7 @@ def forecast_demand(
     Facts after ``last_known_day`` only fill ``actual``.
     """
     daily = materialize(
-        dated(facts)
-        .join(products, "product_id", "left")
+        join_dimensions(dated(facts), product_id=products)
         .groupBy("product_category", "sale_date")
         .agg(F.count("*").alias("sales"))
     )

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.operators.keyed import union_all
 from tillhouse.operators.ordered import Ordering
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 # An affinity counts if it is seen this often, lies this many standard deviations above chance and
@@ -25,14 +26,14 @@ MIN_EXCESS_SHARE = 0.005
 PRIOR_LINKS = 100
 
 _RANKS_PER_BLOCK = 1_024
+_CUSTOMER = ("customer_id", "own_products")
 
 
 def recommend_products(facts: DataFrame, before: date, places: int = 10) -> DataFrame:
     """The best-scoring products that each customer had not bought before the given day.
 
     A product's score is its share of all first purchases, scaled by how many the customer makes,
-    plus its affinities with the customer's own products. Products without an affinity rank by
-    popularity, so of those only the most popular ``own products + places`` can reach the list.
+    plus its affinities with the customer's own products.
     """
     first_purchases = materialize(
         facts.where(f"purchase_date < TIMESTAMP_LTZ '{before} 00:00:00Z'")
@@ -40,31 +41,17 @@ def recommend_products(facts: DataFrame, before: date, places: int = 10) -> Data
         .agg(F.min(utc_day()).alias("day"))
     )
     catalogue = materialize(_by_popularity(first_purchases))
-    owned = materialize(_in_order_of_purchase(first_purchases.join(catalogue, "product_id")))
+    ranked_purchases = join_dimensions(first_purchases, "inner", product_id=catalogue)
+    owned = materialize(_in_order_of_purchase(ranked_purchases))
     affinities = materialize(_affinities(owned, catalogue))
 
-    customer = ["customer_id", "own_products"]
-    candidates = union_all(
-        rows.selectExpr(*customer, f"{rank} AS rank", f"{excess} AS excess", f"{is_own} AS is_own")
-        for rows, rank, excess, is_own in (
-            (owned, "rank", "0D", True),
-            (owned.join(affinities, "rank"), "other", "excess", False),
-            (_popular_ranks(owned.where("previous IS NULL"), places), "other", "0D", False),
-        )
-    )
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
     return (
-        candidates.groupBy(*customer, "rank")
-        .agg(F.sum("excess").alias("excess"), F.max("is_own").alias("is_own"))
-        .where("NOT is_own")
-        .join(catalogue, "rank")
+        join_dimensions(_candidates(owned, affinities, places), "inner", rank=catalogue)
         .withColumn("score", F.expr("(own_products + 1) * share + excess"))
-        .selectExpr(
-            "customer_id",
-            "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, rank) AS place",
-            "product_id",
-            "score",
-        )
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
+        .select("customer_id", "place", "product_id", "score")
     )
 
 
@@ -86,10 +73,10 @@ def _in_order_of_purchase(purchases: DataFrame) -> DataFrame:
         "customer_id", "day", "xxhash64(customer_id, product_id) AS shuffle", "rank"
     )
     return in_time.scan(
-        in_time.slice_large(purchases),
+        in_time.slice_large(materialize(purchases)),
         totals={"own_products": F.lit(1)},
         previous={"previous": F.struct("rank", "day")},
-    ).select("customer_id", "own_products", "rank", "day", "previous")
+    ).select(*_CUSTOMER, "rank", "day", "previous")
 
 
 def _affinities(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -97,23 +84,48 @@ def _affinities(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
     links = owned.where("previous.day < day").selectExpr(
         "stack(2, rank, previous.rank, previous.rank, rank) AS (rank, other)"
     )
-    per_product = links.groupBy("rank").agg(F.count("*").alias("links"))
+    seen, all_links = F.col("count"), F.col("links")
+    by_chance = all_links * F.col("share")
     return (
         links.groupBy("rank", "other")
         .count()
-        .where(F.col("count") >= MIN_LINKS)
-        .join(per_product, "rank")
+        .where(seen >= MIN_LINKS)
+        .join(links.groupBy("rank").agg(F.count("*").alias("links")), "rank")
         .join(catalogue.selectExpr("rank AS other", "share"), "other")
-        .where(f"count - links * share > {MIN_DEVIATIONS} * sqrt(links * share)")
-        .selectExpr("rank", "other", f"(count - links * share) / (links + {PRIOR_LINKS}) AS excess")
+        .where(seen - by_chance > MIN_DEVIATIONS * F.sqrt(by_chance))
+        .select("rank", "other", ((seen - by_chance) / (all_links + PRIOR_LINKS)).alias("excess"))
         .where(F.col("excess") >= MIN_EXCESS_SHARE)
     )
 
 
+def _candidates(owned: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
+    """The ranks that can reach a customer's list, each with the sum of its affinities.
+
+    Products without an affinity rank by popularity, so of those only the most popular
+    ``own_products + places`` can.
+    """
+    related = join_dimensions(owned, "inner", rank=affinities)
+    popular = _popular_ranks(owned.where("previous IS NULL").select(*_CUSTOMER), places)
+    mentions = (
+        owned.selectExpr(*_CUSTOMER, "rank", "0D AS excess", "true AS is_own"),
+        related.selectExpr(*_CUSTOMER, "other AS rank", "excess", "false AS is_own"),
+        popular.selectExpr(*_CUSTOMER, "rank", "0D AS excess", "false AS is_own"),
+    )
+    return (
+        union_all(mentions)
+        .groupBy(*_CUSTOMER, "rank")
+        .agg(F.sum("excess").alias("excess"), F.max("is_own").alias("is_own"))
+        .where("NOT is_own")
+    )
+
+
 def _popular_ranks(customers: DataFrame, places: int) -> DataFrame:
-    """The ranks up to ``own_products + places`` as ``other``, in blocks to keep arrays small."""
-    last = f"own_products + {places}"
-    blocks = customers.selectExpr("*", f"explode(sequence(1, {last}, {_RANKS_PER_BLOCK})) AS start")
-    return blocks.selectExpr(
-        "*", f"explode(sequence(start, least(start + {_RANKS_PER_BLOCK - 1}, {last}))) AS other"
+    """Every ``rank`` up to ``own_products + places``. Blocks spread a long list over all tasks."""
+    last, start = F.col("own_products") + places, F.col("start")
+    starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))
+    block = F.sequence(start, F.least(start + _RANKS_PER_BLOCK - 1, last))
+    return (
+        customers.withColumn("start", F.explode(starts))
+        .repartition("customer_id", "start")
+        .withColumn("rank", F.explode(block))
     )

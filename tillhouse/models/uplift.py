@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import dated
 from tillhouse.functions.measures import is_campaign_sale, is_discounted
 from tillhouse.operators.keyed import left_join_null_safe
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 _MARKET = ["product_category", "week"]
@@ -20,7 +21,7 @@ def discount_response(facts: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", "double(quantity) AS y", "double(discount_pct) AS x"
     )
     return (
-        points.join(products, "product_id", "left")
+        join_dimensions(points, product_id=products)
         .groupBy("product_category")
         .agg(
             F.count("*").alias("transactions"),
@@ -88,9 +89,9 @@ def causal_uplift(facts: DataFrame, products: DataFrame, customers: DataFrame) -
 def _cells(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, units and amount on and off discount, per product, week and circumstances."""
     measures = {"sales": "1", "units": "double(quantity)", "amount": "double(purchase_amount)"}
+    sales = dated(facts.dropna(subset=("quantity", "purchase_amount")))
     return (
-        dated(facts.dropna(subset=("quantity", "purchase_amount")))
-        .join(customers, "customer_id", "left")
+        join_dimensions(sales, customer_id=customers)
         .withColumns(
             {
                 "week": F.trunc("sale_date", "week"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 # Members of sets up to this size are compared one by one; larger sets are counted in bulk.
@@ -16,18 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is a randomised contraction (after Bögeholz, Brand and Todor, 2020). In each pass, nearby
     nodes merge into a leader, which takes over their edges. A hub and its spokes merge at once, and
-    a chain shrinks by a constant factor, so any length takes logarithmically many passes. All joins
-    are between stored frames, which lets Spark split the partition of a hub.
+    a chain shrinks by a constant factor, so any length takes logarithmically many passes.
     """
     edges = materialize(_simple(edges))
-    components = edges.selectExpr("a AS node", "a AS leader").limit(0)
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
+    while not (passes and edges.isEmpty()):
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = materialize(_simple(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = materialize(_simple(_follow(edges, leaders, "a", "b")))
+    components = passes.pop()
     for leaders in reversed(passes):
-        components = _follow(leaders, "leader", components)
+        components = _follow(leaders, components, "leader")
     return components.withColumnRenamed("leader", "component")
 
 
@@ -44,41 +44,21 @@ def neighbour_counts(memberships: DataFrame, small_set: int = SMALL_SET) -> Data
     if big.isEmpty():
         return near.groupBy("member").agg((F.count("*") - 1).alias("neighbours"))
 
-    # A 128-bit fingerprint stands for the list of a member's big sets, which may be long.
-    profiles = materialize(
-        big.groupBy("member").agg(
-            F.expr("array(bit_xor(xxhash64(1, set_id)), bit_xor(xxhash64(2, set_id))) AS profile"),
-            F.expr("max_by(set_id, struct(set_size, set_id)) AS largest"),
-            F.max("set_size").alias("largest_size"),
-        )
+    profiles = materialize(_profiles(big))
+    beyond_largest = materialize(_beyond_largest(big, profiles))
+    beyond_counts = materialize(beyond_largest.groupBy("profile").count())
+    through_big = join_dimensions(profiles, profile=beyond_counts).selectExpr(
+        "member", "largest_size + nvl(count, 0) AS reached"
     )
-    in_largest = _others(big).withColumnRenamed("set_id", "largest")
-    beyond_largest = materialize(
-        big.join(profiles, "member")
-        .where("set_id <> largest")
-        .select("profile", "largest", "set_id")
-        .distinct()
-        .join(_others(big), "set_id")
-        .join(in_largest, ["largest", "other"], "left_anti")
-        .select("profile", "other")
-        .distinct()
-    )
-    through_big = profiles.join(beyond_largest.groupBy("profile").count(), "profile", "left")
     through_small_only = (
-        near.join(profiles, "member", "left")
-        .join(in_largest, ["largest", "other"], "left_anti")
+        _outside_largest(join_dimensions(near, member=profiles), big)
         .join(beyond_largest, ["profile", "other"], "left_anti")
+        .selectExpr("member", "1 AS reached")
     )
-    reached = through_big.selectExpr("member", "largest_size + nvl(count, 0) AS reached").union(
-        through_small_only.selectExpr("member", "1")
-    )
+    reached = through_big.unionByName(through_small_only)
     return reached.groupBy("member").agg((F.sum("reached") - 1).alias("neighbours"))
 
 
-def _others(memberships: DataFrame) -> DataFrame:
-    return memberships.selectExpr("set_id", "member AS other")
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -92,13 +72,44 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     rank = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
     step = materialize(arcs.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader")))
-    stops = _follow(step.withColumnRenamed("leader", "second"), "second", step)
-    stops = _follow(stops.withColumn("third", F.col("second")), "third", step)
+    stops = _follow(step.withColumnRenamed("leader", "second"), step, "second")
+    stops = _follow(stops.withColumn("third", F.col("second")), step, "third")
     return materialize(stops.select("node", F.least("second", "third").alias("leader")))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its leader, if it has one."""
-    steps = leaders.selectExpr(f"node AS {column}", "leader AS _next")
-    followed = rows.join(steps, column, "left").withColumn(column, F.coalesce("_next", column))
-    return followed.select(rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    steps = {name: leaders.selectExpr(f"node AS {name}", f"leader AS _{name}") for name in columns}
+    replaced = {name: F.coalesce(f"_{name}", name) for name in columns}
+    return join_dimensions(rows, **steps).withColumns(replaced).select(rows.columns)
+
+
+def _others(memberships: DataFrame) -> DataFrame:
+    return memberships.selectExpr("set_id", "member AS other")
+
+
+def _profiles(big: DataFrame) -> DataFrame:
+    """Each member's largest set, and a 128-bit ``profile`` that stands for all its big sets."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in (1, 2)))
+    return big.groupBy("member").agg(
+        fingerprint.alias("profile"),
+        F.max_by("set_id", F.struct("set_size", "set_id")).alias("largest"),
+        F.max("set_size").alias("largest_size"),
+    )
+
+
+def _beyond_largest(big: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per profile, each ``other`` member of its big sets that its largest set lacks."""
+    lesser_sets = (
+        join_dimensions(big, member=profiles)
+        .where("set_id <> largest")
+        .select("profile", "largest", "set_id")
+        .distinct()
+    )
+    others = join_dimensions(_others(big), "inner", set_id=materialize(lesser_sets))
+    return _outside_largest(others, big).select("profile", "other").distinct()
+
+
+def _outside_largest(rows: DataFrame, big: DataFrame) -> DataFrame:
+    in_largest = _others(big).withColumnRenamed("set_id", "largest")
+    return rows.join(in_largest, ["largest", "other"], "left_anti")

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.groups import with_pieces
 from tillhouse.operators.keyed import left_join_null_safe, same_key
+from tillhouse.operators.skew import group_sizes, hot_keys
 from tillhouse.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -42,8 +42,7 @@ class Ordering:
 
     def slice_large(self, rows: DataFrame) -> DataFrame:
         """Cut only the large groups and leave the others whole. Suits many small groups."""
-        sizes = rows.groupBy(*self.group).agg(F.count("*").alias("group_size"))
-        large = F.broadcast(materialize(with_pieces(sizes).where("pieces > 1"))).alias("large")
+        large = hot_keys(group_sizes(rows, self.group), self.group).alias("large")
         in_large = same_key("all", "large", self.group, null_is_key=True)
         whole = rows.alias("all").join(large, in_large, "left_anti")
         sliced = self.slice_all(rows.alias("all").join(large, in_large, "left_semi"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 # About this many items are combined with each other in one place.
@@ -34,16 +35,19 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
         in_large = sized.where("count IS NOT NULL").join(frequent_items, "item", "left_semi")
         pairs = pairs.union(_pairs_of_large_baskets(in_large, tile_items))
 
-    counted = (
+    counted = materialize(
         pairs.groupBy("item_a", "item_b")
         .agg(F.count_distinct("owner").alias("listed"))
         .where(F.col("listed") >= min_owners - len(heavy_owners))
     )
-    for side in "ab":
-        renamed = frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
-        counted = counted.join(renamed, f"item_{side}")
+    sides = {
+        f"item_{side}": frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
+        for side in "ab"
+    }
     owners = sum(map(_heavy_owner_had_both, range(len(heavy_owners))), F.col("listed"))
-    found = counted.select("item_a", "item_b", owners.alias("owners"), "owners_a", "owners_b")
+    found = join_dimensions(counted, "inner", **sides).select(
+        "item_a", "item_b", owners.alias("owners"), "owners_a", "owners_b"
+    )
     return found.where(F.col("owners") >= min_owners)
 
 

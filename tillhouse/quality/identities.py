@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graph import connected_components, neighbour_counts
-from tillhouse.operators.groups import shared_groups
 from tillhouse.operators.keyed import collapse
 from tillhouse.operators.ordered import Ordering
+from tillhouse.operators.skew import shared_groups
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DELIVERY_ORDER
 

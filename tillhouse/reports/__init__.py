@@ -1,6 +1,7 @@
 """Answers to business questions, computed from the star schema.
 
 Facts are aggregated before they meet a dimension wherever the question allows, so the walk-in
-account and the best sellers enter joins as a few rows. Windows without a partition only ever see
-one row per day or label; anything that grows with the data goes through ``operators.ordered``.
+account and the best sellers enter joins as a few rows. Elsewhere ``operators.skew`` splits them.
+Windows without a partition only ever see one row per day or label; anything that grows with the
+data goes through ``operators.ordered``.
 """

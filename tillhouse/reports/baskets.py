@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import dated
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 
@@ -36,9 +37,9 @@ def category_sets(
     facts: DataFrame, products: DataFrame, min_support: Fraction = Fraction(1, 200)
 ) -> DataFrame:
     """Every set of categories that at least ``min_support`` of all baskets contain."""
+    categorised = products.where("product_category IS NOT NULL")
     baskets = materialize(
-        dated(facts)
-        .join(products.where("product_category IS NOT NULL"), "product_id")
+        join_dimensions(dated(facts), "inner", product_id=categorised)
         .groupBy("customer_id", "sale_date")
         .agg(F.collect_set("product_category").alias("items"))
         .select("items")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_month
 from tillhouse.functions.measures import as_double, total
+from tillhouse.operators.skew import join_dimensions
 
 LABELS = ("sale_month", "product_category", "customer_segment", "payment_method")
 
@@ -29,8 +30,7 @@ def filter_combinations(
     ``rolled_up`` adds 8, 4, 2 and 1 for the labels that are outside the subset.
     """
     cells = (
-        facts.join(products, "product_id", "left")
-        .join(payment_methods, "payment_method_id", "left")
+        join_dimensions(facts, product_id=products, payment_method_id=payment_methods)
         .groupBy("customer_id", utc_month().alias("sale_month"), *_SALE_LABELS[1:])
         .agg(total().alias("revenue"), F.count("*").alias("transactions"))
     )

@@ -15,6 +15,7 @@ from tillhouse.functions.measures import (
     ratio,
     total,
 )
+from tillhouse.operators.skew import estimated_hot_keys, join_dimensions, salted_join
 
 # A campaign is held against the four weeks that end one week before it.
 RUN_UP_DAYS = 7
@@ -69,11 +70,13 @@ def campaigns_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     def revenue_between(nearest: int, farthest: int) -> Column:
         return total(F.when(days_before.between(nearest, farthest), F.col("purchase_amount")))
 
-    campaigns = (
+    near_campaigns = (
         dated(facts)
         .withColumn("campaign_date", campaign_day(F.col("sale_date")))
         .where(days_before.between(0, RUN_UP_DAYS + USUAL_DAYS))
-        .join(products, "product_id", "left")
+    )
+    campaigns = (
+        join_dimensions(near_campaigns, product_id=products)
         .groupBy("campaign_date", "product_category")
         .agg(
             F.count_if(days_before == 0).alias("transactions"),
@@ -161,17 +164,15 @@ def prior_prices(facts: DataFrame, lookback_days: int = 30) -> DataFrame:
         .agg(F.min("original_price").alias("low"))
         .select("product_id", "sale_date", F.min("low").over(preceding).alias("prior_low"))
     )
-    return (
-        priced.where("discount_pct > 0")
-        .join(lows, ["product_id", "sale_date"], "left")
-        .select(
-            "transaction_id",
-            "product_id",
-            "sale_date",
-            "prior_low",
-            ratio("original_price", "prior_low").alias("markup_ratio"),
-            F.expr("final_price < prior_low AS is_real_saving"),
-        )
+    discounted = priced.where("discount_pct > 0")
+    hot = estimated_hot_keys(discounted, ["product_id", "sale_date"])
+    return salted_join(discounted, lows, hot, F.xxhash64("transaction_id"), "left").select(
+        "transaction_id",
+        "product_id",
+        "sale_date",
+        "prior_low",
+        ratio("original_price", "prior_low").alias("markup_ratio"),
+        F.expr("final_price < prior_low AS is_real_saving"),
     )
 
 

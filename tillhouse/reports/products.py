@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import as_double, ratio, total
 from tillhouse.operators.keyed import left_join_null_safe
 from tillhouse.operators.ordered import Ordering
+from tillhouse.operators.skew import join_dimensions
 
 # A product is in a class while the products before it make up less than this percentage.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -17,7 +18,7 @@ def category_popularity(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Categories ranked by transactions, with their units and the share of customers reached."""
     all_customers = facts.agg(F.count_distinct("customer_id")).scalar()
     return (
-        facts.join(products, "product_id", "left")
+        join_dimensions(facts, product_id=products)
         .groupBy("product_category")
         .agg(
             F.count("*").alias("transactions"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.dates import dated
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.schemas import BIGINT, DATE, TEXT, TableSpec, schema
 from tillhouse.storage.warehouse import Warehouse
 
@@ -32,8 +33,7 @@ _MERGE_GROUPS = 64
 def store_daily_customers(warehouse: Warehouse, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Store a HyperLogLog sketch of the customers of each day and category, and return the rows."""
     summaries = (
-        dated(facts)
-        .join(products, "product_id")
+        join_dimensions(dated(facts), "inner", product_id=products)
         .groupBy(*DAILY_CUSTOMERS.key)
         .agg(
             F.count("*").alias("transactions"),
@@ -62,8 +62,7 @@ def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated ``QUANTILE_PERCENTS`` of the sale amount per category; each is an actual amount."""
     shares = [percent / 100 for percent in QUANTILE_PERCENTS]
     return (
-        facts.where("purchase_amount IS NOT NULL")
-        .join(products, "product_id", "left")
+        join_dimensions(facts.where("purchase_amount IS NOT NULL"), product_id=products)
         .groupBy("product_category")
         .agg(
             F.count("*").alias("transactions"),

@@ -32,7 +32,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def size(self) -> int:
-        """The bytes in all files below the folder."""
+        """The bytes in all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
     def has(self, name: str) -> bool:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.runtime.folders import Folder
 
 # No result depends on these; they only affect speed and memory.
 SETTINGS = {
@@ -12,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot customers and products even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark otherwise averages their sizes, which hides the skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 timestamps carry no statistics, so date filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Per-customer streaming state outgrows the executor heap.
@@ -37,3 +44,17 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, by which operators size the pieces they split hot keys into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table's files are within the session's broadcast limit; false if it has none."""
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as ``10m``, ``10485760b`` or ``-1``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** (1 + "kmgtp".index(unit) if unit else 0)

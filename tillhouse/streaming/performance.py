@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import dated
 from tillhouse.functions.measures import as_double, ratio
 from tillhouse.functions.rules import is_valid
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
     BIGINT,
@@ -54,7 +55,7 @@ def maintain_sales_performance(
 
     def store(batch: DataFrame, label: str) -> None:
         unseen = first_unseen(batch, sales)
-        categorised = unseen.join(warehouse.read(DIM_PRODUCT), "product_id", "left")
+        categorised = join_dimensions(unseen, product_id=warehouse.read(DIM_PRODUCT))
         new_sales = sales.append(categorised, label)
         new_visits = visits.insert_if_absent(new_sales.select(_VISIT.names).distinct(), label)
         changes = new_sales.selectExpr(
