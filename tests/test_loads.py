@@ -113,6 +113,12 @@ def test_new_payment_methods_get_fresh_ids_and_old_ones_keep_theirs(warehouse):
         ]
 
 
+def test_a_payment_method_that_is_stored_twice_gives_one_fact(warehouse):
+    fill(warehouse, DIM_PAYMENT_METHOD, sale(payment_method_id=9), sale(payment_method_id=4))
+    added = star.load_facts(warehouse, frame(warehouse.spark, RAW_SALES.schema, [sale()]))
+    assert rows_of(added, "transaction_id", "payment_method_id") == [("T1", 4)]
+
+
 def test_facts_come_after_their_members_and_incomplete_sales_are_held_back(warehouse):
     incomplete = sale("T2", customer_id=None, product_id=None)
     fill(warehouse, RAW_SALES, sale("T1"), incomplete, sale("T3", payment_method=None))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import campaign_day, dated
+from tillhouse.functions.measures import ratio, total
 from tillhouse.operators.keyed import left_join_null_safe
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
@@ -38,13 +39,12 @@ def forecast_demand(
     last_day = last_known_day + timedelta(days=horizon_days)
     coming_days = F.sequence(F.lit(last_known_day + timedelta(days=1)), F.lit(last_day))
 
-    factors = _day_factors(known, last_known_day, last_day).withColumn("is_recent", is_recent)
-    weights = factors.selectExpr(
-        "sale_date", "try_divide(factor, sum(IF(is_recent, factor, 0)) OVER ()) AS weight"
-    )
+    factors = _day_factors(_calendar(known, last_known_day, last_day))
+    recent_factors = F.sum(F.when(is_recent, F.col("factor"))).over(Window.partitionBy())
+    weights = factors.select("sale_date", ratio("factor", recent_factors).alias("weight"))
     wanted = (
         known.groupBy("product_category")
-        .agg(F.sum(F.when(is_recent, F.col("sales")).otherwise(0)).alias("recent_sales"))
+        .agg(total(F.when(is_recent, F.col("sales"))).alias("recent_sales"))
         .withColumn("sale_date", F.explode(coming_days))
         .join(weights, "sale_date")
     )
@@ -57,37 +57,41 @@ def forecast_demand(
     )
 
 
-def _day_factors(known: DataFrame, last_known_day: date, last_day: date) -> DataFrame:
-    """The relative demand of every day from the first sale to ``last_day``.
+def _calendar(known: DataFrame, last_known_day: date, last_day: date) -> DataFrame:
+    """Every day from the first sale to ``last_day``, with its ``sales`` as far as they are known.
 
-    An ordinary day gets the mean of its weekday. A day near the campaign gets that mean times
-    the rise seen at the same distance from earlier campaigns, against the weeks before those.
+    Only days near the campaign have an ``offset`` from it.
     """
     totals = known.groupBy("sale_date").agg(F.sum("sales").alias("sales"))
-    calendar = known.select(
-        F.explode(F.sequence(F.min("sale_date"), F.lit(last_day))).alias("sale_date")
-    )
     day = F.col("sale_date")
     offset = F.datediff(day, campaign_day(day))
-    days = calendar.join(totals, "sale_date", "left").select(
-        "sale_date",
-        F.when(day <= last_known_day, F.nvl("sales", F.lit(0))).alias("sales"),
-        F.when(offset.between(*CAMPAIGN_OFFSETS), offset).alias("offset"),
-    )
-    weeks_before = f"OVER (ORDER BY sale_date ROWS {RECENT_DAYS + 7} PRECEDING)"
-    same_offset = "OVER (PARTITION BY offset)"
     return (
-        days.selectExpr("*", "IF(offset IS NULL, sales, NULL) AS ordinary")
-        .selectExpr("*", "avg(ordinary) OVER (PARTITION BY weekday(sale_date)) AS usual")
-        .selectExpr(
-            "*",
-            f"IF(sales IS NULL, NULL, usual) * try_divide(sum(ordinary) {weeks_before},"
-            f" sum(IF(ordinary IS NULL, NULL, usual)) {weeks_before}) AS expected",
+        known.select(F.explode(F.sequence(F.min(day), F.lit(last_day))).alias("sale_date"))
+        .join(totals, "sale_date", "left")
+        .select(
+            day,
+            F.when(day <= last_known_day, F.coalesce("sales", F.lit(0))).alias("sales"),
+            F.when(offset.between(*CAMPAIGN_OFFSETS), offset).alias("offset"),
         )
-        .selectExpr(
-            "*",
-            f"try_divide(sum(IF(expected IS NULL, NULL, sales)) {same_offset},"
-            f" sum(expected) {same_offset}) AS rise",
-        )
-        .selectExpr("sale_date", "usual * IF(offset IS NULL, 1, nvl(rise, 1)) AS factor")
+    )
+
+
+def _day_factors(calendar: DataFrame) -> DataFrame:
+    """The relative demand of each day as its ``factor``.
+
+    An ordinary day gets the mean of its weekday. A day near the campaign gets that mean times
+    the rise seen at the same distance from earlier campaigns, against the weeks before those.
+    """
+    same_weekday = Window.partitionBy(F.weekday("sale_date"))
+    weeks_before = Window.orderBy("sale_date").rowsBetween(-RECENT_DAYS - 7, 0)
+    same_offset = Window.partitionBy("offset")
+    sales, usual, expected = F.col("sales"), F.col("usual"), F.col("expected")
+    is_ordinary = F.col("offset").isNull() & sales.isNotNull()
+    level = ratio(*(F.sum(F.when(is_ordinary, of)).over(weeks_before) for of in (sales, usual)))
+    seen = F.when(expected.isNotNull(), sales)
+    rise = ratio(F.sum(seen).over(same_offset), F.sum(expected).over(same_offset))
+    return (
+        calendar.withColumn("usual", F.avg(F.when(is_ordinary, sales)).over(same_weekday))
+        .withColumn("expected", F.when(sales.isNotNull() & ~is_ordinary, usual * level))
+        .select("sale_date", (usual * F.coalesce(rise, F.lit(1))).alias("factor"))
     )

@@ -10,8 +10,9 @@ from tillhouse.models.clusters import cluster_customers
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
+from tillhouse.models.response import discount_response
 from tillhouse.models.segments import classify_segments
-from tillhouse.models.uplift import causal_uplift, discount_response
+from tillhouse.models.uplift import causal_uplift
 from tillhouse.storage.snapshot import read_table, read_tables
 
 REPEAT_PURCHASE_CUT = date(2025, 10, 1)

@@ -16,6 +16,7 @@ from tillhouse.operators.keyed import union_all
 from tillhouse.operators.ordered import Ordering
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
 # An affinity counts if it is seen this often, lies this many standard deviations above chance and
 # raises the product's share by this much. The last allows at most 200 affinities per product.
@@ -126,6 +127,6 @@ def _popular_ranks(customers: DataFrame, places: int) -> DataFrame:
     block = F.sequence(start, F.least(start + _RANKS_PER_BLOCK - 1, last))
     return (
         customers.withColumn("start", F.explode(starts))
-        .repartition("customer_id", "start")
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
         .withColumn("rank", F.explode(block))
     )

@@ -1,12 +1,25 @@
-"""How sales respond to discounts: a plain line per category, and a causal estimate."""
+"""The transactions and revenue that discounts cause, as opposed to those they merely come with.
+
+Two effects are estimated from comparisons within a product, with standard errors clustered by
+product:
+
+* Frequency: whether a product sells more often than its category's season explains in the weeks in
+  which it is discounted more than usual for that week, campaign state and mix of segments.
+* Size: how a discounted sale differs from full-price sales of the same product, month, campaign
+  state and segment.
+
+The facts hold purchases, not offers, so a week's discounts are inferred from its sales. For
+products with few sales a week this pulls the frequency effect toward zero. Causes that the tables
+don't record, such as advertising that comes with a discount, count as the discount's.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import dated
-from tillhouse.functions.measures import is_campaign_sale, is_discounted
+from tillhouse.functions.measures import as_double, is_campaign_sale, is_discounted, ratio, total
 from tillhouse.operators.keyed import left_join_null_safe
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
@@ -15,96 +28,64 @@ _MARKET = ["product_category", "week"]
 _CIRCUMSTANCES = ["is_campaign", "customer_segment"]
 
 
-def discount_response(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, the least-squares line of ``quantity`` on ``discount_pct``."""
-    points = facts.dropna(subset=("quantity", "discount_pct")).selectExpr(
-        "product_id", "double(quantity) AS y", "double(discount_pct) AS x"
-    )
-    return (
-        join_dimensions(points, product_id=products)
-        .groupBy("product_category")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.expr("IF(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept"),
-            F.expr("IF(min(x) < max(x), regr_slope(y, x), NULL) AS slope"),
-            F.expr("IF(min(x) < max(x) AND min(y) < max(y), regr_r2(y, x), NULL) AS r_squared"),
-        )
-    )
-
-
 def causal_uplift(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The transactions and revenue that discounts caused, per category and overall.
-
-    Two effects are estimated, with standard errors clustered by product:
-
-    * ``extra_transactions``: whether a product sells more often than its category's season
-      explains in the weeks in which it is discounted more than usual for that week, campaign state
-      and mix of segments.
-    * ``units_per_sale_effect`` and ``revenue_per_sale_effect``: how a discounted sale differs from
-      full-price sales of the same product, month, campaign state and segment. ``matched_share``
-      of the discounted sales have such a counterpart.
-
-    ``extra_revenue`` is the revenue of the extra transactions plus the change on the sales that
-    would have happened anyway. ``naive_revenue_gap`` is the unadjusted difference per sale.
+    """Both effects per category and overall, each with its standard error.
 
-    The facts hold purchases, not offers, so a week's discounts are inferred from its sales. For
-    products with few sales a week this pulls ``extra_transactions`` toward zero. Causes that the
-    tables don't record, such as advertising that comes with a discount, count as the discount's.
+    ``extra_revenue`` is the revenue of the ``extra_transactions`` plus the change on the sales that
+    would have happened anyway. ``matched_share`` of the discounted sales have a full-price
+    counterpart, and ``naive_revenue_gap`` is the difference per sale without any adjustment.
     """
     cells = materialize(_cells(facts, products, customers))
-    per_product = _frequency_terms(cells).join(_size_terms(cells), "product_id")
-    groups = per_product.rollup("product_category").agg(
-        F.expr("IF(grouping(product_category) = 1, 'all', 'category') AS scope"),
-        *_sums("on_sales", "off_sales", "on_amount", "off_amount"),
-        *_ratio_with_error("frequency", "frequency_gain", "frequency_weight"),
-        *_ratio_with_error("units", "units_gain", "matched"),
-        *_ratio_with_error("amount", "amount_gain", "matched"),
-        F.expr("sum(exposure) AS all_exposure"),
-        F.expr("try_divide(sum(matched), sum(on_sales)) AS matched_share"),
-    )
-    estimates = groups.selectExpr(
-        "*",
-        "frequency * all_exposure AS extra",
-        "frequency_error * all_exposure AS extra_error",
-        "try_divide(on_amount, on_sales) AS on_mean",
+    groups = (
+        _frequency_terms(cells)
+        .join(_size_terms(cells), "product_id")
+        .rollup("product_category")
+        .agg(
+            F.when(F.grouping("product_category") == 1, "all").otherwise("category").alias("scope"),
+            *_sums("on_sales", "off_sales", "on_amount", "off_amount", "exposure", "matched"),
+            _estimate("frequency_gain", "frequency_weight").alias("frequency"),
+            _estimate("units_gain", "matched").alias("units"),
+            _estimate("amount_gain", "matched").alias("amount"),
+        )
     )
-    return estimates.selectExpr(
+    discounted, full_price = groups.on_sales, groups.off_sales
+    extra, extra_error = (groups.frequency[part] * groups.exposure for part in ("effect", "error"))
+    caused = F.coalesce(extra, F.lit(0))
+    anyway = discounted - caused
+    mean_sale, change = ratio("on_amount", discounted), groups.amount
+    error_of_caused = F.coalesce(extra_error, F.lit(0)) * (mean_sale - change.effect)
+    return groups.select(
         "scope",
         "product_category",
-        "on_sales + off_sales AS transactions",
-        "on_sales AS discounted_transactions",
-        "matched_share",
-        "extra AS extra_transactions",
-        "extra_error AS extra_transactions_error",
-        "units AS units_per_sale_effect",
-        "units_error AS units_per_sale_error",
-        "amount AS revenue_per_sale_effect",
-        "on_mean - try_divide(off_amount, off_sales) AS naive_revenue_gap",
-        "nvl(extra, 0) * on_mean + (on_sales - nvl(extra, 0)) * amount AS extra_revenue",
-        "hypot(nvl(extra_error, 0) * (on_mean - amount), (on_sales - nvl(extra, 0)) * amount_error)"
-        " AS extra_revenue_error",
+        (discounted + full_price).alias("transactions"),
+        discounted.alias("discounted_transactions"),
+        ratio("matched", discounted).alias("matched_share"),
+        extra.alias("extra_transactions"),
+        extra_error.alias("extra_transactions_error"),
+        groups.units.effect.alias("units_per_sale_effect"),
+        groups.units.error.alias("units_per_sale_error"),
+        change.effect.alias("revenue_per_sale_effect"),
+        (mean_sale - ratio("off_amount", full_price)).alias("naive_revenue_gap"),
+        (caused * mean_sale + anyway * change.effect).alias("extra_revenue"),
+        F.hypot(error_of_caused, anyway * change.error).alias("extra_revenue_error"),
     )
 
 
 def _cells(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, units and amount on and off discount, per product, week and circumstances."""
-    measures = {"sales": "1", "units": "double(quantity)", "amount": "double(purchase_amount)"}
+    sides = {"on": is_discounted(), "off": ~is_discounted()}
+    measures = {"sales": 1, "units": as_double("quantity"), "amount": as_double("purchase_amount")}
+    sums = (
+        total(F.when(is_on_side, value)).alias(f"{side}_{name}")
+        for side, is_on_side in sides.items()
+        for name, value in measures.items()
+    )
     sales = dated(facts.dropna(subset=("quantity", "purchase_amount")))
     return (
         join_dimensions(sales, customer_id=customers)
-        .withColumns(
-            {
-                "week": F.trunc("sale_date", "week"),
-                "is_campaign": is_campaign_sale(),
-                "is_on": is_discounted(),
-            }
-        )
+        .withColumns({"week": F.trunc("sale_date", "week"), "is_campaign": is_campaign_sale()})
         .groupBy("product_id", "week", *_CIRCUMSTANCES)
-        .agg(
-            *(F.expr(f"sum(IF(is_on, {sql}, 0)) AS on_{name}") for name, sql in measures.items()),
-            *(F.expr(f"sum(IF(is_on, 0, {sql})) AS off_{name}") for name, sql in measures.items()),
-            F.count("*").alias("sales"),
-        )
+        .agg(F.count("*").alias("sales"), *sums)
         .join(products, "product_id", "left")
     )
 
@@ -113,74 +94,75 @@ def _frequency_terms(cells: DataFrame) -> DataFrame:
     """Per product, the sums of a weighted regression of its weekly demand on its discounting.
 
     Demand is the week's sales over the ``expected`` ones, which follow the category's season. The
-    regressor is the week's share of discounted sales beyond what its circumstances explain,
-    centred within the product. ``exposure`` turns the slope into a number of transactions.
+    regressor is the week's ``excess`` of discounts, centred within the product. ``exposure`` turns
+    the slope into a number of transactions.
     """
+    own_weeks = Window.partitionBy("product_id")
+    season, excess = F.col("season"), F.col("excess")
+    all_seasons = F.sum(season).over(own_weeks)
+    weeks = _product_weeks(cells).withColumns(
+        {
+            "expected": season / all_seasons * F.sum("sold").over(own_weeks),
+            # What is left of a constant share is rounding noise, which must not pass for variation.
+            "centred": F.round(excess - F.sum(excess * season).over(own_weeks) / all_seasons, 12),
+        }
+    )
+    return weeks.groupBy("product_id", "product_category").agg(
+        F.sum(weeks.centred * weeks.sold).alias("frequency_gain"),
+        F.sum(weeks.centred * weeks.centred * weeks.expected).alias("frequency_weight"),
+        F.sum(weeks.share * weeks.expected).alias("exposure"),
+    )
+
+
+def _product_weeks(cells: DataFrame) -> DataFrame:
+    """A product's ``share`` of discounted sales in each week, and its ``excess`` over the usual."""
     norms = (
         cells.groupBy(*_MARKET, *_CIRCUMSTANCES)
         .agg(*_sums("sales", "on_sales"))
-        .selectExpr(
+        .select(
             *_MARKET,
             *_CIRCUMSTANCES,
-            "on_sales / sales AS usual_share",
-            f"sum(sales) OVER (PARTITION BY {', '.join(_MARKET)}) AS season",
+            ratio("on_sales", "sales").alias("usual_share"),
+            F.sum("sales").over(Window.partitionBy(_MARKET)).alias("season"),
         )
     )
-    own = "OVER (PARTITION BY product_id)"
-    weeks = (
+    sold, usual = F.sum("sales"), F.sum(F.col("usual_share") * F.col("sales"))
+    return (
         left_join_null_safe(cells, materialize(norms), _MARKET + _CIRCUMSTANCES)
         .groupBy("product_id", *_MARKET, "season")
         .agg(
-            F.sum("sales").alias("sold"),
-            F.expr("sum(on_sales) / sum(sales) AS share"),
-            F.expr("sum(on_sales - usual_share * sales) / sum(sales) AS excess"),
+            sold.alias("sold"),
+            (F.sum("on_sales") / sold).alias("share"),
+            ((F.sum("on_sales") - usual) / sold).alias("excess"),
         )
-        .selectExpr(
-            "*",
-            f"season / sum(season) {own} * sum(sold) {own} AS expected",
-            f"excess - sum(excess * season) {own} / sum(season) {own} AS centred",
-        )
-        # What is left of a constant share is rounding noise, which must not pass for variation.
-        .withColumn("centred", F.round("centred", 12))
-    )
-    return weeks.groupBy("product_id", "product_category").agg(
-        F.expr("sum(centred * sold) AS frequency_gain"),
-        F.expr("sum(centred * centred * expected) AS frequency_weight"),
-        F.expr("sum(share * expected) AS exposure"),
     )
 
 
 def _size_terms(cells: DataFrame) -> DataFrame:
     """Per product, its totals and what matched discounted sales gained over their counterparts."""
+
+    def gain(measure: str) -> Column:
+        at_full_price = F.col("on_sales") * ratio(f"off_{measure}", "off_sales")
+        return total(F.col(f"on_{measure}") - at_full_price).alias(f"{measure}_gain")
+
     totals = _sums("on_sales", "off_sales", "on_amount", "off_amount")
-    strata = cells.groupBy("product_id", F.trunc("week", "month"), *_CIRCUMSTANCES).agg(
-        *totals, *_sums("on_units", "off_units")
-    )
-    gains = strata.selectExpr(
-        "*",
-        "IF(off_sales > 0, on_sales, 0) AS matched",
-        *(
-            f"IF(off_sales > 0, on_{name} - on_sales * off_{name} / off_sales, 0) AS {name}_gain"
-            for name in ("units", "amount")
-        ),
+    matched = total(F.when(F.col("off_sales") > 0, F.col("on_sales"))).alias("matched")
+    return (
+        cells.groupBy("product_id", F.trunc("week", "month"), *_CIRCUMSTANCES)
+        .agg(*totals, *_sums("on_units", "off_units"))
+        .groupBy("product_id")
+        .agg(*totals, matched, gain("units"), gain("amount"))
     )
-    return gains.groupBy("product_id").agg(*totals, *_sums("matched", "units_gain", "amount_gain"))
 
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _ratio_with_error(name: str, gain: str, weight: str) -> list[Column]:
-    """Aggregates for ``sum(gain) / sum(weight)`` and its standard error over independent rows."""
-    ratio = f"try_divide(sum({gain}), sum({weight}))"
-    residuals = (
-        f"sum(pow({gain}, 2)) - 2 * {ratio} * sum({gain} * {weight})"
-        f" + pow({ratio}, 2) * sum(pow({weight}, 2))"
-    )
-    rows = f"count_if({weight} > 0)"
-    error = f"sqrt(greatest({residuals}, 0) * try_divide({rows}, {rows} - 1))"
-    return [
-        F.expr(f"{ratio} AS {name}"),
-        F.expr(f"try_divide({error}, sum({weight})) AS {name}_error"),
-    ]
+def _estimate(gain_column: str, weight_column: str) -> Column:
+    """Aggregate independent rows to the ``effect`` per weight and its standard ``error``."""
+    gain, weight = F.col(gain_column), F.col(weight_column)
+    effect, rows = ratio(F.sum(gain), F.sum(weight)), F.count_if(weight > 0)
+    residuals = F.sum(gain**2) - 2 * effect * F.sum(gain * weight) + effect**2 * F.sum(weight**2)
+    spread = F.sqrt(F.greatest(residuals, F.lit(0)) * ratio(rows, rows - 1))
+    return F.struct(effect.alias("effect"), ratio(spread, F.sum(weight)).alias("error"))

@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simple(edges))
     passes: list[DataFrame] = []
-    while not (passes and edges.isEmpty()):
+    while not passes or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
         edges = materialize(_simple(_follow(edges, leaders, "a", "b")))

@@ -54,35 +54,26 @@ def active_customers(facts: DataFrame) -> DataFrame:
     comes first. Those spans never overlap, so a running sum of their starts and ends counts
     distinct customers without copying each visit into 28 days.
     """
-    history = Window.partitionBy("customer_id").orderBy("sale_date")
-    gap = F.datediff(F.lead("sale_date").over(history), "sale_date")
-    visits = (
-        dated(facts)
-        .select("customer_id", "sale_date")
-        .distinct()
-        .select(
-            "sale_date",
-            F.least(gap, F.lit(max(ACTIVITY_PERIODS))).alias("gap"),
-            (F.row_number().over(history) == 1).alias("is_first"),
-        )
-        .groupBy("sale_date", "gap")
-        .agg(F.count("*").alias("visits"), F.count_if("is_first").alias("first_visits"))
+    day, period = F.col("sale_date"), F.col("period")
+    spans = _visits_by_gap(facts).withColumn("period", F.explode(F.lit(list(ACTIVITY_PERIODS))))
+    start = F.struct(day, spans.visits.alias("change"), "first_visits")
+    end = F.struct(
+        F.date_add(day, F.least("gap", period)).alias("sale_date"),
+        (-spans.visits).alias("change"),
+        F.lit(None).alias("first_visits"),
     )
-    changes = visits.withColumn("period", F.explode(F.lit(list(ACTIVITY_PERIODS)))).selectExpr(
-        "period",
-        "stack(2, sale_date, visits, first_visits, sale_date + least(gap, period), -visits, NULL)"
-        " AS (sale_date, change, first_visits)",
-    )
-    days = changes.groupBy("sale_date").agg(
-        *(F.expr(f"sum(IF(period = {n}, change, 0)) AS change_{n}") for n in ACTIVITY_PERIODS),
-        F.expr(f"sum(first_visits) FILTER (WHERE period = {ACTIVITY_PERIODS[0]}) AS new_customers"),
+    days = (
+        spans.select(period, F.inline(F.array(start, end)))
+        .groupBy(day)
+        .agg(
+            *(total(F.when(period == n, F.col("change"))).alias(f"_{n}") for n in ACTIVITY_PERIODS),
+            F.sum(F.when(period == ACTIVITY_PERIODS[0], F.col("first_visits"))).alias("new"),
+        )
     )
+    so_far = Window.orderBy(day)
+    active = (F.sum(f"_{n}").over(so_far).alias(f"active_{n}d") for n in ACTIVITY_PERIODS)
     # Only the start of a span carries a count of first visits, so days without sales have none.
-    return days.selectExpr(
-        "sale_date",
-        *(f"sum(change_{n}) OVER (ORDER BY sale_date) AS active_{n}d" for n in ACTIVITY_PERIODS),
-        "new_customers",
-    ).where("new_customers IS NOT NULL")
+    return days.select(day, *active, days.new.alias("new_customers")).dropna(subset="new_customers")
 
 
 def purchase_sequence(facts: DataFrame) -> DataFrame:
@@ -101,3 +92,21 @@ def purchase_sequence(facts: DataFrame) -> DataFrame:
         "double(spend) AS running_spend",
         "datediff(sale_date, previous_date) AS days_since_previous",
     )
+
+
+def _visits_by_gap(facts: DataFrame) -> DataFrame:
+    """Per day and ``gap`` until the customer's next visit, the ``visits`` and ``first_visits``."""
+    history = Window.partitionBy("customer_id").orderBy("sale_date")
+    gap = F.datediff(F.lead("sale_date").over(history), "sale_date")
+    return (
+        dated(facts)
+        .select("customer_id", "sale_date")
+        .distinct()
+        .select(
+            "sale_date",
+            F.least(gap, F.lit(max(ACTIVITY_PERIODS))).alias("gap"),
+            (F.row_number().over(history) == 1).alias("is_first"),
+        )
+        .groupBy("sale_date", "gap")
+        .agg(F.count("*").alias("visits"), F.count_if("is_first").alias("first_visits"))
+    )

@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load cycle runs the same plans every time; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM would only interpret generated methods above this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression takes milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

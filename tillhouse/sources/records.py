@@ -46,12 +46,10 @@ def _typed(field: StructField, cell: str) -> str:
         return f"try_cast({_in_format(cell, PLAIN_DECIMAL)} AS {NUMBER.simpleString()})"
     if field.dataType == INT:
         return f"try_cast(try_cast({_in_format(cell, PLAIN_DECIMAL)} AS decimal(10, 0)) AS int)"
-    with_time_and_zone = f"""CASE
-        WHEN length({cell}) = 10 THEN {cell} || 'T00:00:00Z'
-        WHEN length({cell}) < 19 THEN left({cell}, 10) || 'T00:00:00' || substr({cell}, 11)
-        WHEN length({cell}) = 19 THEN {cell} || 'Z'
-        ELSE {cell} END"""
-    return f"IF({cell} RLIKE r'{ISO_DATE}', try_cast({with_time_and_zone} AS timestamp_ltz), NULL)"
+    midnight_if_no_time = f"IF(length({cell}) < 19, 'T00:00:00', '')"
+    utc_if_no_zone = f"IF(length({cell}) IN (10, 19), 'Z', '')"
+    in_full = f"left({cell}, 10) || {midnight_if_no_time} || substr({cell}, 11) || {utc_if_no_zone}"
+    return f"IF({cell} RLIKE r'{ISO_DATE}', try_cast({in_full} AS timestamp_ltz), NULL)"
 
 
 def _in_format(cell: str, pattern: str) -> str:
