@@ -93,6 +93,13 @@ def test_a_command_on_a_mistyped_folder_fails_and_creates_nothing(warehouse, com
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize(("name", "shown"), [("quality", "|csv "), ("customer_profiles", "|C1 ")])
+def test_a_live_job_takes_its_feed_and_shows_its_figures(command, tmp_path, name, shown):
+    command("create")
+    write_parquet(tmp_path / "feed" / "1.parquet", DELIVERY, [delivery(1, "T1")])
+    assert shown in command("live", name, tmp_path / "feed", "--once")
+
+
 def test_only_a_prediction_takes_a_day(spark, command, odd_snapshot, capsys):
     with pytest.raises(SystemExit, match="--day"):
         command("report", "revenue_trend", "--day", "2026-03-01")

@@ -26,6 +26,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.inbox import Inbox
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.cycles import CYCLE_INTERVAL, load_incrementally
+from tillhouse.streaming.jobs import LIVE_JOBS
 
 PASSWORD_VARIABLE = "TILLHOUSE_DATABASE_PASSWORD"
 
@@ -82,8 +83,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     part.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these days")
     part.add_argument("--stale", action="store_true", help="only the days that lag the facts")
     watch = loading_command("watch", _watch)
-    watch.add_argument("--every", default=CYCLE_INTERVAL, help="default: %(default)s")
-    watch.add_argument("--once", action="store_true", help="load what is waiting, then stop")
+    live = command("live", _live)
+    live.add_argument("name", choices=LIVE_JOBS)
+    live.add_argument("feed", help="folder in which Parquet files of deliveries or facts arrive")
+    for stream in (watch, live):
+        stream.add_argument("--every", default=CYCLE_INTERVAL, help="default: %(default)s")
+        stream.add_argument("--once", action="store_true", help="take what is waiting, then stop")
     release = loading_command("release", _release)
     release.add_argument("deliveries", nargs="?", help="Parquet folder; default: the drop folders")
 
@@ -157,6 +162,13 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     load_incrementally(warehouse, _inbox(warehouse, options), every).awaitTermination()
 
 
+def _live(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep live figures current from a feed, and show them when it stops."""
+    job = LIVE_JOBS[options.name]
+    job.start(warehouse, options.feed, None if options.once else options.every).awaitTermination()
+    job.figures(warehouse).show(truncate=False)
+
+
 def _release(warehouse: Warehouse, options: Namespace) -> None:
     """Move rejected sales whose last delivery is valid back into the raw table."""
     if options.deliveries:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,10 +19,18 @@ from tillhouse.operators.skew import group_sizes, hot_keys
 from tillhouse.runtime.scratch import materialize
 
 SLICE = "_slice"
+_CARRIED = "_carried"
 
 Inputs = Mapping[str, Column]
 
 
+class _Wanted(NamedTuple):
+    running: Inputs
+    totals: Inputs
+    previous: Inputs
+    following: Inputs
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``group`` and sorted by ``order``, ascending with nulls first.
@@ -62,46 +71,51 @@ class Ordering:
         ``running`` sums a non-null value up to and including the row, and ``totals`` over the
         group. ``previous`` and ``following`` give a value of the neighbouring row, or null.
         """
-        running, totals = running or {}, totals or {}
-        previous, following = previous or {}, following or {}
-        piece = [*self.group, SLICE]
-        position = F.struct(*self.order)
-
+        wanted = _Wanted(running or {}, totals or {}, previous or {}, following or {})
+        carried = self._across_slices(sliced, wanted)
+        rows = left_join_null_safe(sliced, carried, [*self.group, SLICE])
+        return rows.withColumns(self._inside_slices(wanted, F.col(_CARRIED))).drop(_CARRIED)
+
+    def _across_slices(self, sliced: DataFrame, wanted: _Wanted) -> DataFrame:
+        """For each slice of a cut group, the sums and neighbours that its other slices hold."""
+        piece, position = [*self.group, SLICE], F.struct(*self.order)
+        sums = {**wanted.running, **wanted.totals}
         summaries = (
             sliced.where(F.col(SLICE).isNotNull())
             .groupBy(*piece)
             .agg(
-                *(F.sum(value).alias(name) for name, value in {**running, **totals}.items()),
-                *(F.max_by(value, position).alias(name) for name, value in previous.items()),
-                *(F.min_by(value, position).alias(name) for name, value in following.items()),
+                *(F.sum(of).alias(name) for name, of in sums.items()),
+                *(F.max_by(of, position).alias(name) for name, of in wanted.previous.items()),
+                *(F.min_by(of, position).alias(name) for name, of in wanted.following.items()),
             )
         )
         pieces = Window.partitionBy(*self.group).orderBy(SLICE)
         carried = summaries.select(
             *piece,
             F.struct(
-                *(F.sum(name).over(_until(pieces, -1)).alias(name) for name in running),
-                *(F.sum(name).over(_until(pieces)).alias(name) for name in totals),
-                *(F.lag(name).over(pieces).alias(name) for name in previous),
-                *(F.lead(name).over(pieces).alias(name) for name in following),
-            ).alias("_carried"),
+                *(F.sum(name).over(_until(pieces, -1)).alias(name) for name in wanted.running),
+                *(F.sum(name).over(_until(pieces)).alias(name) for name in wanted.totals),
+                *(F.lag(name).over(pieces).alias(name) for name in wanted.previous),
+                *(F.lead(name).over(pieces).alias(name) for name in wanted.following),
+            ).alias(_CARRIED),
             F.count("*").over(_until(pieces)).alias("_pieces"),
         )
         # Each cut divides at most one group, so at most two rows per slice are broadcast.
-        carried = F.broadcast(carried.where("_pieces > 1").drop("_pieces"))
+        return F.broadcast(carried.where("_pieces > 1").drop("_pieces"))
 
-        inside = Window.partitionBy(*piece).orderBy(*self.order)
-        outside = F.col("_carried")
+    def _inside_slices(self, wanted: _Wanted, carried: Column) -> dict[str, Column]:
+        """Windows over one slice, completed by what was ``carried`` over from the others."""
+        inside = Window.partitionBy(*self.group, SLICE).orderBy(*self.order)
         columns = {}
-        for name, value in running.items():
-            columns[name] = F.sum(value).over(_until(inside, 0)) + F.nvl(outside[name], F.lit(0))
-        for name, value in totals.items():
-            columns[name] = F.nvl(outside[name], F.sum(value).over(_until(inside)))
-        for shift, values in ((F.lag, previous), (F.lead, following)):
+        for name, value in wanted.running.items():
+            columns[name] = F.sum(value).over(_until(inside, 0)) + F.nvl(carried[name], F.lit(0))
+        for name, value in wanted.totals.items():
+            columns[name] = F.nvl(carried[name], F.sum(value).over(_until(inside)))
+        for shift, values in ((F.lag, wanted.previous), (F.lead, wanted.following)):
             for name, value in values.items():
                 neighbour = shift(F.struct(value.alias("value"))).over(inside)
-                columns[name] = F.nvl2(neighbour, neighbour["value"], outside[name])
-        return left_join_null_safe(sliced, carried, piece).withColumns(columns).drop("_carried")
+                columns[name] = F.nvl2(neighbour, neighbour["value"], carried[name])
+        return columns
 
 
 def order_statistics(

@@ -6,7 +6,7 @@ here without shuffling the text and without reading any file in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.folders import Folder
@@ -59,23 +59,9 @@ def number_lines(scanned: DataFrame, *, skip_files: DataFrame | None = None) ->
     )
     if skip_files is not None:
         splits = splits.join(skip_files, "file_path", "left_anti")
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    below_folder = (
-        "regexp_replace(parse_url(file_path, 'PATH'), '^(/[^/]+){' || folder_depth || '}/', '')"
-    )
-    places = (
-        splits.withColumn("last_line", lines_so_far)
-        .withColumn("name", F.expr(_unescaped(below_folder)))
-        .selectExpr(
-            *_SPLIT,
-            _unescaped(f"regexp_replace(name, r'{_CYCLE_FOLDER}', '')") + " AS object_key",
-            f"try_cast(regexp_extract(name, r'{_CYCLE_FOLDER}') AS int) AS cycle_no",
-            "last_line - last_position AS shift",
-        )
-    )
     return (
-        lines.join(materialize(places), _SPLIT)
-        .withColumn("line_no", F.expr("position + shift"))
+        lines.join(materialize(_located(splits)), _SPLIT)
+        .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop("split_start", "folder_depth", "position", "shift")
     )
 
@@ -85,5 +71,19 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return number_lines(scan_lines(spark, folder, pattern))
 
 
-def _unescaped(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+def _located(splits: DataFrame) -> DataFrame:
+    """Each split's file name and cycle, and the ``shift`` from its positions to line numbers."""
+    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    scanned_folder = F.format_string("^(/[^/]+){%d}/", "folder_depth")
+    name = _unescaped(F.regexp_replace(F.parse_url("file_path", F.lit("PATH")), scanned_folder, ""))
+    return splits.select(
+        *_SPLIT,
+        _unescaped(F.regexp_replace(name, _CYCLE_FOLDER, "")).alias("object_key"),
+        F.regexp_extract(name, _CYCLE_FOLDER, 1).try_cast("int").alias("cycle_no"),
+        (last_line - F.col("last_position")).alias("shift"),
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode percent escapes, if they are well-formed. A plus sign stays one."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -47,3 +47,8 @@ def accept_new_transactions(
 
     progress = warehouse.progress_folder(ACCEPTED_SALES.name)
     return run_batches(deliveries.select(ACCEPTED_SALES.columns), store, progress, every=every)
+
+
+def accepted_sales(warehouse: Warehouse) -> DataFrame:
+    """The accepted deliveries as of the last batch."""
+    return warehouse.read(ACCEPTED_SALES)

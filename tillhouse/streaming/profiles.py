@@ -57,3 +57,8 @@ def maintain_customer_profiles(
         every=every,
         output_mode="update",
     )
+
+
+def live_customer_profiles(warehouse: Warehouse) -> DataFrame:
+    """The stored profiles as of the last batch."""
+    return warehouse.read(LIVE_CUSTOMER_PROFILE)
