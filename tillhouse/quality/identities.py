@@ -37,7 +37,7 @@ def attribute_history(deliveries: DataFrame) -> DataFrame:
         "customer_id", *DELIVERY_ORDER, "landed_at", F.struct(*CUSTOMER_ATTRIBUTES).alias("labels")
     )
     placed = arrival.scan(
-        arrival.slice_large(known).distinct(),
+        arrival.slice_large(materialize(known.distinct())),
         running={"position": F.lit(1)},
         totals={"last_position": F.lit(1)},
         previous={"earlier_labels": F.col("labels")},

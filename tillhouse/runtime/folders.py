@@ -13,6 +13,9 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
@@ -27,7 +30,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 

@@ -26,7 +26,10 @@ SNAPSHOT_SCHEMAS = {
 
 
 def has_table(spark: SparkSession, snapshot: str, name: str) -> bool:
-    return Folder(spark, snapshot).has(f"{name}.parquet") or Warehouse(spark, snapshot).exists()
+    if Folder(spark, snapshot).has(f"{name}.parquet"):
+        return True
+    warehouse = Warehouse(spark, snapshot)
+    return warehouse.exists() if name in TABLES_BY_NAME else warehouse.has_drop_folders()
 
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:

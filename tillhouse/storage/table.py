@@ -173,10 +173,9 @@ class Table:
 
     def _typed(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         """Those of the table's columns that are in ``names``, with the table's types."""
-        fields = (field for field in self._fields if field.name in names)
-        return rows.selectExpr(
-            *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
-        )
+        types = {field.name: field.dataType.simpleString() for field in self._fields}
+        casts = (f"CAST({name} AS {types[name]}) AS {name}" for name in types if name in names)
+        return rows.selectExpr(*casts)
 
     def _compact_if_due(self) -> None:
         if sum(load.changes_keys for load in self._loads.current()) >= MAX_SMALL_LOADS:

@@ -45,6 +45,10 @@ class Warehouse:
         """Whether any of the nine tables does."""
         return any(self.table(spec).exists() for spec in WAREHOUSE_TABLES)
 
+    def has_drop_folders(self) -> bool:
+        folders = (self.csv_folder, self.document_folder)
+        return all(Folder(self.spark, path).exists() for path in folders)
+
     def create(self) -> None:
         """Create the drop folders and the nine tables where missing; leave the rest untouched."""
         for path in (self.csv_folder, self.document_folder):
