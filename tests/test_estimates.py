@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from math import ceil
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tests.comparison import records_of, rows_of, run_sql
 from tillhouse.quality.queries import stratified_audit_sample
 from tillhouse.reports import queries as reports
-from tillhouse.reports.sketches import QUANTILE_PERCENTS, heavy_hitters
+from tillhouse.reports.sketches import QUANTILE_PERCENTS, amount_quantiles, heavy_hitters
 
 
 @pytest.fixture(params=["sample_snapshot", "odd_snapshot"])
@@ -52,6 +53,19 @@ def test_quantiles_are_actual_amounts_near_their_rank(spark, snapshot):
         assert first - slack <= count * percent / 100 <= last + slack
 
 
+def test_quantiles_of_more_amounts_than_a_sketch_holds_keep_all_their_digits(spark):
+    count, lowest, step = 1_000_000, Decimal("99999999000000"), Decimal("0.0007")
+    facts = spark.range(count, numPartitions=100).selectExpr(
+        "'P1' AS product_id", f"CAST({lowest} + id * {step} AS decimal(18, 4)) AS purchase_amount"
+    )
+    products = spark.range(1).selectExpr("'P1' AS product_id", "'Toys' AS product_category")
+    found = rows_of(amount_quantiles(facts, products), "quantile_pct", "amount")
+    assert [percent for percent, _ in found] == list(QUANTILE_PERCENTS)
+    for percent, amount in found:
+        position, rest = divmod(amount - lowest, step)
+        assert rest == 0 and abs(position - count * percent // 100) <= count // 1000
+
+
 def test_heavy_hitters_are_found_among_more_ids_than_the_sketch_holds(spark):
     facts = spark.range(200_000, numPartitions=100).selectExpr(
         """CASE WHEN id % 3 = 0 THEN 'walk-in' WHEN id % 600 IN (1, 2, 4, 5) THEN 'regular'

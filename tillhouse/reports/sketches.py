@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.dates import dated
 from tillhouse.operators.skew import join_dimensions
-from tillhouse.schemas import BIGINT, DATE, TEXT, TableSpec, schema
+from tillhouse.schemas import BIGINT, DATE, NUMBER, TEXT, TableSpec, schema
 from tillhouse.storage.warehouse import Warehouse
 
 DAILY_CUSTOMERS = TableSpec(
@@ -22,11 +24,10 @@ QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_BITS = 14
-# A quantile is off by at most one ten-thousandth of the rows.
-_QUANTILE_ACCURACY = 10_000
+# With sketches of this size, a quantile is rarely off by more than 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 2**14
 # With this many counters, a count is off by less than 0.05% of the rows.
 _TRACKED_IDS = 6_000
-# Sketches are merged in this many groups first, so that no task merges those of all tasks.
 _MERGE_GROUPS = 64
 
 
@@ -59,18 +60,31 @@ def unique_customers(daily_customers: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Estimated ``QUANTILE_PERCENTS`` of the sale amount per category; each is an actual amount."""
-    shares = [percent / 100 for percent in QUANTILE_PERCENTS]
+    """Estimated ``QUANTILE_PERCENTS`` of the sale amount per category.
+
+    The KLL sketches hold amounts as whole ten-thousandths, so each result is an actual amount.
+    """
+    step = Decimal(10) ** -NUMBER.scale
+    steps = (F.col("purchase_amount") * 10**NUMBER.scale).cast(BIGINT)
+    shares = F.lit([percent / 100 for percent in QUANTILE_PERCENTS])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
     return (
         join_dimensions(facts.where("purchase_amount IS NOT NULL"), product_id=products)
-        .groupBy("product_category")
+        .withColumn("merge_group", _merge_group())
+        .groupBy("product_category", "merge_group")
         .agg(
-            F.count("*").alias("transactions"),
-            F.lit(list(QUANTILE_PERCENTS)).alias("quantile_pct"),
-            F.percentile_approx("purchase_amount", shares, _QUANTILE_ACCURACY).alias("amount"),
+            F.count("*").alias("facts"),
+            F.kll_sketch_agg_bigint(steps, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("product_category")
+        .agg(F.sum("facts").alias("transactions"), quantiles.alias("quantiles"))
+        .select("*", F.posexplode("quantiles").alias("place", "steps"))
+        .select(
+            "product_category",
+            F.get(F.lit(list(QUANTILE_PERCENTS)), "place").alias("quantile_pct"),
+            "transactions",
+            (F.col("steps") * step).cast(NUMBER).alias("amount"),
         )
-        .selectExpr("product_category", "transactions", "inline(arrays_zip(quantile_pct, amount))")
-        .select("product_category", "quantile_pct", "transactions", "amount")
     )
 
 
@@ -82,7 +96,7 @@ def heavy_hitters(facts: DataFrame, min_share: float = 0.004) -> DataFrame:
     kinds = ("customer", "product")
     sketches = (f"approx_top_k_accumulate({kind}_id, {_TRACKED_IDS}) AS {kind}" for kind in kinds)
     return (
-        facts.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        facts.withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(F.count("*").alias("facts"), *map(F.expr, sketches))
         .unpivot("facts", kinds, "member_kind", "sketch")
@@ -98,3 +112,8 @@ def heavy_hitters(facts: DataFrame, min_share: float = 0.004) -> DataFrame:
         )
         .where(F.col("transactions") >= F.col("total_transactions") * min_share)
     )
+
+
+def _merge_group() -> Column:
+    """Sketches are merged in groups of tasks first, so that no task merges those of all tasks."""
+    return F.spark_partition_id() % _MERGE_GROUPS
