@@ -32,7 +32,8 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
     sized = items.where(is_listed).join(large_baskets, _BASKET, "left")
     pairs = _pairs_of_small_baskets(sized.where("count IS NULL"))
     if not large_baskets.where(is_listed).isEmpty():
-        in_large = sized.where("count IS NOT NULL").join(frequent_items, "item", "left_semi")
+        # Spark would do a semi-join first, and so shuffle the small baskets by item as well.
+        in_large = sized.where("count IS NOT NULL").join(frequent_items.select("item"), "item")
         pairs = pairs.union(_pairs_of_large_baskets(in_large, tile_items))
 
     counted = materialize(
