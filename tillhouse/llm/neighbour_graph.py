@@ -63,7 +63,8 @@ def build_graph(
     by_length = distinct.groupBy(F.size("vector").alias("dimension")).count()
     dimension, count = by_length.orderBy(F.desc("count"), "dimension").first() or (0, 0)
     shards = max(ceil(count / shard_rows), 1)
-    nodes = distinct.where(F.size("vector") == dimension).withColumn("shard", _dealt("node", shards))
+    comparable = distinct.where(F.size("vector") == dimension)
+    nodes = comparable.withColumn("shard", _dealt("node", shards))
     edges = _descend(nodes, count, shards, degree, max_rounds)
     return NeighbourGraph(nodes.join(edges, "node", "left"), shards, dimension, results)
 
@@ -98,9 +99,8 @@ def _distinct_vectors(vectors: DataFrame, results: int) -> DataFrame:
 @settled
 def _descend(nodes: DataFrame, count: int, shards: int, degree: int, max_rounds: int) -> DataFrame:
     """Each ``node`` with its ``neighbours``."""
-    codes = materialize(
-        nodes.select("node", "vector").mapInArrow(_compressed, "node long, scale double, code binary")
-    )
+    vectors = nodes.select("node", "vector")
+    codes = materialize(vectors.mapInArrow(_compressed, "node long, scale double, code binary"))
     cells = max(ceil(count / _NODES_PER_CELL), 1)
 
     def best_met(circles: DataFrame, introductions: int) -> DataFrame:
@@ -118,9 +118,11 @@ def _descend(nodes: DataFrame, count: int, shards: int, degree: int, max_rounds:
             )
         )
 
-    groups = max(count // (shards * 4 * degree), 1)
-    random_centre = F.xxhash64("shard", _dealt(F.hash("node"), groups)).alias("centre")
-    graph = best_met(nodes.select(random_centre, "node"), degree)
+    # A node starts in two random groups. With one, no neighbour would ever lead out of it.
+    groups = max(count // (shards * 2 * degree), 1)
+    draws = (F.xxhash64("shard", n, _dealt(F.hash("node", n), groups)) for n in map(F.lit, (1, 2)))
+    random_groups = nodes.select(F.explode(F.array(*draws)).alias("centre"), "node")
+    graph = best_met(random_groups, ceil(degree / 2))
     for _ in range(max_rounds):
         graph = best_met(_circles(graph), _INTRODUCTIONS)
         if (graph.agg(F.avg("renewed")).first()[0] or 0) < _CONVERGED * degree:
@@ -175,8 +177,8 @@ def _proposals(members: pa.Table, introductions: int, degree: int) -> pa.Table:
             own = np.repeat(np.arange(len(meeting)), wanted)
             found.append((meeting[own], meeting[best], scores[own, best]))
     own, other, scores = map(np.concatenate, zip(*found))
-    is_known = nodes[own] == centres[own]
-    return pa.table({"node": nodes[own], "other": nodes[other], "score": scores, "is_known": is_known})
+    known = nodes[own] == centres[own]
+    return pa.table({"node": nodes[own], "other": nodes[other], "score": scores, "is_known": known})
 
 
 def _best(proposals: pa.Table, degree: int) -> pa.Table:
