@@ -21,6 +21,9 @@ _NO_SYMBOL = r"[^#*$%&|<>]+"
 _LOWER_OR_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _UPPER, _DIGIT, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:!?¡¿'\"()\p{Pd}\p{Pi}\p{Pf}"
 _WINDOW = 5
+# Neighbouring characters tend to share a class, so it takes about three to make one fair draw.
+_CHARS_PER_DRAW = 3
+_REPORTED_DISTANCES = ("nearest_language", "char_distance", "word_distance")
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.15
     max_word_distance: float = 0.27
-    min_chars_judged: int = 100
+    min_chars_judged: int = 200
     min_words_judged: int = 50
     noise_allowance: float = 2.0
     languages: Mapping[str, Language] = field(default_factory=LANGUAGES.copy)
@@ -187,9 +190,6 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-_REPORTED_DISTANCES = ("nearest_language", "char_distance", "word_distance")
-
-
 def _nearest_language(counts: Column, rules: QualityRules) -> Column:
     return F.array_min(F.array(*(_comparison(counts, name, rules) for name in rules.languages)))
 
@@ -216,7 +216,8 @@ def _comparison(counts: Column, name: str, rules: QualityRules) -> Column:
         by_words = F.when(n_terms >= rules.min_words_judged, distances[0])
         by_chars = F.when(n_chars >= rules.min_chars_judged, distances[1])
         odd_words = exceeds(by_words, rules.max_word_distance, len(word_weights), n_terms)
-        odd_chars = exceeds(by_chars, rules.max_char_distance, len(characters), n_chars)
+        draws = n_chars / _CHARS_PER_DRAW
+        odd_chars = exceeds(by_chars, rules.max_char_distance, len(characters), draws)
         return F.struct(
             distances[0].alias("order"),
             F.lit(name).alias("nearest_language"),
