@@ -1,19 +1,13 @@
 """SentencePiece encoding by a streaming Viterbi search, and decoding.
 
-A unigram model scores each piece by its log-probability. A BPE model has merge ranks instead, but
-its result is the only segmentation in which every two neighbours, merged on their own, come out as
-those same two pieces. So its steps score nothing where that holds and are impossible elsewhere, and
-the same search gives exactly the ids that merging would.
+All paths meet between two characters that no piece holds side by side. So a batch is cut there into
+spans, about one per word, and its distinct spans are searched together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
-from math import inf
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +24,13 @@ from tillhouse.llm.buffers import (
     python_values,
     starts_character,
 )
-from tillhouse.llm.encoders import SpanEncoder, Vocabulary
+from tillhouse.llm.encoders import Vocabulary
 from tillhouse.llm.tasks import expose_library, whole_text
+from tillhouse.llm.viterbi import INSIDE, UNKNOWN, Segmenter
 
-# SentencePiece's conventions: the mark for a space, and the text and penalty of an unknown piece.
+# SentencePiece's conventions: the mark for a space, and the text of an unknown piece.
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-UNKNOWN_PENALTY = 10.0
 
 
 def encode_pieces(docs: DataFrame, model: str, into: str = "ids") -> DataFrame:
@@ -66,90 +60,15 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", into: str = "te
     return rows.withColumn(into, F.make_valid_utf8(decode(ids).cast("string")))
 
 
-@dataclass(slots=True, eq=False)
-class _Boundary:
-    """The best path to a position: its score, its last piece and where that piece starts."""
-
-    position: int
-    score: float
-    piece: str
-    back: _Boundary | None
-
-
-class Segmenter:
-    """Splits a stream of characters into pieces, given their ``scores`` in a model."""
-
-    def __init__(self, scores: Mapping[str, float], by_merging: bool):
-        self._scores = scores
-        self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._step = lru_cache(1 << 18)(self._merge_step) if by_merging else self._unigram_step
-
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield each piece as soon as no further input can change it.
-
-        The window holds the boundaries at which a piece may still start, with the text since, so
-        it is never longer than the longest piece. Whatever precedes the boundary that all their
-        paths go through is final.
-        """
-        committed = best = _Boundary(0, 0.0, "", None)
-        window = [(committed, "")]
-        for character in characters:
-            window = [(start, text + character) for start, text in window]
-            best = self._best_ending(window)
-            window = [(start, text) for start, text in window if text in self._prefixes]
-            window.append((best, ""))
-            meeting = _last_common_boundary({start for start, _ in window})
-            if meeting is not committed:
-                yield from _path_to(meeting)
-                committed, meeting.back = meeting, None
-        yield from _path_to(best)
-
-    def _best_ending(self, window: list[tuple[_Boundary, str]]) -> _Boundary:
-        best = None
-        for start, text in window:
-            if text in self._scores or len(text) == 1:
-                score = start.score + self._step(start.piece, text)
-                if best is None or score > best.score:
-                    best = _Boundary(start.position + len(text), score, text, start)
-        return best
-
-    def _unigram_step(self, _previous: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _merge_step(self, previous: str, piece: str) -> float:
-        symbols = list(previous + piece)
-        while True:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
-            if (highest := max(scores, default=-inf)) == -inf:
-                return 0.0 if symbols in ([previous, piece], [piece]) else -inf
-            at = scores.index(highest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-
-def _last_common_boundary(ends: set[_Boundary]) -> _Boundary:
-    while len(ends) > 1:
-        latest = max(ends, key=attrgetter("position"))
-        ends.remove(latest)
-        ends.add(latest.back)
-    return ends.pop()
-
-
-def _path_to(end: _Boundary) -> list[str]:
-    pieces = []
-    while end.back:
-        pieces.append(end.piece)
-        end = end.back
-    return pieces[::-1]
-
-
 class _Codec:
     """A model's tables. The library only reads the file and normalizes text."""
 
     def __init__(self, model: SentencePieceProcessor):
         self._model = model
         self._ids: dict[str, int] = {}
-        self._byte_ids: dict[int, int] = {}
+        # Without pieces for bytes, the first byte of an unknown character gives the unknown id.
+        first_bytes = starts_character(np.arange(256, dtype=np.uint8))
+        self._byte_ids = np.where(first_bytes, model.unk_id(), INSIDE)
         self._texts = pa.array(map(self._register, range(model.vocab_size())), pa.large_binary())
         self._adds_space = model.normalize("a").startswith(SPACE_MARK)
         self._joinable = np.zeros((256, 256), bool)
@@ -157,14 +76,13 @@ class _Codec:
             self._joinable[left, right] = True
         scores = {piece: model.get_score(piece_id) for piece, piece_id in self._ids.items()}
         self._segmenter = Segmenter(scores, by_merging=not _is_unigram(model))
-        self._encoder = SpanEncoder(self._safe_cuts, lambda spans: map(self._span_ids, spans))
+        self._piece_ids = np.array([model.unk_id(), *self._ids.values(), INSIDE], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for first, last in balanced_ranges(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
             marked = map(self._model.normalize, python_values(texts[first:last]))
-            ids, offsets = self._encoder.ids(pa.array(marked, pa.large_string()))
-            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32)))
+            parts.append(self._text_ids(*flat_bytes(pa.array(marked, pa.large_string()))))
         return pa.concat_arrays(parts)
 
     def decode(self, arrays: pa.Array) -> pa.Array:
@@ -193,22 +111,26 @@ class _Codec:
         self._ids[piece] = piece_id
         return piece.replace(SPACE_MARK, " ").encode()
 
-    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """All paths meet between two characters that no piece holds side by side."""
-        cuts = starts_character(data)
-        cuts[1:] &= ~self._joinable[data[:-1], data[1:]]
-        return cuts
-
-    def _span_ids(self, span: str) -> list[int]:
-        ids = []
-        for piece in self._segmenter.pieces(span):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            else:
-                ids.append(self._model.unk_id())
-        return ids
+    def _text_ids(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        is_cut = np.append(starts_character(data), True)
+        is_cut[1:-1] &= ~self._joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        spans = cut_bytes(data, cuts).dictionary_encode()
+        encoded = self._span_ids(*flat_bytes(spans.dictionary)).take(spans.indices)
+        text_offsets = encoded.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(text_offsets, encoded.values)
+
+    def _span_ids(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Each id is noted at a byte of its piece, which leaves room for spelling out unknowns."""
+        is_first = starts_character(data)
+        before = np.concatenate([[0], np.cumsum(is_first)])
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+        pieces = self._segmenter.split(characters, before[offsets])[before[1:] - 1]
+        ids = self._piece_ids[np.where(is_first, pieces, INSIDE)]
+        ids[pieces == UNKNOWN] = self._byte_ids[data[pieces == UNKNOWN]]
+        places = np.flatnonzero(ids != INSIDE)
+        return pa.ListArray.from_arrays(np.searchsorted(places, offsets), ids[places])
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
