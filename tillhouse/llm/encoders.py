@@ -1,33 +1,41 @@
 """Token ids of whole Arrow batches, from a tokenizer file.
 
-Texts are cut wherever no token can reach across, which is about once per word. Each distinct span
-is encoded once and remembered, so that the tokenizer never sees a long text or a common word twice.
+Long texts are cut where no token can reach across, and the spans go to the tokenizer in batches of
+about equal bytes, so its memory stays small whatever the texts are.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillhouse.llm.buffers import balanced_ranges, between, cut_bytes, flat_bytes, python_values
+from tillhouse.llm.buffers import (
+    balanced_ranges,
+    between,
+    changes,
+    cut_bytes,
+    flat_bytes,
+    python_values,
+)
 
 ID_TYPE = np.dtype("<u4")
+SPAN_BYTES, CALL_BYTES = 16 << 10, 256 << 10
 
-_CALL_BYTES = 64 << 10
-# Together these bound a worker's memory of spans to about 100 MB.
-_REMEMBERED_SPANS = 600_000
-_REMEMBERED_LENGTH = 48
+# How byte-level tokenizers split a text before merging, and the bytes that they write as they are.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+Encode = Callable[[list[str]], Iterable[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -46,79 +54,98 @@ class Vocabulary:
         return cls(file.suffix, file.read_bytes())
 
 
-class SpanEncoder:
-    """Encodes texts span by span.
+@dataclass(frozen=True)
+class TextEncoder:
+    """Encodes columns of texts. If it ``may_cut``, long ones are cut at the ends of words."""
 
-    ``safe_cuts`` marks the bytes before which a text may be cut without changing its ids, and
-    ``encode`` gives the ids of each of a list of spans.
-    """
-
-    def __init__(
-        self,
-        safe_cuts: Callable[[np.ndarray], np.ndarray],
-        encode: Callable[[list[str]], Iterable[Sequence[int]]],
-    ):
-        self._safe_cuts, self._encode = safe_cuts, encode
-        self._known: dict[bytes, bytes] = {}
+    encode: Encode
+    may_cut: bool
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
-        """The number of ids of each text, without laying those ids out."""
-        table, spans, first_spans = self._spans(texts)
-        lengths = pc.binary_length(table).to_numpy()[spans.to_numpy()] // ID_TYPE.itemsize
-        return np.diff(np.concatenate([[0], np.cumsum(lengths)])[first_spans])
+        """The number of ids of each text. The ids are dropped as soon as they are counted."""
+        spans, first_spans = self._spans(texts)
+        return np.diff(np.cumsum([0, *map(len, spans)])[first_spans])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's start and of the end."""
-        table, spans, first_spans = self._spans(texts)
-        packed, offsets = flat_bytes(table.take(spans))
-        return packed.view(ID_TYPE), offsets[first_spans] // ID_TYPE.itemsize
+        spans, first_spans = self._spans(texts)
+        parts = [np.empty(0, ID_TYPE), *spans]
+        return np.concatenate(parts), np.cumsum([*map(len, parts)])[first_spans]
 
-    def _spans(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-        """The packed ids of the distinct spans, each span's row there, each text's first span."""
+    def _spans(self, texts: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray]:
+        """The ids of each span, and the number of each text's first span."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.append(self._safe_cuts(data), True)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        spans = cut_bytes(data, cuts).dictionary_encode()
-        table = pa.array(self._packed_ids(python_values(spans.dictionary)), pa.large_binary())
-        return table, spans.indices, np.searchsorted(cuts, offsets)
-
-    def _packed_ids(self, spans: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_SPANS:
-            self._known.clear()
-        packed = list(map(self._known.get, spans))
-        unseen = [at for at, ids in enumerate(packed) if ids is None]
-        sizes = np.array([len(spans[at]) for at in unseen])
-        for first, last in balanced_ranges(sizes, _CALL_BYTES):
-            places = unseen[first:last]
-            for at, ids in zip(places, self._encode([spans[at].decode() for at in places])):
-                packed[at] = pack(f"<{len(ids)}I", *ids)
-                if len(spans[at]) <= _REMEMBERED_LENGTH:
-                    self._known[spans[at]] = packed[at]
-        return packed
+        cuts = [offsets]
+        for text in np.flatnonzero(np.diff(offsets) > SPAN_BYTES) if self.may_cut else ():
+            ends = np.flatnonzero(_word_ends(data[offsets[text] : offsets[text + 1]]))
+            cuts.append(offsets[text] + ends[changes(ends // SPAN_BYTES)])
+        cuts = np.unique(np.concatenate(cuts))
+        spans = cut_bytes(data, cuts).cast(pa.large_string())
+        encoded = (
+            ids
+            for first, last in balanced_ranges(np.diff(cuts), CALL_BYTES)
+            for ids in self.encode(python_values(spans[first:last]))
+        )
+        return encoded, np.searchsorted(cuts, offsets)
 
 
 @lru_cache(maxsize=1)
-def library_encoder(vocabulary: Vocabulary) -> SpanEncoder:
+def library_encoder(vocabulary: Vocabulary) -> TextEncoder:
     """The ids that the file's own library gives, without added tokens, truncation or padding.
 
     Only plain byte-level tokenizers have cuts that are known to be safe; others get whole texts.
     """
     if vocabulary.suffix == ".model":
-        processor = SentencePieceProcessor(model_proto=vocabulary.content)
-        return SpanEncoder(_nowhere, lambda spans: processor.encode(spans, num_threads=1))
+        model = SentencePieceProcessor(model_proto=vocabulary.content)
+        return TextEncoder(lambda spans: map(_array, model.encode(spans, num_threads=1)), False)
 
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(vocabulary.content)
+    tokenizer, definition = Tokenizer.from_buffer(vocabulary.content), json.loads(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(spans: list[str]) -> Iterable[list[int]]:
-        return (one.ids for one in tokenizer.encode_batch_fast(spans, add_special_tokens=False))
+    def encode(spans: list[str]) -> list[np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(spans, add_special_tokens=False)
+        return [_array(one.ids) for one in encoded]
+
+    if not _is_plain_byte_level(definition):
+        return TextEncoder(encode, False)
+    return TextEncoder(_by_ranks(tokenizer, definition, encode) or encode, True)
+
+
+def _by_ranks(tokenizer: Tokenizer, definition: dict, fallback: Encode) -> Encode | None:
+    """The same ids several times faster through tiktoken, if the vocabulary allows that.
+
+    It merges by the id of the result rather than by a list of pairs. The two agree if ids rise in
+    the order of the merges and every token is what its own text merges to. Spans with an added
+    token, and huge ones that would exhaust its pattern matcher, are left to the ``fallback``.
+    """
+    model, added = definition["model"], [token["content"] for token in definition["added_tokens"]]
+    if model["type"] != "BPE":
+        return None
+    tokens = {token: number for token, number in model["vocab"].items() if token not in added}
+    results = [tokens.get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(number): byte for number, byte in enumerate(hidden, 256)}
+    if (
+        results != sorted(set(results))
+        or len(tokens) != len(results) + len(byte_of)
+        or any(len(tokenizer.model.tokenize(token)) != 1 for token in tokens)
+    ):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): number for token, number in tokens.items()}
+    fast = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(spans: list[str]) -> Iterator[np.ndarray]:
+        for span in spans:
+            if len(span) > CALL_BYTES or any(token in span for token in added):
+                yield from fallback([span])
+            else:
+                yield fast.encode_to_numpy(span, disallowed_special=())
 
-    plain = _is_plain_byte_level(json.loads(vocabulary.content))
-    return SpanEncoder(_word_ends if plain else _nowhere, encode)
+    return encode
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -147,5 +174,5 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return after_word & ((data == ord(" ")) | (data == ord("\n")))
 
 
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros(len(data), bool)
+def _array(ids: list[int]) -> np.ndarray:
+    return np.array(ids, ID_TYPE)
