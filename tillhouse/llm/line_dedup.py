@@ -20,6 +20,7 @@ from tillhouse.llm.edit_distance import (
 )
 from tillhouse.llm.expressions import WORD, let
 from tillhouse.llm.tasks import settled, unused_name
+from tillhouse.operators.skew import estimated_hot_keys, salted_join
 from tillhouse.runtime.scratch import materialize
 
 
@@ -105,15 +106,16 @@ def _shared_buckets(lines: DataFrame, edits: int) -> DataFrame:
 
     The index names only one line per key. If the key has more, each of those finds it by itself.
     """
-    index = (
-        lines.select("line_id", F.explode(F.slice("keys", 1, edits + 1)).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.min("line_id").alias("indexed"))
-    )
+    entries = lines.select("line_id", F.explode(F.slice("keys", 1, edits + 1)).alias("bucket"))
+    index = entries.groupBy("bucket").agg(F.min("line_id").alias("indexed"))
     probes = lines.select("line_id", F.explode("keys").alias("bucket"))
+    hot = estimated_hot_keys(probes, ["bucket"])
+    if hot.isEmpty():
+        hits = probes.join(index, "bucket")
+    else:
+        hits = salted_join(probes, index, hot, F.xxhash64("line_id"))
     return (
-        probes.join(index, "bucket")
-        .where("line_id <> indexed")
+        hits.where("line_id <> indexed")
         .select("bucket", F.explode(F.array("line_id", "indexed")).alias("line_id"))
         .groupBy("line_id")
         .agg(F.collect_set("bucket").alias("buckets"))
