@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.buffers import changes, flat_bytes
-from tillhouse.llm.tasks import Batches, expose_library, settled
+from tillhouse.llm.tasks import Batches, prepare_workers, settled
 from tillhouse.runtime.scratch import materialize
 
 # A task handles the circles, or the proposals, of so many nodes at a time.
@@ -58,7 +58,7 @@ def build_graph(
     costs no more than one. Repeated rows count once, other columns are ignored, and no rows give an
     index in which nothing is found.
     """
-    expose_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     distinct = materialize(_distinct_vectors(usable_vectors(vectors), results))
     by_length = distinct.groupBy(F.size("vector").alias("dimension")).count()
     dimension, count = by_length.orderBy(F.desc("count"), "dimension").first() or (0, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.buffers import changes
 from tillhouse.llm.neighbour_graph import NeighbourGraph, matrix_of, usable_vectors
-from tillhouse.llm.tasks import expose_library
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.runtime.scratch import materialize
 
 _QUERIES_PER_BLOCK = 20_000
@@ -34,7 +34,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, beam: int = 200) ->
     Each block of queries meets each shard in one task, and the shards' best are merged.
     """
     spark, results = queries.sparkSession, graph.results
-    expose_library(spark)
+    prepare_workers(spark)
     asked = materialize(
         usable_vectors(queries)
         .where(F.size("vector") == graph.dimension)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.tasks import expose_library, whole_text
+from tillhouse.llm.tasks import prepare_workers, whole_text
 
 REACH = 200
 PLACEHOLDER = "[REDACTED]"
@@ -116,7 +116,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH, into: str = "findings") ->
     columns pass through, repeated or null, except that a column named ``into`` is replaced.
     Nothing is shuffled.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def scan(texts: pa.Array) -> pa.Array:
         found = {row: findings_in(text, reach) for row, text in _suspicious(texts)}
@@ -132,7 +132,7 @@ def redact_secrets(
 
     Every row stays, and texts without findings, null ones included, stay as they are.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = {row: _redacted(text, reach, placeholder) for row, text in _suspicious(texts)}

@@ -25,7 +25,7 @@ from tillhouse.llm.buffers import (
     starts_character,
 )
 from tillhouse.llm.encoders import Vocabulary
-from tillhouse.llm.tasks import expose_library, whole_text
+from tillhouse.llm.tasks import prepare_workers, whole_text
 from tillhouse.llm.viterbi import INSIDE, UNKNOWN, Segmenter
 
 # SentencePiece's conventions: the mark for a space, and the text of an unknown piece.
@@ -42,7 +42,7 @@ def encode_pieces(docs: DataFrame, model: str, into: str = "ids") -> DataFrame:
     except that a column named ``into`` is replaced. Nothing is shuffled.
     """
     vocabulary = Vocabulary.load(model)
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encode = F.arrow_udf(lambda texts: _codec(vocabulary).encode(texts), "array<int>")
     return docs.withColumn(into, encode(whole_text()))
 
@@ -55,7 +55,7 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", into: str = "te
     unknown mark, and stray bytes U+FFFD. Rows and columns pass through as in ``encode_pieces``.
     """
     vocabulary = Vocabulary.load(model)
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     decode = F.arrow_udf(lambda arrays: _codec(vocabulary).decode(arrays), "binary")
     return rows.withColumn(into, F.make_valid_utf8(decode(ids).cast("string")))
 

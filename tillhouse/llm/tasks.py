@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.buffers import byte_batches
+from tillhouse.llm.buffers import BATCH_BYTES, byte_batches
 from tillhouse.runtime.scratch import scratch_path, scratch_scope
 
 Batches = Iterator[pa.RecordBatch]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,13 +31,19 @@ def map_texts(
     docs: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Run ``task`` on each partition's batches of ``doc_id`` and ``text``, balanced by bytes."""
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(lambda batches: task(byte_batches(batches, "text")), schema)
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it, if they see that."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it, if they see that.
+
+    Unless the session says otherwise, they also get small batches. Spark's default of 64 MB would
+    be held several times over, as text, as ids and on both sides of the socket.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:

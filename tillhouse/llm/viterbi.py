@@ -101,13 +101,17 @@ class Segmenter:
 
     def _stay_apart(self, previous: int, piece: int) -> bool:
         pair = [self._pieces[previous], self._pieces[piece]]
-        symbols = list("".join(pair))
-        while True:
-            scores = [self._score_of.get(left + right, -inf) for left, right in pairwise(symbols)]
-            if (highest := max(scores, default=-inf)) == -inf:
-                return symbols == pair
+        symbols, score_of = list("".join(pair)), self._score_of.get
+        scores = [score_of(left + right, -inf) for left, right in pairwise(symbols)]
+        while scores and (highest := max(scores)) > -inf:
             at = scores.index(highest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at] += symbols.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(symbols[at - 1] + symbols[at], -inf)
+            if at < len(scores):
+                scores[at] = score_of(symbols[at] + symbols[at + 1], -inf)
+        return symbols == pair
 
 
 class _Paths:
