@@ -16,6 +16,7 @@ from tests.samples import fact, frame
 from tillhouse.models import queries as models
 from tillhouse.models.clusters import FEATURES, cluster_customers
 from tillhouse.models.demand import forecast_demand
+from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.models.segments import classify_segments
 from tillhouse.models.uplift import causal_uplift
@@ -138,6 +139,19 @@ def test_recommendations_are_new_complete_and_hit_like_best_sellers(spark, reque
     assert hits >= 0.8 * baseline_hits
 
 
+def test_two_tastes_are_recovered_from_single_visits_with_several_products(spark):
+    random = Random(1)
+    rows = [
+        fact(customer_id=f"{taste}{number}", product_id=f"{taste}{product}")
+        for taste in "ab"
+        for number in range(300)
+        for product in random.sample(range(30), 5)
+    ]
+    offers = recommend_products(frame(spark, FACT_SALES.schema, rows), before=date(2026, 1, 1))
+    fitting = [one[0] == other[0] for one, other in rows_of(offers, "customer_id", "product_id")]
+    assert len(fitting) == 6000 and np.mean(fitting) > 0.95
+
+
 def test_the_forecast_beats_the_flat_baseline_from_the_past_alone(spark, sample_snapshot):
     result = models.category_demand_forecast(spark, sample_snapshot)
     actual, baseline, forecast = np.array(rows_of(result, "actual", "baseline", "forecast")).T

@@ -1,132 +1,124 @@
-"""Products to offer each customer: popular ones, shifted toward the customer's own taste.
+"""Products to offer each customer: those that customers of the same taste buy most.
 
-Taste is learned from links between products that a customer first bought on consecutive visits.
-That gives at most one link per purchase, and no customer is ever scored against the whole range.
+Taste is learned from every purchase. Implicit ALS places the customers in a small space, at a cost
+linear in the purchases, and k-means finds groups there. Products are ranked once per group, so no
+customer is ever scored against the whole range.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_day
-from tillhouse.operators.keyed import union_all
 from tillhouse.operators.ordered import Ordering
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import shuffle_partitions
 
-# An affinity counts if it is seen this often, lies this many standard deviations above chance and
-# raises the product's share by this much. The last allows at most 200 affinities per product.
-MIN_LINKS = 3
-MIN_DEVIATIONS = 2
-MIN_EXCESS_SHARE = 0.005
-# Affinities are shrunk as if each product had this many more links that follow popularity.
-PRIOR_LINKS = 100
+TASTE_GROUPS = 12
+FACTORS, ITERATIONS = 8, 6
+# A group's shares are shrunk as if it had also made this part of everybody's purchases.
+PRIOR_SHARE = 0.1
 
+_PURCHASES_PER_BLOCK = 2_000_000
 _RANKS_PER_BLOCK = 1_024
-_CUSTOMER = ("customer_id", "own_products")
 
 
 def recommend_products(facts: DataFrame, before: date, places: int = 10) -> DataFrame:
     """The best-scoring products that each customer had not bought before the given day.
 
-    A product's score is its share of all first purchases, scaled by how many the customer makes,
-    plus its affinities with the customer's own products.
+    A product's ``score`` is its share of the first purchases of the customer's taste group.
     """
-    first_purchases = materialize(
+    purchases = materialize(
         facts.where(f"purchase_date < TIMESTAMP_LTZ '{before} 00:00:00Z'")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min(utc_day()).alias("day"))
+        .select("customer_id", "product_id")
+        .distinct()
     )
-    catalogue = materialize(_by_popularity(first_purchases))
-    ranked_purchases = join_dimensions(first_purchases, "inner", product_id=catalogue)
-    owned = materialize(_in_order_of_purchase(ranked_purchases))
-    affinities = materialize(_affinities(owned, catalogue))
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    customers = _numbered(purchases, "customer_id", "customer", "own_products")
+    products = _numbered(purchases, "product_id", "product", "buyers")
+    numbered = join_dimensions(purchases, "inner", customer_id=customers, product_id=products)
+    owned = materialize(numbered.select("customer", "product"))
+    customers = materialize(customers.join(_taste_groups(owned), "customer"))
+    grouped = join_dimensions(owned, "inner", customer=customers)
+    rankings = materialize(_rankings(grouped, products))
+
+    best_first = Window.partitionBy("customer_id").orderBy("slot.rank")
     return (
-        join_dimensions(_candidates(owned, affinities, places), "inner", rank=catalogue)
-        .withColumn("score", F.expr("(own_products + 1) * share + excess"))
+        join_dimensions(_first_slots(customers, places), "inner", slot=rankings)
+        .join(owned, ["customer", "product"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("customer_id", "place", "product_id", "score")
     )
 
 
-def _by_popularity(first_purchases: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers, which stands for it from here on, and its ``share``."""
-    ranking = Ordering((), ("minus_buyers", "product_id"))
-    buyers = first_purchases.groupBy("product_id").agg((-F.count("*")).alias("minus_buyers"))
-    ranked = ranking.scan(
-        ranking.slice_all(buyers), running={"rank": F.lit(1)}, totals={"all": F.col("minus_buyers")}
+def _numbered(purchases: DataFrame, key: str, number: str, count: str) -> DataFrame:
+    """Each ``key`` with a dense ``number``, as ALS needs one, and the ``count`` of its rows."""
+    in_order = Ordering((), (key,))
+    counted = in_order.slice_all(purchases.groupBy(key).agg(F.count("*").alias(count)))
+    ranked = in_order.scan(counted, running={number: F.lit(1)})
+    return materialize(ranked.select(key, F.col(number).cast("int"), count))
+
+
+def _taste_groups(owned: DataFrame) -> DataFrame:
+    """Each customer's ``taste``, by the direction of their factors rather than their volume."""
+    if not (purchases := owned.count()):
+        return owned.selectExpr("customer", "0 AS taste")
+    blocks = 4 + purchases // _PURCHASES_PER_BLOCK
+    model = ALS(
+        rank=FACTORS,
+        maxIter=ITERATIONS,
+        implicitPrefs=True,
+        alpha=10.0,
+        userCol="customer",
+        itemCol="product",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(owned.withColumn("rating", F.lit(1.0)))
+    factors = model.userFactors.select("id", array_to_vector("features").alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(factors)
+    directions = materialize(directions.selectExpr("id AS customer", "features"))
+    groups = KMeans(k=TASTE_GROUPS, maxIter=10, predictionCol="taste", seed=0).fit(directions)
+    return groups.transform(directions).drop("features")
+
+
+def _rankings(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's ``score`` in every group, and its ``slot``: the group and its rank there."""
+    tastes = F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1)))
+    weighted = (
+        products.withColumn("taste", tastes)
+        .join(purchases.groupBy("taste", "product").count(), ["taste", "product"], "left")
+        .withColumn("minus_weight", -F.nvl("count", F.lit(0)) - PRIOR_SHARE * F.col("buyers"))
     )
-    share = F.col("minus_buyers") / F.col("all")
-    return ranked.select("product_id", "rank", share.alias("share"))
-
-
-def _in_order_of_purchase(purchases: DataFrame) -> DataFrame:
-    """Each first purchase with the ``previous`` one. A hash orders those of one day."""
-    in_time = Ordering(("customer_id",), ("day", "shuffle", "rank"))
-    purchases = purchases.selectExpr(
-        "customer_id", "day", "xxhash64(customer_id, product_id) AS shuffle", "rank"
-    )
-    return in_time.scan(
-        in_time.slice_large(materialize(purchases)),
-        totals={"own_products": F.lit(1)},
-        previous={"previous": F.struct("rank", "day")},
-    ).select(*_CUSTOMER, "rank", "day", "previous")
-
-
-def _affinities(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """By how much the share of ``other`` among a product's links exceeds its overall share."""
-    links = owned.where("previous.day < day").selectExpr(
-        "stack(2, rank, previous.rank, previous.rank, rank) AS (rank, other)"
+    ranking = Ordering(("taste",), ("minus_weight", "product"))
+    ranked = ranking.scan(
+        ranking.slice_all(weighted),
+        running={"rank": F.lit(1)},
+        totals={"all": F.col("minus_weight")},
     )
-    seen, all_links = F.col("count"), F.col("links")
-    by_chance = all_links * F.col("share")
-    return (
-        links.groupBy("rank", "other")
-        .count()
-        .where(seen >= MIN_LINKS)
-        .join(links.groupBy("rank").agg(F.count("*").alias("links")), "rank")
-        .join(catalogue.selectExpr("rank AS other", "share"), "other")
-        .where(seen - by_chance > MIN_DEVIATIONS * F.sqrt(by_chance))
-        .select("rank", "other", ((seen - by_chance) / (all_links + PRIOR_LINKS)).alias("excess"))
-        .where(F.col("excess") >= MIN_EXCESS_SHARE)
+    return ranked.selectExpr(
+        "struct(taste, rank) AS slot", "product", "product_id", "minus_weight / `all` AS score"
     )
 
 
-def _candidates(owned: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
-    """The ranks that can reach a customer's list, each with the sum of its affinities.
+def _first_slots(customers: DataFrame, places: int) -> DataFrame:
+    """The ranks up to ``own_products + places``, since no later one can reach a customer's list.
 
-    Products without an affinity rank by popularity, so of those only the most popular
-    ``own_products + places`` can.
+    Blocks spread the long list of a heavy buyer over all tasks.
     """
-    related = join_dimensions(owned, "inner", rank=affinities)
-    popular = _popular_ranks(owned.where("previous IS NULL").select(*_CUSTOMER), places)
-    mentions = (
-        owned.selectExpr(*_CUSTOMER, "rank", "0D AS excess", "true AS is_own"),
-        related.selectExpr(*_CUSTOMER, "other AS rank", "excess", "false AS is_own"),
-        popular.selectExpr(*_CUSTOMER, "rank", "0D AS excess", "false AS is_own"),
-    )
-    return (
-        union_all(mentions)
-        .groupBy(*_CUSTOMER, "rank")
-        .agg(F.sum("excess").alias("excess"), F.max("is_own").alias("is_own"))
-        .where("NOT is_own")
-    )
-
-
-def _popular_ranks(customers: DataFrame, places: int) -> DataFrame:
-    """Every ``rank`` up to ``own_products + places``. Blocks spread a long list over all tasks."""
     last, start = F.col("own_products") + places, F.col("start")
     starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))
     block = F.sequence(start, F.least(start + _RANKS_PER_BLOCK - 1, last))
     return (
         customers.withColumn("start", F.explode(starts))
-        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
+        .repartition(shuffle_partitions(customers.sparkSession), "customer", "start")
         .withColumn("rank", F.explode(block))
+        .selectExpr("customer_id", "customer", "struct(taste, rank) AS slot")
     )
