@@ -17,7 +17,12 @@ from tests.comparison import assert_rows, records_of, rows_of, values_of
 from tests.odd_tables import odd_tables
 from tests.samples import HEADER, csv_line, frame, frame_of, sale, utc, write_file
 from tillhouse import Inbox
-from tillhouse.plans.ingest import UNREADABLE_RECORDS, convert_csv_to_documents, read_sales
+from tillhouse.plans.ingest import (
+    HIDDEN_NAME,
+    UNREADABLE_RECORDS,
+    convert_csv_to_documents,
+    read_sales,
+)
 from tillhouse.schemas import SALE, SALE_COLUMNS
 from tillhouse.sources.csv_files import export_chunks, parse_lines, read_chunks
 from tillhouse.sources.documents import read_collection
@@ -116,6 +121,17 @@ def test_only_records_of_csv_files_are_read_and_bad_ones_are_set_aside_once(ware
     ]
 
 
+def test_hidden_files_are_reported_and_names_are_decoded_only_on_request(warehouse, tmp_path):
+    folder = tmp_path / "drop"
+    for name in ("_a.csv", "cycle_no=1/.b.csv", "b%20c.csv"):
+        write_file(folder, name, HEADER, csv_line())
+    for escaped, name in ((False, "b%20c.csv"), (True, "b c.csv")):
+        sales = read_sales(warehouse, Inbox(str(folder), escaped_names=escaped))
+        assert values_of(sales, "object_key") == [name]
+    reported = rows_of(warehouse.read(UNREADABLE_RECORDS), "object_key", "problem")
+    assert reported == [(".b.csv", HIDDEN_NAME), ("_a.csv", HIDDEN_NAME)]
+
+
 def test_an_export_reads_back_unchanged_from_files_of_limited_size(spark, tmp_path):
     cities = ("two\nlines", "cr\rlf\r\n", " padded ", '"', "\\", '\\"', "#", "\\N", "x" * 9000)
     rows = odd_tables()["raw_sales"] + [sale(f"#{n}", city=city) for n, city in enumerate(cities)]
@@ -142,7 +158,7 @@ def test_an_export_needs_room_for_a_record(spark, tmp_path):
         export_chunks(spark.range(1), str(tmp_path / "export"), records_per_file=0)
 
 
-def test_conversion_makes_one_document_per_fitting_line(warehouse, inbox):
+def test_repeated_conversion_makes_one_document_per_fitting_line(warehouse, inbox):
     write_file(inbox.csv_folder, "a.csv", 'id,"odd, name"', '007,"say ""hi"""', "", ",x", "1,2,3")
     write_file(inbox.csv_folder, "repeated name.csv", "id,id", "1,2")
     write_file(inbox.csv_folder, "header only.csv", "id")
@@ -151,8 +167,8 @@ def test_conversion_makes_one_document_per_fitting_line(warehouse, inbox):
         convert_csv_to_documents(warehouse, inbox.csv_folder, inbox.document_folder)
 
     documents = rows_of(read_collection(warehouse.spark, inbox.document_folder))
-    assert len({doc_id for doc_id, _ in documents}) == 4
-    assert [json.loads(text) for _, text in documents] == 2 * [
+    assert len({doc_id for doc_id, _ in documents}) == 2
+    assert [json.loads(text) for _, text in documents] == [
         {"id": "007", "odd, name": 'say "hi"'},
         {"id": None, "odd, name": "x"},
     ]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, values_of
 from tests.samples import HEADER, csv_line, document, write_file
 from tests.stops import stopped_after_writing
 from tillhouse import load_incrementally
@@ -22,11 +24,18 @@ from tillhouse.schemas import (
     REJECTED_SALES,
     SALES_PERFORMANCE,
 )
+from tillhouse.sources.inbox import COMPLETE, Inbox
+from tillhouse.streaming.cycles import drain_into_raw_layer
 
 FRIDAY, SATURDAY = "2025-11-28", "2025-11-29"
 BOOK = {"product_id": "P2", "product_category": "Books", "purchase_date": SATURDAY}
 
 
+def complete(inbox, cycle_no: int) -> None:
+    for folder in (inbox.csv_folder, inbox.document_folder):
+        write_file(folder, f"cycle_no={cycle_no}/{COMPLETE}")
+
+
 def deliver_first_cycle(inbox) -> None:
     write_file(
         inbox.csv_folder,
@@ -54,6 +63,7 @@ def deliver_second_cycle(inbox) -> None:
         csv_line("T4", customer_id="C3"),
         csv_line("T6", customer_id="C2", payment_method="Bank", **BOOK),
     )
+    complete(inbox, 2)
 
 
 def assert_both_cycles_loaded(warehouse) -> None:
@@ -88,6 +98,7 @@ def assert_both_cycles_loaded(warehouse) -> None:
 
 def test_cycles_loaded_on_time_lead_to_the_expected_marts(warehouse, inbox):
     deliver_first_cycle(inbox)
+    complete(inbox, 1)
     load_incrementally(warehouse, inbox)
     deliver_second_cycle(inbox)
     running = load_incrementally(warehouse, inbox, every="1 second")
@@ -126,3 +137,49 @@ def test_a_backlog_with_a_crash_after_every_kind_of_write_gives_the_same_tables(
             load_incrementally(warehouse, inbox)
     load_incrementally(warehouse, inbox)
     assert_both_cycles_loaded(warehouse)
+
+
+def test_a_document_repairs_a_line_of_its_cycle_from_an_earlier_trigger(warehouse, inbox):
+    write_file(inbox.csv_folder, "cycle_no=1/a.csv", HEADER, csv_line("T1", quantity=0))
+    load_incrementally(warehouse, inbox)
+    write_file(inbox.document_folder, "cycle_no=1/a.json", document("T1"))
+    load_incrementally(warehouse, inbox)
+    assert warehouse.read(RAW_SALES).isEmpty()
+    complete(inbox, 1)
+    load_incrementally(warehouse, inbox)
+    assert values_of(warehouse.read(FACT_SALES), "transaction_id") == ["T1"]
+    assert warehouse.read(REJECTED_SALES).isEmpty()
+
+
+def test_a_cycle_that_is_completed_during_a_run_waits_for_the_next(warehouse, inbox, monkeypatch):
+    look = Inbox.delivered_through
+
+    def complete_and_look(*arguments):
+        write_file(inbox.document_folder, "cycle_no=1/a.json", document("T1"))
+        complete(inbox, 1)
+        return look(*arguments)
+
+    write_file(inbox.csv_folder, "cycle_no=1/a.csv", HEADER, csv_line("T1", quantity=0))
+    with monkeypatch.context() as patch:
+        patch.setattr(Inbox, "delivered_through", complete_and_look)
+        assert_rows(drain_into_raw_layer(warehouse, inbox), [(0, 0, 1, 1, 0, 0, 0)])
+    assert_rows(drain_into_raw_layer(warehouse, inbox), [(2, 0, 1, 1, 1, 0, 10)])
+
+
+def test_exactly_the_stored_input_is_archived_even_after_a_stop(warehouse, inbox, tmp_path):
+    def names_in(folder) -> list[str]:
+        return sorted(str(file.relative_to(folder)) for file in Path(folder).rglob("*.*"))
+
+    inbox = replace(inbox, archive_folder=str(tmp_path / "archive"))
+    write_file(inbox.csv_folder, "cycle_no=1/50% off.csv", HEADER, csv_line("T1"), "junk")
+    write_file(inbox.csv_folder, "cycle_no=1/header.csv", HEADER)
+    write_file(inbox.document_folder, "cycle_no=1/a.json", document("T2", quantity=0))
+    complete(inbox, 1)
+    with stopped_after_writing(CONSUMED_FILES, "append"):
+        drain_into_raw_layer(warehouse, inbox)
+    write_file(inbox.csv_folder, "cycle_no=2/early.csv", HEADER, csv_line("T3"))
+
+    assert_rows(drain_into_raw_layer(warehouse, inbox), [(0, 0, 2, 0, 1, 1, 10)])
+    assert names_in(inbox.csv_folder) == ["cycle_no=1/header.csv", "cycle_no=2/early.csv"]
+    archived = ["csv/cycle_no=1/50% off.csv", "document/cycle_no=1/a.json"]
+    assert names_in(inbox.archive_folder) == archived

@@ -10,7 +10,7 @@ from tests.samples import HEADER, csv_line, document, frame_of, utc, write_file
 from tillhouse import Inbox
 from tillhouse.plans.ingest import UNREADABLE_RECORDS, read_sales
 from tillhouse.quality.inputs import unreadable_by_problem
-from tillhouse.sources.documents import parse_documents
+from tillhouse.sources.documents import ENVELOPE_FOLDER, parse_documents, read_collection
 from tillhouse.sources.records import MALFORMED
 
 # A field, the JSON text of its value, and what that reads as.
@@ -82,6 +82,7 @@ def test_only_top_level_fields_of_the_exact_name_bind(spark):
         {
             "purchase_hour": 1,
             "City": "Paris",
+            "note": "cut in the middle of a pair \ud83d",
             "extra": {"city": "Rome", "quantity": [5]},
             "purchase_date": "2025-01-01",
             "transaction_id": "T1",
@@ -105,9 +106,13 @@ def test_a_collection_may_hold_exported_documents_and_envelopes(warehouse, inbox
     write_file(
         inbox.document_folder,
         "export.jsonl",
-        document("T1", _id="plain"),
+        document("T1", _id="plain", doc_json="an extra field", doc_id="another"),
         document("T2", _id={"$oid": "65a0"}),
         "",
+    )
+    write_file(
+        inbox.document_folder,
+        f"{ENVELOPE_FOLDER}/wrapped.json",
         json.dumps({"doc_id": "wrapped", "doc_json": document("T3")}),
         json.dumps({"doc_id": "cut off", "doc_json": document("T4")[:50]}),
     )
@@ -119,6 +124,9 @@ def test_a_collection_may_hold_exported_documents_and_envelopes(warehouse, inbox
     ]
     set_aside = warehouse.read(UNREADABLE_RECORDS)
     assert rows_of(set_aside, "doc_id", "problem") == [("cut off", MALFORMED)]
+    collection = dict(rows_of(read_collection(warehouse.spark, inbox.document_folder)))
+    assert list(collection) == ["65a0", "cut off", "plain", "wrapped"]
+    assert json.loads(collection["plain"])["transaction_id"] == "T1"
 
 
 def test_deliveries_are_numbered_by_cycle_then_file_and_line_then_document(spark, inbox):

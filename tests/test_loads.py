@@ -9,7 +9,7 @@ from tests.samples import HEADER, csv_line, delivery, document, frame, sale, wri
 from tests.stops import stopped_after_writing
 from tillhouse import build_warehouse
 from tillhouse.plans import raw, star
-from tillhouse.plans.ingest import CONSUMED_FILES
+from tillhouse.plans.ingest import CONSUMED_FILES, UNREADABLE_RECORDS
 from tillhouse.schemas import (
     DELIVERY,
     DELIVERY_ORDER,
@@ -66,6 +66,25 @@ def test_files_are_applied_in_order_and_consumed_only_after_they_are_stored(ware
     assert values_of(warehouse.read(RAW_SALES), "city") == ["came later"]
 
 
+def test_exported_integer_ids_are_applied_in_numeric_order(warehouse, inbox):
+    versions = (document(_id=10, city="later"), document(_id=9, city="earlier", customer_id="C9"))
+    write_file(inbox.document_folder, "a.json", *versions)
+    raw.load_inbox(warehouse, inbox)
+    assert rows_of(warehouse.read(RAW_SALES), "customer_id", "city") == [("C9", "later")]
+
+
+def test_a_converted_file_never_comes_back_to_undo_a_correction(warehouse, inbox):
+    write_file(inbox.csv_folder, "z.csv", HEADER, csv_line(city="old"), "misfit")
+    with stopped_after_writing(UNREADABLE_RECORDS, "append"):
+        raw.load_through_collection(warehouse, inbox)
+    backwards = (",".join(line.split(",")[::-1]) for line in (HEADER, csv_line(city="corrected")))
+    write_file(inbox.csv_folder, "a.csv", *backwards)
+    for _ in range(2):
+        raw.load_through_collection(warehouse, inbox)
+    counted = raw.with_document_counts(warehouse.read(RAW_SALES), inbox.document_folder)
+    assert rows_of(counted, "city", "documents") == [("corrected", 2)]
+
+
 def test_an_id_keeps_its_first_rejection_with_the_time_in_utc(warehouse):
     fill(warehouse, RAW_SALES, sale("good"), sale("bad", quantity=0))
     raw.quarantine(warehouse)

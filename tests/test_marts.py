@@ -7,13 +7,14 @@ from datetime import date, timedelta
 from tests.comparison import assert_rows, rows_of, values_of
 from tests.samples import fact, frame, frame_of, write_parquet
 from tests.stops import stopped_after_writing
-from tillhouse.functions.dates import on_days
+from tillhouse.functions.dates import days_of, on_days
 from tillhouse.plans import marts
 from tillhouse.schemas import (
     CUSTOMER_PROFILE,
     DIM_PRODUCT,
     FACT_SALES,
     MART_TABLES,
+    RAW_SALES,
     SALES_PERFORMANCE,
 )
 
@@ -79,6 +80,22 @@ def test_a_refresh_by_day_touches_only_those_days_and_counts_a_customer_once(war
     ]
 
 
+def test_rows_of_pending_sales_that_never_became_facts_go_with_the_next_refresh(warehouse):
+    spark = warehouse.spark
+    warehouse.table(DIM_PRODUCT).append(products_of(spark, P1="Toys", P2=None))
+    warehouse.table(FACT_SALES).append(facts_of(spark, fact()))
+    rebuilt = rows_of(marts.refresh_mart(warehouse, SALES_PERFORMANCE))
+    waiting = [fact("T2", product_id="P2"), fact("T3", purchase_date=None)]
+    warehouse.table(RAW_SALES).append(frame(spark, RAW_SALES.schema, waiting))
+    pending = marts.pending_sales(warehouse)
+    marts.refresh_sales_days(warehouse, days_of(pending), pending)
+    assert warehouse.read(SALES_PERFORMANCE).count() == 3
+
+    marts.refresh_stale_days(warehouse)
+    assert rows_of(warehouse.read(SALES_PERFORMANCE)) == rebuilt
+    assert marts.stale_days(warehouse).isEmpty()
+
+
 def test_many_scattered_days_are_selected_exactly_and_reach_the_reader(spark, tmp_path, capsys):
     calendar = [date(2025, 1, 1) + timedelta(days=number) for number in range(200)]
     times = ("00:00:00", "23:59:59.999999")

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, records_of, rows_of, values_of
 from tests.samples import frame_of
-from tillhouse.operators.bloom import probably_matching
+from tillhouse.operators import pairs
 from tillhouse.operators.graph import connected_components, neighbour_counts
 from tillhouse.operators.keyed import absent_from, collapse
 from tillhouse.operators.ordered import SLICE, Ordering, order_statistics
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.ranges import covering_ranges
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.skew import join_dimensions, shared_groups
 from tillhouse.runtime.scratch import materialize
 
 
-def grouped(pairs) -> dict:
+def grouped(items) -> dict:
     groups = defaultdict(list)
-    for key, value in pairs:
+    for key, value in items:
         groups[key].append(value)
     return groups
 
@@ -77,13 +78,16 @@ def test_absent_from(spark, null_is_key, absent):
     assert values_of(absent_from(batch, stored, ["key"], null_is_key=null_is_key), "key") == absent
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(1, 50_000), (200, 1_000), (10**12, 0)])
-def test_a_bloom_filter_keeps_every_match_and_few_others(spark, words, most_others):
-    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
-    batch = rows.where("key IS NULL OR key % 50 = 0")
-    kept, wanted = values_of(probably_matching(rows, batch, ["key"], words), "key"), batch.count()
-    assert set(values_of(batch, "key")) <= set(kept)
-    assert len(set(kept)) == len(kept) <= wanted + most_others
+@pytest.mark.parametrize(
+    ("in_batch", "most_others"),
+    [("id > 190000 OR id % 9000 = 0", 0), ("id % 500 = 0 AND id < 150000", 150_000), ("false", 0)],
+)
+def test_key_ranges_keep_every_match_and_few_others(spark, in_batch, most_others):
+    rows = spark.range(200_000).selectExpr("id", "'T' || lpad(nullif(id, 0), 9, '0') AS key")
+    batch = rows.where(in_batch)
+    wanted = values_of(batch, "id")
+    kept = values_of(rows.where(covering_ranges(batch, "key")), "id")
+    assert set(wanted) <= set(kept) and len(kept) <= len(wanted) + most_others
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
@@ -193,6 +197,16 @@ def test_frequent_pairs_are_exact_whoever_has_huge_baskets(spark, min_owners, hu
     )
 
 
+def test_pairs_that_heavy_owners_cannot_lift_are_never_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(pairs, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    heavy = [(-1 - copy, item % 2, item) for copy in range(2) for item in range(200)]
+    light = [(owner, 0, 2 * owner + step) for owner in range(100) for step in range(2)]
+    purchases = frame_of(spark, "owner int, occasion int, item int", [*heavy, *light, (0, 0, 2)])
+    assert rows_of(frequent_pairs(purchases, 3), "item_a", "item_b", "owners") == [(0, 2, 3)]
+    assert stored[-1].count() == 1
+
+
 def test_a_stratified_sample_has_exact_sizes_and_follows_its_seed(skewed, skewed_frame):
     def draw(rows, seed):
         return records_of(stratified_sample(rows, ["key"], "place", one_in=7, seed=seed))

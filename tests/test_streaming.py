@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
 from tests.comparison import assert_rows, rows_of
+from tests.plans import written_plans
 from tests.samples import HEADER, delivery, fact, frame, utc, write_file, write_parquet
 from tests.stops import stopped_after_writing
 from tillhouse.plans.raw import raw_and_rejected
@@ -21,6 +23,7 @@ from tillhouse.streaming import (
     restatement,
 )
 from tillhouse.streaming.feeds import delivery_stream, fact_stream
+from tillhouse.streaming.jobs import LIVE_JOBS
 
 THURSDAY, FRIDAY = date(2025, 11, 27), date(2025, 11, 28)
 
@@ -64,6 +67,7 @@ def run_with_crashes(warehouse, tmp_path):
 
 def test_a_rejection_is_final(warehouse, run_with_crashes):
     run_with_crashes(cycles.maintain_raw_layer, (RAW_SALES, "delete"))
+    cycles.close_cycles(warehouse, through=3)
     assert rows_of(raw_and_rejected(warehouse), "transaction_id", "city", "rejected_cycle") == [
         ("A", "moved", None),
         ("B", "Austin", 1),
@@ -71,6 +75,14 @@ def test_a_rejection_is_final(warehouse, run_with_crashes):
     ]
 
 
+def test_a_cycle_that_a_trigger_cuts_in_two_is_validated_whole(warehouse, run_with_crashes):
+    repair = delivery(2, "A", source_kind="document")
+    batches = ([delivery(1, "A", quantity=0)], [repair, delivery(3, "B", cycle_no=2)])
+    stop = (cycles.WAITING_DELIVERIES, "replace")
+    run_with_crashes(cycles.maintain_raw_layer, stop, batches=batches)
+    assert rows_of(raw_and_rejected(warehouse), "transaction_id", "rejected_cycle") == [("A", None)]
+
+
 def test_each_transaction_is_accepted_once(warehouse, run_with_crashes):
     warehouse.table(FACT_SALES).append(frame(warehouse.spark, FACT_SALES.schema, [fact("B")]))
     accepted = first_deliveries.ACCEPTED_SALES
@@ -83,7 +95,6 @@ def test_the_live_mart_counts_a_returning_customer_once(warehouse, run_with_cras
     warehouse.table(DIM_PRODUCT).append(frame(warehouse.spark, DIM_PRODUCT.schema, [fact()]))
     run_with_crashes(
         performance.maintain_sales_performance,
-        (performance.COUNTED_VISITS, "append"),
         (performance.SALES_TOTALS, "replace"),
     )
     assert_rows(
@@ -92,10 +103,28 @@ def test_the_live_mart_counts_a_returning_customer_once(warehouse, run_with_cras
     )
 
 
+@pytest.mark.parametrize("name", ["new_transactions", "sales_performance", "discounts"])
+def test_running_jobs_know_a_redelivery_without_reading_their_history(warehouse, tmp_path, name):
+    job, feed = LIVE_JOBS[name], tmp_path / "feed"
+    write_parquet(feed / "1.parquet", DELIVERY, FIRST_BATCH)
+    running = job.start(warehouse, str(feed), "1 second")
+    try:
+        running.processAllAvailable()
+        figures = rows_of(job.figures(warehouse))
+        with written_plans() as plans:
+            write_parquet(tmp_path / "2.parquet", DELIVERY, [delivery(9, "A", 2)])
+            (tmp_path / "2.parquet").rename(feed / "2.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert figures and rows_of(job.figures(warehouse)) == figures
+    scanned = re.findall(r"Location: .*/live/(\w+)", "".join(plans))
+    assert plans and set(scanned) <= {"sales_totals", "discount_totals"}
+
+
 def test_a_correction_moves_a_sale_to_another_row(warehouse, run_with_crashes):
     run_with_crashes(
         restatement.maintain_discount_figures,
-        (restatement.DISCOUNT_ENTRIES, "append"),
         (restatement.DISCOUNT_TOTALS, "replace"),
     )
     assert_rows(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
+from tests.plans import plan_of
 from tests.samples import frame, frame_of, sale, write_parquet
 from tillhouse.schemas import DIM_PRODUCT, INT, TEXT, WAREHOUSE_TABLES, TableSpec, schema
 from tillhouse.storage import table as storage
@@ -109,13 +110,25 @@ def test_adopted_files_are_read_in_place_and_never_changed(table, stock, tmp_pat
     assert source.read_bytes() == content
 
 
-def test_many_changes_are_compacted(table, stock, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_SMALL_LOADS", 2)
+def test_many_changes_are_bundled_without_rewriting_older_rows(table, stock, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_SMALL_LOADS", 3)
+    oldest_files = table.replace(stock(("old", 0), ("gone", 0))).inputFiles()
+    table.delete(stock(("gone", 0)))
     for units in range(3):
         table.upsert(stock(("a", units), (f"new{units}", units)), f"batch.{units}")
-    assert len(table.obsolete_folders()) == 2
+    assert len(table.obsolete_folders()) == 3
+    assert set(oldest_files) <= set(table.read().inputFiles())
     assert table.last_label(ignoring="batch.2") == "batch.1"
-    assert_rows(table.read(), [("a", 2), ("new0", 0), ("new1", 1), ("new2", 2)])
+    expected = [("old", 0), ("a", 2), ("new0", 0), ("new1", 1), ("new2", 2)]
+    assert_rows(table.read(), expected)
+    table.compact()
+    assert_rows(table.read(), expected)
+
+
+def test_the_keys_of_a_batch_reach_the_reader_of_a_large_table(table, stock, monkeypatch):
+    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", 0)
+    table.append(stock(("a", 1), ("b", 1)))
+    assert "GreaterThanOrEqual(item,b)" in plan_of(table.candidates(stock(("b", 0))))
 
 
 def test_many_appends_are_bundled_without_rewriting_older_rows(table, stock, monkeypatch):

@@ -25,7 +25,12 @@ from tillhouse.sources.csv_files import RECORDS_PER_FILE, export_chunks
 from tillhouse.sources.database import Database
 from tillhouse.sources.inbox import Inbox
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.cycles import CYCLE_INTERVAL, load_incrementally
+from tillhouse.streaming.cycles import (
+    CYCLE_INTERVAL,
+    close_cycles,
+    drain_into_raw_layer,
+    load_incrementally,
+)
 from tillhouse.streaming.jobs import LIVE_JOBS
 
 PASSWORD_VARIABLE = "TILLHOUSE_DATABASE_PASSWORD"
@@ -73,6 +78,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
         added = command(name, job)
         added.add_argument("--csv", metavar="FOLDER", help="drop folder of CSV files")
         added.add_argument("--documents", metavar="FOLDER", help="drop folder of JSON Lines files")
+        added.add_argument("--archive", metavar="FOLDER", help="move loaded files there")
+        added.add_argument("--escaped-names", action="store_true", help="decode %%XX in file names")
         return added
 
     command("create", _create)
@@ -86,6 +93,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     live = command("live", _live)
     live.add_argument("name", choices=LIVE_JOBS)
     live.add_argument("feed", help="folder in which Parquet files of deliveries or facts arrive")
+    live.add_argument("--close", type=int, metavar="CYCLE", help="raw_layer: last complete cycle")
+    loading_command("drain", _drain)
     for stream in (watch, live):
         stream.add_argument("--every", default=CYCLE_INTERVAL, help="default: %(default)s")
         stream.add_argument("--once", action="store_true", help="take what is waiting, then stop")
@@ -120,9 +129,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
 
 def _inbox(warehouse: Warehouse, options: Namespace) -> Inbox:
     """The folders that were named, or else the warehouse's own two drop folders."""
-    if options.csv or options.documents:
-        return Inbox(options.csv, options.documents)
-    return Inbox(warehouse.csv_folder, warehouse.document_folder)
+    named = (options.csv, options.documents)
+    folders = named if any(named) else (warehouse.csv_folder, warehouse.document_folder)
+    return Inbox(*folders, options.archive, options.escaped_names)
 
 
 def _create(warehouse: Warehouse, _: Namespace) -> None:
@@ -162,10 +171,17 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     load_incrementally(warehouse, _inbox(warehouse, options), every).awaitTermination()
 
 
+def _drain(warehouse: Warehouse, options: Namespace) -> None:
+    """Take the cycles that all sources have delivered into the raw layer, and report on it."""
+    drain_into_raw_layer(warehouse, _inbox(warehouse, options)).show()
+
+
 def _live(warehouse: Warehouse, options: Namespace) -> None:
     """Keep live figures current from a feed, and show them when it stops."""
     job = LIVE_JOBS[options.name]
     job.start(warehouse, options.feed, None if options.once else options.every).awaitTermination()
+    if options.close is not None:
+        close_cycles(warehouse, options.close)
     job.figures(warehouse).show(truncate=False)
 
 
@@ -192,7 +208,7 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _convert(warehouse: Warehouse, options: Namespace) -> None:
-    """Append the records of CSV files to a collection of JSON documents."""
+    """Append the records of new CSV files to a collection of JSON documents."""
     convert_csv_to_documents(warehouse, options.csv, options.documents or warehouse.document_folder)
 
 

@@ -38,11 +38,13 @@ def collapse(
     *,
     first: Sequence[str] = (),
     last: Sequence[str] = (),
+    **aggregates: Column,
 ) -> DataFrame:
     """One row per key, with the ``first`` columns of its first row and ``last`` of its last.
 
     Each set of columns comes from a single row, nulls included. Rows of a key that tie in
-    ``order``, a list of SQL expressions, must be copies of each other.
+    ``order``, a list of SQL expressions, must be copies of each other. Further ``aggregates``
+    are computed in the same pass.
     """
     position = f"struct({', '.join(order)})"
     picks = {end: columns for end, columns in (("min", first), ("max", last)) if columns}
@@ -50,9 +52,10 @@ def collapse(
         *(
             F.expr(f"{end}_by(struct({', '.join(columns)}), {position}) AS _{end}")
             for end, columns in picks.items()
-        )
+        ),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return picked.select(*key, *(f"_{end}.*" for end in picks))
+    return picked.select(*key, *(f"_{end}.*" for end in picks), *aggregates)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,3 +72,11 @@ def absent_from(
     """The ``rows`` whose key no row of ``known`` has."""
     is_same = same_key("new", "known", key, null_is_key=null_is_key)
     return rows.alias("new").join(known.alias("known"), is_same, "left_anti")
+
+
+def present_in(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], *, null_is_key: bool = False
+) -> DataFrame:
+    """The ``rows`` whose key some row of ``known`` has."""
+    is_same = same_key("new", "known", key, null_is_key=null_is_key)
+    return rows.alias("new").join(known.alias("known"), is_same, "left_semi")

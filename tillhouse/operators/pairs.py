@@ -22,6 +22,8 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
 
     The ``min_owners - 1`` owners with the largest baskets can't make a pair frequent by
     themselves. So their pairs are never formed; they are only asked about the pairs of others.
+    Each item carries a few bits for the occasions on which they had it, so that a pair that they
+    cannot lift to ``min_owners`` is dropped before it is stored.
     """
     items = materialize(rows.select(*_BASKET, "item").distinct())
     large_baskets = materialize(items.groupBy(_BASKET).count().where(F.col("count") > tile_items))
@@ -29,23 +31,28 @@ def frequent_pairs(rows: DataFrame, min_owners: int, tile_items: int = TILE_ITEM
     is_listed = ~F.col("owner").isin(heavy_owners)
     frequent_items = materialize(_frequent_items(items, min_owners, heavy_owners))
 
-    sized = items.where(is_listed).join(large_baskets, _BASKET, "left")
+    listed = join_dimensions(items.where(is_listed), "inner", item=frequent_items)
+    numbers = range(len(heavy_owners))
+    marked = listed.select(*_BASKET, F.struct("item", *map(_occasion_bits, numbers)).alias("item"))
+    sized = marked.join(large_baskets, _BASKET, "left")
     pairs = _pairs_of_small_baskets(sized.where("count IS NULL"))
     if not large_baskets.where(is_listed).isEmpty():
-        # Spark would do a semi-join first, and so shuffle the small baskets by item as well.
-        in_large = sized.where("count IS NOT NULL").join(frequent_items.select("item"), "item")
-        pairs = pairs.union(_pairs_of_large_baskets(in_large, tile_items))
+        pairs = pairs.union(_pairs_of_large_baskets(sized.where("count IS NOT NULL"), tile_items))
 
+    may_have_both = (F.expr(f"IF(item_a.bits{no} & item_b.bits{no} <> 0, 1, 0)") for no in numbers)
     counted = materialize(
-        pairs.groupBy("item_a", "item_b")
-        .agg(F.count_distinct("owner").alias("listed"))
-        .where(F.col("listed") >= min_owners - len(heavy_owners))
+        pairs.groupBy(F.col("item_a.item").alias("item_a"), F.col("item_b.item").alias("item_b"))
+        .agg(
+            F.count_distinct("owner").alias("listed"),
+            F.max(sum(may_have_both, F.lit(0))).alias("most_unlisted"),
+        )
+        .where(F.col("listed") + F.col("most_unlisted") >= min_owners)
     )
     sides = {
         f"item_{side}": frequent_items.toDF(*(f"{name}_{side}" for name in frequent_items.columns))
         for side in "ab"
     }
-    owners = sum(map(_heavy_owner_had_both, range(len(heavy_owners))), F.col("listed"))
+    owners = sum(map(_heavy_owner_had_both, numbers), F.col("listed"))
     found = join_dimensions(counted, "inner", **sides).select(
         "item_a", "item_b", owners.alias("owners"), "owners_a", "owners_b"
     )
@@ -71,6 +78,12 @@ def _frequent_items(items: DataFrame, min_owners: int, heavy_owners: list) -> Da
     )
 
 
+def _occasion_bits(owner_no: int) -> Column:
+    """One of 64 bits for each occasion of a heavy owner. A common occasion gives a common bit."""
+    with_bit = "(bits, occasion) -> bits | shiftleft(1L, hash(occasion))"
+    return F.expr(f"aggregate(occasions[{owner_no}], 0L, {with_bit}) AS bits{owner_no}")
+
+
 def _heavy_owner_had_both(owner_no: int) -> Column:
     together = F.arrays_overlap(F.col("occasions_a")[owner_no], F.col("occasions_b")[owner_no])
     return F.when(together, 1).otherwise(0)
@@ -102,5 +115,5 @@ def _pairs_between(tiles: DataFrame) -> DataFrame:
     return (
         tiles.select("owner", F.explode("items").alias("item_a"), "partners")
         .select("owner", "item_a", F.explode("partners").alias("item_b"))
-        .where("item_a < item_b")
+        .where("item_a.item < item_b.item")
     )

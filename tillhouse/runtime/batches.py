@@ -3,10 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime.folders import Folder
+
+
+class StreamChain:
+    """Streams that feed each other in order, controlled like a single one."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def awaitTermination(self) -> None:
+        """Wait until any of them ends or fails, and then stop the others."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
+
 
 def run_batches(
     stream: DataFrame,
@@ -44,6 +70,15 @@ def run_batches(
     return query
 
 
+def publish_once(rows: DataFrame, folder: str, label: str, file_format: str = "parquet") -> None:
+    """Let a batch's rows appear whole in ``folder``, for another stream, unless they did before."""
+    target = Folder(rows.sparkSession, f"{folder}/{label}")
+    if not target.exists():
+        unlisted = f"{folder}/_{uuid4().hex}"
+        rows.write.format(file_format).save(unlisted)
+        Folder(rows.sparkSession, unlisted).move_to(target)
+
+
 def stream_of(label: str) -> str:
     """The part of a label that all batches of one stream share."""
     return label.partition(".")[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Folder:
     """A folder on a local disk, HDFS or an object store, opened with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,7 +35,19 @@ class Folder:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        paths = self._paths_of(self._system.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that fit a glob ``pattern`` below the folder."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.absolute())
+        return self._paths_of(self._system.globStatus(self._new_path(f"{literal}/{pattern}")))
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder, or file, to a path that is still free on the same file system."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.absolute()} to {target.absolute()}")
 
     def size(self) -> int:
         """The bytes in all files at or below the path."""
@@ -55,3 +70,12 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _paths_of(self, entries) -> list[str]:
+        """Fetch a listing from the JVM in one piece; entry by entry, a long one takes seconds."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = self.absolute()
+        return [root + below for below in f",{listing[1:-1]}".split(f",{root}")[1:]]

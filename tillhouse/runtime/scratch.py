@@ -48,14 +48,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as a scan.
 
     This cuts the lineage, freezes values that depend on partitioning, and tells the optimizer
     the true size, on which it bases the choice between a broadcast and a shuffle. Dictionaries
-    would hide that size and nearly double the time of the write, so the files have none.
+    would hide that size and nearly double the time of the write, so the files have none. A filter
+    on the ``partition_by`` columns, which move to the end, reads only its own files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

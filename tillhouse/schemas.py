@@ -91,12 +91,24 @@ DELIVERY = schema(
 )
 DELIVERY_ORDER = ("cycle_no", "delivery_id")
 
-RAW_SALES = TableSpec("raw", "raw_sales", SALE, SALE_KEY)
+# The web shop keeps its own records: each day's offers, sold or not, and its sales.
+OFFER = schema(product_id=TEXT, offer_date=DATE, original_price=NUMBER, discount_pct=NUMBER)
+OFFER_SALE = schema(
+    sale_id=BIGINT,
+    customer_id=TEXT,
+    product_id=TEXT,
+    purchase_date=TIMESTAMP,
+    quantity=NUMBER,
+    purchase_amount=NUMBER,
+)
+
+RAW_SALES = TableSpec("raw", "raw_sales", SALE, SALE_KEY, sort_by=SALE_KEY)
 REJECTED_SALES = TableSpec(
     "raw",
     "rejected_sales",
     schema(SALE, rejection_reason=TEXT, rejected_at=TimestampNTZType()),
     SALE_KEY,
+    sort_by=SALE_KEY,
     audit=(StructField("rejected_cycle", INT),),
 )
 DIM_CUSTOMER = TableSpec(

@@ -1,8 +1,9 @@
 """The document collection: JSON Lines files with one loosely typed sale per line.
 
-A line is either the document itself with an ``_id`` field, as document stores export it, or an
-envelope ``{"doc_id": ..., "doc_json": "..."}``, which keeps the id readable even if the document
-is damaged. Ids rise in order of insertion.
+A line is the document itself with an ``_id`` field, as document stores export it. Below a folder
+named ``format=envelope`` it is ``{"doc_id": ..., "doc_json": "..."}`` instead, which keeps the id
+readable even if the document is damaged. Ids rise in order of insertion: as numbers if they are
+exported integers, and otherwise as text.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.schemas import TEXT, schema
+from tillhouse.schemas import SALE, TEXT, schema
 from tillhouse.sources import json_cells
 from tillhouse.sources.lines import scan_lines
 from tillhouse.sources.records import with_sale_columns
 
 DOCUMENT_FILES = "*.{json,jsonl}"
+ENVELOPE_FOLDER = "format=envelope"
 
-_ENVELOPE = schema(doc_id=TEXT, doc_json=TEXT, _id=TEXT)
+_ENVELOPE = schema(doc_id=TEXT, doc_json=TEXT)
 
 # The decoder travels with each job, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(json_cells)
@@ -27,26 +29,39 @@ cloudpickle.register_pickle_by_value(json_cells)
 
 def read_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a collection as ``doc_id`` and ``doc_json``, readable or not."""
-    lines = scan_lines(spark, folder, DOCUMENT_FILES).where("line_text <> ''")
-    return open_envelopes(lines, F.col("line_text")).select("doc_id", "doc_json")
+    line = F.col("line_text")
+    exported_id = F.coalesce(*(F.get_json_object(line, path) for path in ("$._id.$oid", "$._id")))
+    exported = F.struct(exported_id.alias("doc_id"), line.alias("doc_json"))
+    document = F.when(_is_envelope(), F.from_json(line, _ENVELOPE)).otherwise(exported)
+    lines = scan_lines(spark, folder, DOCUMENT_FILES).where(line != "")
+    return lines.select(F.inline(F.array(document)))
 
 
-def open_envelopes(lines: DataFrame, line: Column) -> DataFrame:
-    """Add the ``doc_id`` and ``doc_json`` that ``line`` holds."""
-    exported_id = F.coalesce(F.get_json_object("envelope._id", "$.$oid"), "envelope._id")
+def decode_lines(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the ``doc_id``, its number ``doc_no`` and the ``doc_cells`` that ``line`` holds.
+
+    Each document is parsed once, for its id and its fields together.
+    """
+    text = F.when(_is_envelope(), F.col("envelope.doc_json")).otherwise(line)
+    exported_id = F.when(~_is_envelope(), F.get("decoded", len(SALE)))
     content = {
         "doc_id": F.coalesce("envelope.doc_id", exported_id),
-        "doc_json": F.coalesce("envelope.doc_json", line),
+        "doc_no": F.when(exported_id.rlike(r"^-?\d{1,19}\z"), exported_id).try_cast("bigint"),
+        "doc_cells": F.slice("decoded", 1, len(SALE)),
     }
-    envelopes = lines.withColumn("envelope", F.from_json(line, _ENVELOPE))
-    return envelopes.withColumns(content).drop("envelope")
-
-
-def document_cells(doc_json: str) -> Column:
-    """The 18 sale fields of a document as an array of text; null if it is no JSON object."""
-    return F.arrow_udf(json_cells.document_cells, ArrayType(TEXT))(doc_json)
+    return (
+        lines.withColumn("envelope", F.from_json(F.when(_is_envelope(), line), _ENVELOPE))
+        .withColumn("decoded", F.arrow_udf(json_cells.cells_and_id, ArrayType(TEXT))(text))
+        .withColumns(content)
+        .drop("envelope", "decoded")
+    )
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add the 18 sale columns and ``problem`` to rows of ``doc_json``, from any connector."""
-    return with_sale_columns(documents, document_cells("doc_json"))
+    cells = F.arrow_udf(json_cells.document_cells, ArrayType(TEXT))("doc_json")
+    return with_sale_columns(documents, cells)
+
+
+def _is_envelope() -> Column:
+    return F.col("file_path").contains(f"/{ENVELOPE_FOLDER}/")

@@ -1,12 +1,15 @@
 """The two drop folders, read as one batch or stream of lines and parsed into sale records.
 
 Files must appear whole, by a rename or an object store upload, and keep their content. Files of
-one load cycle may be grouped in a sub-folder ``cycle_no=N``.
+one load cycle may be grouped in a sub-folder ``cycle_no=N``. A source has delivered that cycle once
+the folder holds an empty file named ``COMPLETE``, or once the source has a later cycle's folder.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,35 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import union_all
 from tillhouse.runtime.folders import Folder
 from tillhouse.runtime.scratch import materialize
-from tillhouse.schemas import CSV_SOURCE, CYCLE_SECONDS, DELIVERY, DOCUMENT_SOURCE, TEXT
+from tillhouse.schemas import (
+    BIGINT,
+    CSV_SOURCE,
+    CYCLE_SECONDS,
+    DELIVERY,
+    DOCUMENT_SOURCE,
+    INT,
+    SALE,
+    TEXT,
+    TIMESTAMP,
+    schema,
+)
 from tillhouse.sources.csv_files import CSV_FILES, split_cells
-from tillhouse.sources.documents import DOCUMENT_FILES, document_cells, open_envelopes
-from tillhouse.sources.lines import number_lines, scan_lines
+from tillhouse.sources.documents import DOCUMENT_FILES, decode_lines
+from tillhouse.sources.lines import list_files, number_lines, scan_lines
 from tillhouse.sources.records import with_sale_columns
 
+COMPLETE = "COMPLETE"
+
+PARSED_LINE = schema(
+    schema(source_kind=TEXT, file_path=TEXT, object_key=TEXT, cycle_no=INT, landed_at=TIMESTAMP),
+    schema(line_no=BIGINT, doc_id=TEXT, doc_no=BIGINT, problem=TEXT, line_text=TEXT),
+    SALE,
+)
+
 # Files come before documents, so a document can correct a line of the same load.
 ARRIVAL_ORDER = (
     f"source_kind = '{DOCUMENT_SOURCE}'",
+    "doc_no",
     "doc_id",
     "object_key",
     "cycle_no",
@@ -32,10 +55,16 @@ ARRIVAL_ORDER = (
 
 @dataclass(frozen=True)
 class Inbox:
-    """The folders that a job reads; at least one is needed."""
+    """The folders that a job reads; at least one is needed.
+
+    Loaded files move to ``archive_folder`` if there is one, so that the drop folders stay small.
+    ``escaped_names`` says that the uploader writes file names with percent escapes.
+    """
 
     csv_folder: str | None = None
     document_folder: str | None = None
+    archive_folder: str | None = None
+    escaped_names: bool = False
 
     def __post_init__(self) -> None:
         if not (self.csv_folder or self.document_folder):
@@ -56,12 +85,38 @@ class Inbox:
             for _, folder, _ in self.sources:
                 Folder(spark, folder).create()
         return union_all(
-            scan_lines(spark, folder, pattern, as_stream=as_stream).selectExpr(
-                "*", f"'{kind}' AS source_kind"
-            )
+            # A stream sees the markers too, so that one that comes alone still starts a batch.
+            scan_lines(spark, folder, f"{{{pattern},{COMPLETE}}}", as_stream=as_stream)
+            .where(~_is_marker())
+            .withColumn("source_kind", F.lit(kind))
             for kind, folder, pattern in self.sources
         )
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The files that the folders hold now and that are longer than a byte order mark."""
+        listed = (list_files(spark, folder, pattern) for _, folder, pattern in self.sources)
+        return union_all(listed).where("file_size > 3")
+
+    def holdings(self, spark: SparkSession) -> tuple[Column, Column]:
+        """The number of files of any kind in the CSV folder, and that of documents."""
+        files = documents = spark.range(0)
+        if self.csv_folder:
+            files = list_files(spark, self.csv_folder).where(~_is_marker())
+        if self.document_folder:
+            lines = scan_lines(spark, self.document_folder, DOCUMENT_FILES)
+            documents = lines.where("line_text <> ''")
+        return files.agg(F.count("*")).scalar(), documents.agg(F.count("*")).scalar()
+
+    def delivered_through(self, spark: SparkSession) -> float:
+        """The last cycle that all sources have delivered, or minus infinity."""
+
+        def delivered(folder: Folder) -> float:
+            cycles = (re.fullmatch(r"cycle_no=(-?\d+)", name) for name in folder.names())
+            last, name = max(((int(one[1]), one[0]) for one in cycles if one), default=(-inf, "."))
+            return last if folder.has(f"{name}/{COMPLETE}") else last - 1
+
+        return min(delivered(Folder(spark, folder)) for _, folder, _ in self.sources)
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add ``doc_id``, the 18 sale columns and ``problem`` to scanned lines, row by row.
 
@@ -70,16 +125,16 @@ class Inbox:
         line, is_csv = F.col("line_text"), F.col("source_kind") == CSV_SOURCE
         cells = split_cells("line_text")
         if self.document_folder:
-            lines = open_envelopes(lines, F.when(~is_csv, line))
-            cells = F.when(is_csv, cells).otherwise(document_cells("doc_json"))
+            lines = decode_lines(lines, F.when(~is_csv, line))
+            cells = F.when(is_csv, cells).otherwise(F.col("doc_cells"))
         else:
-            lines = lines.withColumn("doc_id", F.lit(None).cast(TEXT))
-        parsed = with_sale_columns(lines, cells).drop("doc_json")
+            lines = lines.selectExpr("*", "string(NULL) AS doc_id", "bigint(NULL) AS doc_no")
+        parsed = with_sale_columns(lines, cells).drop("doc_cells")
         return parsed.withColumn("line_text", F.when(parsed.problem.isNotNull(), line))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines that the folders hold now, parsed and numbered."""
-        return number_lines(self.parse(self.scan(spark)))
+        return number_lines(self.scan(spark), self.parse, escaped_names=self.escaped_names)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
         """Every readable record as a delivery, with ids that rise in order of arrival.
@@ -107,3 +162,7 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where("problem IS NOT NULL").where(is_record())
+
+
+def _is_marker() -> Column:
+    return F.col("file_path").endswith(f"/{COMPLETE}")

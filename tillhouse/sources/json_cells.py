@@ -30,30 +30,42 @@ def document_cells(texts: pa.Array) -> pa.Array:
 
     An absent or null field gives an empty cell, and a field of the wrong type a null one.
     """
+    return _cells(texts, {})
+
+
+def cells_and_id(texts: pa.Array) -> pa.Array:
+    """The ``document_cells``, followed by the document's ``_id``."""
+    return _cells(texts, {"_id": _exported_id})
+
+
+def _cells(texts: pa.Array, more_readers: dict) -> pa.Array:
     decoder = json.JSONDecoder(
         parse_int=str, parse_float=_DECIMALS.create_decimal, parse_constant=_refuse
     )
-    readers = dict.fromkeys(SALE_COLUMNS, _text)
+    readers = dict.fromkeys(SALE_COLUMNS, _text) | more_readers
     readers |= dict.fromkeys(AMOUNT_FIELDS, _amount) | dict.fromkeys(INTEGER_FIELDS, _integer)
 
     def cells(text: str | None) -> list[str | None] | None:
-        fields = _decoded(decoder, text) if text else None
-        if not isinstance(fields, dict):
+        """None if the text is damaged, or if a field that is read holds half a surrogate pair."""
+        try:
+            fields = decoder.decode(text) if text else None
+            if not isinstance(fields, dict):
+                return None
+            found = [read(fields.get(name)) for name, read in readers.items()]
+            if _SURROGATE_ESCAPE.search(text):
+                "".join(filter(None, found)).encode()
+        except (ValueError, RecursionError):
             return None
-        return [read(fields.get(name)) for name, read in readers.items()]
+        return found
 
     return pa.array(map(cells, texts.to_pylist()), pa.list_(pa.string()))
 
 
-def _decoded(decoder: json.JSONDecoder, text: str) -> object:
-    """The value of a JSON text, or None if the text is damaged or holds half a surrogate pair."""
-    try:
-        value = decoder.decode(text)
-        if _SURROGATE_ESCAPE.search(text):
-            json.dumps(value, ensure_ascii=False, default=str).encode()
-    except (ValueError, RecursionError):
-        return None
-    return value
+def _exported_id(value: object) -> str | None:
+    """A plain id, or one that the export has wrapped, as in ``{"$oid": "65a0"}``."""
+    if isinstance(value, dict) and len(value) == 1:
+        (value,) = value.values()
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
 
 
 def _refuse(constant: str) -> None:

@@ -6,6 +6,8 @@ here without shuffling the text and without reading any file in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,25 +44,45 @@ def scan_lines(
     )
 
 
-def number_lines(scanned: DataFrame, *, skip_files: DataFrame | None = None) -> DataFrame:
-    """Add ``object_key``, ``cycle_no`` and ``line_no`` to rows that derive from ``scan_lines``.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``cycle_no`` of the non-empty files, none being read."""
+    files = spark.read.format("binaryFile").options(**FOLDER_OPTIONS, pathGlobFilter=pattern)
+    name = _name_below(F.lit(Folder(spark, folder).depth()))
+    listed = files.load(folder).select("_metadata.file_path", "_metadata.file_size")
+    return listed.withColumn("cycle_no", _cycle_of(name))
+
+
+def hidden_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files that fit ``pattern`` but that Spark skips, as their names start with _ or ."""
+    root, below, found = Folder(spark, folder), "", []
+    while root.matching(f"{below}*"):
+        found += root.matching(f"{below}[_.]{pattern}")
+        below += "*/"
+    return found
+
+
+def number_lines(
+    scanned: DataFrame,
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    *,
+    escaped_names: bool = False,
+) -> DataFrame:
+    """Add ``object_key``, ``cycle_no`` and ``line_no`` to the result of ``scan_lines``.
 
-    The rows are stored once with their position in the task that read them, so anything computed
-    from a line beforehand is computed only once. A small table with one row per file split then
-    turns positions into line numbers. Files whose ``file_path`` is in ``skip_files`` are dropped.
+    The lines get their position in the task that read them, go through ``parse``, which may add
+    columns and drop whole files, and are stored once. A small table with one row per file split
+    then turns positions into line numbers.
 
     ``object_key`` is the path below the scanned folder, and ``cycle_no`` comes from an optional
-    leading ``cycle_no=N/``. Percent escapes in names are decoded, which lets an uploader deliver
-    names that Spark would not list, such as those that start with an underscore.
+    leading ``cycle_no=N/``. With ``escaped_names``, percent escapes in it are decoded, which lets
+    an uploader deliver names that Spark would not list.
     """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    lines = materialize(parse(scanned.withColumn("position", F.monotonically_increasing_id())))
     splits = lines.groupBy(*_SPLIT, "folder_depth").agg(
         F.max("position").alias("last_position"), F.count("*").alias("lines")
     )
-    if skip_files is not None:
-        splits = splits.join(skip_files, "file_path", "left_anti")
     return (
-        lines.join(materialize(_located(splits)), _SPLIT)
+        lines.join(materialize(_located(splits, escaped_names)), _SPLIT)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop("split_start", "folder_depth", "position", "shift")
     )
@@ -71,19 +93,29 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return number_lines(scan_lines(spark, folder, pattern))
 
 
-def _located(splits: DataFrame) -> DataFrame:
+def _located(splits: DataFrame, escaped_names: bool) -> DataFrame:
     """Each split's file name and cycle, and the ``shift`` from its positions to line numbers."""
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    scanned_folder = F.format_string("^(/[^/]+){%d}/", "folder_depth")
-    name = _unescaped(F.regexp_replace(F.parse_url("file_path", F.lit("PATH")), scanned_folder, ""))
+    name = _name_below(F.col("folder_depth"))
+    object_key = F.regexp_replace(name, _CYCLE_FOLDER, "")
     return splits.select(
         *_SPLIT,
-        _unescaped(F.regexp_replace(name, _CYCLE_FOLDER, "")).alias("object_key"),
-        F.regexp_extract(name, _CYCLE_FOLDER, 1).try_cast("int").alias("cycle_no"),
+        (_unescaped(object_key) if escaped_names else object_key).alias("object_key"),
+        _cycle_of(name).alias("cycle_no"),
         (last_line - F.col("last_position")).alias("shift"),
     )
 
 
+def _name_below(folder_depth: Column) -> Column:
+    """The part of ``file_path``, which is a URL, below the scanned folder."""
+    scanned_folder = F.format_string("^(/[^/]+){%d}/", folder_depth)
+    return _unescaped(F.regexp_replace(F.parse_url("file_path", F.lit("PATH")), scanned_folder, ""))
+
+
+def _cycle_of(name: Column) -> Column:
+    return F.regexp_extract(name, _CYCLE_FOLDER, 1).try_cast("int")
+
+
 def _unescaped(text: Column) -> Column:
     """Decode percent escapes, if they are well-formed. A plus sign stays one."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

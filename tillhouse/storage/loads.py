@@ -3,6 +3,7 @@
     raw/raw_sales/00000001-replace-/     all rows at that time
     raw/raw_sales/00000002-upsert-/      rows that supersede earlier rows with their key
     raw/raw_sales/00000003-delete-/      keys whose earlier rows are gone
+    raw/raw_sales/00000050-changes-2/    such loads from number 2 on, rewritten as large files
     dds/fact_sales/00000002-append-/     more rows
     dds/fact_sales/00000050-bundle-2/    the appends from number 2 on, rewritten as large files
 
@@ -19,7 +20,8 @@ from pyspark.sql import SparkSession
 from tillhouse.runtime.folders import Folder
 
 ADOPT, REPLACE, COMPACT = "adopt", "replace", "compact"
-APPEND, BUNDLE, UPSERT, DELETE = "append", "bundle", "upsert", "delete"
+APPEND, UPSERT, DELETE = "append", "upsert", "delete"
+BUNDLE, CHANGES = "bundle", "changes"
 
 _LOAD_NAME = re.compile(r"(\d{8})-([a-z]+)-([\w.-]*)")
 _DONE = "_SUCCESS"
@@ -40,11 +42,11 @@ class Load:
 
     @property
     def changes_keys(self) -> bool:
-        return self.kind in (UPSERT, DELETE)
+        return self.kind in (UPSERT, DELETE, CHANGES)
 
     def covers(self, earlier: Load) -> bool:
         """Whether readers of this load no longer need the ``earlier`` one."""
-        if self.kind == BUNDLE:
+        if self.kind in (BUNDLE, CHANGES):
             return earlier.number >= int(self.label)
         return self.kind in (ADOPT, REPLACE, COMPACT)
 

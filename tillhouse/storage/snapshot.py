@@ -2,7 +2,8 @@
 
 Besides the warehouse tables, a snapshot may hold captured input: ``csv_lines``,
 ``sale_documents`` and the parsed deliveries in ``landed_sales``. The root of a warehouse also
-serves as a snapshot of its present state, with those three read from its drop folders.
+serves as a snapshot of its present state, with those three read from its drop folders. Either may
+also hold the web shop's ``offers`` and ``offer_sales``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.folders import Folder
 from tillhouse.runtime.scratch import scratch_path
-from tillhouse.schemas import DELIVERY, INT, TABLES_BY_NAME, TEXT, TableSpec, schema
+from tillhouse.schemas import (
+    DELIVERY,
+    INT,
+    OFFER,
+    OFFER_SALE,
+    TABLES_BY_NAME,
+    TEXT,
+    TableSpec,
+    schema,
+)
 from tillhouse.sources.documents import read_collection
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.lines import read_lines
@@ -23,17 +33,22 @@ SNAPSHOT_SCHEMAS = {
     "landed_sales": DELIVERY,
     **{name: spec.schema for name, spec in TABLES_BY_NAME.items()},
 }
+WEB_SHOP_SCHEMAS = {"offers": OFFER, "offer_sales": OFFER_SALE}
 
 
 def has_table(spark: SparkSession, snapshot: str, name: str) -> bool:
     if Folder(spark, snapshot).has(f"{name}.parquet"):
         return True
+    if name in WEB_SHOP_SCHEMAS:
+        return False
     warehouse = Warehouse(spark, snapshot)
     return warehouse.exists() if name in TABLES_BY_NAME else warehouse.has_drop_folders()
 
 
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """A table of a snapshot or a warehouse by name."""
+    if name in WEB_SHOP_SCHEMAS:
+        return spark.read.schema(WEB_SHOP_SCHEMAS[name]).parquet(_table_path(snapshot, name))
     warehouse = Warehouse(spark, snapshot)
     if Folder(spark, snapshot).has(f"{name}.parquet") or not warehouse.exists():
         return spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(_table_path(snapshot, name))

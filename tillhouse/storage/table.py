@@ -8,30 +8,39 @@ with an anti-join. One job at a time may write a table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Collection
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.bloom import probably_matching
-from tillhouse.operators.keyed import absent_from, same_key
+from tillhouse.operators.keyed import absent_from, present_in, same_key
+from tillhouse.operators.ranges import covering_ranges
 from tillhouse.runtime.folders import Folder
-from tillhouse.schemas import INT, TableSpec
-from tillhouse.storage.loads import APPEND, BUNDLE, COMPACT, DELETE, REPLACE, UPSERT, Load, Loads
+from tillhouse.runtime.scratch import materialize
+from tillhouse.schemas import INT, TEXT, TableSpec, schema
+from tillhouse.storage.loads import (
+    APPEND,
+    BUNDLE,
+    CHANGES,
+    COMPACT,
+    DELETE,
+    REPLACE,
+    UPSERT,
+    Load,
+    Loads,
+)
 
 log = logging.getLogger(__name__)
 
-# This many upserts and deletes trigger a compaction, since readers join against their keys.
-# This many appends are bundled, so that ten-minute loads don't pile up as small files.
+# This many writes are bundled, so that ten-minute loads don't pile up as small files.
 MAX_SMALL_LOADS = 48
+# Below this size, scanning a table costs less than working out which parts a batch needs.
+LARGE_TABLE_BYTES = 16 * 2**20
 
-# A table above this size is thinned out by a Bloom filter before it is joined with a batch.
-LARGE_TABLE_BYTES = 4 * 2**20
-_TABLE_BYTES_PER_FILTER_WORD = 512
-
-_LOAD_NO = "_load_no"
+# Every stored row names the write that it came with.
+_ORIGIN = schema(_load_no=INT, _kind=TEXT)
 
 
 class Table:
@@ -55,39 +64,40 @@ class Table:
     def read(self, *, audit: bool = False) -> DataFrame:
         """The current rows, with or without their ``audit`` columns."""
         rows = self._current_rows(self._loads.current(), self._scan)
-        return rows.drop(_LOAD_NO) if audit else rows.selectExpr(*self.spec.columns)
+        return rows.drop(*_ORIGIN.names) if audit else rows.selectExpr(*self.spec.columns)
 
-    def candidates(self, batch: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    def candidates(self, batch: DataFrame) -> DataFrame:
         """The current rows to join ``batch`` with: all that share a key with it, and maybe others.
 
-        A large table loses nearly all the others while it is scanned, so the join shuffles in
-        proportion to the batch rather than to the table.
+        Of a large table, only the files and pages within the batch's ranges of keys are read.
         """
-        key, loads = key or self.spec.key, self._loads.current()
-        size = sum(Folder(self.spark, self._loads.data_of(load)).size() for load in loads)
+        if not self._is_large():
+            return self.read()
+        key, keys = self.spec.key, self._typed(batch, self.spec.key)
+        in_ranges = covering_ranges(keys, key[0])
 
-        def thinned_scan(scanned: list[Load]) -> DataFrame:
-            words = 1 + size // _TABLE_BYTES_PER_FILTER_WORD
-            return probably_matching(self._scan(scanned), self._typed(batch, key), key, words)
+        def scan(loads: list[Load]) -> DataFrame:
+            near = self._scan(loads).where(in_ranges)
+            return present_in(near, keys.distinct(), key, null_is_key=self.spec.null_is_key)
 
-        scan = thinned_scan if size > LARGE_TABLE_BYTES else self._scan
-        return self._current_rows(loads, scan).selectExpr(*self.spec.columns)
+        return self._current_rows(self._loads.current(), scan).selectExpr(*self.spec.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which have distinct keys, whose key the table lacks."""
+        rows = materialize(rows) if self._is_large() else rows
         stored = self.candidates(rows)
         return absent_from(rows, stored, self.spec.key, null_is_key=self.spec.null_is_key)
 
     def stored_columns(self) -> list[str]:
         """The visible columns as they are found in the table's files."""
-        hidden = {_LOAD_NO, *(field.name for field in self.spec.audit)}
+        hidden = {*_ORIGIN.names, *(field.name for field in self.spec.audit)}
         found = self.spark.read.parquet(self._loads.data_of(self._loads.current()[0])).columns
         return [name for name in found if name not in hidden]
 
     def last_label(self, *, ignoring: str) -> str | None:
         """The label of the last load that changed rows, other than those labelled ``ignoring``."""
         for load in reversed(self._loads.attempted()):
-            is_rewrite = load.kind in (COMPACT, BUNDLE)
+            is_rewrite = load.kind in (COMPACT, BUNDLE, CHANGES)
             if not is_rewrite and load.label != ignoring and self._loads.is_finished(load):
                 return load.label
         return None
@@ -116,17 +126,17 @@ class Table:
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows``, which have distinct keys, in place of the stored rows with those keys."""
-        self._compact_if_due()
+        self._bundle_if_due()
         return self._write(UPSERT, rows, label)
 
     def delete(self, keys: DataFrame, label: str = "") -> DataFrame:
         """Remove the rows with the given keys."""
         self.create()
-        self._compact_if_due()
+        self._bundle_if_due()
         return self._write(DELETE, keys, label)
 
     def compact(self) -> None:
-        """Fold all loads into one, which makes reads plain scans of clustered files."""
+        """Fold all loads into one, which makes reads plain scans. No load does this by itself."""
         self._write(COMPACT, self._clustered(self.read(audit=True)), "")
 
     def obsolete_folders(self) -> list[str]:
@@ -139,16 +149,23 @@ class Table:
     ) -> DataFrame:
         """The stored rows whose key no later load has upserted or deleted."""
         rows = scan([load for load in loads if load.kind != DELETE])
-        changes = [load for load in loads[1:] if load.changes_keys]
+        changes = [
+            load for load in loads if load.kind == CHANGES or load.changes_keys and load != loads[0]
+        ]
         if not changes:
             return rows
         is_same = same_key("stored", "changed", self.spec.key, null_is_key=self.spec.null_is_key)
-        is_later = F.expr(f"changed.{_LOAD_NO} > coalesce(stored.{_LOAD_NO}, 0)")
-        changed = scan(changes).alias("changed")
-        return rows.alias("stored").join(changed, is_same & is_later, "left_anti")
+        is_later = F.expr("changed._load_no > coalesce(stored._load_no, 0)")
+        stored = rows.where(f"NOT _kind <=> '{DELETE}'").alias("stored")
+        changed = scan(changes).where(f"NOT _kind <=> '{APPEND}'").alias("changed")
+        return stored.join(changed, is_same & is_later, "left_anti")
+
+    def _is_large(self) -> bool:
+        folders = (Folder(self.spark, self._loads.data_of(load)) for load in self._loads.current())
+        return any(size > LARGE_TABLE_BYTES for size in accumulate(map(Folder.size, folders)))
 
     def _scan(self, loads: list[Load]) -> DataFrame:
-        fields = StructType([*self._fields, StructField(_LOAD_NO, INT)])
+        fields = StructType([*self._fields, *_ORIGIN])
         rows = self.spark.read.schema(fields).parquet(*map(self._loads.data_of, loads))
         return rows if loads else rows.limit(0)
 
@@ -160,32 +177,32 @@ class Table:
 
         load = self._loads.new(kind, label)
         rows = self._typed(rows, required if kind == DELETE else {*required, *rows.columns})
-        if self.spec.sort_by and kind != DELETE:
-            rows = rows.sortWithinPartitions(*self.spec.sort_by)
-        writer = rows.withColumn(_LOAD_NO, F.lit(load.number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._loads.folder_of(load))
-
+        self._store(load, rows.withColumns({"_load_no": F.lit(load.number), "_kind": F.lit(kind)}))
         stored = self._scan([load]).selectExpr(*required)
         if log.isEnabledFor(logging.INFO):
             log.info("%s: %s of %d rows", self.spec.name, kind, stored.count())
         return stored
 
+    def _store(self, load: Load, rows: DataFrame) -> None:
+        if self.spec.sort_by and load.kind != DELETE:
+            rows = rows.sortWithinPartitions(*self.spec.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._loads.folder_of(load))
+
     def _typed(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         """Those of the table's columns that are in ``names``, with the table's types."""
         types = {field.name: field.dataType.simpleString() for field in self._fields}
         casts = (f"CAST({name} AS {types[name]}) AS {name}" for name in types if name in names)
         return rows.selectExpr(*casts)
 
-    def _compact_if_due(self) -> None:
-        if sum(load.changes_keys for load in self._loads.current()) >= MAX_SMALL_LOADS:
-            self.compact()
-
     def _bundle_if_due(self) -> None:
-        """Rewrite only the latest appends, so that the cost doesn't grow with the table."""
-        appends = list(takewhile(lambda load: load.kind == APPEND, self._loads.current()[::-1]))
-        if len(appends) >= MAX_SMALL_LOADS:
-            self._write(BUNDLE, self._clustered(self._scan(appends)), str(appends[-1].number))
+        """Rewrite only the latest writes, so that the cost doesn't grow with the table."""
+        newest_first = self._loads.current()[::-1]
+        small = list(takewhile(lambda load: load.kind in (APPEND, UPSERT, DELETE), newest_first))
+        if len(small) >= MAX_SMALL_LOADS:
+            kind = CHANGES if any(load.changes_keys for load in small) else BUNDLE
+            bundle = self._loads.new(kind, str(small[-1].number))
+            self._store(bundle, self._clustered(self._scan(small)))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Give each file a narrow range of ``sort_by``. The key splits a day with many rows."""

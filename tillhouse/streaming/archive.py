@@ -28,7 +28,8 @@ def archive_input(warehouse: Warehouse, inbox: Inbox, every: str | None = None)
 
     def store(lines: DataFrame, label: str) -> None:
         with scratch_scope(warehouse.spark):
-            warehouse.table(ARCHIVED_RECORDS).append(number_lines(lines).where(is_record()), label)
+            numbered = number_lines(lines, escaped_names=inbox.escaped_names)
+            warehouse.table(ARCHIVED_RECORDS).append(numbered.where(is_record()), label)
 
     lines = inbox.scan(warehouse.spark, as_stream=True)
     return run_batches(lines, store, inbox_progress(warehouse, inbox, "archive"), every=every)

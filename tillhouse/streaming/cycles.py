@@ -1,31 +1,48 @@
 """Load cycles: each one upserts its records, validates, and passes the survivors on.
 
-A rejection is final and facts never change, so results depend on where cycles end. When a batch
-holds several cycles, as after downtime, they are loaded one by one, which gives the same tables
-as loading each on time.
+A rejection is final and facts never change, so results depend on where cycles end. A numbered
+cycle therefore waits until it is complete, however triggers cut it. When several are complete, as
+after downtime, they are loaded one by one, which gives the same tables as loading each on time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import inf
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.ingest import consume, watch_inbox
+from tillhouse.functions.measures import as_double, total
+from tillhouse.plans.ingest import CONSUMED_FILES, consume, inbox_progress, unconsumed, watch_inbox
 from tillhouse.plans.raw import purge, quarantine, upsert
 from tillhouse.plans.star import load_star
 from tillhouse.runtime.batches import run_batches, stream_of
 from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.schemas import DELIVERY_ORDER, RAW_SALES, SALE_KEY
-from tillhouse.sources.inbox import ARRIVAL_ORDER, Inbox
+from tillhouse.schemas import (
+    DELIVERY,
+    DELIVERY_ORDER,
+    RAW_SALES,
+    REJECTED_SALES,
+    SALE_KEY,
+    TableSpec,
+)
+from tillhouse.sources.inbox import ARRIVAL_ORDER, PARSED_LINE, Inbox
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CYCLE_INTERVAL = "10 minutes"
 
+WAITING_LINES = TableSpec("progress", "waiting_lines", PARSED_LINE, ("file_path", "line_no"))
+WAITING_DELIVERIES = TableSpec("intake", "waiting_deliveries", DELIVERY, ("delivery_id",))
+
 
 @dataclass(frozen=True)
 class Cycle:
@@ -35,43 +52,128 @@ class Cycle:
     label: str
 
 
+LoadCycle = Callable[[Cycle, DataFrame], object]
+
+
 def load_incrementally(
     warehouse: Warehouse, inbox: Inbox, every: str | None = None
 ) -> StreamingQuery:
-    """Take each cycle's new files and documents through the raw layer into the star schema."""
+    """Take each complete cycle's files and documents through the raw layer into the star schema."""
 
     def load_cycle(cycle: Cycle, records: DataFrame) -> None:
-        load_star(warehouse, _run_raw_cycle(warehouse, cycle, records, ARRIVAL_ORDER), cycle.number)
+        load_star(warehouse, _run_raw_cycle(warehouse, ARRIVAL_ORDER, cycle, records), cycle.number)
+
+    return _watch_cycles(warehouse, inbox, "cycles", load_cycle, every)
 
-    def take(parsed: DataFrame, label: str) -> None:
-        for cycle, lines in _cycles(parsed, label):
-            consume(warehouse, lines, partial(load_cycle, cycle))
 
-    return watch_inbox(warehouse, inbox, "cycles", take, every)
+def drain_into_raw_layer(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
+    """Take the complete cycles into the raw layer only, and report on the run in one row.
+
+    The row has the records that this run loaded and set aside, what the sources still hold, and
+    the size of the raw and reject tables afterwards.
+    """
+    before = warehouse.read(CONSUMED_FILES)
+    _watch_cycles(warehouse, inbox, "raw_cycles", partial(_run_raw_cycle, warehouse, ARRIVAL_ORDER))
+    taken = warehouse.read(CONSUMED_FILES).join(before, "file_path", "left_anti")
+    files, documents = inbox.holdings(warehouse.spark)
+    raw = warehouse.read(RAW_SALES).agg(F.count("*").alias("raw_rows"), total().alias("amount"))
+    return materialize(
+        raw.select(
+            taken.agg(total("records_loaded")).scalar().alias("records_loaded"),
+            taken.agg(total("records_unreadable")).scalar().alias("records_set_aside"),
+            files.alias("files_waiting"),
+            documents.alias("documents_waiting"),
+            "raw_rows",
+            warehouse.read(REJECTED_SALES).agg(F.count("*")).scalar().alias("rejected_rows"),
+            as_double("amount").alias("raw_amount"),
+        )
+    )
 
 
 def maintain_raw_layer(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert, quarantine and purge cycle by cycle on a stream of parsed deliveries."""
+    """Upsert, quarantine and purge cycle by cycle on a stream of parsed deliveries.
+
+    A cycle is complete when a delivery of a later one arrives, or when ``close_cycles`` says so.
+    """
+    waiting = warehouse.table(WAITING_DELIVERIES)
+    load_cycle = partial(_run_raw_cycle, warehouse, DELIVERY_ORDER)
 
     def store(batch: DataFrame, label: str) -> None:
         with scratch_scope(warehouse.spark):
-            for cycle, records in _cycles(materialize(batch), label):
-                _run_raw_cycle(warehouse, cycle, records, DELIVERY_ORDER)
+            batch = materialize(batch.select(DELIVERY.names))
+            backlog = _Backlog(waiting, waiting.read(), batch)
+            backlog.load_through(max(backlog.numbers, default=0) - 1, load_cycle, label)
 
     return run_batches(deliveries, store, warehouse.progress_folder("raw_layer"), every=every)
 
 
-def _cycles(batch: DataFrame, label: str) -> Iterator[tuple[Cycle, DataFrame]]:
-    """The batch's cycles in ascending order. Rows without a number form a last one."""
-    numbers = [number for (number,) in batch.select("cycle_no").distinct().collect()]
-    for number in sorted(numbers, key=lambda number: (number is None, number)):
-        yield Cycle(number, f"{label}.{number}"), batch.where(F.col("cycle_no").eqNullSafe(number))
+def close_cycles(warehouse: Warehouse, through: int) -> None:
+    """Load the deliveries up to cycle ``through`` that a stopped ``maintain_raw_layer`` holds."""
+    waiting = warehouse.table(WAITING_DELIVERIES)
+    if waiting.exists():
+        label = f"{stream_of(waiting.last_label(ignoring=''))}.{uuid4().hex}"
+        with scratch_scope(warehouse.spark):
+            backlog = _Backlog(waiting, waiting.read(), waiting.read().limit(0))
+            backlog.load_through(through, partial(_run_raw_cycle, warehouse, DELIVERY_ORDER), label)
+
+
+class _Backlog:
+    """The rows ``held`` over from earlier batches in the table ``waiting``, and a new ``batch``."""
+
+    def __init__(self, waiting: Table, held: DataFrame, batch: DataFrame):
+        self._waiting, self._batch = waiting, batch
+        self.rows = held.unionByName(batch)
+        self._cycles = {number for (number,) in self.rows.select("cycle_no").distinct().collect()}
+        self.numbers = sorted(self._cycles - {None})
+
+    def load_through(self, last: float, load_cycle: LoadCycle, label: str) -> None:
+        """Load the cycles up to ``last``, then the rows without a number, and keep the rest."""
+        if self._waiting.last_label(ignoring="") == label:
+            return
+        ready = [*(number for number in self.numbers if number <= last), *self._cycles & {None}]
+        later = [number for number in self.numbers if number > last]
+        if later:
+            log.info("cycles %d to %d wait for the rest of their input", later[0], later[-1])
+        if later and not ready:
+            self._waiting.append(self._batch, label)
+            return
+        # Stored by cycle, a long backlog is read once rather than once for each cycle.
+        rows = materialize(self.rows, "cycle_no") if len(ready) > 1 else self.rows
+        for number in ready:
+            cycle = Cycle(number, f"{label}.{number}")
+            load_cycle(cycle, rows.where(F.col("cycle_no").eqNullSafe(number)))
+        if later or self._waiting.exists():
+            self._waiting.replace(rows.where(F.col("cycle_no").isin(later)), label)
+
+
+def _watch_cycles(
+    warehouse: Warehouse, inbox: Inbox, job: str, load_records: LoadCycle, every: str | None = None
+) -> StreamingQuery:
+    spark = warehouse.spark
+    waiting = Table(spark, f"{inbox_progress(warehouse, inbox, job)}-waiting", WAITING_LINES)
+
+    def load_cycle(cycle: Cycle, lines: DataFrame) -> None:
+        consume(warehouse, lines, partial(load_records, cycle))
+
+    def take(parsed: DataFrame, label: str) -> None:
+        backlog = _Backlog(waiting, unconsumed(warehouse, waiting.read()), parsed)
+        last = inbox.delivered_through(spark)
+        if backlog.numbers and backlog.numbers[0] <= last:
+            # A cycle may have been completed by files that came after this batch was cut.
+            unread = unconsumed(warehouse, inbox.files(spark)).join(
+                backlog.rows.select("file_path").distinct(), "file_path", "left_anti"
+            )
+            (first_unread,) = unread.agg(F.min("cycle_no")).first()
+            last = min(last, inf if first_unread is None else first_unread - 1)
+        backlog.load_through(last, load_cycle, label)
+
+    return watch_inbox(warehouse, inbox, job, take, every)
 
 
 def _run_raw_cycle(
-    warehouse: Warehouse, cycle: Cycle, records: DataFrame, order: Sequence[str]
+    warehouse: Warehouse, order: Sequence[str], cycle: Cycle, records: DataFrame
 ) -> DataFrame:
     """Apply one cycle to the raw layer and return the raw rows that newly passed validation.
 

@@ -1,16 +1,19 @@
 """Streams in which only the first delivery of a transaction counts.
 
-A redelivery may come at any time, so the accepted ids can never be forgotten. They are looked up
-in the table that holds the accepted rows anyway, rather than kept again as streaming state.
+A redelivery may come at any time, so the ids stay in Spark's state store for good. A batch looks up
+only its own ids there, and never reads what earlier batches stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.keyed import absent_from, first_per_key, union_all
+from tillhouse.operators.keyed import collapse
 from tillhouse.runtime.batches import run_batches
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.schemas import (
     BIGINT,
     DELIVERY_ORDER,
@@ -21,19 +24,32 @@ from tillhouse.schemas import (
     TableSpec,
     schema,
 )
-from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.tallies import TALLY, is_new_key, with_tallies
 
 ACCEPTED_SALES = TableSpec(
     "live", "accepted_sales", schema(SALE, delivery_id=BIGINT, cycle_no=INT), SALE_KEY
 )
 
 
-def first_unseen(deliveries: DataFrame, *seen: Table) -> DataFrame:
-    """The first delivery of each transaction that none of the ``seen`` tables has."""
-    firsts = first_per_key(deliveries.dropna(subset=SALE_KEY), SALE_KEY, DELIVERY_ORDER)
-    known = union_all(table.candidates(deliveries).select(*SALE_KEY) for table in seen)
-    return absent_from(firsts, known, SALE_KEY)
+def run_on_first_deliveries(
+    deliveries: DataFrame,
+    store: Callable[[DataFrame, str], object],
+    progress_folder: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``store(rows, label)`` with each batch's first deliveries of new transactions."""
+    order = (f"{TALLY} IS NOT NULL", *DELIVERY_ORDER)
+    columns = [name for name in deliveries.columns if name not in SALE_KEY]
+
+    def store_firsts(batch: DataFrame, label: str) -> None:
+        firsts = collapse(batch, SALE_KEY, order, first=columns, is_new=is_new_key())
+        with scratch_scope(deliveries.sparkSession):
+            # State is saved as a batch is computed, so that must happen even on a replay.
+            store(materialize(firsts.where("is_new").drop("is_new")), label)
+
+    tallied = with_tallies(deliveries.dropna(subset=SALE_KEY), SALE_KEY)
+    return run_batches(tallied, store_firsts, progress_folder, every=every, output_mode="update")
 
 
 def accept_new_transactions(
@@ -42,11 +58,11 @@ def accept_new_transactions(
     """Append each transaction that is not a fact to ``ACCEPTED_SALES``, exactly once."""
     accepted = warehouse.table(ACCEPTED_SALES)
 
-    def store(batch: DataFrame, label: str) -> None:
-        accepted.append(first_unseen(batch, warehouse.table(FACT_SALES), accepted), label)
+    def store(firsts: DataFrame, label: str) -> None:
+        accepted.append(warehouse.table(FACT_SALES).unseen(firsts), label)
 
     progress = warehouse.progress_folder(ACCEPTED_SALES.name)
-    return run_batches(deliveries.select(ACCEPTED_SALES.columns), store, progress, every=every)
+    return run_on_first_deliveries(deliveries[ACCEPTED_SALES.columns], store, progress, every)
 
 
 def accepted_sales(warehouse: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.raw import raw_and_rejected
+from tillhouse.runtime.batches import StreamChain
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.cycles import maintain_raw_layer
 from tillhouse.streaming.feeds import delivery_stream, fact_stream
@@ -21,11 +22,13 @@ from tillhouse.streaming.restatement import discount_figures, maintain_discount_
 
 @dataclass(frozen=True)
 class LiveJob:
-    maintain: Callable[[Warehouse, DataFrame, str | None], StreamingQuery]
+    maintain: Callable[[Warehouse, DataFrame, str | None], StreamingQuery | StreamChain]
     figures: Callable[[Warehouse], DataFrame]
     feed: Callable[[SparkSession, str], DataFrame] = delivery_stream
 
-    def start(self, warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, folder: str, every: str | None = None
+    ) -> StreamingQuery | StreamChain:
         """Run the job on the Parquet files that arrive in ``folder``."""
         return self.maintain(warehouse, self.feed(warehouse.spark, folder), every)
 

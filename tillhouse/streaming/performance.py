@@ -3,18 +3,22 @@
 Distinct customers don't add up across batches, but first visits do: a customer counts when they
 first appear for a day and category. So a batch only adds to the stored figures, and a sale that
 comes months late costs no more than one of today.
+
+Two streams share the work. One keeps the transactions in its state and passes on the new sales with
+their current categories. The other keeps the visits in its state and adds to the figures.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import dated
 from tillhouse.functions.measures import as_double, ratio
 from tillhouse.functions.rules import is_valid
 from tillhouse.operators.skew import join_dimensions
-from tillhouse.runtime.batches import run_batches
+from tillhouse.runtime.batches import StreamChain, publish_once, run_batches
+from tillhouse.runtime.folders import Folder
 from tillhouse.schemas import (
     BIGINT,
     DATE,
@@ -27,17 +31,17 @@ from tillhouse.schemas import (
     TableSpec,
     schema,
 )
+from tillhouse.sources.lines import FOLDER_OPTIONS
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.first_deliveries import first_unseen
+from tillhouse.streaming.first_deliveries import run_on_first_deliveries
+from tillhouse.streaming.tallies import is_new_key, rows_in_batch, with_tallies
 from tillhouse.streaming.totals import add_to_totals
 
 _GROUP = schema(sale_date=DATE, product_category=TEXT)
 _VISIT = schema(_GROUP, customer_id=TEXT)
+_NEW_SALE = schema(_VISIT, purchase_amount=NUMBER)
+_HAND_OVER_INTERVAL = "5 seconds"
 
-COUNTED_SALES = TableSpec(
-    "live", "counted_sales", schema(_VISIT, transaction_id=TEXT, purchase_amount=NUMBER), SALE_KEY
-)
-COUNTED_VISITS = TableSpec("live", "counted_visits", _VISIT, tuple(_VISIT.names), null_is_key=True)
 SALES_TOTALS = TableSpec(
     "live",
     "sales_totals",
@@ -49,24 +53,33 @@ SALES_TOTALS = TableSpec(
 
 def maintain_sales_performance(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
-) -> StreamingQuery:
+) -> StreamChain:
     """Keep ``SALES_TOTALS`` current from each transaction's first valid, complete delivery."""
-    sales, visits, totals = map(warehouse.table, (COUNTED_SALES, COUNTED_VISITS, SALES_TOTALS))
+    spark, totals = warehouse.spark, warehouse.table(SALES_TOTALS)
+    feed = f"{warehouse.root}/live/new_sales"
+    Folder(spark, feed).create()
+
+    def pass_on(sales: DataFrame, label: str) -> None:
+        categorised = join_dimensions(sales, product_id=warehouse.read(DIM_PRODUCT))
+        publish_once(categorised.select(_NEW_SALE.names).to(_NEW_SALE), feed, label)
 
-    def store(batch: DataFrame, label: str) -> None:
-        unseen = first_unseen(batch, sales)
-        categorised = join_dimensions(unseen, product_id=warehouse.read(DIM_PRODUCT))
-        new_sales = sales.append(categorised, label)
-        new_visits = visits.insert_if_absent(new_sales.select(_VISIT.names).distinct(), label)
-        changes = new_sales.selectExpr(
-            *_GROUP.names, "purchase_amount AS amount", "1 AS transactions", "0 AS customers"
-        ).union(new_visits.selectExpr(*_GROUP.names, "0", "0", "1"))
-        add_to_totals(totals, changes, label)
+    def add(sales: DataFrame, label: str) -> None:
+        visits = sales.groupBy(_VISIT.names).agg(
+            F.sum("purchase_amount").alias("amount"),
+            rows_in_batch().alias("transactions"),
+            is_new_key().cast(BIGINT).alias("customers"),
+        )
+        add_to_totals(totals, visits, label)
 
     candidates = dated(deliveries.where(is_valid()).where("customer_id IS NOT NULL")).select(
         *SALE_KEY, *DELIVERY_ORDER, "customer_id", "product_id", "sale_date", "purchase_amount"
     )
-    return run_batches(candidates, store, warehouse.progress_folder(SALES_TOTALS.name), every=every)
+    first = run_on_first_deliveries(candidates, pass_on, warehouse.progress_folder("sales"), every)
+    new_sales = spark.readStream.schema(_NEW_SALE).options(**FOLDER_OPTIONS).parquet(feed)
+    tallied, progress = with_tallies(new_sales, _VISIT.names), warehouse.progress_folder("visits")
+    interval = every and _HAND_OVER_INTERVAL
+    second = run_batches(tallied, add, progress, every=interval, output_mode="update")
+    return StreamChain(first, second)
 
 
 def live_sales_performance(warehouse: Warehouse) -> DataFrame:

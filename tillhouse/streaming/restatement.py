@@ -1,11 +1,13 @@
 """Live discount figures that follow corrections.
 
 As in bookkeeping, nothing is edited: a new version of a sale posts one entry that reverses the
-old values and one with the new values. The figures are the running sums of those entries.
+old values and one with the new values. The figures are the running sums of those entries. Each
+transaction's posted version is kept in Spark's state store, so no batch reads earlier ones.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.measures import as_double, discount_type, whole_units
 from tillhouse.functions.rules import is_valid
-from tillhouse.operators.keyed import last_per_key
 from tillhouse.runtime.batches import run_batches
 from tillhouse.schemas import (
     BIGINT,
@@ -28,23 +29,14 @@ from tillhouse.schemas import (
     schema,
 )
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming import versions
 from tillhouse.streaming.totals import add_to_totals
 
-# The arrival order comes first, so that versions compare by it.
-_VERSION = schema(
-    cycle_no=INT,
-    delivery_id=BIGINT,
-    sale_date=DATE,
-    discount_type=TEXT,
-    quantity=NUMBER,
-    purchase_amount=NUMBER,
-)
-DISCOUNT_ENTRIES = TableSpec(
-    "live",
-    "discount_entries",
-    schema(_VERSION, transaction_id=TEXT, sign=INT),
-    ("delivery_id", "sign"),
-)
+# The state function travels with each job, so the executors don't need this package installed.
+cloudpickle.register_pickle_by_value(versions)
+
+_VERSION = schema(day=INT, discount_type=TEXT, quantity=NUMBER, purchase_amount=NUMBER)
+
 DISCOUNT_TOTALS = TableSpec(
     "live",
     "discount_totals",
@@ -58,25 +50,32 @@ def maintain_discount_figures(
     warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DISCOUNT_TOTALS`` at the sums of each transaction's last valid delivery."""
-    entries, totals = warehouse.table(DISCOUNT_ENTRIES), warehouse.table(DISCOUNT_TOTALS)
+    totals = warehouse.table(DISCOUNT_TOTALS)
 
-    def store(batch: DataFrame, label: str) -> None:
-        new_entries = _new_entries(batch, entries.candidates(batch, SALE_KEY))
-        changes = entries.append(new_entries, label).selectExpr(
-            *DISCOUNT_TOTALS.key,
-            "sign * quantity AS quantity",
-            "sign * purchase_amount AS amount",
+    def store(entries: DataFrame, label: str) -> None:
+        changes = entries.withColumn("version", F.from_json("version", _VERSION)).selectExpr(
+            "date_from_unix_date(version.day) AS sale_date",
+            "version.discount_type",
+            "sign * version.quantity AS quantity",
+            "sign * version.purchase_amount AS amount",
             "sign AS transactions",
         )
         add_to_totals(totals, changes, label)
 
-    versions = (
+    version = F.struct(F.unix_date(utc_day()), discount_type(), "quantity", "purchase_amount")
+    valid = (
         deliveries.where("transaction_id IS NOT NULL")
         .where(is_valid())
-        .withColumns({"sale_date": utc_day(), "discount_type": discount_type()})
-        .select(*SALE_KEY, *_VERSION.fieldNames())
+        .select(*SALE_KEY, *DELIVERY_ORDER, F.to_json(version.cast(_VERSION)).alias("version"))
+    )
+    entries = (
+        valid.mapInArrow(versions.newest_in_batches, valid.schema)
+        .groupBy(*SALE_KEY)
+        .applyInPandasWithState(
+            versions.post_newest, versions.ENTRY, versions.STATE, "append", "NoTimeout"
+        )
     )
-    return run_batches(versions, store, warehouse.progress_folder(totals.spec.name), every=every)
+    return run_batches(entries, store, warehouse.progress_folder("discount_versions"), every=every)
 
 
 def discount_figures(warehouse: Warehouse) -> DataFrame:
@@ -91,20 +90,3 @@ def discount_figures(warehouse: Warehouse) -> DataFrame:
             F.col("transactions").alias("transaction_count"),
         )
     )
-
-
-def _new_entries(versions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries that bring each transaction from its posted version to a newer one."""
-
-    def latest(rows: DataFrame, name: str) -> DataFrame:
-        version = F.struct(*_VERSION.fieldNames()).alias(name)
-        return last_per_key(rows, SALE_KEY, DELIVERY_ORDER).select(*SALE_KEY, version)
-
-    return (
-        latest(versions, "newer")
-        .join(latest(entries.where("sign = 1").drop("sign"), "older"), list(SALE_KEY), "left")
-        .where("older IS NULL OR newer > older")
-        .selectExpr(*SALE_KEY, "stack(2, 1, newer, -1, older) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .select(*SALE_KEY, "sign", "version.*")
-    )

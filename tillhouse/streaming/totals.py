@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.storage.table import Table
 
 
@@ -12,8 +13,10 @@ def add_to_totals(totals: Table, changes: DataFrame, label: str) -> None:
     """Add ``changes``, which have the table's columns, to the stored figures of their key.
 
     The table is replaced under the batch's ``label``, so a replayed batch is not added twice.
+    Its changes are computed all the same, because that is when Spark saves a stream's state.
     """
     spec = totals.spec
-    sums = (F.sum(name).alias(name) for name in spec.columns if name not in spec.key)
-    both = totals.read().unionByName(changes.select(spec.columns))
-    totals.replace(both.groupBy(*spec.key).agg(*sums), label)
+    sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.key]
+    with scratch_scope(totals.spark):
+        both = totals.read().unionByName(materialize(changes.groupBy(*spec.key).agg(*sums)))
+        totals.replace(both.groupBy(*spec.key).agg(*sums), label)
