@@ -12,8 +12,8 @@ from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.models.response import discount_response
 from tillhouse.models.segments import classify_segments
-from tillhouse.models.uplift import causal_uplift
-from tillhouse.storage.snapshot import read_table, read_tables
+from tillhouse.models.uplift import causal_uplift, offer_uplift
+from tillhouse.storage.snapshot import has_table, read_table, read_tables
 
 REPEAT_PURCHASE_CUT = date(2025, 10, 1)
 CAMPAIGN_MONTH = date(2025, 11, 1)
@@ -57,5 +57,10 @@ def discount_response_model(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def causal_discount_uplift(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The transactions and revenue that discounts caused, allowing for their circumstances."""
-    return causal_uplift(*read_tables(spark, snapshot, "fact_sales", "dim_product", "dim_customer"))
+    """The transactions and revenue that discounts caused in the stores and in any web shop."""
+    facts, *members = read_tables(spark, snapshot, "fact_sales", "dim_product", "dim_customer")
+    stores = causal_uplift(facts, *members).selectExpr("'stores' AS channel", "*")
+    if not has_table(spark, snapshot, "offers"):
+        return stores
+    web_shop = offer_uplift(*read_tables(spark, snapshot, "offers", "offer_sales"), *members)
+    return stores.union(web_shop.selectExpr("'web_shop'", "*"))

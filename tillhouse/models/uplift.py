@@ -3,71 +3,109 @@
 Two effects are estimated from comparisons within a product, with standard errors clustered by
 product:
 
-* Frequency: whether a product sells more often than its category's season explains in the weeks in
-  which it is discounted more than usual for that week, campaign state and mix of segments.
+* Frequency: how much more often a product sells under a discount than its category's season and
+  the campaign explain (``models.frequency``).
 * Size: how a discounted sale differs from full-price sales of the same product, month, campaign
   state and segment.
 
-The facts hold purchases, not offers, so a week's discounts are inferred from its sales. For
-products with few sales a week this pulls the frequency effect toward zero. Causes that the tables
+The first needs to know what was on offer when nothing sold. The web shop records that. The stores
+don't, so there it is estimated only where it can be, and is null otherwise. Causes that the tables
 don't record, such as advertising that comes with a discount, count as the discount's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import dated
+from tillhouse.functions.dates import campaign_day, dated
 from tillhouse.functions.measures import as_double, is_campaign_sale, is_discounted, ratio, total
-from tillhouse.operators.keyed import left_join_null_safe
+from tillhouse.models.frequency import CIRCUMSTANCES, terms_from_offers, terms_from_sales
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
-_MARKET = ["product_category", "week"]
-_CIRCUMSTANCES = ["is_campaign", "customer_segment"]
+# A standard error from fewer products than this would itself be mostly chance.
+MIN_PRODUCTS = 10
 
 
 def causal_uplift(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Both effects per category and overall, each with its standard error.
+    """Both effects per category and overall from sales alone, each with its standard error.
 
-    ``extra_revenue`` is the revenue of the ``extra_transactions`` plus the change on the sales that
-    would have happened anyway. ``matched_share`` of the discounted sales have a full-price
+    ``extra_transactions`` are those among the ``covered_share`` of the discounted sales; if that is
+    0, they cannot be identified and are null. ``extra_revenue`` is their revenue plus the change
+    on the other discounted sales. ``matched_share`` of the discounted sales have a full-price
     counterpart, and ``naive_revenue_gap`` is the difference per sale without any adjustment.
     """
     cells = materialize(_cells(facts, products, customers))
+    return _effects(terms_from_sales(cells), cells)
+
+
+def offer_uplift(
+    offers: DataFrame, sales: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The columns of ``causal_uplift`` for a shop that records its daily ``offers``.
+
+    Offers without a recorded discount are left out, and so are sales without such an offer.
+    """
+    offer = F.struct("product_id", "sale_date").alias("offer")
+    known = offers.where("discount_pct IS NOT NULL").withColumnRenamed("offer_date", "sale_date")
+    on_campaign_day = (F.col("sale_date") == campaign_day(F.col("sale_date"))).cast("int")
+    facts = materialize(
+        join_dimensions(
+            dated(sales).select("*", offer, on_campaign_day.alias("is_black_friday")),
+            "inner",
+            offer=known.select(offer, "discount_pct"),
+        ).drop("offer")
+    )
+    sold = facts.groupBy("product_id", "sale_date").agg(F.count("*").alias("sold"))
+    days = (
+        join_dimensions(known, product_id=products)
+        .join(sold, ["product_id", "sale_date"], "left")
+        .withColumn("is_on", is_discounted())
+        .select("product_id", "product_category", "sale_date", "is_on", "sold")
+        .fillna({"sold": 0})
+    )
+    return _effects(terms_from_offers(days), materialize(_cells(facts, products, customers)))
+
+
+def _effects(frequency_terms: DataFrame, cells: DataFrame) -> DataFrame:
+    is_identified = (F.sum("frequency_weight") > F.sum("noise")) & (
+        F.count_if(F.col("frequency_weight") > 0) >= MIN_PRODUCTS
+    )
     groups = (
-        _frequency_terms(cells)
-        .join(_size_terms(cells), "product_id")
+        frequency_terms.join(_size_terms(cells), "product_id")
         .rollup("product_category")
         .agg(
             F.when(F.grouping("product_category") == 1, "all").otherwise("category").alias("scope"),
-            *_sums("on_sales", "off_sales", "on_amount", "off_amount", "exposure", "matched"),
-            _estimate("frequency_gain", "frequency_weight").alias("frequency"),
+            *_sums("on_sales", "off_sales", "on_amount", "off_amount", "matched"),
+            *_sums("exposure", "covered"),
+            F.when(is_identified, _estimate("frequency_gain", "frequency_weight")).alias("lift"),
             _estimate("units_gain", "matched").alias("units"),
             _estimate("amount_gain", "matched").alias("amount"),
         )
     )
     discounted, full_price = groups.on_sales, groups.off_sales
-    extra, extra_error = (groups.frequency[part] * groups.exposure for part in ("effect", "error"))
-    caused = F.coalesce(extra, F.lit(0))
-    anyway = discounted - caused
+    extra, extra_error = (groups.lift[part] * groups.exposure for part in ("effect", "error"))
+    covered = F.when(extra.isNotNull(), F.least("covered", discounted)).otherwise(0)
+    anyway = discounted - extra
     mean_sale, change = ratio("on_amount", discounted), groups.amount
-    error_of_caused = F.coalesce(extra_error, F.lit(0)) * (mean_sale - change.effect)
+    error_of_extra = extra_error * (mean_sale - change.effect)
     return groups.select(
         "scope",
         "product_category",
         (discounted + full_price).alias("transactions"),
         discounted.alias("discounted_transactions"),
+        ratio(covered, discounted).alias("covered_share"),
         ratio("matched", discounted).alias("matched_share"),
         extra.alias("extra_transactions"),
         extra_error.alias("extra_transactions_error"),
         groups.units.effect.alias("units_per_sale_effect"),
         groups.units.error.alias("units_per_sale_error"),
         change.effect.alias("revenue_per_sale_effect"),
+        change.error.alias("revenue_per_sale_error"),
         (mean_sale - ratio("off_amount", full_price)).alias("naive_revenue_gap"),
-        (caused * mean_sale + anyway * change.effect).alias("extra_revenue"),
-        F.hypot(error_of_caused, anyway * change.error).alias("extra_revenue_error"),
+        (extra * mean_sale + anyway * change.effect).alias("extra_revenue"),
+        F.hypot(error_of_extra, anyway * change.error).alias("extra_revenue_error"),
     )
 
 
@@ -84,60 +122,12 @@ def _cells(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataF
     return (
         join_dimensions(sales, customer_id=customers)
         .withColumns({"week": F.trunc("sale_date", "week"), "is_campaign": is_campaign_sale()})
-        .groupBy("product_id", "week", *_CIRCUMSTANCES)
+        .groupBy("product_id", "week", *CIRCUMSTANCES)
         .agg(F.count("*").alias("sales"), *sums)
         .join(products, "product_id", "left")
     )
 
 
-def _frequency_terms(cells: DataFrame) -> DataFrame:
-    """Per product, the sums of a weighted regression of its weekly demand on its discounting.
-
-    Demand is the week's sales over the ``expected`` ones, which follow the category's season. The
-    regressor is the week's ``excess`` of discounts, centred within the product. ``exposure`` turns
-    the slope into a number of transactions.
-    """
-    own_weeks = Window.partitionBy("product_id")
-    season, excess = F.col("season"), F.col("excess")
-    all_seasons = F.sum(season).over(own_weeks)
-    weeks = _product_weeks(cells).withColumns(
-        {
-            "expected": season / all_seasons * F.sum("sold").over(own_weeks),
-            # What is left of a constant share is rounding noise, which must not pass for variation.
-            "centred": F.round(excess - F.sum(excess * season).over(own_weeks) / all_seasons, 12),
-        }
-    )
-    return weeks.groupBy("product_id", "product_category").agg(
-        F.sum(weeks.centred * weeks.sold).alias("frequency_gain"),
-        F.sum(weeks.centred * weeks.centred * weeks.expected).alias("frequency_weight"),
-        F.sum(weeks.share * weeks.expected).alias("exposure"),
-    )
-
-
-def _product_weeks(cells: DataFrame) -> DataFrame:
-    """A product's ``share`` of discounted sales in each week, and its ``excess`` over the usual."""
-    norms = (
-        cells.groupBy(*_MARKET, *_CIRCUMSTANCES)
-        .agg(*_sums("sales", "on_sales"))
-        .select(
-            *_MARKET,
-            *_CIRCUMSTANCES,
-            ratio("on_sales", "sales").alias("usual_share"),
-            F.sum("sales").over(Window.partitionBy(_MARKET)).alias("season"),
-        )
-    )
-    sold, usual = F.sum("sales"), F.sum(F.col("usual_share") * F.col("sales"))
-    return (
-        left_join_null_safe(cells, materialize(norms), _MARKET + _CIRCUMSTANCES)
-        .groupBy("product_id", *_MARKET, "season")
-        .agg(
-            sold.alias("sold"),
-            (F.sum("on_sales") / sold).alias("share"),
-            ((F.sum("on_sales") - usual) / sold).alias("excess"),
-        )
-    )
-
-
 def _size_terms(cells: DataFrame) -> DataFrame:
     """Per product, its totals and what matched discounted sales gained over their counterparts."""
 
@@ -148,7 +138,7 @@ def _size_terms(cells: DataFrame) -> DataFrame:
     totals = _sums("on_sales", "off_sales", "on_amount", "off_amount")
     matched = total(F.when(F.col("off_sales") > 0, F.col("on_sales"))).alias("matched")
     return (
-        cells.groupBy("product_id", F.trunc("week", "month"), *_CIRCUMSTANCES)
+        cells.groupBy("product_id", F.trunc("week", "month"), *CIRCUMSTANCES)
         .agg(*totals, *_sums("on_units", "off_units"))
         .groupBy("product_id")
         .agg(*totals, matched, gain("units"), gain("amount"))
