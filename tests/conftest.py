@@ -37,6 +37,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_snapshot() -> str:
     """Generated tables with the structure of real sales: seasons, tastes and a hot customer."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

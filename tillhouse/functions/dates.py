@@ -14,6 +14,7 @@ SECONDS_PER_DAY = 86_400
 
 # Long chains of OR slow down planning; with more ranges than this, near ones are joined.
 _MAX_PUSHED_RANGES = 32
+_PUSHED_YEARS = range(2012, 2042)
 
 
 def utc_day(timestamp: str = "purchase_date") -> Column:
@@ -63,16 +64,33 @@ def on_days(
     The days are also stated as ranges of the timestamp itself. Those reach the Parquet reader,
     which then skips the files and row groups of other days.
     """
-    tests = [
-        f"{timestamp} BETWEEN TIMESTAMP_LTZ '{first} 00:00:00Z'"
-        f" AND TIMESTAMP_LTZ '{last} 23:59:59.999999Z'"
-        for first, last in _covering_ranges(sorted(day for day in days if day is not None))
-    ]
+    known_days = sorted(day for day in days if day is not None)
+    tests = [_between(timestamp, first, last) for first, last in _covering_ranges(known_days)]
     if None in days:
         tests.append(f"{timestamp} IS NULL")
     return rows.where(" OR ".join(tests) or "false").where(is_one_of(utc_day(timestamp), days))
 
 
+def before_campaigns(rows: DataFrame, days: int, timestamp: str = "purchase_date") -> DataFrame:
+    """At least the rows of each campaign day and the ``days`` before it, by a pushed filter.
+
+    Rows far in the past or future are too few to be worth ranges of their own, so all pass.
+    """
+    tests = [
+        _between(timestamp, date(year, 11, 23) - timedelta(days), date(year, 11, 29))
+        for year in _PUSHED_YEARS
+    ]
+    years = _between(timestamp, date(_PUSHED_YEARS[0], 1, 1), date(_PUSHED_YEARS[-1], 12, 31))
+    return rows.where(" OR ".join([*tests, f"NOT {years}"]))
+
+
+def _between(timestamp: str, first: date, last: date) -> str:
+    return (
+        f"{timestamp} BETWEEN TIMESTAMP_LTZ '{first} 00:00:00Z'"
+        f" AND TIMESTAMP_LTZ '{last} 23:59:59.999999Z'"
+    )
+
+
 def _covering_ranges(days: list[date]) -> list[tuple[date, date]]:
     """Ranges that cover the sorted ``days`` and leave out the widest gaps between them."""
     if not days:

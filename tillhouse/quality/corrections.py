@@ -43,13 +43,16 @@ def restated_months(facts: DataFrame, raw: DataFrame) -> DataFrame:
     row's month. Undated sales form a month of their own.
     """
     entry = F.struct(utc_month().alias("sale_month"), F.col("purchase_amount").alias("amount"))
-    loaded = facts.select(*_KEY, entry.alias("old"))
-    corrections = (
-        loaded.join(raw.where(is_valid()).select(*_KEY, entry.alias("new")), _KEY)
-        .where("NOT old <=> new")
-        .selectExpr("stack(2, 'out', old, 'in', new) AS (kind, entry)")
+    entries = (
+        facts.select(*_KEY, entry.alias("old"))
+        .join(raw.where(is_valid()).select(*_KEY, entry.alias("new")), _KEY, "left")
+        .selectExpr(
+            "new IS NOT NULL AND NOT old <=> new AS is_corrected",
+            "stack(3, 'loaded', old, 'out', old, 'in', new) AS (kind, entry)",
+        )
+        .where("kind = 'loaded' OR is_corrected")
+        .select("kind", "entry.*")
     )
-    entries = corrections.union(loaded.select(F.lit("loaded"), "old")).select("kind", "entry.*")
     kind, amount = entries.kind, entries.amount
     return entries.groupBy("sale_month").agg(
         as_double(total(F.when(kind == "loaded", amount))).alias("loaded_revenue"),

@@ -19,12 +19,13 @@ from tillhouse.schemas import CUSTOMER_ATTRIBUTES, DELIVERY_ORDER
 
 def latest_attributes(deliveries: DataFrame) -> DataFrame:
     """Each customer's attributes as last delivered, and the number of delivered ``versions``."""
-    known = deliveries.where("customer_id IS NOT NULL")
-    latest = collapse(
-        known, ["customer_id"], DELIVERY_ORDER, last=("delivery_id", *CUSTOMER_ATTRIBUTES)
+    return collapse(
+        deliveries.where("customer_id IS NOT NULL"),
+        ["customer_id"],
+        DELIVERY_ORDER,
+        last=("delivery_id", *CUSTOMER_ATTRIBUTES),
+        versions=F.count_distinct("delivery_id"),
     )
-    versions = known.groupBy("customer_id").agg(F.count_distinct("delivery_id").alias("versions"))
-    return latest.join(versions, "customer_id")
 
 
 def attribute_history(deliveries: DataFrame) -> DataFrame:

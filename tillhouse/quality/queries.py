@@ -12,8 +12,11 @@ from tillhouse.quality import (
     identities,
     inputs,
     integrity,
+    trail,
 )
-from tillhouse.storage.snapshot import has_table, read_table, read_tables
+from tillhouse.schemas import FACT_SALES, RAW_TABLES
+from tillhouse.storage.snapshot import has_table, read_table, read_tables, trial_warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 
 def csv_file_check(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -32,6 +35,15 @@ def unreadable_input_report(spark: SparkSession, snapshot: str) -> DataFrame:
     return inputs.unreadable_by_problem(*tables)
 
 
+def source_record_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What a load would make of each waiting line and document, and who is credited."""
+    warehouse = Warehouse(spark, snapshot)
+    if not warehouse.exists():
+        warehouse = trial_warehouse(spark, snapshot, *RAW_TABLES, FACT_SALES)
+    sources = read_tables(spark, snapshot, "csv_lines", "sale_documents")
+    return trail.record_trail(warehouse, *sources)
+
+
 def rejection_reasons(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rules that each delivery breaks."""
     return deliveries.rule_violations(read_table(spark, snapshot, "landed_sales"))

@@ -1,4 +1,4 @@
--- Days with less than half or more than twice the median of that weekday's last four weeks.
+-- Days far from the median of that weekday's last four weeks, by ratio and beyond chance.
 WITH calendar AS (
     SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
     FROM ${dated_facts}
@@ -18,4 +18,6 @@ SELECT *,
         WHEN transactions = 0 THEN 'no_sales' ELSE 'drop' END AS finding,
     ${on_campaign_day} AS is_campaign_day
 FROM compared
-WHERE transactions NOT BETWEEN usual_transactions / 2 AND usual_transactions * 2
+WHERE transactions = 0 AND usual_transactions > 0
+    OR abs(transactions - usual_transactions) > 3 * sqrt(usual_transactions)
+    AND greatest(transactions, usual_transactions) > least(transactions, usual_transactions) * 1.4

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import campaign_day, dated
+from tillhouse.functions.dates import before_campaigns, campaign_day, dated
 from tillhouse.functions.measures import (
     NO_DISCOUNT,
     as_double,
@@ -71,7 +71,7 @@ def campaigns_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
         return total(F.when(days_before.between(nearest, farthest), F.col("purchase_amount")))
 
     near_campaigns = (
-        dated(facts)
+        dated(before_campaigns(facts, RUN_UP_DAYS + USUAL_DAYS))
         .withColumn("campaign_date", campaign_day(F.col("sale_date")))
         .where(days_before.between(0, RUN_UP_DAYS + USUAL_DAYS))
     )

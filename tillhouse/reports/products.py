@@ -9,6 +9,7 @@ from tillhouse.functions.measures import as_double, ratio, total
 from tillhouse.operators.keyed import left_join_null_safe
 from tillhouse.operators.ordered import Ordering
 from tillhouse.operators.skew import join_dimensions
+from tillhouse.runtime.scratch import materialize
 
 # A product is in a class while the products before it make up less than this percentage.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -57,7 +58,7 @@ def top_products(facts: DataFrame, products: DataFrame, places: int = 10) -> Dat
     Spark applies the limit in every task before the shuffle, so a huge category costs no more
     than a small one. That is why the category totals come from a join, not from the window.
     """
-    sales = _product_sales(facts).join(products, "product_id", "left")
+    sales = materialize(_product_sales(facts).join(products, "product_id", "left"))
     by_revenue = Window.partitionBy("product_category").orderBy(F.desc("revenue"), "product_id")
     placed = sales.withColumn("place", F.row_number().over(by_revenue))
     best = placed.where(placed.place <= places)

@@ -29,16 +29,17 @@ def daily_trend(facts: DataFrame) -> DataFrame:
 
 def order_values(facts: DataFrame) -> DataFrame:
     """The average order value per month and, as 'ALL', overall. Each priced fact is one order."""
-    months = (
-        facts.where("purchase_amount IS NOT NULL")
-        .groupBy(utc_month().alias("month"))
-        .agg(total().alias("revenue"), F.count("*").alias("transactions"))
+    orders = facts.where("purchase_amount IS NOT NULL").select(
+        utc_month().alias("month"), "purchase_amount"
     )
-    overall = months.agg(F.lit("ALL"), total("revenue"), total("transactions"))
+    # A row that counts for nothing gives even an empty table its overall line.
+    nothing = facts.sparkSession.sql("SELECT NULL, NULL")
+    label = F.expr("IF(grouping(month) = 1, 'ALL', left(string(month), 7)) AS sale_month")
     return (
-        months.where("month IS NOT NULL")
-        .selectExpr("left(string(month), 7) AS sale_month", "revenue", "transactions")
-        .union(overall)
+        orders.union(nothing)
+        .rollup("month")
+        .agg(label, total().alias("revenue"), F.count("purchase_amount").alias("transactions"))
+        .where("sale_month IS NOT NULL")
         .select(
             "sale_month",
             as_double("revenue").alias("revenue"),
