@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,13 @@ from tillhouse.llm.expressions import WORD, let, total
 from tillhouse.llm.languages import LANGUAGES, Language
 from tillhouse.llm.tasks import unused_name
 
+_OTHER_SPACE, _NO_LETTER = r"[\x09-\x0D]", r"[^a-z \p{L}]+"
 _NO_SYMBOL = r"[^#*$%&|<>]+"
 _LOWER_OR_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _UPPER, _DIGIT, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:!?¡¿'\"()\p{Pd}\p{Pi}\p{Pf}"
 _WINDOW = 5
+# Up to so many repeated hashes, looking each window up among them is cheaper than sorting all.
+_FEW_REPEATS = 100
 # Neighbouring characters tend to share a class, so it takes about three to make one fair draw.
 _CHARS_PER_DRAW = 3
 _REPORTED_DISTANCES = ("nearest_language", "char_distance", "word_distance")
@@ -112,9 +116,9 @@ def _counts(text: Column, rules: QualityRules) -> Column:
     """All that the rules need to know of a text."""
     vocabulary = sorted({word for known in rules.languages.values() for word in known.words})
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        _runs(text, _OTHER_SPACE).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0).alias("terms"),
+        _runs(F.lower(text), _NO_LETTER).alias("terms"),
         # This leaves a few percent of ordinary prose, so counting the other classes is cheap.
         F.regexp_replace(text, _LOWER_OR_SPACE, "").alias("unusual"),
     )
@@ -133,12 +137,33 @@ def _counts(text: Column, rules: QualityRules) -> Column:
         return F.struct(
             *(number.cast("long").alias(name) for name, number in numbers.items()),
             _character_classes(text, unusual, word_chars).alias("classes"),
-            F.filter(terms, lambda term: term.isin(*vocabulary)).alias("common"),
+            _tally(F.filter(terms, lambda term: term.isin(*vocabulary))).alias("common"),
         )
 
-    return let(
-        parts, lambda p: let(F.length(F.array_join(p["words"], "")), lambda n: count(p, n))
-    )
+    return let(parts, lambda p: let(F.length(F.concat_ws("", p["words"])), lambda n: count(p, n)))
+
+
+def _runs(text: Column, separators: str) -> Column:
+    """What lies between spaces and ``separators``. Splitting at a space needs no regex engine."""
+    return F.array_remove(F.split(F.regexp_replace(text, separators, " "), " "), "")
+
+
+def _tally(values: Column) -> Column:
+    """A map from each distinct value of an array to its number of occurrences."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def entries(lasts: Column) -> Column:
+            def entry(last: Column, at: Column) -> Column:
+                return F.struct(ordered[last], last - F.coalesce(F.get(lasts, at - 1), F.lit(-1)))
+
+            return F.map_from_entries(F.transform(lasts, entry))
+
+        def if_last(value: Column, at: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at)
+
+        return let(F.array_compact(F.transform(ordered, if_last)), entries)
+
+    return let(F.sort_array(values), of_sorted)
 
 
 def _character_classes(text: Column, unusual: Column, word_chars: Column) -> Column:
@@ -160,12 +185,32 @@ def _character_classes(text: Column, unusual: Column, word_chars: Column) -> Col
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs at least twice.
 
-    Most texts have no two windows with one hash. Only the others sort the windows themselves.
+    Hashes tell which windows may repeat, and only those are compared word for word.
     """
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(_WINDOW)]
+    def window_hashes(of_words: Column) -> Column:
+        def mixed(start: Column) -> Column:
+            later = (F.shiftleft(of_words[start + step], step) for step in range(1, _WINDOW))
+            return reduce(lambda bits, more: bits.bitwiseXOR(more), later, of_words[start])
+
+        return F.transform(starts, mixed)
+
+    def suspects(hashes: Column) -> Column:
+        def among(twice: Column) -> Column:
+            few = F.filter(starts, lambda start: F.array_contains(twice, hashes[start]))
+            none = F.when(F.size(twice) == 0, F.array())
+            return none.when(F.size(twice) <= _FEW_REPEATS, few).otherwise(starts)
+
+        def repeated(ordered: Column) -> Column:
+            twins = F.filter(ordered, lambda one, at: one == F.get(ordered, at + 1))
+            return F.array_distinct(twins)
+
+        return let(let(F.sort_array(hashes), repeated), among)
+
+    def window(start: Column) -> Column:
+        own = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
+        return F.struct(own.alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
@@ -179,15 +224,9 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(ordered, added))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start"))
-    )
-    return (
-        F.when(F.size(words) <= _WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - _WINDOW, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    windows = F.sort_array(F.transform(let(hashes, suspects), window))
+    return F.when(F.size(words) > _WINDOW, let(let(windows, repeated_starts), covered)).otherwise(0)
 
 
 def _nearest_language(counts: Column, rules: QualityRules) -> Column:
@@ -199,9 +238,7 @@ def _comparison(counts: Column, name: str, rules: QualityRules) -> Column:
     characters, words = rules.languages[name]
     n_chars, n_terms, common = counts["n_chars"], counts["n_terms"], counts["common"]
     word_weights = [*words.values(), 100 - sum(words.values())]
-    occurrences = F.transform(
-        F.lit(list(words)), lambda word: F.size(common) - F.size(F.array_remove(common, word))
-    )
+    occurrences = F.transform(F.lit(list(words)), lambda word: F.coalesce(common[word], F.lit(0)))
     histogram = let(occurrences, lambda known: F.concat(known, F.array(n_terms - total(known))))
     distances = F.array(
         F.when(n_terms > 0, let(histogram, lambda h: jensen_shannon_distance(h, word_weights))),
