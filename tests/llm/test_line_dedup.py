@@ -15,7 +15,7 @@ from tillhouse.llm.edit_distance import (
     may_be_within,
     pair_parity,
     segment_keys,
-    shifted_keys,
+    telling_cuts,
     within_edits,
 )
 from tillhouse.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -46,13 +46,17 @@ def test_the_band_decides_like_the_full_distance_and_no_filter_loses_a_pair(spar
         text = "".join(random.choices(random.choice(["ab", "abé🙂"]), k=random.randint(14, 90)))
         pairs.append(sorted((text, mistyped(random, text, random.randint(0, edits + 3))), key=len))
     short, long = F.col("short"), F.col("long")
-    index = segment_keys(short, F.length(short), edits)
-    probes = F.concat(*(keys(long, F.length(long), edits) for keys in (segment_keys, shifted_keys)))
+
+    def finds(cuts):
+        index = F.slice(segment_keys(short, F.length(short), edits, cuts), 1, edits + 1)
+        return F.arrays_overlap(index, segment_keys(long, F.length(long), edits, cuts))
+
+    any_cuts = F.sort_array(F.array(*(F.pmod(F.hash(short, F.lit(n)), 60) for n in range(edits))))
     verdicts = frame_of(spark, "short string, long string", pairs).select(
         F.levenshtein(short, long) <= edits,
         within_edits(short, long, edits).alias("forward"),
         within_edits(long, short, edits).alias("backward"),
-        F.arrays_overlap(index, probes).alias("found"),
+        (finds(None) & finds(any_cuts)).alias("found"),
         may_be_within(pair_parity(short), pair_parity(long), edits).alias("possible"),
     )
     outcomes = set(rows_of(verdicts))
@@ -85,6 +89,14 @@ def test_lines_go_exactly_if_an_earlier_one_is_close(spark, edits, tile_rows):
     assert plans and not any(step in plan for plan in plans for step in forbidden)
 
 
+def test_lines_from_one_template_are_cut_through_what_varies(spark):
+    random = Random(1)
+    codes = ("".join(random.choices("0123456789ABCDEF", k=12)) for _ in range(12))
+    examples = F.lit([f"{LINE}, code {code}, while stocks last" for code in codes])
+    ((cuts,),) = spark.range(1).select(telling_cuts(examples, 2)).collect()
+    assert [cut - len(f"{LINE}, code ") for cut in cuts] == pytest.approx([4, 8], abs=1)
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     long_line = prose(1, 20_000)
     rows = [

@@ -15,30 +15,60 @@ from tillhouse.llm.expressions import let
 
 MAX_EDITS = 30
 
+_NEARBY = 16
 
-def segment_keys(text: Column, length: Column, edits: int) -> Column:
-    """The keys under which a string is indexed: one for each of its ``edits + 1`` segments.
 
-    So many edits leave at least one segment whole (Li, Deng, Wang and Feng, 2011).
+def segment_keys(text: Column, length: Column, edits: int, cuts: Column | None = None) -> Column:
+    """The keys by which a string finds all close ones that are no longer than itself.
+
+    It is indexed under the first ``edits + 1``, one for each of its segments. So many edits leave
+    some segment i whole, with at most i edits before it and ``edits - i`` after it, which bounds
+    how far it can have moved (Li, Deng, Wang and Feng, 2011). Segments are of equal length, unless
+    all strings are given the same ascending ``cuts``.
     """
-    return F.array(*(_key(text, length, segment, 0, edits) for segment in range(edits + 1)))
 
+    def boundary(number: int, whole: Column) -> Column:
+        if cuts is not None and 0 < number <= edits:
+            return F.least(cuts[number - 1], whole).cast("int")
+        return (whole * number / (edits + 1)).cast("int")
 
-def shifted_keys(text: Column, length: Column, edits: int) -> Column:
-    """With its own ``segment_keys``, the keys by which a string finds all close ones no longer.
+    def key(shorter: int, segment: int, shift: int) -> Column:
+        start, end = (boundary(number, length - shorter) for number in (segment, segment + 1))
+        content = text.substr(start + (shift + 1), end - start)
+        return F.xxhash64(length - shorter, F.lit(segment), content)
 
-    Some whole segment i has at most i edits before it and ``edits - i`` after it. Both bound how
-    far it can have moved, given how much shorter the other string is.
-    """
     return F.array(
+        *(key(0, segment, 0) for segment in range(edits + 1)),
         *(
-            _key(text, length - shorter, segment, shift, edits)
+            key(shorter, segment, shift)
             for shorter in range(edits + 1)
             for segment in range(edits + 1)
             for shift in range(-segment, segment + 1)
             if abs(shorter - shift) <= edits - segment and (shorter or shift)
-        )
-    ).cast("array<long>")
+        ),
+    )
+
+
+def telling_cuts(examples: Column, edits: int) -> Column:
+    """Cuts that give each segment an equal part of what varies among the ``examples``.
+
+    A place in the first example weighs as much as there are examples that lack its three
+    characters nearby. Any cuts give the same results; these keep buckets small.
+    """
+    first = examples[0]
+
+    def weighted(place: Column) -> Column:
+        around = first.substr(place, F.lit(3))
+        nearby = (F.greatest(place - _NEARBY, F.lit(1)), F.lit(2 * _NEARBY + 3))
+        lacking = F.filter(examples, lambda example: ~example.substr(*nearby).contains(around))
+        return F.array_repeat(place, F.size(lacking))
+
+    def quantiles(places: Column) -> Column:
+        ranks = ((F.size(places) * cut / (edits + 1)).cast("int") for cut in range(1, edits + 1))
+        return F.array(*(F.coalesce(F.get(places, rank), F.lit(0)) for rank in ranks))
+
+    places = F.flatten(F.transform(F.sequence(F.lit(1), F.length(first)), weighted))
+    return let(places, quantiles).cast("array<int>")
 
 
 def pair_parity(text: Column) -> Column:
@@ -114,11 +144,5 @@ def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
     return F.when(F.abs(surplus) > edits, F.abs(surplus)).otherwise(distance)
 
 
-def _key(text: Column, length: Column, segment: int, shift: int, edits: int) -> Column:
-    """A hash of what ``text`` has ``shift`` places after that segment of a string of ``length``."""
-    start, end = ((length * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), text.substr(start + (shift + 1), end - start))
-
-
 def _bits(value: int) -> Column:
     return F.lit(value).cast("long")

@@ -2,7 +2,8 @@
 
 Only DataFrame functions are used. Copies of a line are merged before anything else, the index and
 its probes hold hashes rather than text, and no step lists pairs of lines: a line stops looking at
-the first earlier line that is close enough.
+the first earlier line that is close enough. Lines from one template, which all share a segment, are
+cut anew where they differ.
 """
 
 from __future__ import annotations
@@ -15,23 +16,26 @@ from tillhouse.llm.edit_distance import (
     may_be_within,
     pair_parity,
     segment_keys,
-    shifted_keys,
+    telling_cuts,
     within_edits,
 )
 from tillhouse.llm.expressions import WORD, let
 from tillhouse.llm.tasks import settled, unused_name
-from tillhouse.operators.skew import estimated_hot_keys, salted_join
+from tillhouse.operators.skew import estimated_hot_keys, join_dimensions, salted_join
 from tillhouse.runtime.scratch import materialize
 
+# So many lines of a crowded bucket show where its lines differ.
+_EXAMPLES = 12
+
 
 def dedup_lines(
     docs: DataFrame, edits: int = 2, min_length: int = 20, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
-    Lines end at ``\\n`` and are ordered by ``doc_id``, null first, and then by position. A line goes
-    if an earlier one equals it, or if both have ``min_length`` characters and are at most ``edits``
-    apart, whether or not the earlier one stays. Lines of white space alone always stay.
+    Lines end at a line feed and are ordered by ``doc_id``, null first, and then by position. A line
+    goes if an earlier one equals it, or if both have ``min_length`` characters and are at most
+    ``edits`` apart, whether or not the earlier one stays. Lines of white space alone always stay.
 
     A null text stays null and has no lines, and long texts and lines are compared whole. Rows
     equal in id and text are one document and get the same result. Different texts under one id,
@@ -83,7 +87,7 @@ def _staying_lines(docs: DataFrame, edits: int, min_length: int, tile_rows: int)
 def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Each distinct line's first ``place`` and, if it is long enough, its ``keys``."""
     line, length = F.col("line"), F.col("length")
-    keys = F.concat(segment_keys(line, length, edits), shifted_keys(line, length, edits))
+    keys = segment_keys(line, length, edits)
     return (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(_lines()).alias("number", "line"))
@@ -138,8 +142,33 @@ def _with_text(suspects: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(suspects: DataFrame, edits: int, tile_rows: int) -> DataFrame:
+def _members(suspects: DataFrame, edits: int, crowd: int) -> DataFrame:
+    """A row per line and ``bucket``. A bucket with more than ``crowd`` lines is divided again."""
     members = suspects.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > crowd))
+    if crowded.isEmpty():
+        return members
+    examples = (F.min_by("line", F.xxhash64(F.lit(seed), "line_id")) for seed in range(_EXAMPLES))
+    drawn = materialize(
+        join_dimensions(members, "left_semi", bucket=crowded)
+        .groupBy("bucket")
+        .agg(F.array(*examples).alias("examples"))
+    )
+    cuts = materialize(drawn.select("bucket", telling_cuts(drawn.examples, edits).alias("cuts")))
+    keys = segment_keys(F.col("line"), F.length("line").cast("long"), edits, F.col("cuts"))
+    recut = join_dimensions(members, "inner", bucket=cuts).select(
+        "line_id", F.transform(keys, lambda key: F.xxhash64("bucket", key)).alias("keys")
+    )
+    divided = _shared_buckets(materialize(recut), edits).join(suspects.drop("buckets"), "line_id")
+    return materialize(
+        join_dimensions(members, "left_anti", bucket=crowded).unionByName(
+            divided.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        )
+    )
+
+
+def _near_repeats(suspects: DataFrame, edits: int, tile_rows: int) -> DataFrame:
+    members = _members(suspects, edits, tile_rows)
     worth_comparing = may_be_within(F.col("one.parity"), F.col("other.parity"), edits) & (
         F.col("other.place") < F.col("one.place")
     )
