@@ -34,9 +34,8 @@ def network(spark):
     docs = identified(spark, [*rows, rows[0], (None, "no id"), (300, None)])
     labels = [(doc_id, example(doc_id)[1]) for doc_id in range(200)]
     labels += [labels[1], (None, 1), (2, None), (3, 7), (300, 0), (999, 1)]
-    return train_classifier(
-        with_clashes(docs, "quality", "target"), labels_of(spark, labels), max_examples=150, steps=120
-    )
+    docs = with_clashes(docs, "quality", "target")
+    return train_classifier(docs, labels_of(spark, labels), max_examples=150, steps=120)
 
 
 @pytest.mark.parametrize("length", [0, 1, CHUNK - 1, CHUNK, CHUNK + 1, 480, 481, 5000])
@@ -85,5 +84,6 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_get_scores(spark, network):
 
 def test_without_labels_or_documents_every_score_is_even(spark):
     untrained = train_classifier(documents(spark, []), labels_of(spark, []))
-    assert values_of(score_quality(documents(spark, ["text", None]), untrained), "score") == [0.5] * 2
+    scored = score_quality(documents(spark, ["text", None]), untrained)
+    assert values_of(scored, "score") == [0.5] * 2
     assert score_quality(documents(spark, []), untrained).isEmpty()

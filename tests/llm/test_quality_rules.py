@@ -76,7 +76,7 @@ def test_junk_that_passes_the_base_rules_diverges_unless_it_is_too_short_to_judg
     junk.append(" ".join(map(str, range(1000, 1100))))
     rows = records_of(assess_quality(documents(spark, [*junk, ENGLISH.upper()[:80]])))
     assert [(row["base_failed"], row["kept"]) for row in rows[:-1]] == [(False, False)] * 4
-    assert [rows[-1][name] for name in ("kept", "char_distance", "word_distance")] == [1, None, None]
+    assert rows[-1]["kept"] and rows[-1]["char_distance"] is rows[-1]["word_distance"] is None
 
 
 def test_a_language_without_a_reference_is_held_to_the_base_rules_only(spark):

@@ -26,7 +26,11 @@ def kinds_in(text: str, **options) -> list[str]:
 
 
 def strong_spans(text: str) -> list[tuple]:
-    kinds = (("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
+    kinds = (
+        ("assign", ASSIGN, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    )
     spans = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds

@@ -90,6 +90,7 @@ def test_damaged_ids_decode_to_marks(spark, library):
     word, stray_byte = library.encode("word"), library.piece_to_id("<0xC3>")
     arrays = [None, [], [library.bos_id(), *word, library.eos_id()], [*word, stray_byte]]
     arrays.append([*word, None, -1, 10**6])
-    decoded = decode_pieces(frame_of(spark, "n int, ids array<int>", enumerate(arrays)), PIECE_MODEL)
+    rows = frame_of(spark, "n int, ids array<int>", enumerate(arrays))
+    decoded = decode_pieces(rows, PIECE_MODEL)
     expected = ["", "", "word", "word�", "word" + 3 * UNKNOWN_TEXT]
     assert rows_of(decoded, "n", "text") == list(enumerate(expected))

@@ -49,7 +49,8 @@ def train_classifier(
             ]
             yield pa.record_batch({"doc_id": batch["doc_id"], "chunks": spread})
 
-    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(target_of, pa.int64())}))
+    ids = pa.array(target_of, pa.int64())
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids}))
     texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id", "left_semi")

@@ -32,7 +32,7 @@ ID_TYPE = np.dtype("<u4")
 SPAN_BYTES, CALL_BYTES = 16 << 10, 256 << 10
 
 # How byte-level tokenizers split a text before merging, and the bytes that they write as they are.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 Encode = Callable[[list[str]], Iterable[np.ndarray]]
@@ -101,7 +101,8 @@ def library_encoder(vocabulary: Vocabulary) -> TextEncoder:
 
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, definition = Tokenizer.from_buffer(vocabulary.content), json.loads(vocabulary.content)
+    definition = json.loads(vocabulary.content)
+    tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -136,7 +137,7 @@ def _by_ranks(tokenizer: Tokenizer, definition: dict, fallback: Encode) -> Encod
     ):
         return None
     ranks = {bytes(map(byte_of.get, token)): number for token, number in tokens.items()}
-    fast = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("", pat_str=_WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(spans: list[str]) -> Iterator[np.ndarray]:
         for span in spans:
