@@ -7,7 +7,7 @@
 4. Where that leaves the nodes of a bucket apart, an exact prefix filter finds the other candidates.
 5. The connected components of the confirmed links are the classes.
 
-No bucket is capped and none is expanded into its pairs.
+No bucket is capped or expanded into its pairs, and crowded ones are salted in every join.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def _links(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     """Confirmed links ``a`` and ``b`` that connect all similar nodes that share a bucket."""
     members = materialize(_with_pivots(materialize(_shared_half_keys(nodes))))
     pairs = materialize(members.drop("bucket").distinct())
-    involved = materialize(pairs.select(F.explode(F.array("node", "pivot")).alias("doc_id")).distinct())
+    involved = materialize(pairs.selectExpr("explode(array(node, pivot)) AS doc_id").distinct())
     sets = materialize(full_sets(docs.join(involved, "doc_id", "left_semi"), shingle_words))
 
     alike_in_size = f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)"
@@ -82,7 +82,7 @@ def _links(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     unsettled = materialize(_unsettled(members, materialize(_families(pairs, to_pivots))))
     if unsettled.isEmpty():
         return to_pivots
-    others = possible_pairs(materialize(sets.join(unsettled, "node")), percent)
+    others = materialize(possible_pairs(materialize(sets.join(unsettled, "node")), percent))
     return to_pivots.unionByName(confirm_pairs(others, sets, percent))
 
 
@@ -92,10 +92,10 @@ def _shared_half_keys(nodes: DataFrame) -> DataFrame:
     ``centrality`` counts the sharers. In a family of copies it is highest near the original.
     """
     halves = nodes.select("node", "size", F.posexplode("half_keys").alias("number", "half"))
-    shared = halves.groupBy("half").count().where("count > 1")
+    shared = materialize(halves.groupBy("half").count().where("count > 1"))
     is_left = F.col("number") < HALF_KEYS
     return (
-        halves.join(shared, "half")
+        join_dimensions(halves, "inner", half=shared)
         .groupBy("node", "size")
         .agg(
             F.sum("count").alias("centrality"),
@@ -113,13 +113,13 @@ def _with_pivots(nodes: DataFrame) -> DataFrame:
         .withColumn("right", F.explode("rights"))
         .select(F.xxhash64("left", "right").alias("bucket"), "node", "size", "centrality")
     )
-    pivots = (
+    pivots = materialize(
         members.groupBy("bucket")
         .agg(F.max(F.struct("centrality", "node", "size")).alias("top"), F.count("*").alias("n"))
         .where("n > 1")
         .selectExpr("bucket", "top.node pivot", "top.size pivot_size", "top.centrality pivot_rank")
     )
-    return members.join(pivots, "bucket").where("node <> pivot")
+    return join_dimensions(members, "inner", bucket=pivots).where("node <> pivot")
 
 
 def _families(pairs: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,7 +141,8 @@ def _unsettled(members: DataFrame, families: DataFrame) -> DataFrame:
     members = members.select("bucket", "node").join(families, "node")
     is_mixed = F.min("family.head") != F.max("family.head")
     mixed = members.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    return members.join(mixed, "bucket", "left_semi").select("node", "family").distinct()
+    unsettled = join_dimensions(members, "left_semi", bucket=materialize(mixed))
+    return unsettled.select("node", "family").distinct()
 
 
 def _smallest_connected(links: DataFrame) -> DataFrame:

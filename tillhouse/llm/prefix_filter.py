@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import join_in_tiles
 from tillhouse.llm.shingles import set_members
+from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
 
@@ -29,7 +30,7 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
         (F.min("family") != F.max("family")).alias("is_mixed"),
     )
     hopeful = materialize(
-        prefixes.join(buckets.where("is_mixed"), "bucket")
+        join_dimensions(prefixes, "inner", bucket=materialize(buckets.where("is_mixed")))
         .where("reach >= least_size AND size <= most_reach")
         .select(*prefixes.columns, F.expr("family <> main_family").alias("is_outsider"))
     )
@@ -48,9 +49,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     shingle that the two share, and all that follow it are shared as well.
     """
     members = set_members(sets)
-    shared = members.groupBy("shingle").count().where("count > 1")
+    shared = materialize(members.groupBy("shingle").count().where("count > 1"))
     ranked = (
-        members.join(shared, "shingle")
+        join_dimensions(members, "inner", shingle=shared)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
         .join(sets.selectExpr("node", "family", "length(shingles) div 8 AS size"), "node")

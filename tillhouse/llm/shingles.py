@@ -25,6 +25,7 @@ from tillhouse.llm.buffers import (
     runs,
 )
 from tillhouse.llm.tasks import Batches, map_texts
+from tillhouse.operators.skew import join_dimensions
 
 # Two collections of 16 half keys, each of three minhashes, give 256 tables for 96 minhashes. Sets
 # with a similarity of 0.8 share no table once in 48,000 pairs, and at 0.85 once in 2 million.
@@ -93,9 +94,8 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             verdicts = map(similar, python_values(batch["of_a"]), python_values(batch["of_b"]))
             yield batch.select(["a", "b"]).filter(np.fromiter(verdicts, bool))
 
-    for end in ("b", "a"):
-        pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), end)
-    return pairs.mapInArrow(confirm, "a long, b long")
+    ends = {end: sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}") for end in "ba"}
+    return join_dimensions(pairs, "inner", **ends).mapInArrow(confirm, "a long, b long")
 
 
 def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
