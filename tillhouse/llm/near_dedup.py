@@ -70,19 +70,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def _links(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links ``a`` and ``b`` that connect all similar nodes that share a bucket."""
-    members = materialize(_with_pivots(materialize(_shared_half_keys(nodes))))
+    related = materialize(_shared_half_keys(nodes))
+    members = materialize(_with_pivots(related))
     pairs = materialize(members.drop("bucket").distinct())
-    involved = materialize(pairs.selectExpr("explode(array(node, pivot)) AS doc_id").distinct())
+    involved = materialize(related.selectExpr("node AS doc_id"))
     sets = materialize(full_sets(docs.join(involved, "doc_id", "left_semi"), shingle_words))
 
     alike_in_size = f"100 * least(size, pivot_size) >= {percent} * greatest(size, pivot_size)"
     candidates = pairs.where(alike_in_size).selectExpr("node AS a", "pivot AS b")
     to_pivots = materialize(confirm_pairs(candidates, sets, percent))
 
-    unsettled = materialize(_unsettled(members, materialize(_families(pairs, to_pivots))))
+    unsettled = materialize(sets.join(_unsettled(members, _families(pairs, to_pivots)), "node"))
     if unsettled.isEmpty():
         return to_pivots
-    others = materialize(possible_pairs(materialize(sets.join(unsettled, "node")), percent))
+    others = materialize(possible_pairs(unsettled, percent))
     return to_pivots.unionByName(confirm_pairs(others, sets, percent))
 
 
@@ -138,7 +139,7 @@ def _families(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, families: DataFrame) -> DataFrame:
     """The nodes, with their families, that share a bucket with a node of another family."""
-    members = members.select("bucket", "node").join(families, "node")
+    members = members.select("bucket", "node").join(materialize(families), "node")
     is_mixed = F.min("family.head") != F.max("family.head")
     mixed = members.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     unsettled = join_dimensions(members, "left_semi", bucket=materialize(mixed))
