@@ -4,13 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime.folders import Folder
-
 # No result depends on these; they only affect speed and memory.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,10 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's files are within the session's broadcast limit; false if it has none."""
-    spark, files = table.sparkSession, table.inputFiles()
-    limit = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    sizes = (Folder(spark, unquote(file)).size() for file in files)
-    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
+    limit = _as_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    # Spark noted the sizes when it listed the files; asking the file system again is slow.
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))
+    return size <= limit and bool(table.inputFiles())
 
 
 def _as_bytes(size: str) -> int:
