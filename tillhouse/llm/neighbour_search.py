@@ -21,7 +21,7 @@ _STEP_WIDTH = 16
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, beam: int = 200) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, beam: int = 400) -> DataFrame:
     """For each of the ``queries``, the indexed rows of largest inner product that the walk finds.
 
     Queries are rows of ``vec_id`` and ``embedding``, and never find their own id. The result has
