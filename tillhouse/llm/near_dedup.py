@@ -5,6 +5,8 @@
    other node has are dropped first, so a document without relatives enters no table at all.
 3. The nodes of a bucket are compared, on their full sets, with its most central node only.
 4. Where that leaves the nodes of a bucket apart, an exact prefix filter finds the other candidates.
+   It also takes all nodes whose half keys of both collections are crowded. Those would meet the
+   same crowd in most tables, so of their tables with two crowded halves only a few are formed.
 5. The connected components of the confirmed links are the classes.
 
 No bucket is capped or expanded into its pairs, and crowded ones are salted in every join.
@@ -22,6 +24,9 @@ from tillhouse.operators.graph import connected_components
 from tillhouse.operators.skew import join_dimensions
 from tillhouse.runtime.scratch import materialize
 
+# A half key is crowded if more nodes than this have it.
+CROWD = 32
+
 
 @settled
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -80,7 +85,9 @@ def _links(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     candidates = pairs.where(alike_in_size).selectExpr("node AS a", "pivot AS b")
     to_pivots = materialize(confirm_pairs(candidates, sets, percent))
 
-    unsettled = materialize(sets.join(_unsettled(members, _families(pairs, to_pivots)), "node"))
+    families = materialize(_families(related, pairs, to_pivots))
+    in_doubt = families.join(_unsettled(related, members, families), "node", "left_semi")
+    unsettled = materialize(sets.join(in_doubt, "node"))
     if unsettled.isEmpty():
         return to_pivots
     others = materialize(possible_pairs(unsettled, percent))
@@ -95,13 +102,14 @@ def _shared_half_keys(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", "size", F.posexplode("half_keys").alias("number", "half"))
     shared = materialize(halves.groupBy("half").count().where("count > 1"))
     is_left = F.col("number") < HALF_KEYS
+    half = F.struct("half", "number", (F.col("count") > CROWD).alias("is_crowded"))
     return (
         join_dimensions(halves, "inner", half=shared)
         .groupBy("node", "size")
         .agg(
             F.sum("count").alias("centrality"),
-            F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
-            F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
+            F.collect_set(F.when(is_left, half)).alias("lefts"),
+            F.collect_set(F.when(~is_left, half)).alias("rights"),
         )
         .where("size(lefts) > 0 AND size(rights) > 0")
     )
@@ -109,10 +117,14 @@ def _shared_half_keys(nodes: DataFrame) -> DataFrame:
 
 def _with_pivots(nodes: DataFrame) -> DataFrame:
     """For each ``bucket`` of each table, its other nodes beside its most central, the ``pivot``."""
+    partners = F.expr(
+        f"""filter(rights, other ->
+            NOT (own.is_crowded AND other.is_crowded) OR other.number = own.number + {HALF_KEYS})"""
+    )
     members = (
-        nodes.withColumn("left", F.explode("lefts"))
-        .withColumn("right", F.explode("rights"))
-        .select(F.xxhash64("left", "right").alias("bucket"), "node", "size", "centrality")
+        nodes.withColumn("own", F.explode("lefts"))
+        .withColumn("other", F.explode(partners))
+        .select(F.xxhash64("own.half", "other.half").alias("bucket"), "node", "size", "centrality")
     )
     pivots = materialize(
         members.groupBy("bucket")
@@ -123,27 +135,24 @@ def _with_pivots(nodes: DataFrame) -> DataFrame:
     return join_dimensions(members, "inner", bucket=pivots).where("node <> pivot")
 
 
-def _families(pairs: DataFrame, links: DataFrame) -> DataFrame:
+def _families(nodes: DataFrame, pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's ``family``: the most central pivot that it is linked with, or else itself."""
-    linked = links.selectExpr("a AS node", "b AS pivot", "true AS is_linked")
-    head = F.expr(
-        "if(is_linked, struct(pivot_rank AS rank, pivot AS head),"
-        " struct(centrality AS rank, node AS head))"
-    )
+    linked = pairs.join(links.selectExpr("a AS node", "b AS pivot"), ["node", "pivot"], "left_semi")
     return (
-        pairs.join(linked, ["node", "pivot"], "left")
+        nodes.selectExpr("node", "centrality AS rank", "node AS head")
+        .union(linked.select("node", "pivot_rank", "pivot"))
         .groupBy("node")
-        .agg(F.max(head).alias("family"))
+        .agg(F.max(F.struct("rank", "head")).alias("family"))
     )
 
 
-def _unsettled(members: DataFrame, families: DataFrame) -> DataFrame:
-    """The nodes, with their families, that share a bucket with a node of another family."""
-    members = members.select("bucket", "node").join(materialize(families), "node")
+def _unsettled(nodes: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another family, or may in a table that was not formed."""
     is_mixed = F.min("family.head") != F.max("family.head")
-    mixed = members.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    unsettled = join_dimensions(members, "left_semi", bucket=materialize(mixed))
-    return unsettled.select("node", "family").distinct()
+    buckets = members.join(families, "node").groupBy("bucket").agg(is_mixed.alias("is_mixed"))
+    mixed = join_dimensions(members, "left_semi", bucket=materialize(buckets.where("is_mixed")))
+    crowded = nodes.where("array_max(lefts.is_crowded) AND array_max(rights.is_crowded)")
+    return mixed.select("node").union(crowded.select("node"))
 
 
 def _smallest_connected(links: DataFrame) -> DataFrame:
