@@ -3,7 +3,8 @@
 A neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, 2011). Starting from
 random groups, each round joins every node's circle, the nodes it points to and those that point to
 it, with their vectors. The members of a circle are introduced to each other, and each node keeps
-the best that it has met.
+the best that it has met. Two members meet only if one of them is new in the circle, and a proposal
+is shuffled only if it beats the node's worst neighbour, so rounds get cheaper as the graph settles.
 
 Nodes are dealt into shards by hash and edges stay inside a shard. So a search can hold a shard in
 memory, no node is in more circles than a shard has nodes, and recall does not fall as data grows.
@@ -103,9 +104,9 @@ def _descend(nodes: DataFrame, count: int, shards: int, degree: int, max_rounds:
     codes = materialize(vectors.mapInArrow(_compressed, "node long, scale double, code binary"))
     cells = max(ceil(count / _NODES_PER_CELL), 1)
 
-    def best_met(circles: DataFrame, introductions: int) -> DataFrame:
+    def best_met(circles: DataFrame, standing: DataFrame, introductions: int) -> DataFrame:
         return materialize(
-            circles.join(codes, "node")
+            circles.join(standing, "node")
             .groupBy(_dealt("centre", cells))
             .applyInArrow(
                 lambda members: _proposals(members, introductions, degree),
@@ -114,7 +115,7 @@ def _descend(nodes: DataFrame, count: int, shards: int, degree: int, max_rounds:
             .groupBy(_dealt("node", cells))
             .applyInArrow(
                 lambda proposals: _best(proposals, degree),
-                "node long, neighbours array<long>, renewed long",
+                "node long, neighbours array<long>, are_new array<boolean>, to_beat double",
             )
         )
 
@@ -122,18 +123,26 @@ def _descend(nodes: DataFrame, count: int, shards: int, degree: int, max_rounds:
     groups = max(count // (shards * 2 * degree), 1)
     draws = (F.xxhash64("shard", n, _dealt(F.hash("node", n), groups)) for n in map(F.lit, (1, 2)))
     random_groups = nodes.select(F.explode(F.array(*draws)).alias("centre"), "node")
-    graph = best_met(random_groups, ceil(degree / 2))
+    graph = best_met(
+        random_groups.withColumn("is_new", F.lit(True)),
+        codes.withColumn("to_beat", F.lit(-np.inf)),
+        ceil(degree / 2),
+    )
+    renewed = F.avg(F.size(F.array_remove("are_new", False)))
     for _ in range(max_rounds):
-        graph = best_met(_circles(graph), _INTRODUCTIONS)
-        if (graph.agg(F.avg("renewed")).first()[0] or 0) < _CONVERGED * degree:
+        standing = codes.join(graph.select("node", "to_beat"), "node")
+        graph = best_met(_circles(graph), standing, _INTRODUCTIONS)
+        if (graph.agg(renewed).first()[0] or 0) < _CONVERGED * degree:
             break
-    return graph.drop("renewed")
+    return graph.select("node", "neighbours")
 
 
 def _circles(graph: DataFrame) -> DataFrame:
     """For each ``centre``, a row per ``node`` that is itself or linked with it in any direction."""
-    own = graph.selectExpr("node AS centre", "explode(array_append(neighbours, node)) AS node")
-    return own.unionByName(graph.selectExpr("explode(neighbours) AS centre", "node"))
+    edges = graph.selectExpr("node", "inline(arrays_zip(neighbours, are_new)) AS (other, is_new)")
+    both_ways = "stack(2, node, other, is_new, other, node, is_new) AS (centre, node, is_new)"
+    centres = graph.selectExpr("node AS centre", "node", "false AS is_new")
+    return edges.selectExpr(both_ways).unionByName(centres)
 
 
 def _dealt(key: Column | str, parts: int) -> Column:
@@ -150,12 +159,13 @@ def _compressed(batches: Batches) -> Batches:
 
 
 def _proposals(members: pa.Table, introductions: int, degree: int) -> pa.Table:
-    """Within each circle, the best others for each member, and all of its best for the centre.
+    """Within each circle, the best strangers for each member, and all of its best for the centre.
 
     A score leaves out the scale of the node that it is for, which does not change the order.
     """
     members = members.sort_by([("centre", "ascending"), ("node", "ascending")])
     centres, nodes, scales = (members[name].to_numpy() for name in ("centre", "node", "scale"))
+    is_new, to_beat = (members[name].to_numpy() for name in ("is_new", "to_beat"))
     codes, _ = flat_bytes(members["code"].combine_chunks())
     vectors = codes.view(np.float16).reshape(len(nodes), -1).astype(np.float32)
     rows = np.flatnonzero(changes(centres) | changes(nodes))
@@ -171,6 +181,7 @@ def _proposals(members: pa.Table, introductions: int, degree: int) -> pa.Table:
         for part in range(parts if len(around) > 1 else 0):
             meeting = around[part::parts]
             scores = vectors[meeting] @ vectors[meeting].T * scales[meeting]
+            scores[~(is_new[meeting] | is_new[meeting, None])] = -np.inf
             np.fill_diagonal(scores, -np.inf)
             wanted = min(introductions, len(meeting) - 1)
             best = np.argpartition(scores, -wanted)[:, -wanted:].ravel()
@@ -178,11 +189,15 @@ def _proposals(members: pa.Table, introductions: int, degree: int) -> pa.Table:
             found.append((meeting[own], meeting[best], scores[own, best]))
     own, other, scores = map(np.concatenate, zip(*found))
     known = nodes[own] == centres[own]
-    return pa.table({"node": nodes[own], "other": nodes[other], "score": scores, "is_known": known})
+    proposals = {"node": nodes[own], "other": nodes[other], "score": scores, "is_known": known}
+    return pa.table(proposals).filter(known | (scores > to_beat[own]))
 
 
 def _best(proposals: pa.Table, degree: int) -> pa.Table:
-    """Each node's ``degree`` best proposals, and how many of them were not in its circle yet."""
+    """Each node's ``degree`` best proposals, and which of them were not in its circle yet.
+
+    Once a node has that many, the last one's score is the one ``to_beat``.
+    """
     ranked = (
         proposals.group_by(["node", "other"], use_threads=False)
         .aggregate([("score", "max"), ("is_known", "any")])
@@ -193,10 +208,12 @@ def _best(proposals: pa.Table, degree: int) -> pa.Table:
     nodes = best["node"].to_numpy()
     firsts = np.flatnonzero(changes(nodes))
     offsets = np.append(firsts, len(nodes)).astype(np.int32)
+    worst = best["score_max"].to_numpy()[offsets[1:] - 1]
     return pa.table(
         {
             "node": nodes[firsts],
             "neighbours": pa.ListArray.from_arrays(offsets, best["other"].to_numpy()),
-            "renewed": np.add.reduceat(~best["is_known_any"].to_numpy(), firsts, dtype=np.int64),
+            "are_new": pa.ListArray.from_arrays(offsets, ~best["is_known_any"].to_numpy()),
+            "to_beat": np.where(np.diff(offsets) == degree, worst, -np.inf),
         }
     )
