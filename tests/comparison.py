@@ -11,17 +11,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.storage.snapshot import SNAPSHOT_SCHEMAS
-
 
 def run_sql(sql: str, snapshot: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the snapshot's tables."""
     with duckdb.connect() as connection:
-        for name in SNAPSHOT_SCHEMAS:
-            path = Path(snapshot, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(snapshot).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
