@@ -64,6 +64,13 @@ def test_the_pipeline_packs_what_survives(spark, folder):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == SURVIVORS
 
 
+def test_a_restarted_pipeline_returns_its_stored_result(spark, folder, tmp_path):
+    tokenizer_file(queries.BYTE_TOKENIZER)
+    first, second = (corpus_pipeline.resume(spark, folder, str(tmp_path)) for _ in range(2))
+    assert values_of(second, "doc_id") == list(SURVIVORS)
+    assert second.inputFiles() == first.inputFiles()
+
+
 def test_findings_are_counted_listed_and_digested(spark, folder):
     span = f"assign:{LEAK.index('password')}:{LEAK.index(' opens')}"
     assert rows_of(queries.secret_findings(spark, folder))[-2:] == [
