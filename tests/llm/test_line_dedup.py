@@ -89,6 +89,30 @@ def test_lines_go_exactly_if_an_earlier_one_is_close(spark, edits, tile_rows):
     assert plans and not any(step in plan for plan in plans for step in forbidden)
 
 
+@pytest.mark.parametrize(("tile_rows", "filter_words"), [(8, 1 << 20), (1000, 1 << 11)])
+def test_the_bound_grows_with_the_longer_line(spark, monkeypatch, tile_rows, filter_words):
+    monkeypatch.setattr("tillhouse.llm.length_classes._FILTER_WORDS", filter_words)
+    random, families = Random(3), []
+    for length in [*range(52, 130), *range(130, 1500, 37)]:
+        for edits in (length // 20, length // 19, length // 19 + 1):
+            line = mistyped(random, prose(len(families), length), 9)[:length]
+            places = {length * (2 * n + 1) // (2 * edits) for n in range(edits)}
+            change = random.choice(["", "é", "🙂{}"])
+            spread = "".join(change.format(c) if at in places else c for at, c in enumerate(line))
+            ends = ["#" * edits + line, line + "#" * edits, line[edits:]]
+            copy = random.choice([*[spread] * 3, *ends, mistyped(random, line, edits)])
+            families.append(random.sample([line, copy], 2))
+    pairs = frame_of(spark, "one string, other string", families)
+    apart = dict(pairs.select("one", F.levenshtein("one", "other")).collect())
+    expected = [
+        (doc_id, int(apart[one] <= max(2, len(one) // 20, len(other) // 20)))
+        for doc_id, (one, other) in enumerate(families)
+    ]
+    assert {removed for _, removed in expected} == {0, 1}
+    found = dedup_lines(documents(spark, map("\n".join, families)), tile_rows=tile_rows)
+    assert_rows(found.select("doc_id", "n_removed"), expected)
+
+
 def test_lines_from_one_template_are_cut_through_what_varies(spark):
     random = Random(1)
     codes = ("".join(random.choices("0123456789ABCDEF", k=12)) for _ in range(12))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import records_of, rows_of, values_of
-from tests.llm.samples import ENGLISH, GERMAN, tokenizer_file
+from tests.llm.samples import ENGLISH, GERMAN, documents, tokenizer_file
 from tillhouse.llm import queries
 from tillhouse.llm.tables import read_documents
 from tillhouse.runtime.scratch import materialize
@@ -25,7 +25,7 @@ TEXTS = {
     1: f"{ENGLISH}\n{FOOTER}",
     2: ENGLISH.upper(),
     3: f"{ENGLISH}\n{FOOTER}",
-    4: f"{ENGLISH} So they say.",
+    4: f"{ENGLISH} So they say in the villages nearby.",
     5: f"{GERMAN}\n{FOOTER[:-1]}!",
     6: LEAK,
     7: None,
@@ -56,6 +56,15 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert rows_of(docs, "doc_id", "text", "n_chars") == expected
 
 
+def test_a_copy_with_a_word_replaced_in_each_line_does_not_survive(spark, folder):
+    original = ENGLISH.replace(". ", ".\n")
+    copy = original.replace("quiet", "calm").replace("diesel", "fuel").replace("nets", "sails")
+    docs = documents(spark, [original, copy, GERMAN, f"{GERMAN} So sagt man."])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert rows_of(docs) == [(0, original), (2, GERMAN)]
+
+
 def test_the_pipeline_packs_what_survives(spark, folder):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     ids = defaultdict(list)

@@ -16,6 +16,8 @@ from tillhouse.llm.expressions import let
 MAX_EDITS = 30
 
 _NEARBY = 16
+# From this bound on, trying the band of one integer first costs little beside the whole band.
+_WIDE_BOUND = 500
 
 
 def segment_keys(text: Column, length: Column, edits: int, cuts: Column | None = None) -> Column:
@@ -102,6 +104,13 @@ def within_edits(text: Column, other: Column, edits: int) -> Column:
     return let(characters, lambda both: _banded_distance(both[0], both[1], edits) <= edits)
 
 
+def within_bound(text: Column, other: Column, bound: Column) -> Column:
+    """Like ``within_edits`` for a ``bound`` of any size that differs from row to row."""
+    nearly_equal = F.when(bound >= _WIDE_BOUND, within_edits(text, other, MAX_EDITS))
+    in_band = F.call_function("levenshtein", text, other, bound) >= 0
+    return F.when(nearly_equal, True).otherwise(in_band)
+
+
 def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
     """The distance of two arrays if it is at most ``edits``, and otherwise some larger number."""
     width = 2 * edits + 1

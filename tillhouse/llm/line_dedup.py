@@ -1,9 +1,10 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or with a few edits.
 
 Only DataFrame functions are used. Copies of a line are merged before anything else, the index and
-its probes hold hashes rather than text, and no step lists pairs of lines: a line stops looking at
-the first earlier line that is close enough. Lines from one template, which all share a segment, are
-cut anew where they differ.
+its probes hold hashes rather than text, and no step lists the pairs of a crowd: there, a line stops
+looking at the first earlier line that is close enough. Short lines from one template, which all
+share a segment, are cut anew where they differ. Longer lines allow more edits and are indexed by
+classes of length.
 """
 
 from __future__ import annotations
@@ -17,41 +18,60 @@ from tillhouse.llm.edit_distance import (
     pair_parity,
     segment_keys,
     telling_cuts,
+    within_bound,
     within_edits,
 )
 from tillhouse.llm.expressions import WORD, let
+from tillhouse.llm.length_classes import (
+    MAX_PERCENT,
+    LengthClass,
+    allowed_edits,
+    class_batches,
+    in_reach,
+    segment_buckets,
+)
 from tillhouse.llm.tasks import settled, unused_name
 from tillhouse.operators.skew import estimated_hot_keys, join_dimensions, salted_join
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import shuffle_partitions
 
 # So many lines of a crowded bucket show where its lines differ.
 _EXAMPLES = 12
+# A bucket of long lines with more rows is searched without listing its pairs.
+_PAIRED_ROWS = 128
 
 
 def dedup_lines(
-    docs: DataFrame, edits: int = 2, min_length: int = 20, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    edits: int = 2,
+    min_length: int = 20,
+    tile_rows: int = TILE_ROWS,
+    percent: int = 5,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are ordered by ``doc_id``, null first, and then by position. A line
     goes if an earlier one equals it, or if both have ``min_length`` characters and are at most
-    ``edits`` apart, whether or not the earlier one stays. Lines of white space alone always stay.
+    ``edits`` or ``percent`` of the longer one's length apart, whether or not the earlier one stays.
+    Lines of white space alone always stay.
 
     A null text stays null and has no lines, and long texts and lines are compared whole. Rows
     equal in id and text are one document and get the same result. Different texts under one id,
     or under none, are ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", "text")
-    outcomes = _with_outcome(texts, "outcome", edits, min_length, tile_rows)
+    outcomes = _with_outcome(texts, "outcome", edits, percent, min_length, tile_rows)
     return outcomes.select("doc_id", "outcome.*")
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, edits: int = 2, min_length: int = 20, percent: int = 5
+) -> DataFrame:
     """``docs`` with the texts of ``dedup_lines``, less the rows that thereby lose all words."""
     name = unused_name(docs, "outcome")
     outcome = F.col(name)
     return (
-        _with_outcome(docs, name, edits, min_length, TILE_ROWS)
+        _with_outcome(docs, name, edits, percent, min_length, TILE_ROWS)
         .where((outcome["n_removed"] == 0) | outcome["text"].rlike(WORD))
         .withColumn("text", outcome["text"])
         .drop(name)
@@ -59,11 +79,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -
 
 
 def _with_outcome(
-    docs: DataFrame, name: str, edits: int, min_length: int, tile_rows: int
+    docs: DataFrame, name: str, edits: int, percent: int, min_length: int, tile_rows: int
 ) -> DataFrame:
     if not 0 <= edits < min_length:
         raise ValueError("min_length must exceed edits, so that no segment is empty")
-    staying = _staying_lines(docs.select("doc_id", "text"), edits, min_length, tile_rows)
+    if not 0 <= percent <= MAX_PERCENT:
+        raise ValueError(f"percent must be from 0 to {MAX_PERCENT}, so that no segment is empty")
+    staying = _staying_lines(docs.select("doc_id", "text"), edits, percent, min_length, tile_rows)
     key, numbers = unused_name(docs, "document"), unused_name(docs, "line_numbers")
     joined = docs.join(staying.toDF(key, numbers), _document() == F.col(key), "left")
     outcome = let(_lines(), lambda lines: _rewritten(lines, F.col(numbers)))
@@ -72,37 +94,126 @@ def _with_outcome(
 
 
 @settled
-def _staying_lines(docs: DataFrame, edits: int, min_length: int, tile_rows: int) -> DataFrame:
+def _staying_lines(
+    docs: DataFrame, edits: int, percent: int, min_length: int, tile_rows: int
+) -> DataFrame:
     """For each ``document`` that keeps a line with a word, the ``line_numbers`` of those."""
-    lines = materialize(_distinct_lines(docs, edits, min_length))
-    suspects = materialize(_shared_buckets(lines, edits).join(lines.drop("keys"), "line_id"))
-    repeats = _near_repeats(materialize(_with_text(suspects, docs)), edits, tile_rows)
+    lines = materialize(_distinct_lines(docs))
+    length = F.col("length")
+    short = lines.where((length >= min_length) & (allowed_edits(length, percent) <= edits))
+    repeats = materialize(_short_repeats(short, edits, tile_rows))
+    if percent:
+        # No shorter line is close to one whose share exceeds ``edits``.
+        shortest = max(min_length, (edits + 1) * (100 - percent) // percent)
+        close = _repeats_other(percent)
+        for classes in class_batches(lines, shortest, percent):
+            repeats = repeats.union(_long_repeats(lines, classes, percent, close, tile_rows))
     return (
-        lines.join(materialize(repeats), "line_id", "left_anti")
+        lines.join(repeats, "line_id", "left_anti")
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.collect_list("place.number").alias("line_numbers"))
     )
 
 
-def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
-    """Each distinct line's first ``place`` and, if it is long enough, its ``keys``."""
-    line, length = F.col("line"), F.col("length")
-    keys = segment_keys(line, length, edits)
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` and its first ``place``, sorted so that scans can skip by length."""
     return (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(_lines()).alias("number", "line"))
-        .where(line.rlike(WORD))
-        .withColumn("length", F.length(line).cast("long"))
-        .select(
-            F.xxhash64(line).alias("hash"),
-            F.xxhash64(F.lit(1), line).alias("second_hash"),
-            F.struct("document", "number").alias("place"),
-            F.when(length >= min_length, keys).alias("keys"),
+        .where(F.col("line").rlike(WORD))
+        .groupBy(F.length("line").alias("length"), "line")
+        .agg(F.min(F.struct("document", "number")).alias("place"))
+        .sortWithinPartitions("length")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+
+
+def _short_repeats(lines: DataFrame, edits: int, tile_rows: int) -> DataFrame:
+    """The ``line_id`` of the lines within ``edits`` of an earlier one."""
+    keys = segment_keys(F.col("line"), F.col("length").cast("long"), edits)
+    shared = _shared_buckets(materialize(lines.select("line_id", keys.alias("keys"))), edits)
+    suspects = shared.join(lines, "line_id").withColumn("parity", pair_parity(F.col("line")))
+    return _near_repeats(materialize(suspects), edits, tile_rows)
+
+
+@settled
+def _long_repeats(
+    lines: DataFrame, classes: list[LengthClass], percent: int, close: Column, tile_rows: int
+) -> DataFrame:
+    """The later ``line_id`` of the ``close`` pairs whose shorter line is in the ``classes``.
+
+    Such a pair either meets in a crowd, or in as many small buckets as it has spare segments.
+    """
+    lines = in_reach(lines, classes, percent)
+    keyed = materialize(segment_buckets(lines, classes, percent))
+    buckets = materialize(_named_buckets(keyed))
+    members = materialize(join_dimensions(keyed, "inner", bucket=buckets))
+    is_crowd = F.col("rows") > min(_PAIRED_ROWS, tile_rows)
+    repeats = (
+        _frequent_pairs(members.where(~is_crowd), percent)
+        .join(lines.hint("merge").alias("a"), F.col("a.line_id") == F.col("short_id"))
+        .join(lines.hint("merge").alias("b"), F.col("b.line_id") == F.col("long_id"))
+        .selectExpr(
+            "if(a.place > b.place, struct(a.*), struct(b.*)) AS one",
+            "if(a.place > b.place, struct(b.*), struct(a.*)) AS other",
         )
-        .groupBy("hash", "second_hash")
-        .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "place", "keys")
+        .where(close)
+        .select("one.line_id")
+    )
+    if buckets.where(is_crowd).isEmpty():
+        return repeats
+    return repeats.union(_crowd_repeats(members.where(is_crowd), lines, close, tile_rows))
+
+
+def _crowd_repeats(
+    members: DataFrame, lines: DataFrame, close: Column, tile_rows: int
+) -> DataFrame:
+    """Lines that meet in many crowds are compared in only one of them, chosen by their hash."""
+    names = members.groupBy("line_id").agg(F.collect_set("name").alias("names"))
+    crowds = (
+        materialize(names.join(lines, "line_id"))
+        .withColumn("bucket", F.explode("names"))
+        .repartition(shuffle_partitions(lines.sparkSession), "bucket")
     )
+    pair = F.hash("one.line_id", "other.line_id")
+    common = F.array_intersect("one.names", "other.names")
+    chosen = let(common, lambda shared: shared[F.pmod(pair, F.size(shared))])
+    is_due = (F.col("other.place") < F.col("one.place")) & (chosen == F.col("one.bucket"))
+    found = join_in_tiles(crowds, crowds, "line_id", F.when(is_due, close), "left_semi", tile_rows)
+    return found.select("line_id")
+
+
+def _named_buckets(keyed: DataFrame) -> DataFrame:
+    """The buckets of several lines, with their ``rows``. The same lines give the same ``name``."""
+    first, last = F.min("line_id"), F.max("line_id")
+    sketch = F.expr("bit_or(shiftleft(1L, hash(line_id)))")
+    name = F.when((first < last) & (F.count("spare") > 0), F.xxhash64(first, last, sketch))
+    return keyed.groupBy("bucket").agg(F.count("*").alias("rows"), name.alias("name")).dropna()
+
+
+def _frequent_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose longer line holds enough segments of the shorter, each near its place."""
+    shift, surplus = F.expr("b.start - a.start"), F.expr("b.length - a.length")
+    return (
+        members.where("spare IS NOT NULL")
+        .alias("a")
+        .join(members.alias("b"), "bucket")
+        .where("(a.length, a.line_id) < (b.length, b.line_id)")
+        .where(F.abs(shift) + F.abs(surplus - shift) <= allowed_edits(F.col("b.length"), percent))
+        .groupBy(F.col("a.line_id").alias("short_id"), F.col("b.line_id").alias("long_id"))
+        .agg(F.expr("count(*) >= min(a.spare) AS enough"))
+        .where("enough")
+        .drop("enough")
+    )
+
+
+def _repeats_other(percent: int) -> Column:
+    """Whether the line ``other`` is earlier than ``one`` and within ``percent`` of it."""
+    bound = allowed_edits(F.greatest("one.length", "other.length"), percent)
+    worth_comparing = (F.abs(F.col("one.length") - F.col("other.length")) <= bound) & (
+        F.col("other.place") < F.col("one.place")
+    )
+    return F.when(worth_comparing, within_bound(F.col("one.line"), F.col("other.line"), bound))
 
 
 def _shared_buckets(lines: DataFrame, edits: int) -> DataFrame:
@@ -126,22 +237,6 @@ def _shared_buckets(lines: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _with_text(suspects: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = suspects.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_list(F.struct("line_id", "place", "buckets")).alias("wanted")
-    )
-
-    def looked_up(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", lines[one.place.number]))
-
-    return (
-        docs.join(wanted, _document() == F.col("document"))
-        .select(F.inline(let(_lines(), looked_up)))
-        .dropDuplicates(["line_id"])
-        .withColumn("parity", pair_parity(F.col("line")))
-    )
-
-
 def _members(suspects: DataFrame, edits: int, crowd: int) -> DataFrame:
     """A row per line and ``bucket``. A bucket with more than ``crowd`` lines is divided again."""
     members = suspects.withColumn("bucket", F.explode("buckets")).drop("buckets")

@@ -109,5 +109,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line to within two edits."""
+    """Each document without the lines that repeat an earlier line to within two edits or 5%."""
     return dedup_lines(read_documents(spark, folder))
