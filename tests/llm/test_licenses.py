@@ -60,6 +60,27 @@ def test_every_template_is_told_from_its_relatives_with_its_exact_span(spark):
     assert "Exchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize(
+    ("spdx", "opening_end", "ending"),
+    [
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("Unlicense", "by any means", "unlicense.org"),
+    ],
+)
+def test_a_whole_license_is_told_from_its_opening(spark, spdx, opening_end, ending):
+    (wording,) = (one.text for one in TEMPLATES if (one.license, one.form) == (spdx, "text"))
+    whole = " ".join(re.sub("[{}]", "", wording).split()).rstrip("./")
+    assert whole.endswith(ending)
+    opening = whole[: whole.index(opening_end)] + opening_end
+    found = find_licenses(documents(spark, [whole, opening]))
+    assert rows_of(found, "doc_id", "license", "form", "end") == [
+        (0, spdx, "text", len(whole)),
+        (1, spdx, "excerpt", len(opening)),
+    ]
+
+
 def test_coverage_follows_edits_but_not_layout(spark):
     words = MIT_TEXT.split()
     texts = [

@@ -44,10 +44,27 @@ _NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names o
 may be used to {endorse} or promote products derived from this software without specific prior
 written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License,
 v. {2.0}. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -57,6 +74,25 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE. For more information, please refer to https://unlicense.org/"""
+
+# Each license's opening, which is often quoted alone, and the rest of its text.
+_OPENINGS_AND_RESTS = {
+    "BSD-2-Clause": (_BSD, _BSD_DISCLAIMER),
+    "BSD-3-Clause": (f"{_BSD} {_NO_ENDORSEMENT}", _BSD_DISCLAIMER),
+    "ISC": (_ISC, _ISC_DISCLAIMER),
+    "Unlicense": (_UNLICENSE, _UNLICENSE_REST),
+}
+
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
 %s as published by the Free Software Foundation, either version {%s} of the License, or (at your
 option) any later version."""
@@ -84,11 +120,9 @@ TEMPLATES = (
     Template("MIT", "notice", "Licensed under the {MIT} License"),
     Template("Apache-2.0", "header", _APACHE),
     Template("Apache-2.0", "notice", "Licensed under the {Apache} License, Version {2.0}"),
-    Template("BSD-2-Clause", "text", _BSD),
-    Template("BSD-3-Clause", "text", f"{_BSD} {_NO_ENDORSEMENT}"),
-    Template("ISC", "text", _ISC),
+    *(Template(spdx, "text", " ".join(parts)) for spdx, parts in _OPENINGS_AND_RESTS.items()),
+    *(Template(spdx, "excerpt", opening) for spdx, (opening, _) in _OPENINGS_AND_RESTS.items()),
     Template("MPL-2.0", "header", _MOZILLA),
-    Template("Unlicense", "text", _UNLICENSE),
     *(Template(spdx, "header", _GNU_HEADER % named) for spdx, named in _GNU_LICENSES.items()),
     *(
         Template(spdx, "notice", "This work is licensed under the %s, version {%s}" % named)
