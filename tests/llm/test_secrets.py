@@ -60,6 +60,15 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(text, kinds)
     assert kinds_in(text) == kinds
 
 
+@pytest.mark.parametrize("length", [101, 300, 50_000])
+def test_a_long_opaque_secret_counts_beside_an_access_id_but_not_alone(spark, length):
+    secret = (OPAQUE * length)[:length]
+    leak = f"{ACCESS} {secret}"
+    assert findings_in(leak)[1:] == [("opaque", len(ACCESS) + 1, len(leak), True)]
+    redacted = redact_secrets(documents(spark, [leak, secret]))
+    assert_rows(redacted, [(0, "[REDACTED] [REDACTED]"), (1, secret)])
+
+
 def test_links_equal_those_of_comparing_all_parts():
     random = Random(7)
     for _ in range(300):

@@ -45,8 +45,7 @@ def _assigned(names: str, value: str) -> str:
 
 
 def _looks_random(match: re.Match) -> bool:
-    has_all_sorts = all(re.search(sort, match[0]) for sort in ("[a-z]", "[A-Z]", "[0-9]"))
-    return has_all_sorts and len(match[0]) <= 100
+    return all(re.search(sort, match[0]) for sort in ("[a-z]", "[A-Z]", "[0-9]"))
 
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
