@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, identified, prose, with_clashes
-from tests.plans import written_plans
+from tests.plans import plan_of, written_plans
 from tests.samples import frame_of
 from tillhouse.llm.edit_distance import (
     may_be_within,
@@ -18,6 +18,7 @@ from tillhouse.llm.edit_distance import (
     telling_cuts,
     within_edits,
 )
+from tillhouse.llm.length_classes import class_batches, segment_buckets
 from tillhouse.llm.line_dedup import dedup_lines, drop_repeated_lines
 
 LINE = "Subscribe to our newsletter for more stories"
@@ -113,6 +114,20 @@ def test_the_bound_grows_with_the_longer_line(spark, monkeypatch, tile_rows, fil
     assert_rows(found.select("doc_id", "n_removed"), expected)
 
 
+@pytest.mark.parametrize("filter_words", [1 << 20, 64])
+def test_only_shared_segments_leave_the_index_however_full_it_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("tillhouse.llm.length_classes._FILTER_WORDS", filter_words)
+    random = Random(2)
+    texts = ["".join(random.choices("abcdefgé🙂", k=100)) for _ in range(150)]
+    texts += [f"#{text}" for text in texts[:20]]
+    lines = frame_of(spark, "line_id long, line string", enumerate(texts))
+    lines = lines.withColumn("length", F.length("line"))
+    (classes,) = class_batches(lines, 100, 5)
+    keyed = segment_buckets(lines, classes, 5)
+    assert "Broadcast" not in plan_of(keyed)
+    assert {line_id for (line_id,) in rows_of(keyed, "line_id")} == {*range(20), *range(150, 170)}
+
+
 def test_lines_from_one_template_are_cut_through_what_varies(spark):
     random = Random(1)
     codes = ("".join(random.choices("0123456789ABCDEF", k=12)) for _ in range(12))
