@@ -12,10 +12,12 @@ from tests.llm.samples import documents, identified, prose, with_clashes
 from tests.plans import plan_of, written_plans
 from tests.samples import frame_of
 from tillhouse.llm.edit_distance import (
+    aligned_edits,
     may_be_within,
     pair_parity,
     segment_keys,
     telling_cuts,
+    within_bound,
     within_edits,
 )
 from tillhouse.llm.length_classes import class_batches, segment_buckets
@@ -128,6 +130,24 @@ def test_only_shared_segments_leave_the_index_however_full_it_is(spark, monkeypa
     assert {line_id for (line_id,) in rows_of(keyed, "line_id")} == {*range(20), *range(150, 170)}
 
 
+def test_aligning_settles_most_close_pairs_and_accepts_no_others(spark):
+    random, pairs = Random(4), []
+    for seed in range(600):
+        text = random.choice([prose(seed, 90), "ab🙂" * 150, mistyped(random, prose(seed, 60), 40)])
+        pairs.append((text, mistyped(random, text, random.randint(0, 40))))
+    one, other, bound = F.col("one"), F.col("other"), F.lit(20)
+    verdicts = frame_of(spark, "one string, other string", pairs).select(
+        F.levenshtein(one, other),
+        aligned_edits(one, other, bound).alias("aligned"),
+        within_bound(one, other, bound).alias("close"),
+    )
+    rows = verdicts.collect()
+    assert all(close == (exact <= 20) for exact, _, close in rows)
+    settled = [(exact, aligned) for exact, aligned, _ in rows if aligned is not None]
+    assert all(exact <= aligned <= 20 for exact, aligned in settled)
+    assert len(settled) > sum(row.close for row in rows) / 2
+
+
 def test_lines_from_one_template_are_cut_through_what_varies(spark):
     random = Random(1)
     codes = ("".join(random.choices("0123456789ABCDEF", k=12)) for _ in range(12))
