@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -133,6 +134,20 @@ def test_a_correction_moves_a_sale_to_another_row(warehouse, run_with_crashes):
     )
 
 
+def test_versions_are_kept_on_disk_without_a_python_call_per_transaction(warehouse, tmp_path):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    plain = replace(warehouse, spark=warehouse.spark.newSession())
+    plain.spark.conf.unset(store)
+    for number, delivery_id, units in [(1, 5, 1), (2, 9, 2), (3, 7, 3), (4, 9, 2)]:
+        version = delivery(delivery_id, "A", quantity=units, purchase_amount=10 * units)
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", DELIVERY, [version])
+        query = LIVE_JOBS["discounts"].start(plain, str(tmp_path / "feed"))
+    assert_rows(restatement.discount_figures(plain), [(THURSDAY, "NO_DISCOUNT", 2, 20, 1)])
+    (state,) = query.lastProgress.stateOperators
+    assert state.operatorName == "stateStoreSave" and "rocksdbPutCount" in state.customMetrics
+    assert plain.spark.conf.get(store, None) is None
+
+
 def test_a_delivery_is_monitored_once_even_if_it_comes_again_later(warehouse, run_with_crashes):
     run_with_crashes(monitor.monitor_quality, (monitor.DELIVERY_QUALITY, "replace"))
     assert_rows(

@@ -2,7 +2,7 @@
 
 As in bookkeeping, nothing is edited: a new version of a sale posts one entry that reverses the
 old values and one with the new values. The figures are the running sums of those entries. Each
-transaction's posted version is kept in Spark's state store, so no batch reads earlier ones.
+transaction's versions are kept in Spark's state store, so no batch reads earlier ones.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.measures import as_double, discount_type, whole_units
 from tillhouse.functions.rules import is_valid
-from tillhouse.runtime.batches import run_batches
+from tillhouse.runtime.batches import run_batches, state_on_disk
 from tillhouse.schemas import (
     BIGINT,
     DATE,
     DELIVERY_ORDER,
-    INT,
     NUMBER,
     SALE_KEY,
     TEXT,
@@ -32,11 +31,9 @@ from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import versions
 from tillhouse.streaming.totals import add_to_totals
 
-# The state function travels with each job, so the executors don't need this package installed.
+# The function travels with each job, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(versions)
 
-_VERSION = schema(day=INT, discount_type=TEXT, quantity=NUMBER, purchase_amount=NUMBER)
-
 DISCOUNT_TOTALS = TableSpec(
     "live",
     "discount_totals",
@@ -53,7 +50,7 @@ def maintain_discount_figures(
     totals = warehouse.table(DISCOUNT_TOTALS)
 
     def store(entries: DataFrame, label: str) -> None:
-        changes = entries.withColumn("version", F.from_json("version", _VERSION)).selectExpr(
+        changes = entries.selectExpr(
             "date_from_unix_date(version.day) AS sale_date",
             "version.discount_type",
             "sign * version.quantity AS quantity",
@@ -62,20 +59,42 @@ def maintain_discount_figures(
         )
         add_to_totals(totals, changes, label)
 
-    version = F.struct(F.unix_date(utc_day()), discount_type(), "quantity", "purchase_amount")
     valid = (
         deliveries.where("transaction_id IS NOT NULL")
         .where(is_valid())
-        .select(*SALE_KEY, *DELIVERY_ORDER, F.to_json(version.cast(_VERSION)).alias("version"))
+        .select(
+            *SALE_KEY,
+            *DELIVERY_ORDER,
+            F.unix_date(utc_day()).alias("day"),
+            discount_type().alias("discount_type"),
+            *(F.col(name).cast(NUMBER) for name in ("quantity", "purchase_amount")),
+        )
     )
-    entries = (
-        valid.mapInArrow(versions.newest_in_batches, valid.schema)
+    entries = _entries(valid.mapInArrow(versions.newest_in_batches, valid.schema))
+    progress = warehouse.progress_folder("discount_versions")
+    with state_on_disk(deliveries.sparkSession):
+        return run_batches(entries, store, progress, every=every, output_mode="update")
+
+
+def _entries(deliveries: DataFrame) -> DataFrame:
+    """For each transaction of a batch, its newest and its posted ``version``, with a ``sign``.
+
+    A running maximum would forget the version that it replaces. So the state lists the versions,
+    each with the time of its batch, which Spark saves with the progress and keeps on a replay.
+    """
+    batch = F.current_timestamp()
+    version = F.struct(*deliveries.drop(*SALE_KEY).columns, batch.alias("batch"))
+    return (
+        deliveries.withColumn("version", version)
         .groupBy(*SALE_KEY)
-        .applyInPandasWithState(
-            versions.post_newest, versions.ENTRY, versions.STATE, "append", "NoTimeout"
+        .agg(F.collect_list("version").alias("known"))
+        .select(
+            F.array_max("known").alias("newest"),
+            F.array_max(F.filter("known", lambda one: one["batch"] != batch)).alias("posted"),
         )
+        .selectExpr("stack(2, 1, newest, -1, posted) AS (sign, version)")
+        .where("version IS NOT NULL")
     )
-    return run_batches(entries, store, warehouse.progress_folder("discount_versions"), every=every)
 
 
 def discount_figures(warehouse: Warehouse) -> DataFrame:

@@ -1,16 +1,11 @@
-"""The executors' part of following corrections: each transaction's posted version as state."""
+"""The executors' part of following corrections: drop superseded versions before the shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql.streaming.state import GroupState
-
-STATE = "cycle_no int, delivery_id long, version string"
-ENTRY = "sign int, version string"
 
 
 def newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -19,16 +14,3 @@ def newest_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         ordered = batch.sort_by(order)
         yield ordered.take(pc.subtract(pc.run_end_encode(ordered["transaction_id"]).run_ends, 1))
-
-
-def post_newest(_key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a transaction has a newer version, the entries that post it and reverse the old one."""
-    newest = max(
-        max(zip(frame.cycle_no.tolist(), frame.delivery_id.tolist(), frame.version))
-        for frame in frames
-    )
-    posted = state.getOption
-    if posted is None or newest > tuple(posted):
-        state.update(newest)
-        reversal = [(-1, posted[2])] if posted else []
-        yield pd.DataFrame([(1, newest[2]), *reversal], columns=["sign", "version"])
