@@ -131,6 +131,17 @@ def test_the_keys_of_a_batch_reach_the_reader_of_a_large_table(table, stock, mon
     assert "GreaterThanOrEqual(item,b)" in plan_of(table.candidates(stock(("b", 0))))
 
 
+def test_a_changed_large_table_is_searched_in_one_scan(table, stock, monkeypatch):
+    monkeypatch.setattr(storage, "LARGE_TABLE_BYTES", 0)
+    table.append(stock(("a", 1), ("b", 1), ("c", 1), ("d", 1), ("e", 1), (None, 1)))
+    table.upsert(stock(("a", 2), (None, 2)))
+    table.delete(stock(("b", 0), ("c", 0)))
+    table.append(stock(("c", 3), ("d", 3)))
+    found = table.candidates(stock(*((item, 0) for item in [*"aabcd", None])))
+    assert plan_of(found).count("Location:") == 1
+    assert_rows(found, [("a", 2), ("c", 3), ("d", 1), ("d", 3), (None, 2)])
+
+
 def test_many_appends_are_bundled_without_rewriting_older_rows(table, stock, monkeypatch):
     monkeypatch.setattr(storage, "MAX_SMALL_LOADS", 2)
     table.replace(stock(("old", 0)))
