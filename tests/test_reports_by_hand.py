@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.comparison import assert_rows, rows_of
+from tests.plans import plan_of
 from tests.samples import (
     HEADER,
     csv_line,
@@ -20,8 +22,10 @@ from tests.samples import (
 )
 from tillhouse.catalog import REPORTS
 from tillhouse.quality.facts import unusual_days
+from tillhouse.reports import cube
 from tillhouse.reports.baskets import product_pairs
 from tillhouse.schemas import FACT_SALES
+from tillhouse.storage.snapshot import read_tables
 
 # Both campaign days are Fridays; 3 November 2025 is a Monday and the 27th a Thursday.
 LAST_YEAR, MONDAY = date(2024, 11, 29), date(2025, 11, 3)
@@ -226,6 +230,18 @@ def test_the_cube_counts_a_customer_once_at_every_level(spark, shop):
     )
 
 
+def test_the_cube_sorts_in_more_tasks_as_the_facts_grow(spark, tmp_path, shop, monkeypatch):
+    monkeypatch.setattr(cube, "_FACTS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 11
+    sales = [fact(f"T{number}") for number in range(2 * tasks)]
+    facts = read_tables(spark, write_snapshot(tmp_path, {"fact_sales": sales}), "fact_sales")
+    dimensions = read_tables(spark, shop, "dim_product", "dim_customer", "dim_payment_method")
+    figures = cube.filter_combinations(*facts, *dimensions)
+    sorts = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(figures))
+    assert set(sorts) == {str(tasks)}
+    assert set(rows_of(figures, "transactions", "unique_customers")) == {(2 * tasks, 1)}
+
+
 def test_a_missing_customer_fails_the_null_check(spark, shop):
     failed = REPORTS["check_not_null"](spark, shop).where("null_count > 0")
     assert_rows(failed, [("raw_sales", "customer_id", 4, 1, True, False)])

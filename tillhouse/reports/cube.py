@@ -21,6 +21,9 @@ LABELS = ("sale_month", "product_category", "customer_segment", "payment_method"
 # A customer has one segment, so only these labels tell their cells apart.
 _SALE_LABELS = ("sale_month", "product_category", "payment_method")
 
+# A task holds its rows in three sorts at once, so there are more tasks for more facts.
+_FACTS_PER_TASK = 200_000
+
 
 def filter_combinations(
     facts: DataFrame, products: DataFrame, customers: DataFrame, payment_methods: DataFrame
@@ -29,16 +32,21 @@ def filter_combinations(
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the labels that are outside the subset.
     """
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(facts.count() // _FACTS_PER_TASK, cores)
     cells = (
         join_dimensions(facts, product_id=products, payment_method_id=payment_methods)
-        .groupBy("customer_id", utc_month().alias("sale_month"), *_SALE_LABELS[1:])
+        .withColumn("sale_month", utc_month())
+        .repartition(tasks, "customer_id", *_SALE_LABELS)
+        .groupBy("customer_id", *_SALE_LABELS)
         .agg(total().alias("revenue"), F.count("*").alias("transactions"))
     )
     marks = _first_cell_marks()
     counters = {subset: f"customers_{subset}" for subset in marks}
     combinations = (
-        cells.withColumns({counters[subset]: mark.cast("int") for subset, mark in marks.items()})
-        .join(customers, "customer_id", "left")
+        cells.repartition(tasks, "customer_id")
+        .withColumns({counters[subset]: mark.cast("int") for subset, mark in marks.items()})
+        .join(customers.hint("merge"), "customer_id", "left")
         .groupBy(*LABELS)
         .agg(*(F.sum(name).alias(name) for name in ("revenue", "transactions", *counters.values())))
     )
