@@ -101,10 +101,16 @@ def maintain_raw_layer(
     load_cycle = partial(_run_raw_cycle, warehouse, DELIVERY_ORDER)
 
     def store(batch: DataFrame, label: str) -> None:
+        if waiting.last_label(ignoring="") == label:
+            return
+        # The batch's latest cycle has to wait in any case, so this is its only copy.
+        waiting.append(batch.select(DELIVERY.names), f"{label}.arrived")
         with scratch_scope(warehouse.spark):
-            batch = materialize(batch.select(DELIVERY.names))
-            backlog = _Backlog(waiting, waiting.read(), batch)
-            backlog.load_through(max(backlog.numbers, default=0) - 1, load_cycle, label)
+            backlog = _Backlog(waiting, waiting.read(), waiting.read().limit(0))
+            if backlog.ready(last := max(backlog.numbers, default=0) - 1):
+                backlog.load_through(last, load_cycle, label)
+            elif backlog.numbers:
+                log.info("cycle %d waits for the rest of its input", last + 1)
 
     return run_batches(deliveries, store, warehouse.progress_folder("raw_layer"), every=every)
 
@@ -128,11 +134,15 @@ class _Backlog:
         self._cycles = {number for (number,) in self.rows.select("cycle_no").distinct().collect()}
         self.numbers = sorted(self._cycles - {None})
 
+    def ready(self, last: float) -> list[int | None]:
+        """The cycles up to ``last``, and then None if there are rows without a number."""
+        return [*(number for number in self.numbers if number <= last), *self._cycles & {None}]
+
     def load_through(self, last: float, load_cycle: LoadCycle, label: str) -> None:
         """Load the cycles up to ``last``, then the rows without a number, and keep the rest."""
         if self._waiting.last_label(ignoring="") == label:
             return
-        ready = [*(number for number in self.numbers if number <= last), *self._cycles & {None}]
+        ready = self.ready(last)
         later = [number for number in self.numbers if number > last]
         if later:
             log.info("cycles %d to %d wait for the rest of their input", later[0], later[-1])
