@@ -11,6 +11,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, identified, prose, with_clashes
 from tests.plans import plan_of, written_plans
 from tests.samples import frame_of
+from tillhouse.llm import length_classes
 from tillhouse.llm.edit_distance import (
     aligned_edits,
     may_be_within,
@@ -130,6 +131,41 @@ def test_only_shared_segments_leave_the_index_however_full_it_is(spark, monkeypa
     assert {line_id for (line_id,) in rows_of(keyed, "line_id")} == {*range(20), *range(150, 170)}
 
 
+@pytest.fixture
+def like_lines(spark):
+    """Sixty lines of one class with characters of one to four bytes. Ten are near copies."""
+    random = Random(6)
+    texts = ["".join(random.choices("abcé\x85語…🙂", k=100)) for _ in range(45)]
+    texts += ["".join(random.choices("abcdefgh", k=100)) for _ in range(5)]
+    texts += [f"🙂語{text}é" for text in texts[40:]]
+    lines = frame_of(spark, "line_id long, line string", enumerate(texts))
+    return lines.withColumn("length", F.length("line"))
+
+
+def test_a_line_is_not_sent_more_often_as_its_class_outgrows_a_task(like_lines, monkeypatch):
+    def pieces(room: int) -> int:
+        monkeypatch.setattr(length_classes, "_FILTER_WORDS", room)
+        (classes,) = class_batches(like_lines, 100, 5)
+        return length_classes._pieces(like_lines, classes, 5).count()
+
+    assert [pieces(room) for room in (1 << 20, 512, 8)] == [60 * 6] * 3
+
+
+def test_shuffled_keys_in_many_batches_meet_like_shuffled_text(like_lines, monkeypatch):
+    (classes,) = class_batches(like_lines, 100, 5)
+    whole = segment_buckets(like_lines, classes, 5).collect()
+    assert {row.line_id for row in whole} == set(range(40, 60))
+
+    monkeypatch.setattr(length_classes, "_FILTER_WORDS", 59)
+    monkeypatch.setattr(length_classes, "_LEAST_BATCH_SEGMENTS", 120)
+    batches = list(class_batches(like_lines, 100, 5))
+    assert [[list(one.zones) for one in batch] for batch in batches] == [
+        [[zone, zone + 1]] for zone in (0, 2, 4)
+    ]
+    found = [row for batch in batches for row in segment_buckets(like_lines, batch, 5).collect()]
+    assert sorted(found, key=repr) == sorted(whole, key=repr)
+
+
 def test_aligning_settles_most_close_pairs_and_accepts_no_others(spark):
     random, pairs = Random(4), []
     for seed in range(600):
