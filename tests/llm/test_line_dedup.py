@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, identified, prose, with_clashes
 from tests.plans import plan_of, written_plans
 from tests.samples import frame_of
-from tillhouse.llm import length_classes
+from tillhouse.llm import length_classes, line_dedup
 from tillhouse.llm.edit_distance import (
     aligned_edits,
     may_be_within,
@@ -166,6 +168,27 @@ def test_shuffled_keys_in_many_batches_meet_like_shuffled_text(like_lines, monke
     assert sorted(found, key=repr) == sorted(whole, key=repr)
 
 
+def test_pairs_are_confirmed_without_the_index_or_unrelated_lines(spark, monkeypatch):
+    name, confirm = line_dedup._named_buckets, line_dedup._paired_repeats
+    index_files, seen = [], []
+
+    def note_files_and_name(keyed):
+        index_files.extend(Path(urlparse(file).path) for file in keyed.inputFiles())
+        assert index_files and all(map(Path.exists, index_files))
+        return name(keyed)
+
+    def look_and_confirm(pairs, lines, close):
+        seen.append((any(map(Path.exists, index_files)), lines.count()))
+        return confirm(pairs, lines, close)
+
+    monkeypatch.setattr(line_dedup, "_named_buckets", note_files_and_name)
+    monkeypatch.setattr(line_dedup, "_paired_repeats", look_and_confirm)
+    texts = [prose(1, 40), prose(2, 40), f"{prose(1, 40)} so"]
+    found = dedup_lines(documents(spark, texts))
+    assert_rows(found.select("doc_id", "n_removed"), [(0, 0), (1, 0), (2, 1)])
+    assert seen == [(False, 2)]
+
+
 def test_aligning_settles_most_close_pairs_and_accepts_no_others(spark):
     random, pairs = Random(4), []
     for seed in range(600):
