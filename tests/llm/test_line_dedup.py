@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, identified, prose, with_clashes
-from tests.plans import plan_of, written_plans
+from tests.plans import generated_rows, plan_of, written_plans
 from tests.samples import frame_of
 from tillhouse.llm import length_classes, line_dedup
 from tillhouse.llm.edit_distance import (
@@ -153,6 +153,17 @@ def test_a_line_is_not_sent_more_often_as_its_class_outgrows_a_task(like_lines,
     assert [pieces(room) for room in (1 << 20, 512, 8)] == [60 * 6] * 3
 
 
+@pytest.mark.parametrize("count", [2, 6])
+def test_a_line_is_expanded_only_to_the_classes_within_its_reach(spark, count):
+    texts = [prose(seed, 15 << seed) for seed in range(count)]
+    lines = frame_of(spark, "line_id long, line string", enumerate(texts))
+    lines = lines.withColumn("length", F.length("line"))
+    (classes,) = class_batches(lines, 40, 5)
+    assert len(classes) == count
+    segments, _ = length_classes._keys(length_classes._pieces(lines, classes, 5), classes, 5)
+    assert count <= generated_rows(segments)["inline"] <= 2 * count
+
+
 def test_shuffled_keys_in_many_batches_meet_like_shuffled_text(like_lines, monkeypatch):
     (classes,) = class_batches(like_lines, 100, 5)
     whole = segment_buckets(like_lines, classes, 5).collect()

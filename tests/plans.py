@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,17 @@ def plan_of(rows: DataFrame) -> str:
     )
 
 
+def generated_rows(rows: DataFrame) -> Counter[str]:
+    """Compute ``rows``, which need no shuffle, and count what each kind of generator makes."""
+    rows.collect()
+    made, steps = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Generate":
+            made[step.generator().prettyName()] += step.metrics().apply("numOutputRows").value()
+    return made
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The plans of all tables and intermediate results that the block stores as Parquet."""
