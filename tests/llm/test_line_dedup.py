@@ -202,6 +202,20 @@ def test_pairs_are_confirmed_without_the_index_or_unrelated_lines(spark, monkeyp
     assert seen == [(False, 2)]
 
 
+def test_buckets_are_looked_up_only_if_they_are_crowded(like_lines, monkeypatch):
+    join, looked_up = line_dedup.join_dimensions, []
+
+    def count_and_join(keyed, how, bucket):
+        looked_up.append(bucket.count())
+        return join(keyed, how, bucket=bucket)
+
+    monkeypatch.setattr(line_dedup, "join_dimensions", count_and_join)
+    batches = list(class_batches(like_lines, 100, 5))
+    found = line_dedup._candidates(like_lines, batches, 5, 2)
+    assert_rows(found.select("short_id", "long_id"), [(n, n + 10) for n in range(40, 50)])
+    assert set(looked_up) == {0}
+
+
 def test_aligning_settles_most_close_pairs_and_accepts_no_others(spark):
     random, pairs = Random(4), []
     for seed in range(600):
