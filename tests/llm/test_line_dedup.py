@@ -269,6 +269,46 @@ def test_lines_are_compared_in_exactly_one_of_the_crowds_that_they_share(spark):
     assert_rows(found, [(n,) for n, _, names in rows[1:] if {*names} & {*rows[n - 1][2]}])
 
 
+def test_a_phrase_shared_far_from_its_place_does_not_leave_the_index(spark):
+    phrase = LINE[:17]
+    texts = ["a" * 48 + phrase + "b" * 35, "c" * 51 + phrase + "d" * 32]
+    texts += ["e" * 49 + phrase + "f" * 34]
+    lines = frame_of(spark, "line_id long, line string", enumerate(texts))
+    lines = lines.withColumn("length", F.length("line"))
+    (classes,) = class_batches(lines, 95, 5)
+    assert_rows(segment_buckets(lines, classes, 5).select("line_id", "start"), [(0, 48), (2, 49)])
+
+
+def test_what_a_task_finds_in_its_index_is_stored_without_a_shuffle(like_lines, monkeypatch):
+    monkeypatch.setattr(length_classes, "_FILTER_WORDS", 512)
+    (classes,) = class_batches(like_lines, 100, 5)
+    assert "hashpartitioning" not in plan_of(segment_buckets(like_lines, classes, 5))
+
+
+def test_stored_counts_tell_lines_apart_and_lose_no_close_pair(spark):
+    random = Random(9)
+    stock = [prose(1, 40)[:100], "ab🙂" * 33, "語 " * 25 + "so " * 17, "a" * 100]
+    texts = [mistyped(random, random.choice(stock), random.randint(0, 7)) for _ in range(80)]
+    texts += ["a" * 100, "a" * 95 + "é" * 5, "a" * 105]
+    lines = frame_of(spark, "line_id long, line string", enumerate(texts))
+    lines = lines.join(line_dedup._character_counts(lines), "line_id")
+    lines = lines.withColumn("length", F.length("line"))
+    pairs = lines.alias("one").crossJoin(lines.alias("other"))
+    close = F.expr("levenshtein(one.line, other.line) <= greatest(one.length, other.length) div 20")
+    verdicts = pairs.select(close.alias("close"), line_dedup._have_like_counts(5).alias("like"))
+    assert set(rows_of(verdicts)) == {(True, True), (False, True), (False, False)}
+
+
+def test_a_small_crowd_of_long_lines_is_spread_and_each_pair_meets_once(spark):
+    rows = [(n, n // 40, 10_000 if n < 40 else 100) for n in range(60)]
+    lines = frame_of(spark, "line_id long, bucket long, length int", rows)
+    ones, others = line_dedup._in_search_parts(lines, lines, F.col("length"), 2048)
+    assert_rows(ones.groupBy("length").agg(F.count_distinct("bucket")), [(10_000, 8), (100, 1)])
+    met = ones.join(others.selectExpr("bucket", "line_id AS other_id"), "bucket")
+    expected = [(one[0], other[0]) for one in rows for other in rows if one[1] == other[1]]
+    assert_rows(met.select("line_id", "other_id"), expected)
+
+
 def test_lines_from_one_template_are_cut_through_what_varies(spark):
     random = Random(1)
     codes = ("".join(random.choices("0123456789ABCDEF", k=12)) for _ in range(12))
